@@ -1,18 +1,21 @@
 """Strict JSON parsing, and tests on the parsed values.
 
 Spark's JSON readers coerce types, skip blank lines and overlook trailing text, so lines are parsed
-into variants instead. Apart from :func:`object_fields`, the functions here take and return SQL
-text. Their argument is a variant, which is SQL null only where a key is absent.
+into variants instead.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# JSON Schema's types. Every integer is also a number, so integers come first.
+TYPE_NAMES = ("string", "integer", "number", "boolean", "null", "array", "object")
+
 _DECIMAL_DIGITS = 38
 
 # The variant parser stops after the first complete value. A line is therefore parsed as the first
@@ -20,104 +23,106 @@ _DECIMAL_DIGITS = 38
 _END_MARK = uuid.uuid4().hex
 
 
-def object_fields(line: Column) -> Column:
-    """The line's fields as ``map<string, variant>``; null unless it is just one JSON object.
+def parse_line(line: Column) -> Column:
+    """Parse a line for :func:`object_fields`.
 
     A repeated key keeps its last value if ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
+
+
+def object_fields(parsed: Column) -> Column:
+    """A parsed line's fields as ``map<string, variant>``; null unless it is just one object."""
     return F.when(
         F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
         F.try_variant_get(parsed, "$[0]", "map<string, variant>"),
     )
 
 
-def is_null(value: str) -> str:
-    return f"is_variant_null({value})"
-
-
-def is_boolean(value: str) -> str:
-    return f"schema_of_variant({value}) = 'BOOLEAN'"
-
-
-def is_string(value: str) -> str:
-    return f"schema_of_variant({value}) = 'STRING'"
-
-
-def is_number(value: str) -> str:
-    return f"substr(schema_of_variant({value}), 1, 7) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-
-
-def is_integer(value: str) -> str:
-    """Whether the value is a whole number, however it is written: 7, 7.0 or 70e-1."""
-    kind = f"schema_of_variant({value})"
-    return (
-        f"({kind} = 'BIGINT' OR {kind} LIKE 'DECIMAL(%,0)'"
-        f" OR ({kind} = 'DOUBLE' AND rint({as_double(value)}) = {as_double(value)}))"
-    )
-
-
-def type_name(value: str) -> str:
-    """The narrowest JSON Schema type of the value."""
-    return (
-        f"CASE WHEN {is_string(value)} THEN 'string'"
-        f" WHEN {is_integer(value)} THEN 'integer'"
-        f" WHEN {is_number(value)} THEN 'number'"
-        f" WHEN {is_boolean(value)} THEN 'boolean'"
-        f" WHEN {is_null(value)} THEN 'null'"
-        f" WHEN schema_of_variant({value}) LIKE 'ARRAY%' THEN 'array'"
-        " ELSE 'object' END"
-    )
-
-
-def as_string(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'string')"
-
-
-def as_double(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'double')"
-
-
-def as_bigint(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'bigint')"
-
-
-def as_members(value: str) -> str:
-    """The fields of an object; null for other values."""
-    return f"try_variant_get({value}, '$', 'map<string, variant>')"
-
-
-def as_items(value: str) -> str:
-    """The items of an array; null for other values."""
-    return f"try_variant_get({value}, '$', 'array<variant>')"
-
-
-def canonical(value: str) -> str:
-    """JSON text in which key order, escapes and the spelling of numbers no longer show."""
-    whole = f"CASE WHEN {is_integer(value)} THEN CAST({_as_decimal(value, 0)} AS string) END"
-    return f"coalesce({whole}, to_json(parse_json(to_json({value}))))"
-
-
-def compare(value: str, operator: str, bound: Decimal | int) -> str:
-    """Compare a number with ``bound``: as doubles, and as decimals where doubles cannot tell."""
-    rough_bound = f"CAST('{bound}' AS double)"
-    rough = f"{as_double(value)} {operator} {rough_bound}"
-    scale = _DECIMAL_DIGITS - 2 - max(Decimal(bound).adjusted(), 0)
-    if scale < 0:
-        return rough
-    exact_bound = f"CAST('{bound}' AS decimal({_DECIMAL_DIGITS}, {scale}))"
-    exact = f"{_as_decimal(value, scale)} {operator} {exact_bound}"
-    return f"if({as_double(value)} = {rough_bound}, {exact}, {rough})"
-
-
-def is_multiple(value: str, step: Decimal | int) -> str:
-    """Whether a number is a whole multiple of ``step``; in decimals, so 0.07 is one of 0.01."""
-    scale = _DECIMAL_DIGITS // 2
-    exact_step = f"try_cast('{step}' AS decimal({_DECIMAL_DIGITS}, {scale}))"
-    exact = f"try_mod({_as_decimal(value, scale)}, {exact_step}) = 0"
-    rough = f"try_mod({as_double(value)}, CAST('{step}' AS double)) = 0"
-    return f"coalesce({exact}, {rough}, false)"
+@dataclass(frozen=True)
+class JsonValue:
+    """SQL for one JSON value. All of it is null where the value is absent.
 
+    Attributes:
+        variant: The value itself.
+        spark_type: The name of the type that the variant holds it in.
+        number: A number's value as a double.
+        string: A string's content.
+        members: An object's values by key; null for anything else.
+        items: An array's values; null for anything else.
+    """
 
-def _as_decimal(value: str, scale: int) -> str:
-    return f"try_variant_get({value}, '$', 'decimal({_DECIMAL_DIGITS}, {scale})')"
+    variant: str
+    spark_type: str
+    number: str
+    string: str
+    members: str
+    items: str
+
+    @classmethod
+    def of(cls, variant: str) -> JsonValue:
+        return cls(
+            variant,
+            spark_type=f"schema_of_variant({variant})",
+            number=_read(variant, "double"),
+            string=_read(variant, "string"),
+            members=_read(variant, "map<string, variant>"),
+            items=_read(variant, "array<variant>"),
+        )
+
+    def has_type(self, name: str) -> str:
+        """Whether the value is of a JSON Schema type. 7, 7.0 and 70e-1 are all integers."""
+        held = self.spark_type
+        is_decimal = f"startswith({held}, 'DECIMAL')"
+        tests = {
+            "string": f"{held} = 'STRING'",
+            "integer": f"{held} = 'BIGINT' OR {is_decimal} AND endswith({held}, ',0)')"
+            f" OR {held} = 'DOUBLE' AND rint({self.number}) = {self.number}",
+            "number": f"{held} IN ('BIGINT', 'DOUBLE') OR {is_decimal}",
+            "boolean": f"{held} = 'BOOLEAN'",
+            "null": f"{held} = 'VOID'",
+            "array": f"{self.items} IS NOT NULL",
+            "object": f"{self.members} IS NOT NULL",
+        }
+        return f"boolean({tests[name]})"
+
+    def type_name(self) -> str:
+        """The narrowest JSON Schema type of the value."""
+        branches = " ".join(f"WHEN {self.has_type(name)} THEN '{name}'" for name in TYPE_NAMES)
+        return f"CASE {branches} END"
+
+    def bigint(self) -> str:
+        """An integer's value; null if it does not fit."""
+        return _read(self.variant, "bigint")
+
+    def canonical(self) -> str:
+        """JSON text in which key order, escapes and the spelling of numbers no longer show."""
+        whole = f"CASE WHEN {self.has_type('integer')} THEN string({self._decimal(0)}) END"
+        return f"coalesce({whole}, to_json(parse_json(to_json({self.variant}))))"
+
+    def compare(self, operator: str, bound: Decimal | int) -> str:
+        """Compare a number with a bound: as doubles, and as decimals where doubles cannot tell."""
+        rough_bound = f"double('{bound}')"
+        rough = f"{self.number} {operator} {rough_bound}"
+        scale = _DECIMAL_DIGITS - 2 - max(Decimal(bound).adjusted(), 0)
+        if scale < 0:
+            return rough
+        exact = f"{self._decimal(scale)} {operator} CAST('{bound}' AS {_decimal_type(scale)})"
+        return f"if({self.number} = {rough_bound}, {exact}, {rough})"
+
+    def is_multiple(self, step: Decimal | int) -> str:
+        """Whether a number is a whole multiple of a step; in decimals, so 0.07 is one of 0.01."""
+        scale = _DECIMAL_DIGITS // 2
+        exact = f"try_mod({self._decimal(scale)}, try_cast('{step}' AS {_decimal_type(scale)})) = 0"
+        return f"coalesce({exact}, try_mod({self.number}, double('{step}')) = 0, false)"
+
+    def _decimal(self, scale: int) -> str:
+        return _read(self.variant, _decimal_type(scale))
+
+
+def _read(variant: str, spark_type: str) -> str:
+    return f"try_variant_get({variant}, '$', '{spark_type}')"
+
+
+def _decimal_type(scale: int) -> str:
+    return f"decimal({_DECIMAL_DIGITS}, {scale})"

@@ -87,16 +87,19 @@ class Lexicon:
         """What :meth:`mask` replaces: each stretch of text, with the entry that takes it."""
         text = f"`{column}`"
         nothing = f"CAST(array() AS {REPLACEMENTS_TYPE})"
+
+        def state(left: str, found: str) -> str:
+            return f"named_struct('text', {left}, 'found', {found})"
+
         steps = [
-            f"struct({_replace('so_far.text', turn)} AS text,"
-            f" concat(so_far.found, {_find('so_far.text', turn)}) AS found)"
+            state(_replace("so_far.text", turn), f"concat(so_far.found, {_find('so_far.text', turn)})")
             for turn in self._turns
         ]
         return self._cheapest(
             text,
             untouched=nothing,
             at_once=_find(text, self._plain) if self._plain else nothing,
-            in_turns=_fold(f"struct({text} AS text, {nothing} AS found)", steps) + ".found",
+            in_turns=_fold(state(text, nothing), steps) + ".found",
         )
 
     def _cheapest(self, text: str, untouched: str, at_once: str, in_turns: str) -> Column:
@@ -140,7 +143,8 @@ def _replace(text: str, turn: Sequence[Entry]) -> str:
 
 def _find(text: str, turn: Sequence[Entry]) -> str:
     forms = f"regexp_extract_all({text}, {quote(_pattern(turn))}, 0)"
-    return f"transform({forms}, form -> struct({_taker('form', turn)} AS entry_id, form AS form))"
+    replacement = f"named_struct('entry_id', {_taker('form', turn)}, 'form', form)"
+    return f"transform({forms}, form -> {replacement})"
 
 
 def _taker(form: str, turn: Sequence[Entry]) -> str:
@@ -171,8 +175,9 @@ def _screen(words: Sequence[str]) -> str:
     """A lookahead that rules out most positions by ASCII alone, ahead of slower Unicode tests."""
     classes = []
     for position in range(min(_SCREENED_CHARACTERS, *map(len, words))):
-        possible = {case for word in words for case in _cases(word[position]) if case.isascii()}
-        classes.append("[" + "".join(map(_escape, sorted(possible))) + r"\P{ASCII}]")
+        possible = {case for word in words for case in _cases(word[position])}
+        impossible = "".join(_escape(c) for c in map(chr, range(128)) if c not in possible)
+        classes.append(f"[^{impossible}]" if impossible else "(?s:.)")
     return f"(?={''.join(classes)})"
 
 

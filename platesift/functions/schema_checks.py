@@ -4,23 +4,16 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 from itertools import count
 from typing import Any, NamedTuple
 
-from platesift.functions import json_values as J
-from platesift.functions.schema_document import Schema, SchemaDocument, SchemaError
+from platesift.functions.json_values import JsonValue
+from platesift.functions.schema_document import Schema, SchemaDocument
 from platesift.functions.sql_text import all_of, any_of, quote
 
-_SCALAR_TESTS = {
-    "null": J.is_null,
-    "boolean": J.is_boolean,
-    "integer": J.is_integer,
-    "number": J.is_number,
-    "string": J.is_string,
-}
 _BOUNDS = {"minimum": ">=", "maximum": "<=", "exclusiveMinimum": ">", "exclusiveMaximum": "<"}
 _OPENING_BRACKET = r"[\[{]"
 
@@ -34,26 +27,38 @@ class Check(NamedTuple):
 
 
 @dataclass(frozen=True)
-class _Value:
-    """SQL for one JSON value. ``members`` is null unless it is an object, ``items`` likewise."""
+class _Place:
+    """A value within a line, and the keys that lead to it."""
 
-    variant: str
-    members: str
-    items: str
+    value: JsonValue
     path: tuple[str, ...] = ()
-    entered: tuple[int, ...] = ()
+    prepared: Mapping[str, JsonValue] = field(default_factory=dict)
 
     def check(self, keyword: str, passes: str, *inner: str) -> Check:
-        return Check(".".join(self.path + inner), keyword, passes)
+        return Check(".".join(self.path + inner) or "$", keyword, passes)
 
-    def entering(self, schema: Schema) -> _Value:
-        return replace(self, entered=(*self.entered, id(schema)))
+    def member(self, name: str) -> _Place:
+        inner = self.child(f"{self.value.members}[{quote(name)}]", name)
+        return replace(inner, value=self.prepared.get(name, inner.value))
 
+    def child(self, variant: str, name: str = "*") -> _Place:
+        return _Place(JsonValue.of(variant), (*self.path, name))
 
-def schema_checks(document: SchemaDocument, fields: str) -> list[Check]:
-    """The schema's rules for the object in the non-null ``map<string, variant>`` column."""
-    root = _Value(f"to_variant_object({fields})", fields, "CAST(NULL AS array<variant>)")
-    return list(_Rules(document, count()).checks(document.root, root.entering(document.root)))
+    def has(self, name: str) -> str:
+        value = self.member(name).value
+        return f"{value.spark_type if name in self.prepared else value.variant} IS NOT NULL"
+
+
+def schema_checks(
+    document: SchemaDocument, fields: str, prepared: Mapping[str, JsonValue] | None = None
+) -> list[Check]:
+    """The schema's rules for the object in a non-null ``map<string, variant>`` column.
+
+    ``prepared`` has those of its values that were already taken apart into columns.
+    """
+    value = replace(JsonValue.of(f"to_variant_object({fields})"), members=fields)
+    root = _Place(value, prepared=prepared or {})
+    return list(_Rules(document, count()).checks(document.root, root))
 
 
 def java_pattern(pattern: str) -> str:
@@ -69,208 +74,186 @@ class _Rules:
         self._document = document
         self._numbers = numbers
 
-    def checks(self, schema: Schema, value: _Value) -> Iterator[Check]:
+    def checks(self, schema: Schema, place: _Place) -> Iterator[Check]:
         if isinstance(schema, bool):
             if not schema:
-                yield value.check("false", "false")
+                yield place.check("false", "false")
             return
-        yield from self._of_any_value(schema, value)
-        yield from self._of_combinations(schema, value)
-        for applies, checks in (
-            (J.is_number(value.variant), self._of_number(schema, value)),
-            (J.is_string(value.variant), self._of_string(schema, value)),
-            (f"{value.members} IS NOT NULL", self._of_object(schema, value)),
-            (f"{value.items} IS NOT NULL", self._of_array(schema, value)),
+        yield from _of_any_value(schema, place)
+        yield from self._of_combinations(schema, place)
+        for type_name, checks in (
+            ("number", _of_number(schema, place)),
+            ("string", _of_string(schema, place)),
+            ("object", self._of_named_members(schema, place)),
+            ("object", self._of_all_members(schema, place)),
+            ("array", self._of_items(schema, place)),
         ):
-            yield from _only_if(applies, checks)
+            yield from _only_if(place.value.has_type(type_name), checks)
 
-    def _holds(self, schema: Schema, value: _Value) -> str:
-        return all_of(check.passes for check in self.checks(schema, value))
+    def _holds(self, schema: Schema, place: _Place) -> str:
+        return all_of(check.passes for check in self.checks(schema, place))
 
-    def _of_child(self, schema: Schema, parent: _Value, child: str, name: str) -> Iterator[Check]:
-        path = (*parent.path, name)
-        value = _Value(child, J.as_members(child), J.as_items(child), path, parent.entered)
-        return self.checks(schema, value)
+    def _child_checks(self, schema: Schema, child: _Place) -> Iterator[Check]:
+        return self.checks(schema, child)
 
-    def _child_holds(self, schema: Schema, parent: _Value, child: str) -> str:
-        return all_of(check.passes for check in self._of_child(schema, parent, child, "*"))
+    def _child_holds(self, schema: Schema, child: _Place) -> str:
+        return all_of(check.passes for check in self._child_checks(schema, child))
 
-    def _recursion(self, schema: Schema, value: _Value) -> str:
-        return _RecursiveRules(self._document, self._numbers).holds_at_any_depth(schema, value)
+    def _linked(self, target: Schema, place: _Place) -> Iterator[Check]:
+        if self._document.is_recursive(target):
+            rules = _RecursiveRules(self._document, self._numbers)
+            yield place.check("$ref", rules.holds(target, place.value))
+        else:
+            yield from self.checks(target, place)
 
     def _variables(self, *names: str) -> list[str]:
         number = next(self._numbers)
         return [f"{name}{number}" for name in names]
 
-    def _of_any_value(self, schema: dict[str, Any], value: _Value) -> Iterator[Check]:
-        if "type" in schema:
-            tests = {name: test(value.variant) for name, test in _SCALAR_TESTS.items()}
-            tests["object"] = f"{value.members} IS NOT NULL"
-            tests["array"] = f"{value.items} IS NOT NULL"
-            names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
-            yield value.check("type", any_of(tests[name] for name in names))
-        if "enum" in schema:
-            yield value.check("enum", _is_one_of(value.variant, schema["enum"]))
-        if "const" in schema:
-            yield value.check("const", _is_one_of(value.variant, [schema["const"]]))
-
-    def _of_combinations(self, schema: dict[str, Any], value: _Value) -> Iterator[Check]:
+    def _of_combinations(self, schema: dict[str, Any], place: _Place) -> Iterator[Check]:
         if "$ref" in schema:
-            target = self._document.target(schema)
-            if id(target) in value.entered:
-                yield value.check("$ref", self._recursion(target, value))
-            else:
-                yield from self.checks(target, value.entering(target))
-        for condition, part in self._demanded(schema, value):
-            yield from _only_if(condition, self.checks(part, value))
+            yield from self._linked(self._document.target(schema), place)
+        for condition, part in self._demanded(schema, place):
+            yield from _only_if(condition, self.checks(part, place))
         if "anyOf" in schema:
-            yield value.check("anyOf", any_of(self._holds(part, value) for part in schema["anyOf"]))
+            yield place.check("anyOf", any_of(self._holds(part, place) for part in schema["anyOf"]))
         if "oneOf" in schema:
-            verdicts = ", ".join(self._holds(part, value) for part in schema["oneOf"])
-            yield value.check("oneOf", f"size(array_remove(array({verdicts}), false)) = 1")
+            verdicts = ", ".join(self._holds(part, place) for part in schema["oneOf"])
+            yield place.check("oneOf", f"size(array_remove(array({verdicts}), false)) = 1")
         if "not" in schema:
-            yield value.check("not", f"NOT {self._holds(schema['not'], value)}")
+            yield place.check("not", f"NOT {self._holds(schema['not'], place)}")
 
-    def _demanded(self, schema: dict[str, Any], value: _Value) -> Iterator[tuple[str, Schema]]:
+    def _demanded(self, schema: dict[str, Any], place: _Place) -> Iterator[tuple[str, Schema]]:
         """Further schemas that the value itself must meet, each with its condition."""
         for part in schema.get("allOf", ()):
             yield "true", part
         if "if" in schema:
-            condition = self._holds(schema["if"], value)
+            condition = self._holds(schema["if"], place)
             yield condition, schema.get("then", True)
             yield f"NOT {condition}", schema.get("else", True)
         for name, part in schema.get("dependentSchemas", {}).items():
-            yield _has(value, name), part
-
-    def _of_number(self, schema: dict[str, Any], value: _Value) -> Iterator[Check]:
-        for keyword, operator in _BOUNDS.items():
-            if keyword in schema:
-                yield value.check(keyword, J.compare(value.variant, operator, schema[keyword]))
-        if "multipleOf" in schema:
-            yield value.check("multipleOf", J.is_multiple(value.variant, schema["multipleOf"]))
-
-    def _of_string(self, schema: dict[str, Any], value: _Value) -> Iterator[Check]:
-        text = J.as_string(value.variant)
-        yield from _of_size(schema, value, "Length", f"length({text})")
-        if "pattern" in schema:
-            yield value.check("pattern", _matches(text, schema["pattern"]))
-
-    def _of_object(self, schema: dict[str, Any], value: _Value) -> Iterator[Check]:
-        yield from _of_size(schema, value, "Properties", f"size({value.members})")
+            yield place.has(name), part
+
+    def _in_force(self, schema: Schema, place: _Place) -> Iterator[tuple[str, dict[str, Any]]]:
+        """The schema and those it combines, each with the condition under which it counts."""
+        if isinstance(schema, bool):
+            return
+        yield "true", schema
+        optional = [*schema.get("anyOf", ()), *schema.get("oneOf", ()), schema.get("if", True)]
+        parts = [(self._holds(part, place), part) for part in optional]
+        parts += self._demanded(schema, place)
+        if "$ref" in schema:
+            parts.append(("true", self._document.target(schema)))
+        for outer, part in parts:
+            for inner, found in self._in_force(part, place):
+                yield all_of([outer, inner]), found
+
+    def _of_named_members(self, schema: dict[str, Any], place: _Place) -> Iterator[Check]:
         for name, part in schema.get("properties", {}).items():
-            child = f"{value.members}[{quote(name)}]"
-            yield from _only_if(_has(value, name), self._of_child(part, value, child, name))
+            yield from _only_if(place.has(name), self._child_checks(part, place.member(name)))
         for name in schema.get("required", ()):
-            yield value.check("required", _has(value, name), name)
+            yield place.check("required", place.has(name), name)
         for trigger, names in schema.get("dependentRequired", {}).items():
-            needed = (value.check("dependentRequired", _has(value, name), name) for name in names)
-            yield from _only_if(_has(value, trigger), needed)
+            needed = (place.check("dependentRequired", place.has(name), name) for name in names)
+            yield from _only_if(place.has(trigger), needed)
 
-        (member,) = self._variables("member")
-        key = f"{member}.key"
+    def _of_all_members(self, schema: dict[str, Any], place: _Place) -> Iterator[Check]:
+        members = place.value.members
+        key, member = self._variables("key", "member")
 
-        def every(keyword: str, exempt: str, passes: str) -> Check:
-            test = f"{member} -> {exempt} OR {passes}"
-            return value.check(keyword, f"forall(map_entries({value.members}), {test})")
+        def every(keyword: str, exempt: str, passes: str | None = None) -> Check:
+            passes = passes or meets(schema[keyword])
+            failing = f"map_filter({members}, ({key}, {member}) -> NOT {any_of([exempt, passes])})"
+            return place.check(keyword, f"size({failing}) = 0")
 
         def meets(part: Schema) -> str:
-            return self._child_holds(part, value, f"{member}.value")
+            return self._child_holds(part, place.child(member))
 
+        yield from _of_size(schema, place, "Properties", f"size({members})")
         for pattern, part in schema.get("patternProperties", {}).items():
             yield every("patternProperties", f"NOT {_matches(key, pattern)}", meets(part))
-        if "additionalProperties" in schema:
-            keyword = "additionalProperties"
-            yield every(keyword, _is_listed(schema, key), meets(schema[keyword]))
+        if schema.get("additionalProperties") is False and "patternProperties" not in schema:
+            # The usual case needs no look at the keys: the listed ones must be all there are.
+            present = ", ".join(["false", *map(place.has, schema.get("properties", ()))])
+            listed = f"size(array_remove(array({present}), false))"
+            yield place.check("additionalProperties", f"size({members}) = {listed}")
+        elif schema.get("additionalProperties", True) is not True:
+            yield every("additionalProperties", _is_listed(schema, key))
         if "unevaluatedProperties" in schema:
-            keyword = "unevaluatedProperties"
             covered = (
                 condition
-                if "additionalProperties" in part or (keyword in part and part is not schema)
+                if "additionalProperties" in part
+                or ("unevaluatedProperties" in part and part is not schema)
                 else all_of([condition, _is_listed(part, key)])
-                for condition, part in self._in_force(schema, value)
+                for condition, part in self._in_force(schema, place)
             )
-            yield every(keyword, any_of(covered), meets(schema[keyword]))
+            yield every("unevaluatedProperties", any_of(covered))
         if "propertyNames" in schema:
-            name = replace(
-                value,
-                variant=f"CAST({key} AS variant)",
-                members=f"if(false, {value.members}, NULL)",
-            )
-            yield every("propertyNames", "false", self._holds(schema["propertyNames"], name))
+            name = place.child(f"CAST({key} AS variant)")
+            passes = _Rules(self._document, self._numbers)._holds(schema["propertyNames"], name)
+            yield every("propertyNames", "false", passes)
 
-    def _of_array(self, schema: dict[str, Any], value: _Value) -> Iterator[Check]:
-        items = value.items
+    def _of_items(self, schema: dict[str, Any], place: _Place) -> Iterator[Check]:
+        items = place.value.items
         item, index = self._variables("item", "index")
 
         def counted(test: str) -> str:
             return f"size(filter({items}, ({item}, {index}) -> {test}))"
 
         def every(keyword: str, exempt: str) -> Check:
-            passes = self._child_holds(schema[keyword], value, item)
-            return value.check(keyword, counted(f"NOT ({exempt} OR {passes})") + " = 0")
+            passes = self._child_holds(schema[keyword], place.child(item))
+            return place.check(keyword, counted(f"NOT {any_of([exempt, passes])}") + " = 0")
 
         def in_prefix(part: dict[str, Any]) -> str:
             return f"{index} < {len(part.get('prefixItems', ()))}"
 
         def is_sought(part: dict[str, Any]) -> str:
-            return self._child_holds(part.get("contains", False), value, item)
+            return self._child_holds(part.get("contains", False), place.child(item))
 
-        yield from _of_size(schema, value, "Items", f"size({items})")
+        yield from _of_size(schema, place, "Items", f"size({items})")
         for position, part in enumerate(schema.get("prefixItems", ())):
-            checks = self._of_child(part, value, f"get({items}, {position})", str(position))
+            checks = self._child_checks(part, place.child(f"get({items}, {position})", str(position)))
             yield from _only_if(f"size({items}) > {position}", checks)
         if "items" in schema:
             yield every("items", in_prefix(schema))
         if "contains" in schema:
             limits = {"minContains": 1, **schema}
-            yield from _of_size(limits, value, "Contains", counted(is_sought(schema)))
+            yield from _of_size(limits, place, "Contains", counted(is_sought(schema)))
         if schema.get("uniqueItems"):
-            spelled = f"transform({J.as_items(value.variant)}, {item} -> {J.canonical(item)})"
-            yield value.check("uniqueItems", f"size(array_distinct({spelled})) = size({items})")
+            values = JsonValue.of(place.value.variant).items
+            spelled = f"transform({values}, {item} -> {JsonValue.of(item).canonical()})"
+            yield place.check("uniqueItems", f"size(array_distinct({spelled})) = size({items})")
         if "unevaluatedItems" in schema:
             covered = (
                 condition
                 if "items" in part or ("unevaluatedItems" in part and part is not schema)
                 else all_of([condition, any_of([in_prefix(part), is_sought(part)])])
-                for condition, part in self._in_force(schema, value)
+                for condition, part in self._in_force(schema, place)
             )
             yield every("unevaluatedItems", any_of(covered))
 
-    def _in_force(self, schema: Schema, value: _Value) -> Iterator[tuple[str, dict[str, Any]]]:
-        """The schema and those it combines, each with the condition under which it counts."""
-        if isinstance(schema, bool):
-            return
-        yield "true", schema
-        optional = [*schema.get("anyOf", ()), *schema.get("oneOf", ()), schema.get("if", True)]
-        parts = [(self._holds(part, value), part) for part in optional]
-        parts += self._demanded(schema, value)
-        if "$ref" in schema:
-            parts.append(("true", self._document.target(schema)))
-        for outer, part in parts:
-            for inner, found in self._in_force(part, value):
-                yield all_of([outer, inner]), found
-
 
 class _RecursiveRules(_Rules):
     """Applies a schema that contains itself, and so cannot be written out.
 
     The value is unfolded into its levels of nesting, which are judged from the deepest upward.
-    Each value gets a verdict for every subschema, and its parent looks those up. ``members`` and
-    ``items`` therefore hold lists of verdicts here. The expression is the same at any depth.
+    Each value gets a verdict for every subschema, and its parent looks those up: ``members`` and
+    ``items`` hold lists of verdicts here. The expression is the same at any depth.
     """
 
     def __init__(self, document: SchemaDocument, numbers: Iterator[int]) -> None:
         super().__init__(document, numbers)
         self._judged: list[Schema] = []
-        self._place: dict[int, int] = {}
+        self._slots: dict[int, int] = {}
 
-    def holds_at_any_depth(self, schema: Schema, value: _Value) -> str:
-        levels, level, below, done, node, step = self._variables(
-            "levels", "level", "below", "done", "node", "step"
+    def holds(self, schema: Schema, value: JsonValue) -> str:
+        levels, level, below, done, each, step = self._variables(
+            "levels", "level", "below", "done", "each", "step"
         )
-        children = f"coalesce(map_values({J.as_members(node)}), {J.as_items(node)}, array())"
+        node = JsonValue.of(each)
+        children = f"coalesce(map_values({node.members}), {node.items}, array())"
         depth_bound = f"regexp_count(to_json({value.variant}), {quote(_OPENING_BRACKET)})"
-        next_level = f"flatten(transform({levels}[0], {node} -> {children}))"
+        next_level = f"flatten(transform({levels}[0], {each} -> {children}))"
         deepest_first = (
             f"aggregate(sequence(0, {depth_bound}), array(array({value.variant})),"
             f" ({levels}, {step}) ->"
@@ -278,49 +261,69 @@ class _RecursiveRules(_Rules):
         )
 
         theirs = f"slice({below}, {done}.used + 1, size({children}))"
-        current = _Value(
+        judged_node = replace(
             node,
-            members=f"map_from_arrays(map_keys({J.as_members(node)}), {theirs})",
-            items=f"if({J.as_items(node)} IS NULL, NULL, {theirs})",
+            members=f"map_from_arrays(map_keys({node.members}), {theirs})",
+            items=f"if({node.items} IS NULL, NULL, {theirs})",
         )
-        self._place_of(schema)
+        self._slot(schema)
         # Judging a subschema can ask for verdicts on others; they join the list while it is walked.
-        verdicts = ", ".join(self._holds(part, current.entering(part)) for part in self._judged)
+        verdicts = [self._holds(part, _Place(judged_node)) for part in self._judged]
 
         none = "CAST(array() AS array<array<boolean>>)"
         judge_level = (
-            f"aggregate({level}, struct(0 AS used, {none} AS verdicts), ({done}, {node}) ->"
-            f" struct({done}.used + size({children}) AS used,"
-            f" concat({done}.verdicts, array(array({verdicts}))) AS verdicts)).verdicts"
+            f"aggregate({level}, named_struct('used', 0, 'verdicts', {none}), ({done}, {each}) ->"
+            f" named_struct('used', {done}.used + size({children}), 'verdicts',"
+            f" concat({done}.verdicts, array(array({', '.join(verdicts)}))))).verdicts"
         )
         return f"aggregate({deepest_first}, {none}, ({below}, {level}) -> {judge_level})[0][0]"
 
-    def _place_of(self, schema: Schema) -> int:
-        if id(schema) not in self._place:
-            self._place[id(schema)] = len(self._judged)
+    def _slot(self, schema: Schema) -> int:
+        if id(schema) not in self._slots:
+            self._slots[id(schema)] = len(self._judged)
             self._judged.append(schema)
-        return self._place[id(schema)]
+        return self._slots[id(schema)]
 
-    def _of_child(self, schema: Schema, parent: _Value, child: str, name: str) -> Iterator[Check]:
-        yield parent.check("$ref", f"{child}[{self._place_of(schema)}]", name)
+    def _child_checks(self, schema: Schema, child: _Place) -> Iterator[Check]:
+        yield child.check("$ref", f"{child.value.variant}[{self._slot(schema)}]")
 
-    def _recursion(self, schema: Schema, value: _Value) -> str:
-        raise SchemaError("a $ref leads back to itself without entering a field or an item")
+    def _linked(self, target: Schema, place: _Place) -> Iterator[Check]:
+        return self.checks(target, place)
 
 
-def _only_if(condition: str, checks: Iterator[Check]) -> Iterator[Check]:
+def _only_if(condition: str, checks: Iterable[Check]) -> Iterator[Check]:
     for check in checks:
         yield check._replace(passes=f"if({condition}, {check.passes}, true)")
 
 
-def _of_size(schema: dict[str, Any], value: _Value, noun: str, size: str) -> Iterator[Check]:
-    for keyword, operator in ((f"min{noun}", ">="), (f"max{noun}", "<=")):
+def _of_any_value(schema: dict[str, Any], place: _Place) -> Iterator[Check]:
+    if "type" in schema:
+        names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
+        yield place.check("type", any_of(map(place.value.has_type, names)))
+    if "enum" in schema:
+        yield place.check("enum", _is_one_of(place.value, schema["enum"]))
+    if "const" in schema:
+        yield place.check("const", _is_one_of(place.value, [schema["const"]]))
+
+
+def _of_number(schema: dict[str, Any], place: _Place) -> Iterator[Check]:
+    for keyword, operator in _BOUNDS.items():
         if keyword in schema:
-            yield value.check(keyword, f"{size} {operator} {min(int(schema[keyword]), 2**31)}")
+            yield place.check(keyword, place.value.compare(operator, schema[keyword]))
+    if "multipleOf" in schema:
+        yield place.check("multipleOf", place.value.is_multiple(schema["multipleOf"]))
+
+
+def _of_string(schema: dict[str, Any], place: _Place) -> Iterator[Check]:
+    yield from _of_size(schema, place, "Length", f"length({place.value.string})")
+    if "pattern" in schema:
+        yield place.check("pattern", _matches(place.value.string, schema["pattern"]))
 
 
-def _has(value: _Value, name: str) -> str:
-    return f"{value.members}[{quote(name)}] IS NOT NULL"
+def _of_size(schema: dict[str, Any], place: _Place, noun: str, size: str) -> Iterator[Check]:
+    for keyword, operator in ((f"min{noun}", ">="), (f"max{noun}", "<=")):
+        if keyword in schema:
+            yield place.check(keyword, f"{size} {operator} {min(int(schema[keyword]), 2**31)}")
 
 
 def _matches(text: str, pattern: str) -> str:
@@ -333,10 +336,7 @@ def _is_listed(schema: dict[str, Any], key: str) -> str:
     return any_of([*names, *patterns])
 
 
-def _is_one_of(variant: str, choices: list[Any]) -> str:
-    allowed = [J.canonical(f"parse_json({quote(_json_text(choice))})") for choice in choices]
-    return f"{J.canonical(variant)} IN ({', '.join(allowed)})" if allowed else "false"
-
-
-def _json_text(value: Any) -> str:
-    return str(value) if isinstance(value, Decimal) else json.dumps(value, default=float)
+def _is_one_of(value: JsonValue, choices: list[Any]) -> str:
+    texts = (str(c) if isinstance(c, Decimal) else json.dumps(c, default=float) for c in choices)
+    allowed = [JsonValue.of(f"parse_json({quote(text)})").canonical() for text in texts]
+    return f"{value.canonical()} IN ({', '.join(allowed)})" if allowed else "false"

@@ -8,9 +8,9 @@ from decimal import Decimal
 from typing import Any
 from urllib.parse import unquote, urldefrag, urljoin
 
-Schema = dict[str, Any] | bool
+from platesift.functions.json_values import TYPE_NAMES
 
-TYPE_NAMES = ("null", "boolean", "integer", "number", "string", "array", "object")
+Schema = dict[str, Any] | bool
 
 # The keywords that the standard schemas get by with.
 BASIC_KEYWORDS = frozenset(
@@ -18,10 +18,13 @@ BASIC_KEYWORDS = frozenset(
     " minimum maximum exclusiveMinimum minLength".split()
 )
 
-_HOLDS_SCHEMA = (
-    "additionalProperties unevaluatedProperties propertyNames items unevaluatedItems contains"
-    " not if then else"
-)
+# Keywords that hold schemas: for the same value, for its fields and items, or only for ``$ref``.
+_COMBINING = "allOf anyOf oneOf not if then else dependentSchemas".split()
+_DESCENDING = (
+    "properties patternProperties additionalProperties unevaluatedProperties propertyNames"
+    " prefixItems items contains unevaluatedItems"
+).split()
+_DEFINING = ["$defs", "definitions"]
 _HOLDS_LIST = "allOf anyOf oneOf prefixItems"
 _HOLDS_MAP = "properties patternProperties dependentSchemas $defs definitions"
 
@@ -39,6 +42,10 @@ def _is_number(value: Any) -> bool:
     return isinstance(value, (int, Decimal)) and not isinstance(value, bool)
 
 
+def _is_count(value: Any) -> bool:
+    return _is_number(value) and value >= 0 and value == int(value)
+
+
 def _is_names(value: Any) -> bool:
     return (
         isinstance(value, list)
@@ -60,8 +67,8 @@ _SHAPES: dict[str, Callable[[Any], bool]] = {
         "required": _is_names,
         "minimum maximum exclusiveMinimum exclusiveMaximum": _is_number,
         "multipleOf": lambda value: _is_number(value) and value > 0,
-        "minLength maxLength minItems maxItems minContains maxContains"
-        " minProperties maxProperties": lambda value: _is_number(value) and 0 <= value == int(value),
+        "minLength maxLength minItems maxItems minContains maxContains": _is_count,
+        "minProperties maxProperties": _is_count,
         "dependentRequired": lambda value: (
             isinstance(value, dict) and all(map(_is_names, value.values()))
         ),
@@ -91,8 +98,8 @@ class SchemaDocument:
         self._visit(self.root, _ROOT_URI)
         # Following a link can reveal more schemas; they join the list while it is walked.
         for schema in self._objects:
-            if "$ref" in schema:
-                self.target(schema)
+            if "$ref" in schema and self._leads_back(self.target(schema), _COMBINING):
+                raise SchemaError("a $ref leads back to itself without entering a field or an item")
 
     @classmethod
     def of(cls, schema: Schema) -> SchemaDocument:
@@ -129,6 +136,22 @@ class SchemaDocument:
         self._visit(found, base)
         return found
 
+    def is_recursive(self, schema: Schema) -> bool:
+        """Whether the schema can apply again to something inside the value that it applies to."""
+        return self._leads_back(schema, _COMBINING + _DESCENDING)
+
+    def _leads_back(self, start: Schema, keywords: list[str]) -> bool:
+        reached: set[int] = set()
+        waiting = [start]
+        while waiting:
+            schema = waiting.pop()
+            if isinstance(schema, dict):
+                linked = [self.target(schema)] if "$ref" in schema else []
+                found = [*linked, *_subschemas(schema, keywords)]
+                waiting += [inner for inner in found if id(inner) not in reached]
+                reached.update(map(id, found))
+        return id(start) in reached
+
     def _visit(self, schema: Any, base: str) -> None:
         if isinstance(schema, bool) or id(schema) in self._base_of:
             return
@@ -146,16 +169,18 @@ class SchemaDocument:
             self._named[f"{base}#{schema['$anchor']}"] = schema
         self._base_of[id(schema)] = base
         self._objects.append(schema)
-        for inner in _subschemas(schema):
+        for inner in _subschemas(schema, _COMBINING + _DESCENDING + _DEFINING):
             self._visit(inner, base)
 
 
-def _subschemas(schema: dict[str, Any]) -> Iterator[Any]:
-    yield from (schema[keyword] for keyword in _HOLDS_SCHEMA.split() if keyword in schema)
-    for keyword in _HOLDS_LIST.split():
-        yield from schema.get(keyword, ())
-    for keyword in _HOLDS_MAP.split():
-        yield from schema.get(keyword, {}).values()
+def _subschemas(schema: dict[str, Any], keywords: list[str]) -> Iterator[Any]:
+    for keyword in sorted(schema.keys() & keywords):
+        if keyword in _HOLDS_MAP.split():
+            yield from schema[keyword].values()
+        elif keyword in _HOLDS_LIST.split():
+            yield from schema[keyword]
+        else:
+            yield schema[keyword]
 
 
 def _no_constant(name: str) -> None:

@@ -2,6 +2,10 @@
 
 Such expressions have hundreds of nodes. They are written as SQL text, which reaches the JVM in one
 call, where each ``Column`` operation would take several.
+
+Long stretches of such text must not be put in bare parentheses or in ``struct(...)``. Spark's parser
+reads ahead to the end of those, at a cost in time and memory that explodes with nesting. Function
+calls such as ``boolean(...)`` and ``named_struct(...)`` do the same job at no cost.
 """
 
 from __future__ import annotations
@@ -26,8 +30,8 @@ def any_of(conditions: Iterable[str]) -> str:
 def _balanced(operands: list[str], operator: str, neutral: str) -> str:
     """Join operands as a shallow tree; a chain of thousands would overflow the stack."""
     if len(operands) < 2:
-        return f"({operands[0]})" if operands else neutral
+        return f"boolean({operands[0]})" if operands else neutral
     half = len(operands) // 2
     left = _balanced(operands[:half], operator, neutral)
     right = _balanced(operands[half:], operator, neutral)
-    return f"({left} {operator} {right})"
+    return f"boolean({left} {operator} {right})"

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platesift.functions import json_values as J
 from platesift.functions.instants import is_feed_time, other_form_to_instant, to_feed_time
+from platesift.functions.json_values import JsonValue
 from platesift.model import FEED_FIELDS, REVIEW_KEY, VERSION_KEY
 from platesift.operators.joins import matching, not_in
 from platesift.operators.moderation import moderate
@@ -44,10 +44,11 @@ def quality_by_run(feed: DataFrame) -> DataFrame:
 
 def field_profile(feed: DataFrame) -> DataFrame:
     """Each run's top-level keys by JSON type, with how often and where they first occur."""
+    json_type = F.expr(JsonValue.of("value").type_name()).alias("json_type")
     return (
         parse_lines(feed)
         .select("run_id", "line_id", F.explode("fields").alias("field_name", "value"))
-        .groupBy("run_id", "field_name", F.expr(J.type_name("value")).alias("json_type"))
+        .groupBy("run_id", "field_name", json_type)
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
     )
 
@@ -67,7 +68,7 @@ def repair_rejected(feed: DataFrame) -> DataFrame:
 
 def _repaired(name: str) -> Column:
     """The JSON text of a field after repair; null if the field is absent."""
-    as_sent = F.expr(f"to_json({field(name)})")
+    as_sent = F.expr(f"to_json({field(name).variant})")
     value = F.col(FEED_FIELDS[name])
     if name == "text":
         return as_sent

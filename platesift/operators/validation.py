@@ -8,18 +8,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platesift.functions import json_values as J
 from platesift.functions.arithmetic import RATING_LIMIT
 from platesift.functions.instants import is_feed_time
+from platesift.functions.json_values import JsonValue, object_fields, parse_line
 from platesift.functions.schema_checks import java_pattern, schema_checks
 from platesift.functions.schema_document import SchemaDocument, SchemaError
 from platesift.functions.sql_text import all_of, quote
-from platesift.model import FEED_FIELDS
+from platesift.model import FEED_FIELDS, REVIEW_COLUMNS
 from platesift.operators.columns import with_costly_column
 from platesift.schemas import REVIEW_SCHEMA
 
@@ -70,7 +71,10 @@ def load_schema(spark: SparkSession, text: str, *, basic_only: bool = False) ->
     document = SchemaDocument(text)
     if basic_only:
         document.require_basic()
-    schema_checks(document, "fields")
+    try:
+        schema_checks(document, "fields")
+    except RecursionError as error:
+        raise SchemaError("the schema is nested without end") from error
     for pattern in document.patterns:
         try:
             spark.sql("SELECT regexp_like('', ?)", [java_pattern(pattern)]).first()
@@ -82,37 +86,43 @@ def load_schema(spark: SparkSession, text: str, *, basic_only: bool = False) ->
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, a map of each line's JSON values; null unless it is one strict object."""
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return with_costly_column(lines, "fields", J.object_fields(F.col("line")))
+    parsed = lines.withColumn("fields", parse_line(F.col("line")))
+    return with_costly_column(parsed, "fields", object_fields(F.col("fields")))
 
 
-def field(name: str) -> str:
-    """SQL for one top-level value of a parsed line."""
-    return f"fields[{quote(name)}]"
+def field(name: str) -> JsonValue:
+    """One top-level value of a parsed line."""
+    return JsonValue.of(f"fields[{quote(name)}]")
 
 
 def check_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) -> DataFrame:
-    """Add ``reasons`` for rejection, ``is_valid``, and the five review columns.
+    """Add ``fields``, the five review columns, the ``reasons`` for rejection, and ``is_valid``.
 
     A review column is null where its field is absent or has another type. Beyond the schema, a
     valid line must fit the review table and give ``publishedAt`` in the feed's form.
     """
+    parsed, values = _parse_feed(lines)
+    typed = parsed.withColumns(
+        {
+            **{FEED_FIELDS[name]: _whole_number(name, values[name]) for name in _ID_FIELDS},
+            "text": F.col(values["text"].string),
+            "rating": F.col(values["rating"].number),
+            "published_at": F.col(values["publishedAt"].string),
+        }
+    )
     rules = [
         (_REASON_OF_KEYWORD.get(check.keyword, OTHER_REASON), check.passes)
         for document in (schema, _STORABLE)
-        for check in schema_checks(document, "fields")
+        for check in schema_checks(document, "fields", values)
     ]
-    rules += [("out_of_range", _fits_bigint(name)) for name in _ID_FIELDS]
+    rules += [("out_of_range", _fits_bigint(name, values[name])) for name in _ID_FIELDS]
     rules.append(("out_of_range", f"rating IS NULL OR abs(rating) < {RATING_LIMIT}"))
     rules.append(("bad_timestamp", "published_at IS NULL OR _is_feed_time"))
     rules.sort(key=lambda rule: (*REASONS, OTHER_REASON).index(rule[0]))
 
-    typed = (
-        parse_lines(lines)
-        .withColumns(_review_columns())
-        .withColumn("_is_feed_time", is_feed_time(F.col("published_at")))
-    )
-    checked = with_costly_column(typed, "reasons", _broken(rules)).drop("_is_feed_time")
-    return checked.withColumn("is_valid", F.size("reasons") == 0)
+    checked = with_costly_column(typed, "reasons", _broken(rules))
+    is_valid = (F.size("reasons") == 0).alias("is_valid")
+    return checked.select(*lines.columns, "fields", *REVIEW_COLUMNS, "reasons", is_valid)
 
 
 def valid_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) -> DataFrame:
@@ -123,7 +133,7 @@ def valid_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) ->
 
 def check_fields(lines: DataFrame, schema: SchemaDocument) -> DataFrame:
     """Add ``failed_fields``: the dotted names of the fields that break a rule, in schema order."""
-    rules = ((check.field or "$", check.passes) for check in schema_checks(schema, "fields"))
+    rules = ((check.field, check.passes) for check in schema_checks(schema, "fields"))
     return with_costly_column(parse_lines(lines), "failed_fields", _broken(rules)).drop("fields")
 
 
@@ -133,66 +143,72 @@ def check_against_each(lines: DataFrame, schemas: Mapping[str, SchemaDocument])
     A rule is named like ``visit.guests:minimum``. Only the schema and the form of ``publishedAt``
     count here, since nothing is stored as a review.
     """
+    parsed, values = _parse_feed(lines)
     verdicts = []
     for name, schema in schemas.items():
-        checks = schema_checks(schema, "fields")
-        rules = [(f"{check.field or '$'}:{check.keyword}", check.passes) for check in checks]
+        checks = schema_checks(schema, "fields", values)
+        rules = [(f"{check.field}:{check.keyword}", check.passes) for check in checks]
         rules.append(("publishedAt:format", "coalesce(_is_feed_time, false)"))
         verdicts.append(F.struct(F.lit(name), _broken(rules)))
     layout = "array<struct<schema_name: string, broken_rules: array<string>>>"
     return (
-        parse_lines(lines)
-        .withColumn("_is_feed_time", is_feed_time(_string("publishedAt")))
-        .withColumn("_verdicts", F.array(*verdicts).cast(layout))
-        .select(*lines.columns, F.inline_outer("_verdicts"))
-        .where(F.col("schema_name").isNotNull())
+        with_costly_column(parsed, "_verdicts", F.array(*verdicts).cast(layout))
+        .select(*lines.columns, F.inline("_verdicts"))
         .withColumn("is_valid", F.size("broken_rules") == 0)
     )
 
 
+def _parse_feed(lines: DataFrame) -> tuple[DataFrame, dict[str, JsonValue]]:
+    """Parse lines and take their five review fields apart into columns.
+
+    Each look into a variant is slow, and many rules look at these same fields.
+    """
+    values, variants, types, contents = {}, {}, {}, {}
+    for name in FEED_FIELDS:
+        held = JsonValue.of(f"_{name}")
+        value = values[name] = replace(
+            held, spark_type=f"_{name}_type", number=f"_{name}_number", string=f"_{name}_string"
+        )
+        variants[value.variant] = field(name).variant
+        types[value.spark_type] = held.spark_type
+        contents[value.number] = f"if({value.has_type('number')}, {held.number}, NULL)"
+        contents[value.string] = f"if({value.has_type('string')}, {held.string}, NULL)"
+    parsed = parse_lines(lines)
+    for columns in (variants, types, contents):
+        parsed = parsed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
+    published_at = F.col(values["publishedAt"].string)
+    return parsed.withColumn("_is_feed_time", is_feed_time(published_at)), values
+
+
 def _broken(rules: Iterable[tuple[str, str]]) -> Column:
     """The names with a condition that fails, each once; just 'malformed' for an unparsed line."""
     conditions: dict[str, list[str]] = defaultdict(list)
     for name, passes in rules:
         if passes not in conditions[name]:
             conditions[name].append(passes)
-    names = [f"if({all_of(passes)}, NULL, {quote(name)})" for name, passes in conditions.items()]
-    broken = f"array_compact(array({', '.join(names)}))"
-    return F.expr(f"if(fields IS NULL, array('malformed'), {broken})")
-
-
-def _review_columns() -> dict[str, Column]:
-    rating = field("rating")
-    return {
-        "restaurant_id": _whole_number("restaurantId"),
-        "review_id": _whole_number("reviewId"),
-        "text": _string("text"),
-        "rating": F.expr(f"CASE WHEN {J.is_number(rating)} THEN {J.as_double(rating)} END"),
-        "published_at": _string("publishedAt"),
-    }
-
-
-def _string(name: str) -> Column:
-    return F.expr(f"CASE WHEN {J.is_string(field(name))} THEN {J.as_string(field(name))} END")
+    names = [f"if({all_of(passes)}, '', {quote(name)})" for name, passes in conditions.items()]
+    # The lambda keeps the projection out of whole-stage code generation, which would put all rules
+    # into one method too long for the JVM to compile. Other projections get many short methods.
+    malformed = "transform(array(line), unparsed -> 'malformed')"
+    return F.expr(f"if(fields IS NULL, {malformed}, array_remove(array({', '.join(names)}), ''))")
 
 
-def _whole_number(name: str) -> Column:
+def _whole_number(name: str, value: JsonValue) -> Column:
     """An id's exact value.
 
     A variant holds a number with an exponent as a double, which from 2^53 upward may have lost
     digits. Those rare ids are read from the line again, as decimals.
     """
-    value = field(name)
-    is_rough = f"schema_of_variant({value}) = 'DOUBLE' AND abs({J.as_double(value)}) >= {2**53}"
+    is_rough = f"{value.spark_type} = 'DOUBLE' AND abs({value.number}) >= {2**53}"
     exact = f"from_json(line, '{name} decimal(38, 18)').{name}"
     return F.expr(
         f"CASE WHEN {is_rough} THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
-        f" WHEN {J.is_integer(value)} THEN {J.as_bigint(value)} END"
+        f" WHEN {value.has_type('integer')} THEN {value.bigint()} END"
     )
 
 
-def _fits_bigint(name: str) -> str:
-    value = field(name)
-    in_range = all_of([J.compare(value, ">=", -(2**63)), J.compare(value, "<", 2**63)])
-    unread = f"{FEED_FIELDS[name]} IS NULL AND {J.is_number(value)}"
-    return f"if({unread}, {in_range} AND NOT {J.is_integer(value)}, true)"
+def _fits_bigint(name: str, value: JsonValue) -> str:
+    """False for a numeric id that could not be read because of its size."""
+    unread = f"{FEED_FIELDS[name]} IS NULL AND {value.has_type('number')}"
+    in_range = all_of([value.compare(">=", -(2**63)), value.compare("<", 2**63)])
+    return f"if({unread}, {in_range} AND NOT {value.has_type('integer')}, true)"

@@ -6,3 +6,16 @@ limits also take ``policy``. Jobs that write also take ``workspace``, by default
 
 Beside each module, ``<module>_sql`` states the same results as DuckDB SQL over the same tables.
 """
+
+MODULES = (
+    "runs",
+    "feeds",
+    "publishing",
+    "updates",
+    "history",
+    "moderation",
+    "restaurants",
+    "streams",
+    "models",
+    "steps",
+)

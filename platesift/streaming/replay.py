@@ -14,16 +14,16 @@ from platesift.streaming.job import StreamJob
 DELIVERIES = 3
 
 
-def replay_rows(job: StreamJob, rows: DataFrame, order: str, deliveries: int = DELIVERIES) -> None:
+def replay_rows(job: StreamJob, rows: DataFrame, order: str) -> None:
     """Land a table as Parquet files, in several deliveries by rising ``order``."""
-    _with_delivery(rows, order, deliveries).write.partitionBy("delivery").parquet(_waiting(job))
+    _with_delivery(rows, order).write.partitionBy("delivery").parquet(_waiting(job))
     reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     _deliver(job, reader.parquet)
 
 
-def replay_lines(job: StreamJob, lines: DataFrame, deliveries: int = DELIVERIES) -> None:
+def replay_lines(job: StreamJob, lines: DataFrame) -> None:
     """Land a table of raw lines as text files, in several deliveries by rising ``line_id``."""
-    export_lines(_with_delivery(lines, "line_id", deliveries), _waiting(job), by="delivery")
+    export_lines(_with_delivery(lines, "line_id"), _waiting(job), by="delivery")
     _deliver(job, lambda landing: stream_lines(job.spark, landing))
 
 
@@ -31,8 +31,8 @@ def _waiting(job: StreamJob) -> str:
     return f"{job.path}/waiting"
 
 
-def _with_delivery(rows: DataFrame, order: str, deliveries: int) -> DataFrame:
-    shares = [number / deliveries for number in range(1, deliveries)]
+def _with_delivery(rows: DataFrame, order: str) -> DataFrame:
+    shares = [number / DELIVERIES for number in range(1, DELIVERIES)]
     ends = rows.approxQuantile(order, shares, 0.01)
     passed = sum(((F.col(order) > end).cast("int") for end in ends), F.lit(0))
     return rows.withColumn("delivery", F.format_string("%06d", passed))
