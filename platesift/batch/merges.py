@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, SUMMARY_FIGURES
-from platesift.operators.joins import matching
+from platesift.operators.joins import narrowed
 from platesift.operators.moderation import moderate
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.versions import latest_version, superseding
@@ -84,7 +84,7 @@ class RestaurantSummaries:
         affected = self._measures.read()
         if self.table.version():
             touched = affected.where(F.col("changed_by") == label).select("restaurant_id")
-            affected = matching(affected, touched.distinct(), ["restaurant_id"])
+            affected = narrowed(affected, touched.distinct(), ["restaurant_id"])
         figures = F.struct(*SUMMARY_FIGURES)
         replaced = F.struct(figures.alias("figures"), "inserted_by").alias("replaced")
         changes = (

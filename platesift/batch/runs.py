@@ -20,7 +20,7 @@ from platesift.policy import Policy
 from platesift.runtime import cached, in_parallel
 from platesift.sources import files
 from platesift.sources.lines import read_lines
-from platesift.sources.outputs import Outputs, RunKey
+from platesift.sources.outputs import DATASETS, Outputs, RunKey
 from platesift.sources.run_log import Run
 from platesift.sources.store import ReviewStore
 
@@ -60,7 +60,7 @@ def process_reviews(
     Raises:
         SchemaError: The schema cannot be applied. Like a missing input, this is noticed before
             anything is written.
-        ValueError: The name already belongs to a run with other inputs or outputs.
+        ValueError: The name, or the output folders, already belong to another run.
     """
     policy = policy or Policy()
     name = name or policy.stamp
@@ -70,6 +70,8 @@ def process_reviews(
     run = review_store.runs.find(name)
     if run is None:
         run = Run(name, review_store.next_run_id() if run_id is None else run_id, *paths, policy)
+        if any(run.outputs(spark).has(run.key, [dataset]) for dataset in DATASETS):
+            raise ValueError(f"another run has already published under {run.key}")
     elif (run.feed, run.schema, run.word_list, run.output, run.aggregations) != paths:
         raise ValueError(f"run {name} was begun with other paths; give this run another name")
     _carry_out(review_store, run, load_only)
@@ -89,6 +91,9 @@ def resume_run(spark: SparkSession, store: str, name: str) -> Run:
 def _carry_out(store: ReviewStore, run: Run, load_only: bool) -> None:
     spark = store.spark
     outputs = run.outputs(spark)
+    if outputs.has(run.key):
+        log.info("run %s has already finished", run.name)
+        return
     is_loaded = (
         outputs.has(run.key, ("valid", "invalid"))
         and store.reviews.has(run.name)
@@ -104,7 +109,7 @@ def _carry_out(store: ReviewStore, run: Run, load_only: bool) -> None:
         store.runs.add(run)
         in_parallel(spark, *steps)
         log.info("run %s: feed and word list are stored", run.name)
-    if not load_only and not outputs.has(run.key):
+    if not load_only:
         publish(store.refresh_current(), outputs, run.key, run.policy)
         log.info("run %s: results are published", run.name)
 
@@ -116,7 +121,7 @@ def read_schema(spark: SparkSession, path: str | None) -> SchemaDocument:
 
 def ingest(store: ReviewStore, run: Run, lines: DataFrame, schema: SchemaDocument) -> None:
     """Publish a run's valid and invalid lines and store the valid ones, from one parse."""
-    with cached(check_reviews(lines, schema).drop("fields", "reasons")) as checked:
+    with cached(check_reviews(lines, schema).drop("fields", "reasons"), eager=True) as checked:
         reviews = checked.where("is_valid").withColumn("run_id", F.lit(run.run_id))
         in_parallel(
             store.spark,
@@ -135,7 +140,7 @@ def split_feed(checked: DataFrame, outputs: Outputs, key: RunKey) -> None:
 
 
 def publish(current: DataFrame, outputs: Outputs, key: RunKey, policy: Policy) -> None:
-    """Publish processed and discarded reviews and the summaries. ``current`` is read three times."""
+    """Publish processed and discarded reviews and the summaries; each reads ``current``."""
     in_parallel(
         outputs.spark,
         lambda: outputs.write_reviews("processed", key, current.where(policy.is_processed())),
@@ -153,7 +158,7 @@ def republish(outputs: Outputs, earlier: RunKey, was: Policy, policy: Policy) ->
     key = RunKey(policy.stamp, earlier.run_id)
     processed = published_reviews(outputs, "processed", earlier)
     withheld = published_reviews(outputs, "discarded", earlier).where(~was.is_processed())
-    with cached(processed.union(withheld)) as current:
+    with cached(processed.union(withheld), eager=True) as current:
         publish(current, outputs, key, policy)
     return key
 

@@ -28,13 +28,13 @@ def parse_line(line: Column) -> Column:
 
     A repeated key keeps its last value if ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":0}}]')))
 
 
 def object_fields(parsed: Column) -> Column:
     """A parsed line's fields as ``map<string, variant>``; null unless it is just one object."""
     return F.when(
-        F.try_variant_get(parsed, "$[1]", "string") == _END_MARK,
+        F.try_variant_get(parsed, f"$[1].{_END_MARK}", "variant").isNotNull(),
         F.try_variant_get(parsed, "$[0]", "map<string, variant>"),
     )
 
@@ -46,6 +46,7 @@ class JsonValue:
     Attributes:
         variant: The value itself.
         spark_type: The name of the type that the variant holds it in.
+        bigint: An integer's value, if it fits.
         number: A number's value as a double.
         string: A string's content.
         members: An object's values by key; null for anything else.
@@ -54,6 +55,7 @@ class JsonValue:
 
     variant: str
     spark_type: str
+    bigint: str
     number: str
     string: str
     members: str
@@ -64,6 +66,7 @@ class JsonValue:
         return cls(
             variant,
             spark_type=f"schema_of_variant({variant})",
+            bigint=_read(variant, "bigint"),
             number=_read(variant, "double"),
             string=_read(variant, "string"),
             members=_read(variant, "map<string, variant>"),
@@ -91,10 +94,6 @@ class JsonValue:
         branches = " ".join(f"WHEN {self.has_type(name)} THEN '{name}'" for name in TYPE_NAMES)
         return f"CASE {branches} END"
 
-    def bigint(self) -> str:
-        """An integer's value; null if it does not fit."""
-        return _read(self.variant, "bigint")
-
     def canonical(self) -> str:
         """JSON text in which key order, escapes and the spelling of numbers no longer show."""
         whole = f"CASE WHEN {self.has_type('integer')} THEN string({self._decimal(0)}) END"

@@ -92,7 +92,9 @@ class Lexicon:
             return f"named_struct('text', {left}, 'found', {found})"
 
         steps = [
-            state(_replace("so_far.text", turn), f"concat(so_far.found, {_find('so_far.text', turn)})")
+            state(
+                _replace("so_far.text", turn), f"concat(so_far.found, {_find('so_far.text', turn)})"
+            )
             for turn in self._turns
         ]
         return self._cheapest(

@@ -212,7 +212,8 @@ class _Rules:
 
         yield from _of_size(schema, place, "Items", f"size({items})")
         for position, part in enumerate(schema.get("prefixItems", ())):
-            checks = self._child_checks(part, place.child(f"get({items}, {position})", str(position)))
+            child = place.child(f"get({items}, {position})", str(position))
+            checks = self._child_checks(part, child)
             yield from _only_if(f"size({items}) > {position}", checks)
         if "items" in schema:
             yield every("items", in_prefix(schema))

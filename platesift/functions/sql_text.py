@@ -3,7 +3,7 @@
 Such expressions have hundreds of nodes. They are written as SQL text, which reaches the JVM in one
 call, where each ``Column`` operation would take several.
 
-Long stretches of such text must not be put in bare parentheses or in ``struct(...)``. Spark's parser
+Long stretches of such text must not stand in bare parentheses or in ``struct(...)``. Spark's parser
 reads ahead to the end of those, at a cost in time and memory that explodes with nesting. Function
 calls such as ``boolean(...)`` and ``named_struct(...)`` do the same job at no cost.
 """

@@ -22,7 +22,7 @@ def segment_restaurants(summary: DataFrame, segments: int = 5) -> DataFrame:
     rated = checkpoint(summary.where(F.col("average_rating").isNotNull()))
     count, point = _standardised_point(rated)
     if count == 0:
-        return rated.select("restaurant_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+        return rated.selectExpr("restaurant_id", "0 AS segment", "0D AS distance")
 
     # K-means draws its start by position, so the layout must depend on nothing but the rows.
     points = checkpoint(
@@ -61,7 +61,12 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     """A model that uses every segment, if there are enough distinct points to fill them."""
     for seed in range(_ATTEMPTS):
         learner = KMeans(
-            k=segments, initSteps=segments, maxIter=100, tol=1e-3, seed=seed, predictionCol="segment"
+            k=segments,
+            initSteps=segments,
+            maxIter=100,
+            tol=1e-3,
+            seed=seed,
+            predictionCol="segment",
         )
         model = learner.fit(points)
         used = sum(size > 0 for size in model.summary.clusterSizes)

@@ -1,6 +1,6 @@
 """Linear models that judge a review by its unmasked text alone.
 
-Terms are hashed, so there is no vocabulary to gather and unseen words need no special care. Each
+Words are hashed, so there is no vocabulary to gather and unseen words need no special care. Each
 text's vector has unit length, so a very long review weighs no more than a short one.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platesift.functions.sql_text import quote
-from platesift.functions.text import WORD_CHARACTERS, WORD_PATTERN
+from platesift.functions.text import WORD_PATTERN
 from platesift.runtime import checkpoint
 
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
@@ -23,17 +23,13 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 _HASHED_TERMS = 2**16
 _TRAINING = {"regParam": 1e-4, "maxIter": 20, "standardization": False, "labelCol": "_target"}
 
-_WORDS = f"regexp_extract_all(lower(text), {quote(WORD_PATTERN)}, 0)"
-
-# Overlapping runs of three letters still match when a word is misspelled to get past the list.
-_TRIGRAM_PATTERN = f"(?=([{WORD_CHARACTERS}]{{3}}))"
-_TRIGRAMS = f"regexp_extract_all(lower(text), {quote(_TRIGRAM_PATTERN)}, 1)"
+_WORDS = f"regexp_extract_all(lower(coalesce(text, '')), {quote(WORD_PATTERN)}, 0)"
 
 
 def train_rating_model(reviews: DataFrame) -> PipelineModel:
     """Ridge regression from the words of ``text`` to ``rating``. Unrated rows are left out."""
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
-    return _train(reviews, "rating", _WORDS, LinearRegression(**_TRAINING), middle)
+    return _train(reviews, "rating", LinearRegression(**_TRAINING), middle)
 
 
 def with_predicted_rating(reviews: DataFrame, model: PipelineModel) -> DataFrame:
@@ -42,9 +38,8 @@ def with_predicted_rating(reviews: DataFrame, model: PipelineModel) -> DataFrame
 
 
 def train_offence_model(reviews: DataFrame) -> PipelineModel:
-    """Logistic regression from the words and letter trigrams of ``text`` to a boolean ``label``."""
-    terms = f"concat({_WORDS}, {_TRIGRAMS})"
-    return _train(reviews, "label", terms, LogisticRegression(**_TRAINING), 0.5)
+    """Logistic regression from the words of ``text`` to a boolean ``label``."""
+    return _train(reviews, "label", LogisticRegression(**_TRAINING), 0.5)
 
 
 def with_offence_score(reviews: DataFrame, model: PipelineModel) -> DataFrame:
@@ -55,12 +50,10 @@ def with_offence_score(reviews: DataFrame, model: PipelineModel) -> DataFrame:
     return scored.select(*reviews.columns, score.alias("score"))
 
 
-def _train(
-    reviews: DataFrame, target: str, terms: str, learner: Estimator, neutral: float
-) -> PipelineModel:
+def _train(reviews: DataFrame, target: str, learner: Estimator, neutral: float) -> PipelineModel:
     """Fit the learner. With nothing to tell apart, the model gives one constant answer."""
     steps = [
-        SQLTransformer(statement=f"SELECT *, coalesce({terms}, array()) AS _terms FROM __THIS__"),
+        SQLTransformer(statement=f"SELECT *, {_WORDS} AS _terms FROM __THIS__"),
         HashingTF(inputCol="_terms", outputCol="_present", binary=True, numFeatures=_HASHED_TERMS),
         Normalizer(inputCol="_present", outputCol="features"),
     ]

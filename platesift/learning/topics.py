@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platesift.functions.text import words_of
+from platesift.operators.lexicon_audit import WordCounts, count_words
 from platesift.operators.versions import top_rows
 from platesift.runtime import checkpoint
 
 VOCABULARY_SIZE = 5_000
 _MIN_COMPLAINTS_PER_WORD = 5
-_MIN_ODDS_RATIO = 2
+_MIN_RATE_RATIO = 2
 _WORDS_PER_LABEL = 6
 _TRAINING_STEPS = 20
 _REVIEWS_PER_STEP = 4_000
@@ -32,15 +33,10 @@ def main_complaints(
     Every such review counts once, for its strongest topic. One without any telling word counts
     under a null ``topic``. ``review_share`` is relative to the restaurant's low-rated reviews.
     """
-    worded = checkpoint(
-        current.where(F.col("rating").isNotNull()).select(
-            "restaurant_id",
-            (F.col("rating") <= max_rating).alias("is_low"),
-            F.array_distinct(words_of(F.col("text"))).alias("words"),
-        )
-    )
-    low, high = worded.agg(F.count_if("is_low"), F.count_if(~F.col("is_low"))).first()
-    labelled = _with_topic(worded.where("is_low"), low, _telling_words(worded, low, high), topics)
+    rated = checkpoint(current.select("restaurant_id", "rating", "text").dropna())
+    is_low = F.col("rating") <= max_rating
+    words = count_words(rated, is_low, _MIN_COMPLAINTS_PER_WORD)
+    labelled = _with_topic(rated.where(is_low), words.flagged, _telling_words(words), topics)
 
     share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("restaurant_id"))
     counts = (
@@ -52,24 +48,20 @@ def main_complaints(
     return top_rows(counts, ["restaurant_id"], order, per_restaurant)
 
 
-def _telling_words(worded: DataFrame, low: int, high: int) -> list[str]:
+def _telling_words(counts: WordCounts) -> list[str]:
     """The most frequent words that lean toward low ratings."""
-    in_low, in_high = F.col("in_low"), F.col("in_high")
-    telling = (
-        worded.select("is_low", F.explode("words").alias("word"))
-        .groupBy("word")
-        .agg(F.count_if("is_low").alias("in_low"), F.count_if(~F.col("is_low")).alias("in_high"))
-        .where(in_low >= _MIN_COMPLAINTS_PER_WORD)
-        .where(in_low * float(high) >= in_high * float(low) * _MIN_ODDS_RATIO)
-    )
+    in_low, in_others = F.col("flagged_count"), F.col("review_count") - F.col("flagged_count")
+    low, others = float(counts.flagged), float(counts.reviews - counts.flagged)
+    telling = counts.by_word.where(in_low * others >= in_others * low * _MIN_RATE_RATIO)
     return [row.word for row in telling.orderBy(in_low.desc(), "word").take(VOCABULARY_SIZE)]
 
 
 def _with_topic(complaints: DataFrame, count: int, vocabulary: list[str], topics: int) -> DataFrame:
     if not vocabulary:
         return complaints.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    vectors = checkpoint(counter.transform(complaints).select("restaurant_id", "features"))
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
+    worded = complaints.withColumn("words", words_of(F.col("text")))
+    vectors = checkpoint(counter.transform(worded).select("restaurant_id", "features"))
     learner = LDA(
         k=topics,
         maxIter=_TRAINING_STEPS,

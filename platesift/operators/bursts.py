@@ -12,21 +12,17 @@ from pyspark.sql import functions as F
 from platesift.functions.arithmetic import floored_quotient
 from platesift.functions.instants import HOUR
 from platesift.model import REVIEW_KEY
+from platesift.operators.joins import broadcast_if_small
 from platesift.operators.versions import with_instant
 
-
-def _extent() -> list[Column]:
-    return [
-        F.min("first_published").alias("first_published"),
-        F.max("last_published").alias("last_published"),
-    ]
+_HOUR_KEY = ["restaurant_id", "hour"]
 
 
 def low_rating_sightings(reviews: DataFrame, max_rating: float) -> DataFrame:
     """For each review and clock hour, when it was first and last published with a low rating."""
     return (
         with_instant(reviews.where(F.col("rating") <= max_rating))
-        .groupBy(*REVIEW_KEY, floored_quotient(F.unix_micros("published_ts"), HOUR).alias("hour"))
+        .groupBy(*REVIEW_KEY, _hour_of("published_ts"))
         .agg(
             F.min("published_ts").alias("first_published"),
             F.max("published_ts").alias("last_published"),
@@ -34,20 +30,46 @@ def low_rating_sightings(reviews: DataFrame, max_rating: float) -> DataFrame:
     )
 
 
-def find_bursts(sightings: DataFrame, min_reviews: int) -> DataFrame:
-    """The stretches with at least ``min_reviews`` distinct reviews. Sightings may repeat."""
+def changed_stretches(sightings: DataFrame, news: DataFrame) -> DataFrame:
+    """The hours of all stretches that hold a new sighting, each with its ``stretch`` number."""
     in_order = Window.partitionBy("restaurant_id").orderBy("hour")
     pause = F.unix_micros("first_published") - F.unix_micros(F.lag("last_published").over(in_order))
-    stretch_of_hour = (
-        sightings.groupBy("restaurant_id", "hour")
-        .agg(*_extent())
+    return (
+        sightings.unionByName(news.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .groupBy(_HOUR_KEY)
+        .agg(*_extent(), F.bool_or("is_new").alias("is_new"))
         .withColumn("follows_pause", pause > HOUR)
-        .select("restaurant_id", "hour", F.count_if("follows_pause").over(in_order).alias("stretch"))
+        .withColumn("stretch", F.count_if("follows_pause").over(in_order))
+        .withColumn("is_new", F.max("is_new").over(Window.partitionBy("restaurant_id", "stretch")))
+        .where("is_new")
+        .select(*_HOUR_KEY, "stretch")
     )
-    return (
-        sightings.join(stretch_of_hour, ["restaurant_id", "hour"])
+
+
+def updated_bursts(
+    reported: DataFrame, sightings: DataFrame, stretches: DataFrame, min_reviews: int
+) -> DataFrame:
+    """Replace the reported bursts within the given stretches by counting those stretches anew.
+
+    A stretch is a burst if it has at least ``min_reviews`` distinct reviews.
+    """
+    stretches = broadcast_if_small(stretches)
+    counted = (
+        sightings.join(stretches, _HOUR_KEY)
         .groupBy("restaurant_id", "stretch")
         .agg(*_extent(), F.count_distinct("review_id").alias("review_count"))
         .where(F.col("review_count") >= min_reviews)
-        .drop("stretch")
     )
+    elsewhere = reported.select("*", _hour_of("first_published")).join(stretches, _HOUR_KEY, "anti")
+    return counted.drop("stretch").unionByName(elsewhere.drop("hour"))
+
+
+def _hour_of(moment: str) -> Column:
+    return floored_quotient(F.unix_micros(moment), HOUR).alias("hour")
+
+
+def _extent() -> list[Column]:
+    return [
+        F.min("first_published").alias("first_published"),
+        F.max("last_published").alias("last_published"),
+    ]

@@ -1,7 +1,10 @@
-"""Adding costly columns to a DataFrame."""
+"""Columns that take some care to add to a plan."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,3 +16,8 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     per mention, so a text would be masked or parsed several times. Filters stop at a generator.
     """
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+
+
+def literal_records(records: Sequence[Mapping[str, object]], layout: str) -> Column:
+    """A short list of records as one array literal, which ``F.inline`` turns into rows."""
+    return F.from_json(F.lit(json.dumps(records)), f"array<struct<{layout}>>")

@@ -30,13 +30,14 @@ def run_sketches(history: DataFrame) -> DataFrame:
 
 
 def history_growth(sketches: DataFrame) -> DataFrame:
-    """The rows, distinct reviews and distinct restaurants held after each run, from its sketches."""
+    """The rows, distinct reviews and distinct restaurants held after each run."""
     so_far = Window.orderBy("run_id")
     distinct = (
         F.hll_sketch_estimate(F.hll_union_agg(name).over(so_far)).alias(f"approx_{name}")
         for name in ("reviews", "restaurants")
     )
-    return sketches.select("run_id", F.sum("row_count").over(so_far).alias("stored_rows"), *distinct)
+    stored_rows = F.sum("row_count").over(so_far).alias("stored_rows")
+    return sketches.select("run_id", stored_rows, *distinct)
 
 
 def review_quantiles(current: DataFrame, policy: Policy) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platesift.functions.instants import is_feed_time, other_form_to_instant, to_feed_time
 from platesift.functions.json_values import JsonValue
 from platesift.model import FEED_FIELDS, REVIEW_KEY, VERSION_KEY
-from platesift.operators.joins import matching, not_in
+from platesift.operators.joins import narrowed, not_in
 from platesift.operators.moderation import moderate
 from platesift.operators.validation import REASONS, check_reviews, field, parse_lines
 from platesift.operators.versions import first_rows, with_instant
@@ -27,6 +27,7 @@ def quality_by_run(feed: DataFrame) -> DataFrame:
     """How many of each run's lines fail for each reason, or for 'any', beside the run before."""
     failures = [F.count_if(F.array_contains("reasons", name)).alias(name) for name in REASONS]
     share = F.col("failed_lines") / F.col("lines")
+    by_run = Window.partitionBy("reason").orderBy("run_id")
     return (
         check_reviews(feed)
         .groupBy("run_id")
@@ -37,7 +38,7 @@ def quality_by_run(feed: DataFrame) -> DataFrame:
             "reason",
             "failed_lines",
             share.alias("failed_share"),
-            F.lag(share).over(Window.partitionBy("reason").orderBy("run_id")).alias("previous_share"),
+            F.lag(share).over(by_run).alias("previous_share"),
         )
     )
 
@@ -106,7 +107,7 @@ def line_fates(
     measured = with_instant(moderate(check_reviews(feed), *word_lists))
     lines = checkpoint(measured.select("line_id", "run_id", "is_valid", *VERSION_KEY, "ratio_pct"))
     valid = lines.where("is_valid")
-    stored = matching(with_instant(history).select(*VERSION_KEY), valid, REVIEW_KEY)
+    stored = narrowed(with_instant(history).select(*VERSION_KEY), valid, REVIEW_KEY)
     arrivals = valid.unionByName(stored, allowMissingColumns=True)
     versions = first_rows(arrivals, VERSION_KEY, F.asc_nulls_first("line_id"))
     current = first_rows(versions, REVIEW_KEY, F.desc("published_ts"))

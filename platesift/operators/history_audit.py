@@ -43,19 +43,23 @@ def classify_arrivals(history: DataFrame) -> DataFrame:
 
 def conflicting_copies(history: DataFrame) -> DataFrame:
     """Versions whose copies differ in text or rating; a null rating is a value of its own."""
-    variants = (
-        with_instant(history)
-        .groupBy(*VERSION_KEY, digest(F.col("text")).alias("text"), "rating")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
+    versions = with_instant(history)
+    groups = OrderedGroups(versions, VERSION_KEY, "id")
+    copies = versions.select("id", *VERSION_KEY, digest(F.col("text")).alias("text"), "rating")
+    compared = groups.with_running(
+        groups.gathered(copies),
+        {
+            "same_text_before": Running(F.sum, F.lit(1), same=("text",)),
+            "same_rating_before": Running(F.sum, F.lit(1), same=("rating",)),
+        },
     )
-    has_null_rating = F.bool_or(F.col("rating").isNull()).cast("bigint")
     return (
-        variants.groupBy(*VERSION_KEY)
+        compared.groupBy(*VERSION_KEY)
         .agg(
             F.min("id").alias("kept_id"),
-            F.sum("copies").alias("copies"),
-            F.count_distinct("text").alias("text_variants"),
-            (F.count_distinct("rating") + has_null_rating).alias("rating_variants"),
+            F.count("*").alias("copies"),
+            F.count_if(F.col("same_text_before").isNull()).alias("text_variants"),
+            F.count_if(F.col("same_rating_before").isNull()).alias("rating_variants"),
         )
         .where("text_variants > 1 OR rating_variants > 1")
         .select("kept_id", *REVIEW_KEY, "copies", "text_variants", "rating_variants")
@@ -123,7 +127,8 @@ def reposts(history: DataFrame, within_micros: int = DAY) -> DataFrame:
     )
     narrow = history.select("id", *REVIEW_KEY, "published_at", digest(content).alias("content"))
     post = F.struct(F.unix_micros("published_ts").alias("micros"), "review_id")
-    posts = checkpoint(latest_version(narrow).select("restaurant_id", "content", post.alias("post")))
+    posts = latest_version(narrow).select("restaurant_id", "content", post.alias("post"))
+    posts = checkpoint(posts)
     return (
         OrderedGroups(posts, ["content"], "post")
         .with_running(posts, {"previous": Running(F.max, F.col("post"))})

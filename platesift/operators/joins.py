@@ -21,14 +21,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows whose key occurs in the batch. A small batch spares the table a shuffle."""
-    return table.join(broadcast_if_small(batch.select(*keys)), list(keys), "left_semi")
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows whose key occurs in the batch, if the batch is small; otherwise all of them.
+
+    Either way the table is not shuffled, so this is safe however many rows share a key.
+    """
+    wanted = batch.select(*keys)
+    if not fits_broadcast(wanted):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def not_in(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's rows whose key does not occur in the table. The batch has one row per key."""
-    present = table.select(*keys)
-    if fits_broadcast(batch):
-        present = present.join(F.broadcast(batch.select(*keys)), list(keys), "left_semi")
-    return batch.join(present.distinct(), list(keys), "left_anti")
+    present = narrowed(table.select(*keys), batch, keys).distinct()
+    return batch.join(present, list(keys), "left_anti")

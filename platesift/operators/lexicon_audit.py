@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platesift.functions.text import MASK, words_of
@@ -21,7 +23,7 @@ def _current_replacements(history: DataFrame, words: DataFrame) -> DataFrame:
 
 
 def hit_counts(history: DataFrame, words: DataFrame) -> DataFrame:
-    """For every entry, the replacements it makes in its turn, and in how many reviews and places."""
+    """Every entry's replacements in its own turn, and the reviews and restaurants they fall in."""
     hits = (
         _current_replacements(history, words)
         .groupBy("entry_id", "restaurant_id")
@@ -67,6 +69,29 @@ def typed_asterisk_offenders(history: DataFrame, words: DataFrame, policy: Polic
     )
 
 
+class WordCounts(NamedTuple):
+    """``by_word`` has each word's ``review_count`` and ``flagged_count``; the others are totals."""
+
+    by_word: DataFrame
+    reviews: int
+    flagged: int
+
+
+def count_words(reviews: DataFrame, is_flagged: Column, min_flagged: int) -> WordCounts:
+    """Count the reviews that hold each word of at least ``min_flagged`` flagged reviews."""
+    # Every review also holds the empty word, so the totals come from the same pass.
+    held = F.array_union(words_of(F.col("text")), F.array(F.lit("")))
+    counts = checkpoint(
+        reviews.select(held.alias("held"), is_flagged.alias("flagged"))
+        .select(F.explode_outer("held").alias("word"), "flagged")
+        .groupBy("word")
+        .agg(F.count("*").alias("review_count"), F.count_if("flagged").alias("flagged_count"))
+        .where((F.col("word") == "") | (F.col("flagged_count") >= min_flagged))
+    )
+    _, *totals = counts.where("word = ''").first() or ("", 0, 0)
+    return WordCounts(counts.where("word != ''"), *totals)
+
+
 def candidate_words(
     history: DataFrame, words: DataFrame, min_flagged: int = 5, min_lift: int = 3
 ) -> DataFrame:
@@ -75,18 +100,8 @@ def candidate_words(
     ``lift`` is the flagged share of the reviews that hold a word over that of all reviews.
     """
     masked = mask_text(latest_version(history).withColumn("written", F.col("text")), words)
-    # Every review also holds the empty word, whose counts are thus the totals.
-    held = F.array_union(words_of(F.col("text")), F.array(F.lit("")))
-    counts = checkpoint(
-        masked.select(held.alias("held"), (F.col("text") != F.col("written")).alias("flagged"))
-        .select(F.explode_outer("held").alias("word"), "flagged")
-        .groupBy("word")
-        .agg(F.count("*").alias("review_count"), F.count_if("flagged").alias("flagged_count"))
-        .where(F.col("flagged_count") >= max(min_flagged, 1))
-    )
-    _, reviews, flagged = counts.where("word = ''").first() or ("", 0, 0)
-    observed = F.col("flagged_count").cast("decimal(18, 0)") * reviews
-    expected = F.col("review_count").cast("decimal(18, 0)") * flagged
-    return counts.where((F.col("word") != "") & (observed >= expected * min_lift)).withColumn(
-        "lift", observed.cast("double") / expected.cast("double")
-    )
+    counts = count_words(masked, F.col("text") != F.col("written"), max(min_flagged, 1))
+    observed = F.col("flagged_count").cast("decimal(18, 0)") * counts.reviews
+    expected = F.col("review_count").cast("decimal(18, 0)") * counts.flagged
+    lift = observed.cast("double") / expected.cast("double")
+    return counts.by_word.where(observed >= expected * min_lift).withColumn("lift", lift)

@@ -90,7 +90,8 @@ def processed_changes(
     def if_processed(name: str) -> Column:
         return F.when(policy.is_processed(), F.struct("text", "rating", "published_at")).alias(name)
 
-    held = current_reviews(history, words).select(*REVIEW_KEY, record("held"), if_processed("before"))
+    current = current_reviews(history, words)
+    held = current.select(*REVIEW_KEY, record("held"), if_processed("before"))
     sent = moderate(latest_version(feed, "line_id"), words).select(*REVIEW_KEY, record("sent"))
     is_edit = F.col("sent.published_ts") > F.col("held.published_ts")
     winners = (

@@ -8,7 +8,6 @@ to its last. Rows are spread over their runs only inside the final partial aggre
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from platesift.functions.arithmetic import exact_rating
 from platesift.functions.text import MASK
 from platesift.model import REVIEW_KEY
+from platesift.operators.columns import literal_records
 from platesift.operators.masking import with_replacements
 from platesift.operators.summaries import summary_figures
 from platesift.operators.versions import first_rows, with_instant
@@ -26,8 +26,6 @@ from platesift.runtime import iterate
 
 RUNS_PER_PASS = 1_000
 
-_RUNS_TYPE = "array<struct<run_id: bigint, clock: bigint, last_entry: bigint>>"
-
 
 def summaries_by_run(history: DataFrame, words: DataFrame, runs: DataFrame) -> DataFrame:
     """One summary per run and restaurant, with the rows, the words and the clock of that run."""
@@ -70,7 +68,9 @@ def _current_spans(history: DataFrame, words: DataFrame) -> DataFrame:
     )
     best_first = (F.desc("published_ts"), "id")
     better_rows = (
-        Window.partitionBy(*REVIEW_KEY).orderBy(*best_first).rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy(*REVIEW_KEY)
+        .orderBy(*best_first)
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Keeping each run's best row first leaves the window at most one row per run and review.
     return (
@@ -93,6 +93,6 @@ def _past_runs(history: DataFrame, words: DataFrame, runs: DataFrame) -> Iterato
     remaining = (row.asDict() for row in iterate(past, "run_id"))
     while True:
         some = list(islice(remaining, RUNS_PER_PASS))
-        yield F.from_json(F.lit(json.dumps(some)), _RUNS_TYPE)
+        yield literal_records(some, "run_id bigint, clock bigint, last_entry bigint")
         if len(some) < RUNS_PER_PASS:
             return

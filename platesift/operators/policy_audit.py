@@ -26,7 +26,8 @@ _FAULT_COUNTS = {
 
 def faults_by_restaurant(current: DataFrame, policy: Policy) -> DataFrame:
     """How many of each restaurant's reviews are clean, only offensive, only outdated, or both."""
-    counts = (F.count_if(F.col("faults") == kind).alias(name) for kind, name in _FAULT_COUNTS.items())
+    faults = F.col("faults")
+    counts = (F.count_if(faults == kind).alias(name) for kind, name in _FAULT_COUNTS.items())
     return current.withColumn("faults", policy.faults()).groupBy("restaurant_id").agg(*counts)
 
 
@@ -46,7 +47,10 @@ def sweep_limits(
             *(limit.is_outdated().alias(f"outdated_{limit.max_age_years}") for limit in limits),
         ).count()
     )
-    each_limit = [F.expr(f"struct({n} AS age_limit_years, outdated_{n} AS outdated)") for n in age_limits]
+    each_limit = [
+        F.expr(f"struct({years} AS age_limit_years, outdated_{years} AS outdated)")
+        for years in age_limits
+    ]
     by_limit = cells.select("restaurant_id", "ratio_pct", "count", F.inline(F.array(*each_limit)))
     classes = ["age_limit_years", "ratio_pct", "outdated"]
     reviews = by_limit.groupBy(classes).agg(F.sum("count").alias("reviews"))

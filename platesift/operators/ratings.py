@@ -51,7 +51,9 @@ def monthly_trend(current: DataFrame, trailing_months: int = 12) -> DataFrame:
     """Each restaurant's volume and mean rating per month, and over the months ending with it."""
     month_number = F.year("month_start") * 12 + F.month("month_start")
     trailing = (
-        Window.partitionBy("restaurant_id").orderBy(month_number).rangeBetween(1 - trailing_months, 0)
+        Window.partitionBy("restaurant_id")
+        .orderBy(month_number)
+        .rangeBetween(1 - trailing_months, Window.currentRow)
     )
     trailing_average = F.try_divide(F.sum("total").over(trailing), F.sum("rated").over(trailing))
     return _by_month(current).select(

@@ -1,7 +1,7 @@
 """Following disguised spellings outward from the listed words, one edit at a time.
 
 Two words are one edit apart exactly if they fit a common *template*, a word with one open place:
-``gr?nx`` fits ``gronx`` and ``gr0nx``, and, left empty, ``grnx``. The search runs breadth-first over
+``gr?nx`` fits ``gronx`` and ``gr0nx``, and, left empty, ``grnx``. The search is breadth-first over
 words and templates, keeping only the best root per template, so words are never paired up.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platesift.functions.text import WORD_PATTERN, digest, words_of
-from platesift.operators.joins import broadcast_if_small, matching
+from platesift.operators import joins
 from platesift.operators.masking import mask_text
 from platesift.operators.versions import latest_version
 from platesift.runtime import checkpoint
@@ -46,7 +46,9 @@ def spelling_chains(history: DataFrame, words: DataFrame, min_length: int = 5) -
         .groupBy("word")
         .agg(F.bool_or("is_root").alias("is_root"), F.count("*").alias("review_count"))
     )
-    start = nodes.where("is_root").selectExpr("word", "word AS root_word", "0 AS hops", "review_count")
+    start = nodes.where("is_root").selectExpr(
+        "word", "word AS root_word", "0 AS hops", "review_count"
+    )
     return _search(start, _links(nodes)).where("hops > 0")
 
 
@@ -71,7 +73,7 @@ def _within_reach(nodes: DataFrame) -> DataFrame:
         .withColumn("has_root", F.bool_or("has_root").over(Window.partitionBy("range")))
         .where("has_root")
     )
-    return matching(nodes, lengths, ["length"]).drop("length")
+    return nodes.join(joins.broadcast_if_small(lengths), "length", "left_semi").drop("length")
 
 
 def _templates(word: Column) -> Column:
@@ -88,24 +90,28 @@ def _templates(word: Column) -> Column:
 
 
 def _search(start: DataFrame, links: DataFrame) -> DataFrame:
+    """All words that can be reached, level by level until one is empty."""
     levels = [start]
     before, frontier = start.limit(0), start
     for hops in count(1):
+        (templates,) = frontier.agg(F.sum(F.length("word") * 2 + 1)).first()
+        if templates is None:
+            break
         offers = (
             frontier.select("root_word", _templates(F.col("word")).alias("template"))
             .groupBy("template")
             .agg(F.min("root_word").alias("root_word"))
         )
+        if templates <= joins.BROADCAST_ROWS:
+            offers = F.broadcast(offers)
         # A neighbour of the frontier that is not new lies in it or in the level before.
         reached = checkpoint(
-            links.join(broadcast_if_small(offers), "template")
+            links.join(offers, "template")
             .groupBy("word", "review_count")
             .agg(F.min("root_word").alias("root_word"))
             .join(frontier.union(before).select("word"), "word", "left_anti")
             .select("word", "root_word", F.lit(hops).alias("hops"), "review_count")
         )
-        if reached.isEmpty():
-            break
         before, frontier = frontier, reached
         levels.append(reached)
         if len(levels) == _LEVELS_PER_PLAN:

@@ -163,21 +163,28 @@ def _parse_feed(lines: DataFrame) -> tuple[DataFrame, dict[str, JsonValue]]:
 
     Each look into a variant is slow, and many rules look at these same fields.
     """
-    values, variants, types, contents = {}, {}, {}, {}
-    for name in FEED_FIELDS:
-        held = JsonValue.of(f"_{name}")
-        value = values[name] = replace(
-            held, spark_type=f"_{name}_type", number=f"_{name}_number", string=f"_{name}_string"
-        )
-        variants[value.variant] = field(name).variant
-        types[value.spark_type] = held.spark_type
-        contents[value.number] = f"if({value.has_type('number')}, {held.number}, NULL)"
-        contents[value.string] = f"if({value.has_type('string')}, {held.string}, NULL)"
+    values, steps = zip(*map(_taken_apart, FEED_FIELDS))
     parsed = parse_lines(lines)
-    for columns in (variants, types, contents):
-        parsed = parsed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items()))
-    published_at = F.col(values["publishedAt"].string)
-    return parsed.withColumn("_is_feed_time", is_feed_time(published_at)), values
+    for columns in zip(*steps):
+        parsed = parsed.selectExpr("*", *columns)
+    by_name = dict(zip(FEED_FIELDS, values))
+    published_at = F.col(by_name["publishedAt"].string)
+    return parsed.withColumn("_is_feed_time", is_feed_time(published_at)), by_name
+
+
+def _taken_apart(name: str) -> tuple[JsonValue, list[str]]:
+    """A field in terms of working columns, and their definitions; each builds on those before."""
+    held = JsonValue.of(f"_{name}")
+    parts = ("spark_type", "bigint", "number", "string")
+    value = replace(held, **{part: f"_{name}_{part}" for part in parts})
+    number = f"if({value.spark_type} = 'BIGINT', {value.bigint}, {held.number})"
+    return value, [
+        f"{field(name).variant} AS {value.variant}",
+        f"{held.spark_type} AS {value.spark_type}",
+        f"if({value.has_type('number')}, {held.bigint}, NULL) AS {value.bigint}",
+        f"if({value.has_type('number')}, {number}, NULL) AS {value.number}",
+        f"if({value.has_type('string')}, {held.string}, NULL) AS {value.string}",
+    ]
 
 
 def _broken(rules: Iterable[tuple[str, str]]) -> Column:
@@ -203,7 +210,7 @@ def _whole_number(name: str, value: JsonValue) -> Column:
     exact = f"from_json(line, '{name} decimal(38, 18)').{name}"
     return F.expr(
         f"CASE WHEN {is_rough} THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
-        f" WHEN {value.has_type('integer')} THEN {value.bigint()} END"
+        f" WHEN {value.has_type('integer')} THEN {value.bigint} END"
     )
 
 

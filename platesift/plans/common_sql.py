@@ -25,7 +25,8 @@ def age(now: str = NOW) -> str:
 
 def lower(text: str) -> str:
     """Unicode's default lower-casing, with the two rules that DuckDB's own leaves out."""
-    final_sigma = rf"regexp_replace({text}, '([\p{{Lu}}\p{{Ll}}])Σ($|[^\p{{Lu}}\p{{Ll}}])', '\1ς\2', 'g')"
+    cased = r"\p{Lu}\p{Ll}"
+    final_sigma = rf"regexp_replace({text}, '([{cased}])Σ($|[^{cased}])', '\1ς\2', 'g')"
     return f"lower(replace({final_sigma}, 'İ', 'i\u0307'))"
 
 
@@ -91,14 +92,16 @@ def moderated(rows: str, words: str = "inappropriate_words", applies: str = "tru
                        'found': CAST([] AS STRUCT(entry_id BIGINT, form VARCHAR)[])
                    }}) AS outcome,
                    {_unmarked("outcome['text']")} AS masked
-            FROM (SELECT * RENAME (text AS written), lower(upper(text)) AS folded FROM {rows}) source,
+            FROM (SELECT * RENAME (text AS written), lower(upper(text)) AS folded
+                  FROM {rows}) source,
                  ({_entry_list(words)}))"""
 
 
 def latest(rows: str, also: str = "") -> str:
     return f"""(
         SELECT * FROM {rows}
-        QUALIFY row_number() OVER (PARTITION BY {also} restaurant_id, review_id ORDER BY ts DESC, id) = 1)"""
+        QUALIFY row_number() OVER (
+            PARTITION BY {also} restaurant_id, review_id ORDER BY ts DESC, id) = 1)"""
 
 
 def is_feed_time(text: str) -> str:

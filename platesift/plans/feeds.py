@@ -36,9 +36,9 @@ def validate_feed(spark: SparkSession, data_dir: str, workspace: str | None = No
     """Split the feed's files into valid and quarantined lines; every written line with its side."""
     workspace = workspace or new_workspace(spark, "validated-feed")
     outputs, key = report_outputs(spark, workspace, REPORTING_POLICY)
-    export_lines(Warehouse(spark, data_dir).feed, f"{workspace}/feed")
+    write_lines(Warehouse(spark, data_dir).feed, f"{workspace}/feed")
     checked = check_reviews(read_lines(spark, f"{workspace}/feed"))
-    with cached(checked.select("line", "is_valid")) as lines:
+    with cached(checked.select("line", "is_valid"), eager=True) as lines:
         split_feed(lines, outputs, key)
     valid, invalid = (
         outputs.read_lines(side, key).withColumn("is_valid", F.lit(side == "valid"))
@@ -125,8 +125,10 @@ def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.field_profile(Warehouse(spark, data_dir).feed)
 
 
-def repair_quarantine(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Write repairable invalid lines as a new feed and the others verbatim; the recovered reviews."""
+def repair_quarantine(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Write repairable invalid lines as a new feed and the rest verbatim; the recovered reviews."""
     workspace = workspace or new_workspace(spark, "repairs")
     attempts = checkpoint(feed_audit.repair_rejected(Warehouse(spark, data_dir).feed))
     recovered = attempts.where("is_valid")

@@ -37,9 +37,11 @@ REPAIRED_REVIEWS = rf"""{WITH},
                     WHEN regexp_full_match(string, {_OTHER_TIME_FORMS}) AND string >= '0001'
                     THEN strftime(
                         make_timestamp(epoch_us(try_cast(
-                            if(length(string) = 10, string || 'T00:00:00Z', string) AS TIMESTAMPTZ))),
+                            if(length(string) = 10, string || 'T00:00:00Z', string)
+                            AS TIMESTAMPTZ))),
                         '%Y-%m-%dT%H:%M:%S.%fZ') END AS time,
-               coalesce(whole, try_cast(regexp_extract(digits, '^(\d+)(\.0+)?$', 1) AS BIGINT)) AS id
+               coalesce(whole, try_cast(regexp_extract(digits, '^(\d+)(\.0+)?$', 1) AS BIGINT))
+                   AS id
         FROM fields SEMI JOIN reasons USING (line_id))
 FROM (
     SELECT line_id,

@@ -52,7 +52,9 @@ def compact_history(spark: SparkSession, data_dir: str, workspace: str | None =
         month = utc_month(to_instant(F.col("published_at")))
         return rows.select(month.alias("month_start"), F.lit(place).alias("place"))
 
-    stored, live, archived = (F.count_if(F.col("place") == p) for p in ("before", "live", "archive"))
+    stored, live, archived = (
+        F.count_if(F.col("place") == place) for place in ("before", "live", "archive")
+    )
     return (
         months(before, "before")
         .union(months(store.reviews.read(), "live"))

@@ -30,7 +30,7 @@ HELD_OUT_FROM = datetime(2023, 11, 1, tzinfo=timezone.utc)
 def learn_rating_from_text(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Save a model of the stored ratings; each valid line's own rating and the one its text implies."""
+    """Save a model of the stored ratings; each valid line's rating and the one its text implies."""
     path = f"{workspace or new_workspace(spark, 'rating-model')}/rating_model"
     tables = Warehouse(spark, data_dir)
     examples = latest_version(tables.reviews)
@@ -45,7 +45,7 @@ def learn_offensive_reviews(
     workspace: str | None = None,
     held_out_from: datetime = HELD_OUT_FROM,
 ) -> DataFrame:
-    """Save a model of the moderators' earlier verdicts; every stored row's label, cohort and score."""
+    """Save a model of moderators' earlier verdicts; every stored row's label, cohort and score."""
     path = f"{workspace or new_workspace(spark, 'offence-model')}/offence_model"
     tables = Warehouse(spark, data_dir)
     labels = final_verdicts(tables.verdicts)

@@ -32,7 +32,8 @@ def threshold_sweep(
 def threshold_against_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each threshold from 1% to 50% agrees with the moderators."""
     tables = Warehouse(spark, data_dir)
-    return policy_audit.score_thresholds(tables.reviews, tables.words, tables.verdicts, range(1, 51))
+    thresholds = range(1, 51)
+    return policy_audit.score_thresholds(tables.reviews, tables.words, tables.verdicts, thresholds)
 
 
 def moderation_audit_sample(

@@ -12,7 +12,7 @@ FROM current GROUP BY restaurant_id"""
 
 LIMIT_SWEEP = f"""{WITH},
     limits AS (
-        SELECT CAST(t.range AS INTEGER) AS threshold_pct, CAST(y.range AS INTEGER) AS age_limit_years,
+        SELECT CAST(t.range AS INT) AS threshold_pct, CAST(y.range AS INT) AS age_limit_years,
                {NOW} - to_years(age_limit_years) AS cutoff
         FROM range(5, 51, 5) t, range(1, 4) y),
     places AS (
@@ -82,7 +82,8 @@ _VOCABULARY = f"""{WITH},
 
 CANDIDATE_WORDS = f"""{_VOCABULARY}
 SELECT word, review_count, flagged_count, flagged_count * total / (review_count * flagged) AS lift
-FROM vocabulary, (SELECT count(*) AS total, count(*) FILTER (text <> written) AS flagged FROM current)
+FROM vocabulary,
+     (SELECT count(*) AS total, count(*) FILTER (text <> written) AS flagged FROM current)
 WHERE flagged_count >= 5 AND flagged_count * total >= 3 * review_count * flagged"""
 
 SPELLING_CHAINS = f"""{_VOCABULARY},
@@ -103,4 +104,5 @@ SPELLING_CHAINS = f"""{_VOCABULARY},
                   AND right(next.word, greatest(length(next.word), length(last.word)) - kept - 1)
                     = right(last.word, greatest(length(next.word), length(last.word)) - kept - 1)))
         GROUP BY next.word)
-SELECT word, root_word, hops, review_count FROM reached JOIN vocabulary USING (word) WHERE hops > 0"""
+SELECT word, root_word, hops, review_count FROM reached JOIN vocabulary USING (word)
+WHERE hops > 0"""

@@ -52,7 +52,10 @@ def current_reviews(
 
 
 def write_processed(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Publish the current reviews that are not both offensive and outdated; the written records."""
     tables = Warehouse(spark, data_dir)
@@ -60,7 +63,10 @@ def write_processed(
 
 
 def write_discarded(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Publish the current reviews that are offensive or outdated; the written records."""
     tables = Warehouse(spark, data_dir)
@@ -68,7 +74,10 @@ def write_discarded(
 
 
 def restaurant_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Publish each restaurant's statistics; also the SQL view ``restaurant_summary``."""
     outputs, key = _write_summary(Warehouse(spark, data_dir), policy, workspace)
@@ -77,7 +86,10 @@ def restaurant_summary(
 
 
 def check_aggregates(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Test each restaurant's record, as it is written, against the output schema."""
     outputs, key = _write_summary(Warehouse(spark, data_dir), policy, workspace)
@@ -90,7 +102,10 @@ def check_aggregates(
 
 
 def strict_restaurant_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Publish under the strict policy, where one fault discards a review; the written summaries."""
     workspace = workspace or new_workspace(spark, "strict-outputs")

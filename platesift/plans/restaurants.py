@@ -49,7 +49,7 @@ def newest_reviews_per_restaurant(
 def moderation_rollup(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Volume, offensive reviews and mean rating of all restaurants by month, by year and overall."""
+    """Volume, offensive reviews and mean rating of all restaurants by month, year and overall."""
     tables = Warehouse(spark, data_dir)
     return ratings.rollup_by_period(current_measures(tables.reviews, tables.words), policy)
 

@@ -44,5 +44,6 @@ FROM current WHERE {IS_PROCESSED} QUALIFY place <= 5"""
 ROLLUP_BY_PERIOD = f"""{WITH}
 SELECT time_span, count(*) AS review_count, count(DISTINCT restaurant_id) AS restaurant_count,
        count(*) FILTER (offensive) AS offensive_count, avg(rating) AS average_rating
-FROM (SELECT *, unnest([strftime(ts, '%Y-%m'), strftime(ts, '%Y'), 'all']) AS time_span FROM current)
+FROM (SELECT *, unnest([strftime(ts, '%Y-%m'), strftime(ts, '%Y'), 'all']) AS time_span
+      FROM current)
 GROUP BY time_span"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from platesift.batch import runs
 from platesift.functions.instants import from_micros
 from platesift.functions.text import mask_count
+from platesift.operators.columns import literal_records
 from platesift.plans.defaults import REPORTING_POLICY, output_paths
 from platesift.policy import Policy
 from platesift.runtime import in_parallel, iterate, new_workspace
@@ -26,7 +27,10 @@ _ROUTES = ("processed", "discarded")
 
 
 def process_reviews(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """One run on an empty store; each restaurant's summary and its published record counts."""
     workspace = workspace or new_workspace(spark, "first-run")
@@ -34,7 +38,10 @@ def process_reviews(
 
 
 def write_run_outputs(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """One run on an empty store; how many lines each of its five outputs holds under its stamp."""
     workspace = workspace or new_workspace(spark, "first-run")
@@ -49,7 +56,10 @@ def write_run_outputs(
 
 
 def process_reviews_with_history(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """One run on top of the stored reviews and words; every processed and discarded record."""
     workspace = workspace or new_workspace(spark, "later-run")
@@ -64,7 +74,10 @@ def process_reviews_with_history(
 
 
 def process_runs_in_sequence(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Work off the waiting runs in order, each at its own clock; what each of them published."""
     workspace = workspace or new_workspace(spark, "waiting-runs")
@@ -76,7 +89,8 @@ def process_runs_in_sequence(
     done = []
     for run_id, clock in iterate(waiting, "run_id"):
         own = F.col("run_id") == run_id
-        inputs = _export(tables.feed.where(own), tables.word_lines.where(own), f"{workspace}/{run_id}")
+        feed, word_lines = tables.feed.where(own), tables.word_lines.where(own)
+        inputs = _export(feed, word_lines, f"{workspace}/run_{run_id}")
         run = runs.process_reviews(
             spark,
             *inputs,
@@ -91,7 +105,10 @@ def process_runs_in_sequence(
 
 
 def resume_interrupted_run(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Stop a run once its feed is stored, resume it from storage, then submit it a second time.
 
@@ -144,7 +161,8 @@ def _counts_by_run(outputs: Outputs, done: list[RunKey]) -> DataFrame:
         return rows.groupBy("run_id").agg(F.count("*").alias(name), *more)
 
     masks = F.sum(mask_count(F.col("text"))).alias("processed_masks")
-    counts = outputs.spark.createDataFrame(done, "run_stamp string, run_id bigint")
+    keys = literal_records([key._asdict() for key in done], "run_id bigint, stamp string")
+    counts = outputs.spark.range(1).select(F.inline(keys).alias("run_id", "run_stamp"))
     for tallies in (
         tally(outputs.read_lines("valid"), "valid_count"),
         tally(outputs.read_lines("invalid"), "invalid_count"),

@@ -14,17 +14,17 @@ from platesift.operators.validation import check_reviews, valid_reviews
 from platesift.operators.versions import latest_version, with_instant
 from platesift.plans.defaults import REPORTING_POLICY
 from platesift.plans.feeds import load_lexicon, load_reviews, validate_feed
-from platesift.plans.publishing import review_measures
+from platesift.plans.publishing import restaurant_summary, review_measures
 from platesift.policy import Policy
 from platesift.runtime import checkpoint, new_workspace
 from platesift.sources.lines import export_lines, number_lines, read_lines
-from platesift.sources.records import to_review_records
+from platesift.sources.records import to_review_records, to_summary_records
 from platesift.sources.warehouse import Warehouse
 
 
 def scan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed as it is read from text files: every line, blank ones too, with its position."""
-    return number_lines(_feed_files(spark, data_dir)).select("position", "line")
+    return number_lines(checkpoint(_feed_files(spark, data_dir))).select("position", "line")
 
 
 def arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,10 @@ def write_invalid(spark: SparkSession, data_dir: str, workspace: str | None = No
 
 
 def accumulate_reviews(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """The current reviews once the feed has joined the history; the word list stays as it is."""
     history = load_reviews(spark, data_dir, workspace)
@@ -199,6 +202,12 @@ def agg_average_length(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("restaurant_id", "average_review_length")
 
 
+def write_aggregates(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Publish the summaries; the written records by their field names, with the ages unnested."""
+    written = to_summary_records(restaurant_summary(spark, data_dir, workspace=workspace))
+    return written.select("*", "reviewAge.*").drop("reviewAge")
+
+
 def _textless_figures(
     spark: SparkSession, data_dir: str, policy: Policy, *figures: str
 ) -> DataFrame:

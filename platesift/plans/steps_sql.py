@@ -45,3 +45,9 @@ MEAN_RATINGS = f"SELECT restaurant_id, average_rating FROM ({RESTAURANT_SUMMARY}
 MEAN_LENGTHS = f"SELECT restaurant_id, average_review_length FROM ({RESTAURANT_SUMMARY})"
 AGE_RANGES = f"""
 SELECT restaurant_id, age_oldest, age_newest, age_average FROM ({RESTAURANT_SUMMARY})"""
+
+SUMMARY_RECORDS = f"""
+SELECT restaurant_id AS restaurantId, review_count AS reviewCount, average_rating AS averageRating,
+       average_review_length AS averageReviewLength,
+       age_oldest AS oldest, age_newest AS newest, age_average AS average
+FROM ({RESTAURANT_SUMMARY})"""

@@ -16,7 +16,10 @@ from platesift.streaming.replay import replay_lines, replay_rows
 
 
 def stream_process_reviews(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Run the whole job on feed files as they land; the figures in its last outputs."""
     workspace = workspace or new_workspace(spark, "continuous-runs")
@@ -43,13 +46,17 @@ def stream_new_versions(
 ) -> DataFrame:
     """Pass on each version once, dropping copies that are stored or were streamed before."""
     tables = Warehouse(spark, data_dir)
-    job = feeds.NewVersions(spark, workspace or new_workspace(spark, "new-versions"), tables.reviews)
+    workspace = workspace or new_workspace(spark, "new-versions")
+    job = feeds.NewVersions(spark, workspace, tables.reviews)
     replay_rows(job, tables.feed, "line_id")
     return job.table.read().drop("published_ts")
 
 
 def stream_offensive_alerts(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Alert moderators the first time that a review turns up offensive."""
     workspace = workspace or new_workspace(spark, "offensive-alerts")
@@ -60,7 +67,10 @@ def stream_offensive_alerts(
 
 
 def stream_lexicon_updates(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Mask the stored reviews further as entries arrive; each restaurant's masks at the end."""
     workspace = workspace or new_workspace(spark, "lexicon-updates")

@@ -56,6 +56,7 @@ LOW_RATING_BURSTS = f"""{WITH},
         FROM stored WHERE rating <= 3)
 SELECT restaurant_id, min(ts) AS first_published, max(ts) AS last_published,
        count(DISTINCT review_id) AS review_count
-FROM (SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY restaurant_id ORDER BY ts) AS burst
+FROM (SELECT *, count(*) FILTER (follows_pause) OVER (PARTITION BY restaurant_id ORDER BY ts)
+                AS burst
       FROM low)
 GROUP BY restaurant_id, burst HAVING review_count >= 5"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platesift.batch.merges import LatestReviews, RestaurantSummaries, outcome_of
 from platesift.batch.runs import publish, published_reviews, republish
 from platesift.model import REVIEW_COLUMNS, REVIEW_KEY, SUMMARY_FIGURES
-from platesift.operators.joins import matching
+from platesift.operators.joins import narrowed
 from platesift.operators.moderation import as_ratio, processed_changes
 from platesift.operators.validation import valid_reviews
 from platesift.plans.defaults import REPORTING_POLICY, report_outputs
@@ -25,7 +25,7 @@ from platesift.sources.warehouse import Warehouse
 def upsert_current_reviews(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Merge the feed into a stored table of latest versions; each review with what happened to it."""
+    """Merge the feed into a stored table of latest versions; each review with its outcome."""
     workspace = workspace or new_workspace(spark, "latest-reviews")
     tables = Warehouse(spark, data_dir)
     latest = LatestReviews(spark, f"{workspace}/latest_reviews")
@@ -35,7 +35,10 @@ def upsert_current_reviews(
 
 
 def merge_restaurant_summary(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Merge the feed into a stored summary; each restaurant with what happened to its figures."""
     workspace = workspace or new_workspace(spark, "merged-summary")
@@ -48,7 +51,10 @@ def merge_restaurant_summary(
 
 
 def remask_after_lexicon_update(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Store the waiting entries and apply them to the stored masked reviews; those that change."""
     workspace = workspace or new_workspace(spark, "remasked-reviews")
@@ -59,7 +65,7 @@ def remask_after_lexicon_update(
     store.refresh_current()
 
     changed = store.current.changed_since(version)
-    return changed.join(matching(before, changed, REVIEW_KEY), list(REVIEW_KEY)).select(
+    return changed.join(narrowed(before, changed, REVIEW_KEY), list(REVIEW_KEY)).select(
         *REVIEW_KEY,
         "text",
         as_ratio("old_pct").alias("old_ratio"),
@@ -69,7 +75,10 @@ def remask_after_lexicon_update(
 
 
 def processed_output_changes(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, workspace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Publish what the next run will add to, change in and remove from the processed reviews."""
     path = f"{workspace or new_workspace(spark, 'output-changes')}/changes"

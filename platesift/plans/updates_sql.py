@@ -39,7 +39,8 @@ PROCESSED_CHANGES = f"""{WITH},
 SELECT *, 'added' AS change_type FROM later ANTI JOIN earlier USING (restaurant_id, review_id)
 UNION ALL SELECT *, 'removed' FROM earlier ANTI JOIN later USING (restaurant_id, review_id)
 UNION ALL SELECT *, 'changed'
-          FROM (FROM later EXCEPT FROM earlier) SEMI JOIN earlier USING (restaurant_id, review_id)"""
+          FROM (FROM later EXCEPT FROM earlier)
+          SEMI JOIN earlier USING (restaurant_id, review_id)"""
 
 AGED_OUT_REVIEWS = f"""{WITH}
 SELECT restaurant_id, review_id, published_at,

@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 ROWS_PER_FETCH = 5_000
 
+_SESSION_SETTINGS = {
+    "spark.app.name": "platesift",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, it runs wherever ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("platesift").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.config(map={**_SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -49,10 +55,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions inside the block. Lost partitions are recomputed.
+
+    ``eager`` computes them at once, so that actions which start together do not each do so.
+    """
     rows.persist()
     try:
+        if eager:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platesift.operators.joins import broadcast_if_small
+from platesift.runtime import iterate
 from platesift.sources import files
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -40,9 +41,11 @@ def _with_origin(text: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``position``, from 1 and without gaps, by file name and then by place in the file.
 
-    ``lines`` may have been filtered since they were read, but not shuffled, and they are not
-    shuffled here. A task counts through each file split as it reads it. Only the splits' totals,
-    one row per split, are brought together to find where each count starts.
+    The lines are not shuffled. A task counts through each file split as it reads it, and only the
+    splits' totals, one row per split, are brought together to find where each count starts.
+
+    ``lines`` may have been filtered since they were read, but not shuffled. They are gone through
+    twice, and must be cached or checkpointed so that the files are split alike both times.
     """
     counted = lines.withColumn("_row", F.monotonically_increasing_id())
     in_order = Window.orderBy(_natural_order(F.col("file")), *_SPLIT)
@@ -64,7 +67,8 @@ def _natural_order(name: Column) -> Column:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Publish the ``line`` column verbatim as a folder of text files."""
-    files.publish(lines.sparkSession, path, lines.select(_protected(_is_first_of_task())).write.text)
+    writer = lines.select(_protected(_is_first_of_task())).write
+    files.publish(lines.sparkSession, path, writer.text)
 
 
 def export_lines(lines: DataFrame, path: str, *, by: str | None = None) -> None:
@@ -75,18 +79,14 @@ def export_lines(lines: DataFrame, path: str, *, by: str | None = None) -> None:
     if by is None:
         write_lines(lines.repartitionByRange("line_id").sortWithinPartitions("line_id"), path)
         return
-    if lines.isEmpty():
+    folders = lines.groupBy(by).agg(F.min("line_id").alias("start"))
+    starts = [folder.start for folder in iterate(folders, by)]
+    if not starts:
         write_lines(lines, f"{path}/{by}=0")
         return
-    starts = lines.groupBy(by).agg(F.min("line_id").alias("_start"))
-    opens_file = _is_first_of_task() | (F.col("line_id") == F.col("_start"))
-    writer = (
-        lines.join(broadcast_if_small(starts), by)
-        .repartitionByRange("line_id")
-        .sortWithinPartitions(by, "line_id")
-        .select(by, _protected(opens_file))
-        .write.partitionBy(by)
-    )
+    opens_file = _is_first_of_task() | F.col("line_id").isin(starts)
+    in_order = lines.repartitionByRange("line_id").sortWithinPartitions(by, "line_id")
+    writer = in_order.select(by, _protected(opens_file)).write.partitionBy(by)
     files.publish(lines.sparkSession, path, writer.text)
 
 

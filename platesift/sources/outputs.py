@@ -1,4 +1,4 @@
-"""The five datasets that a run publishes, each in a folder ``run_stamp=<clock>/run_id=<number>``."""
+"""The five datasets that a run publishes, each below ``run_stamp=<clock>/run_id=<number>``."""
 
 from __future__ import annotations
 

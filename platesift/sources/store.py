@@ -49,7 +49,7 @@ class ReviewStore:
         return max(logged or [self.reviews.latest("run_id"), self.words.latest("run_id")]) + 1
 
     def append_reviews(self, reviews: DataFrame, label: str) -> None:
-        """Store valid reviews that were read from files, and have a ``run_id``, in file order."""
+        """Store reviews in file order. They have a ``run_id`` and come from cached lines."""
         if not self.reviews.has(label):
             last_id = max(self.reviews.latest("id"), self.archive.latest("id"))
             self.reviews.append(_numbered(reviews, last_id), label)
@@ -57,7 +57,8 @@ class ReviewStore:
     def append_words(self, lines: DataFrame, label: str) -> None:
         """Store the entries of word list lines that were read from files and have a ``run_id``."""
         if not self.words.has(label):
-            self.words.append(_numbered(word_entries(lines), self.words.latest("id")), label)
+            with cached(word_entries(lines)) as entries:
+                self.words.append(_numbered(entries, self.words.latest("id")), label)
 
     def refresh_current(self) -> DataFrame:
         """Bring ``current`` up to date with the reviews and words, and return it.

@@ -68,10 +68,18 @@ class Table:
         return self._combined(_from_last_complete(later))
 
     def append(self, rows: DataFrame, label: str) -> None:
-        self._commit("part", label, rows)
+        if not self.has(label):
+            self._commit("part", label, rows)
 
     def replace(self, rows: DataFrame, label: str) -> None:
-        self._commit("full", label, rows)
+        if not self.has(label):
+            self._commit("full", label, rows)
+
+    def merge(self) -> None:
+        """Write the content again in one piece, so that readers no longer open many small ones."""
+        live = self._live()
+        if len(live) > 1:
+            self._commit("merged", live[-1].label, self.read())
 
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
@@ -111,9 +119,8 @@ class Table:
         return self._read_files(paths)
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
-        if not self.has(label):
-            path = self._path_of(Change(self.version() + 1, kind, label))
-            files.publish(self.spark, path, lambda to: self._write_files(rows.to(self.schema), to))
+        path = self._path_of(Change(self.version() + 1, kind, label))
+        files.publish(self.spark, path, lambda to: self._write_files(rows.to(self.schema), to))
 
     def _read_files(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
@@ -140,17 +147,20 @@ class KeyedTable(Table):
         self.append(rows, label)
         pending = self._live()[1:]
         if len(pending) > MAX_PENDING_UPSERTS or not self._fit_broadcast(pending):
-            self._commit("merged", f"{label}_merged", self.read())
+            self.merge()
 
     def _combined(self, changes: Sequence[Change]) -> DataFrame:
         """Each key's rows from the last change that has the key."""
         if len(changes) < 2:
             return self._load(changes)
-        layers = [self._load([change]).withColumn("_layer", F.lit(change.number)) for change in changes]
-        tops = reduce(DataFrame.union, layers[1:]).groupBy(self.keys).agg(F.max("_layer").alias("_top"))
+        layers = [self._load([each]).withColumn("_layer", F.lit(each.number)) for each in changes]
+        upper = reduce(DataFrame.union, layers[1:])
+        tops = upper.groupBy(self.keys).agg(F.max("_layer").alias("_top"))
+        if self._fit_broadcast(changes[1:]):
+            tops = F.broadcast(tops)
         return (
             reduce(DataFrame.union, layers[:-1])
-            .join(F.broadcast(tops) if self._fit_broadcast(changes[1:]) else tops, self.keys, "left")
+            .join(tops, self.keys, "left")
             .where("_top IS NULL OR _top = _layer")
             .select(self.schema.names)
             .union(layers[-1].drop("_layer"))

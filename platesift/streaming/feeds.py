@@ -67,7 +67,8 @@ class FeedValidation(StreamJob):
     ) -> None:
         super().__init__(spark, path)
         self._schema = schema
-        self._tallies = Table(spark, f"{path}/tallies", "run_id bigint, outcome string, count bigint")
+        layout = "run_id bigint, outcome string, count bigint"
+        self._tallies = Table(spark, f"{path}/tallies", layout)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         outcome = F.coalesce(F.get("reasons", 0), F.lit("valid")).alias("outcome")
@@ -75,7 +76,8 @@ class FeedValidation(StreamJob):
         def write(dataset: str, lines: DataFrame) -> None:
             write_lines(lines, f"{self.path}/{dataset}/batch={label}")
 
-        with cached(check_reviews(batch, self._schema).select("run_id", "line", outcome)) as checked:
+        outcomes = check_reviews(batch, self._schema).select("run_id", "line", outcome)
+        with cached(outcomes, eager=True) as checked:
             in_parallel(
                 self.spark,
                 lambda: write("valid", checked.where("outcome = 'valid'")),
@@ -90,7 +92,7 @@ class FeedValidation(StreamJob):
 
 
 class NewVersions(StreamJob):
-    """Appends to ``table`` each valid line whose version is neither in ``history`` nor was streamed.
+    """Appends to ``table`` each valid line whose version is not in ``history`` and not streamed.
 
     The table is also the job's memory. ``dropDuplicates`` would not do, because among the copies in
     one micro-batch it keeps any, not the one with the lowest ``line_id``.
@@ -140,5 +142,6 @@ class LexiconUpdates(StreamJob):
         self._store = store
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self._store.append_words(batch.withColumn("run_id", F.lit(self._store.next_run_id())), label)
+        lines = batch.withColumn("run_id", F.lit(self._store.next_run_id()))
+        self._store.append_words(lines, label)
         self._store.refresh_current()

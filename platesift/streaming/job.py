@@ -22,7 +22,7 @@ class StreamJob(ABC):
         self.path = path
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With ``every``, such as '1 minute', keep running; else catch up and end."""
+        """Start or resume. Run at intervals of ``every``, like '1 minute', or catch up and end."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from platesift.functions.arithmetic import RATING_SUM_DECIMAL, exact_rating, rounded_mean
 from platesift.functions.instants import utc_day
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
-from platesift.operators.bursts import find_bursts, low_rating_sightings
-from platesift.operators.joins import matching, not_in
+from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
+from platesift.operators.joins import broadcast_if_small, narrowed, not_in
 from platesift.operators.versions import first_rows, latest_version, superseding, with_instant
 from platesift.runtime import cached
 from platesift.sources.tables import KeyedTable, Table
@@ -66,7 +66,8 @@ class RestaurantRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._held = KeyedTable(spark, f"{path}/held", f"{_VERSION_LAYOUT}, rating double", REVIEW_KEY)
+        layout = f"{_VERSION_LAYOUT}, rating double"
+        self._held = KeyedTable(spark, f"{path}/held", layout, REVIEW_KEY)
         layout = f"restaurant_id bigint, {_TOTALS_LAYOUT}"
         self.table = KeyedTable(spark, f"{path}/totals", layout, ["restaurant_id"])
 
@@ -105,8 +106,9 @@ class DailyActivity(StreamJob):
             cached(not_in(self._seen.read(), versions, VERSION_KEY)) as unseen,
         ):
             day = utc_day(F.col("published_ts")).alias("published_on")
+            added = unseen.select("restaurant_id", day, *_contribution("rating"))
             # Totals come first: until the versions count as seen, a retry finds the same ones.
-            _add_to_totals(self.table, unseen.select("restaurant_id", day, *_contribution("rating")), label)
+            _add_to_totals(self.table, added, label)
             self._seen.append(unseen, label)
 
     def activity(self) -> DataFrame:
@@ -120,9 +122,9 @@ class DailyActivity(StreamJob):
 class ReviewBursts(StreamJob):
     """Keeps in ``table`` the bursts of low ratings. Rows may arrive in any order.
 
-    A late row can extend a burst or join two, so the bursts of each restaurant that a micro-batch
-    touches are found again and replace its reported ones. Bursts never shrink, so a restaurant that
-    had one always has one to replace it with.
+    A late row can extend a burst or join two, so every stretch that a micro-batch reaches is
+    counted again, and the restaurant's list of bursts is replaced. Bursts never shrink, so a list
+    never has to be replaced by an empty one.
     """
 
     def __init__(
@@ -132,17 +134,23 @@ class ReviewBursts(StreamJob):
         self._max_rating = max_rating
         self._min_reviews = min_reviews
         extent = "restaurant_id bigint, first_published timestamp, last_published timestamp"
-        self._sightings = Table(spark, f"{path}/sightings", f"{extent}, review_id bigint, hour bigint")
+        self._sightings = Table(
+            spark, f"{path}/sightings", f"{extent}, review_id bigint, hour bigint"
+        )
         self.table = KeyedTable(
             spark, f"{path}/bursts", f"{extent}, review_count bigint", ["restaurant_id"]
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._sightings.append(low_rating_sightings(batch, self._max_rating), label)
-        newest = self._sightings.changed_since(self._sightings.version() - 1)
-        touched = newest.select("restaurant_id").distinct()
-        affected = matching(self._sightings.read(), touched, ["restaurant_id"])
-        self.table.upsert(find_bursts(affected, self._min_reviews), label)
+        sightings = self._sightings.read()
+        news = self._sightings.changed_since(self._sightings.version() - 1)
+        touched = news.select("restaurant_id").distinct()
+        nearby = narrowed(sightings, touched, ["restaurant_id"])
+        reported = narrowed(self.table.read(), touched, ["restaurant_id"])
+        with cached(changed_stretches(nearby, news)) as stretches:
+            bursts = updated_bursts(reported, sightings, stretches, self._min_reviews)
+            self.table.upsert(bursts, label)
 
 
 def _contribution(rating: str, sign: int = 1) -> list[Column]:
@@ -156,5 +164,5 @@ def _add_to_totals(table: KeyedTable, contributions: DataFrame, label: str) -> N
     sums = [F.sum(name).alias(name) for name in _TOTALS]
     moved = " OR ".join(f"{name} != 0" for name in _TOTALS)
     with cached(contributions.groupBy(table.keys).agg(*sums).where(moved)) as differences:
-        before = matching(table.read(), differences, table.keys)
+        before = table.read().join(broadcast_if_small(differences), table.keys, "left_semi")
         table.upsert(before.unionByName(differences).groupBy(table.keys).agg(*sums), label)

@@ -5,7 +5,6 @@ All reviews, rude words and damaged lines here are made up for the tests.
 
 import json
 import random
-from datetime import timedelta
 
 from platesift.schemas import REVIEW_SCHEMA
 from tests.support import feed_line, utc
@@ -125,7 +124,7 @@ def awkward_rows():
             (
                 chance.choice(reviews[:60])[0] + chance.choice([0, 0, 0, 1]),
                 chance.choice([True, False, None]),
-                chance.choice([None, *(utc(2023, 10, 31, 23) + timedelta(hours=h) for h in (0, 1))]),
+                chance.choice([None, utc(2023, 10, 31, 23), utc(2023, 11, 1)]),
             )
             for _ in range(200)
         ],
@@ -134,7 +133,8 @@ def awkward_rows():
 
 def _numbered(rows, runs):
     """Give rows ids with gaps, spread them evenly over the runs, and list them backward."""
-    return [(3 * at + 5, runs[at * len(runs) // len(rows)], row) for at, row in enumerate(rows)][::-1]
+    numbered = [(3 * at + 5, runs[at * len(runs) // len(rows)], row) for at, row in enumerate(rows)]
+    return numbered[::-1]
 
 
 def _listed(by_run):

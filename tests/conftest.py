@@ -18,7 +18,6 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

@@ -21,7 +21,8 @@ def tables(request):
 
 def test_history_growth(spark, tables):
     exact = duck(tables).sql("""
-        SELECT run, count(*), count(DISTINCT (restaurant_id, review_id)), count(DISTINCT restaurant_id)
+        SELECT run, count(*), count(DISTINCT (restaurant_id, review_id)),
+               count(DISTINCT restaurant_id)
         FROM (SELECT DISTINCT run_id AS run FROM reviews) JOIN reviews ON run_id <= run
         GROUP BY run ORDER BY run""")
     assert rows_of(approx_history_growth(spark, tables)) == [
@@ -58,12 +59,13 @@ def test_lexicon_impact_is_exact_for_few_reviews(spark, tables):
 def test_lexicon_impact_samples_whole_reviews_repeatably(spark):
     """Every review has a rude old version; a tenth of the current ones hold the new entry."""
     review, is_current = F.col("id") % 100_000, F.col("id") >= 100_000
+    text = F.when(~is_current, "gronx").when(review % 10 == 0, "blarp").otherwise("fine")
     history = spark.range(200_000).select(
         "id",
         F.lit(1).cast("bigint").alias("restaurant_id"),
         review.alias("review_id"),
-        F.when(~is_current, "gronx").when(review % 10 == 0, "blarp").otherwise("fine").alias("text"),
-        F.format_string("2024-01-0%dT00:00:00.0Z", is_current.cast("int") + 1).alias("published_at"),
+        text.alias("text"),
+        F.format_string("202%d-01-01T00:00:00.0Z", is_current.cast("int")).alias("published_at"),
     )
     lists = word_list(spark, "gronx"), word_list(spark, "blarp")
     first, second = (

@@ -117,11 +117,12 @@ STEPS = [
     (steps.agg_average_rating, steps_sql.MEAN_RATINGS),
     (steps.agg_average_length, steps_sql.MEAN_LENGTHS),
     (steps.agg_review_age, steps_sql.AGE_RANGES),
+    (steps.write_aggregates, steps_sql.SUMMARY_RECORDS),
 ]
 
 # Jobs that choose another method when a group, a batch or the word list is very large.
 ADAPTIVE = (
-    runs.process_reviews_with_history,
+    runs.process_runs_in_sequence,
     feeds.lost_reviews,
     feeds.run_reconciliation,
     publishing.backfill_run_summaries,

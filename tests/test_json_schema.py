@@ -17,7 +17,11 @@ SELF = {"$ref": "#/properties/v"}
 CASES = {
     "types": ({"type": ["integer", "null"]}, "7 7.0 1e2 null", '7.5 "7" true [] {}'),
     "booleans": ({"properties": {"a": True, "b": False}}, '{"a":1} 5', '{"b":null}'),
-    "bounds": ({"exclusiveMinimum": 0.1, "maximum": 2**53}, f'0.11 {2**53} "x"', f"0.1 {2**53 + 1}"),
+    "bounds": (
+        {"exclusiveMinimum": 0.1, "maximum": 2**53},
+        f'0.11 {2**53} "x"',
+        f"0.1 {2**53 + 1}",
+    ),
     "open bound": ({"minimum": -1, "exclusiveMaximum": 1e50}, "-1 1e49", "-1.01 1e50"),
     "multipleOf": ({"multipleOf": 0.01}, "0.07 19.99 -3 0", "0.071"),
     "lengths": ({"minLength": 2, "maxLength": 2.0}, '"😀😀" 1', '"😀" "abc"'),
@@ -88,7 +92,11 @@ CASES = {
             "$defs": {
                 "a/b": {"minimum": 1},
                 "c": {"$anchor": "small", "maximum": 5},
-                "d": {"$id": "whole.json", "$ref": "#/$defs/e", "$defs": {"e": {"type": "integer"}}},
+                "d": {
+                    "$id": "whole.json",
+                    "$ref": "#/$defs/e",
+                    "$defs": {"e": {"type": "integer"}},
+                },
             },
             "allOf": [
                 {"$ref": "#/properties/v/$defs/a~1b"},
@@ -199,7 +207,9 @@ def accepts(line, schema):
         (validate_with_any_schema, {"unreadable", "invalid"}),
     ],
 )
-def test_jobs_agree_with_checking_in_python(spark, request, caplog, tight_limits, tables, job, left_out):
+def test_jobs_agree_with_checking_in_python(
+    spark, request, caplog, tight_limits, tables, job, left_out
+):
     folder = request.getfixturevalue(tables)
     pairs = duck(folder).sql("SELECT * EXCLUDE run_id FROM review_schemas, review_lines").fetchall()
     result = job(spark, folder)

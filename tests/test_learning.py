@@ -29,7 +29,8 @@ def test_predicted_ratings_beat_the_mean_and_the_model_is_kept(spark, medium_tab
         .fetchall()
     )
     assert len(scored) == lines
-    error, naive = (np.linalg.norm(scored.rating - guess) for guess in (scored.predicted_rating, mean))
+    error = np.linalg.norm(scored.rating - scored.predicted_rating)
+    naive = np.linalg.norm(scored.rating - mean)
     assert error <= 0.85 * naive
 
     odd = frame(spark, [(" ",), (" ",), ("qqq 😀",), ("tasty " * 9_000,), (None,)], "text string")
@@ -112,7 +113,8 @@ def test_planted_complaints_are_found(spark):
     rows = [(4, 1.0, "the *****"), (4, None, "rude"), (5, 2.0, " ")]
     for restaurant, words in failings.items():
         for _ in range(100):
-            rows.append((restaurant, 2.0, "the place was " + " ".join(chance.sample(words.split(), 3))))
+            grievances = " ".join(chance.sample(words.split(), 3))
+            rows.append((restaurant, 2.0, f"the place was {grievances}"))
             rows.append((restaurant, 9.0, "the place was lovely"))
     current = frame(spark, rows, "restaurant_id bigint, rating double, text string")
 

@@ -52,7 +52,8 @@ class Site:
 
     def run(self, inputs=None, policy=POLICY, **options):
         folders = (f"{self.folder}/out", f"{self.folder}/out/aggregates")
-        return process_reviews(self.spark, *(inputs or self.inputs()), *folders, policy=policy, **options)
+        paths = (*(inputs or self.inputs()), *folders)
+        return process_reviews(self.spark, *paths, policy=policy, **options)
 
     def published(self, stamp=POLICY.stamp):
         names = ("valid", "invalid", "processed", "discarded", "aggregates")
@@ -162,7 +163,7 @@ def test_a_bad_schema_fails_before_anything_is_written(site):
 
 @pytest.mark.parametrize(
     "folder",
-    ["valid", "invalid", "store/reviews", "store/words", "store/current", "processed", "aggregates"],
+    "valid invalid store/reviews store/words store/current processed aggregates".split(),
 )
 def test_a_run_can_die_at_any_step_and_be_resumed(spark, site, finished, monkeypatch, folder):
     with monkeypatch.context() as patch, pytest.raises(Outage):

@@ -40,7 +40,9 @@ def steps_named(name, plan):
         (steps.agg_average_length, 2, 0),
     ],
 )
-def test_shuffles_are_few_and_narrow(spark, small_tables, plan_of, job, shuffles, shuffles_with_text):
+def test_shuffles_are_few_and_narrow(
+    spark, small_tables, plan_of, job, shuffles, shuffles_with_text
+):
     plan = plan_of(job(spark, small_tables))
     exchanges = steps_named("Exchange", plan)
     assert len(exchanges) == shuffles
@@ -48,7 +50,7 @@ def test_shuffles_are_few_and_narrow(spark, small_tables, plan_of, job, shuffles
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_copies_are_dropped_before_the_shuffle_and_unused_text_is_not_read(spark, small_tables, plan_of):
+def test_copies_are_dropped_before_the_shuffle_and_no_text_is_read(spark, small_tables, plan_of):
     plan = plan_of(restaurants.rating_distribution(spark, small_tables))
     assert "Partial" in steps_named("WindowGroupLimit", plan)[0]
     assert "text" not in re.search("ReadSchema: .*", plan)[0]

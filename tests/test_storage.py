@@ -53,7 +53,8 @@ def test_exported_lines_read_back_verbatim_and_in_order(spark, tmp_path):
 def test_a_change_is_applied_once(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table", LAYOUT)
     assert (rows_of(table.read()), table.latest("key")) == ([], 0)
-    for rows, label in [([(1, "a")], "one"), ([(2, "b")], "two"), ([(9, "z")], "one"), ([], "none")]:
+    changes = [([(1, "a")], "one"), ([(2, "b")], "two"), ([(9, "z")], "one"), ([], "none")]
+    for rows, label in changes:
         table.append(frame(spark, rows, LAYOUT), label)
     assert (rows_of(table.read()), table.latest("key")) == ([(1, "a"), (2, "b")], 2)
 
@@ -85,7 +86,7 @@ def test_upserts_replace_all_rows_of_a_key_also_across_a_merge(spark, tmp_path):
     assert rows_of(table.changed_since(1)) == expected
 
 
-def test_compaction_survives_a_stop_and_keeps_every_version(spark, awkward_tables, tmp_path, monkeypatch):
+def test_compaction_survives_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
     store = Warehouse(spark, awkward_tables).open_store(str(tmp_path))
     source, before = listing(awkward_tables), rows_of(store.reviews.read())
     current = rows_of(store.refresh_current())
@@ -136,11 +137,12 @@ def test_a_repeated_backfill_replaces_each_run(spark, small_tables, awkward_tabl
     backfill_run_summaries(spark, small_tables, str(tmp_path))
     again = backfill_run_summaries(spark, awkward_tables, str(tmp_path))
     assert rows_of(again) == rows_of(backfill_run_summaries(spark, awkward_tables))
-    assert {path.split("/")[-2] for path in again.inputFiles()} == {f"run_id={n}" for n in (1, 2, 3, 4)}
+    folders = {path.split("/")[-2] for path in again.inputFiles()}
+    assert folders == {f"run_id={number}" for number in (1, 2, 3, 4)}
 
 
 def test_repairs_and_quarantine_hold_every_invalid_line(spark, awkward_tables, tmp_path):
-    repaired = {row.line_id for row in repair_quarantine(spark, awkward_tables, str(tmp_path)).collect()}
+    repaired = {row[0] for row in rows_of(repair_quarantine(spark, awkward_tables, str(tmp_path)))}
     recovered = check_reviews(read_lines(spark, f"{tmp_path}/recovered"))
     assert rows_of(recovered.select("is_valid")) == [(True,)] * len(repaired) != []
 

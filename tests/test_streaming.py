@@ -30,7 +30,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job, sql, last_write", JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_a_batch_that_fails_twice_counts_once(spark, awkward_tables, monkeypatch, job, sql, last_write):
+def test_a_batch_that_fails_twice_counts_once(
+    spark, awkward_tables, monkeypatch, job, sql, last_write
+):
     """The second of two batches fails before its last write, and then after all of them."""
     start = StreamJob.start
     starts = []

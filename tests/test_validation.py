@@ -146,7 +146,8 @@ def test_repairs(spark):
         dated("0001-01-01T00:00:00+02:00"),
     ]
     attempts = repair_rejected(feed_of(spark, line(), *repairable, *hopeless)).collect()
-    recovered = {r.original: (r.review_id, r.rating, r.published_at) for r in attempts if r.is_valid}
+    valid = [row for row in attempts if row.is_valid]
+    recovered = {row.original: (row.review_id, row.rating, row.published_at) for row in valid}
     assert recovered == repairable
     assert {row.original for row in attempts if not row.is_valid} == set(hopeless)
 
