@@ -19,7 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
-from itertools import groupby
+from itertools import groupby, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
@@ -61,15 +61,8 @@ class Lexicon:
     @classmethod
     def sections(cls, entries: Iterable[Entry]) -> Iterator[Lexicon]:
         """Cut a list of any length into lexicons of bounded size, to be applied in order."""
-        section: list[Entry] = []
-        phrases = 0
-        for entry in entries:
-            section.append(entry)
-            phrases += not _is_plain(entry.word)
-            if len(section) == MAX_ENTRIES or phrases == MAX_PHRASES:
-                yield cls(section)
-                section, phrases = [], 0
-        if section:
+        remaining = iter(entries)
+        while section := list(_up_to_limits(_effective(remaining))):
             yield cls(section)
 
     def mask(self, column: str) -> Column:
@@ -126,6 +119,15 @@ def _effective(entries: Iterable[Entry]) -> Iterator[Entry]:
             yield Entry(entry.id, word)
 
 
+def _up_to_limits(entries: Iterator[Entry]) -> Iterator[Entry]:
+    phrases = 0
+    for entry in islice(entries, MAX_ENTRIES):
+        yield entry
+        phrases += not _is_plain(entry.word)
+        if phrases == MAX_PHRASES:
+            return
+
+
 def _fold(start: str, steps: Sequence[str]) -> str:
     """Apply steps to ``so_far`` in order, without nesting them and with constant patterns."""
     branches = " ".join(f"WHEN {turn} THEN {step}" for turn, step in enumerate(steps, 1))

@@ -76,7 +76,9 @@ def _repaired(name: str) -> Column:
     if name == "publishedAt":
         rewritten = F.when(~is_feed_time(value), to_feed_time(other_form_to_instant(value)))
         return F.coalesce(F.concat(F.lit('"'), rewritten, F.lit('"')), as_sent)
-    return F.coalesce(value.cast("string"), F.regexp_replace(as_sent, _QUOTED_NUMBER, "$1"))
+    unquoted = F.regexp_replace(as_sent, _QUOTED_NUMBER, "$1")
+    # A large id is exact only in its column.
+    return unquoted if name == "rating" else F.coalesce(value.cast("string"), unquoted)
 
 
 def lost_reviews(feed: DataFrame, history: DataFrame) -> DataFrame:

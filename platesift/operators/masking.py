@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from platesift import runtime
 from platesift.functions.lexicon import REPLACEMENTS_TYPE, Entry, Lexicon
-from platesift.functions.text import strip
+from platesift.functions.text import MASK, strip
 from platesift.operators.columns import with_costly_column
-from platesift.runtime import checkpoint, iterate
 
 SECTIONS_PER_PLAN = 10
 
@@ -24,6 +24,15 @@ def word_entries(lines: DataFrame) -> DataFrame:
     return lines.withColumn("word", strip(F.col("line"))).where(F.col("word") != "").drop("line")
 
 
+def without_repeats(words: DataFrame) -> DataFrame:
+    """The word list without entries that were listed before, since those find nothing more.
+
+    The exception is an entry that spells out the mask, which can match what others have masked.
+    """
+    own_turn = F.when(F.col("word").contains(MASK), F.col("id")).alias("own_turn")
+    return words.groupBy("word", own_turn).agg(F.min("id").alias("id")).select("id", "word")
+
+
 def mask_text(rows: DataFrame, *word_lists: DataFrame, column: str = "text") -> DataFrame:
     """Replace each word that starts with a listed entry by five asterisks, ignoring case."""
 
@@ -50,11 +59,17 @@ def _by_section(
     word_lists: Iterable[DataFrame],
     apply: Callable[[DataFrame, Lexicon], DataFrame],
 ) -> DataFrame:
-    entries = (
-        Entry(*row) for words in word_lists for row in iterate(words.select("id", "word"), "id")
-    )
+    entries = (Entry(row.id, row.word) for words in word_lists for row in _fetch(words))
     for number, lexicon in enumerate(Lexicon.sections(entries), 1):
         rows = apply(rows, lexicon)
         if number % SECTIONS_PER_PLAN == 0:
-            rows = checkpoint(rows)
+            rows = runtime.checkpoint(rows)
     return rows
+
+
+def _fetch(words: DataFrame) -> Iterable[Row]:
+    """A list's rows in order. Long lists mostly come from sending the same words with every run."""
+    first_page = words.orderBy("id").take(runtime.ROWS_PER_FETCH)
+    if len(first_page) < runtime.ROWS_PER_FETCH:
+        return first_page
+    return runtime.iterate(without_repeats(words), "id")

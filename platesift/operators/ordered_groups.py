@@ -89,14 +89,15 @@ class OrderedGroups:
         slices = min(4 * partitions, MAX_SLICES, total // MIN_SLICE_ROWS)
         if slices < 2:
             return None
-        fraction = min(1.0, slices * _SAMPLES_PER_SLICE / total)
+        samples = slices * _SAMPLES_PER_SLICE
         cuts = F.filter(
             F.sort_array(F.collect_list(self._order)),
             lambda _, position: (position + 1) % _SAMPLES_PER_SLICE == 0,
         )
         heavy = checkpoint(
             like.select(*self._keys, self._order)
-            .sample(fraction, seed=0)
+            .sample(min(1.0, samples / total), seed=0)
+            .limit(2 * samples)
             .groupBy(*self._keys)
             .agg(cuts.alias("_cuts"))
             .where(F.size("_cuts") > 0)
@@ -112,7 +113,7 @@ class OrderedGroups:
             return F.when(reached, passed + stride).otherwise(passed)
 
         number = F.when(F.col("_cuts").isNotNull(), F.aggregate(F.lit(strides), F.lit(0), advance))
-        # There are about MAX_SLICES cuts at most, however many rows there are.
+        # There are at most twice MAX_SLICES cuts, however many rows there are.
         joined = rows.join(F.broadcast(self._cuts), self._keys, "left")
         return joined.withColumn("_slice", number).drop("_cuts")
 

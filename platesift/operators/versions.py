@@ -27,7 +27,10 @@ def with_instant(reviews: DataFrame) -> DataFrame:
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
-    """The first ``limit`` rows of each group, numbered from 1 in ``place``."""
+    """The first ``limit`` rows of each group, numbered from 1 in ``place``.
+
+    Groups are reduced early up to ``spark.sql.optimizer.windowGroupLimitThreshold``, 1,000 rows.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= limit)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platesift.model import HISTORY_LAYOUT, REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY, WORD_LAYOUT
-from platesift.operators.masking import word_entries
+from platesift.operators.masking import without_repeats, word_entries
 from platesift.operators.moderation import current_reviews, moderate, remasked
 from platesift.operators.versions import (
     latest_version,
@@ -76,12 +76,19 @@ class ReviewStore:
             with cached(latest_version(self.reviews.changed_since(reviews_seen))) as incoming:
                 arrived = moderate(superseding(incoming, held), self.words.read())
                 changed = arrived.select(held.columns)
-                if self.words.version() > words_seen:
+                if self._has_new_entries(words_seen):
                     reworded = remasked(held, self.words.changed_since(words_seen))
                     changed = latest_version(changed.unionByName(reworded.select(held.columns)))
                 self.current.upsert(changed, label)
         return self.current.read()
 
+    def _has_new_entries(self, version: int) -> bool:
+        """Whether words were added since a version, other than those that were there already."""
+        if self.words.version() == version:
+            return False
+        firsts = without_repeats(self.words.read())
+        return not self.words.changed_since(version).join(firsts, "id", "left_semi").isEmpty()
+
     def compact(self) -> None:
         """Keep only current rows in ``reviews``; archive superseded versions and drop copies.
 

@@ -134,14 +134,15 @@ class OffensiveAlerts(StreamJob):
 class LexiconUpdates(StreamJob):
     """Adds the entries of arriving word list files to a store and masks its current reviews anew.
 
-    Only the new entries are applied, and only the reviews that they change are written.
+    Only the new entries are applied, and only the reviews that they change are written. The entries
+    are stored with the number of the next run, the first whose outputs will show them.
     """
 
     def __init__(self, store: ReviewStore, path: str) -> None:
         super().__init__(store.spark, path)
         self._store = store
+        self._run_id = store.next_run_id()
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        lines = batch.withColumn("run_id", F.lit(self._store.next_run_id()))
-        self._store.append_words(lines, label)
+        self._store.append_words(batch.withColumn("run_id", F.lit(self._run_id)), label)
         self._store.refresh_current()

@@ -12,12 +12,16 @@ from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
 from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
 from platesift.operators.joins import broadcast_if_small, narrowed, not_in
 from platesift.operators.versions import first_rows, latest_version, superseding, with_instant
-from platesift.runtime import cached
+from platesift.runtime import cached, default_settings
 from platesift.sources.tables import KeyedTable, Table
 from platesift.streaming.job import StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _VERSION_LAYOUT = "restaurant_id bigint, review_id bigint, published_ts timestamp"
 _TOTALS = ("counted", "rated", "rating_sum")
@@ -47,8 +51,8 @@ class LatestVersions(StreamJob):
             .agg(held.alias("held"), F.count("*").alias("arrivals"))
             .select(*REVIEW_KEY, "held.*", "arrivals")
         )
-        self.spark.conf.set(_STATE_STORE, self.spark.conf.get(_STATE_STORE, _ROCKSDB))
-        return super().start(latest, every)
+        with default_settings(self.spark, _STATE_DEFAULTS):
+            return super().start(latest, every)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         if self.table.has(label):
@@ -60,8 +64,7 @@ class LatestVersions(StreamJob):
 class RestaurantRatings(StreamJob):
     """Keeps each restaurant's review count and mean rating; an edit withdraws the earlier rating.
 
-    Each micro-batch upserts just the restaurants that it changes into ``table``, so consumers can
-    follow with ``table.changed_since(version)``.
+    Each micro-batch publishes just the restaurants that it changes, as one version of ``table``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -83,8 +86,10 @@ class RestaurantRatings(StreamJob):
             _add_to_totals(self.table, added.union(withdrawn), label)
             self._held.upsert(changes, label)
 
-    def ratings(self) -> DataFrame:
-        return self.table.read().select(
+    def ratings(self, since: int | None = None) -> DataFrame:
+        """All restaurants, or only those that have changed since a version of ``table``."""
+        totals = self.table.read() if since is None else self.table.changed_since(since)
+        return totals.select(
             "restaurant_id",
             F.col("counted").alias("review_count"),
             rounded_mean(F.col("rating_sum"), F.col("rated")).alias("average_rating"),
@@ -112,6 +117,7 @@ class DailyActivity(StreamJob):
             self._seen.append(unseen, label)
 
     def activity(self) -> DataFrame:
+        """The figures so far."""
         return self.table.read().select(
             *self.table.keys,
             F.col("counted").alias("version_count"),

@@ -76,6 +76,18 @@ def test_a_list_of_thousands_of_entries_and_hundreds_of_phrases(spark):
     assert masked(spark, words, "w1xs p5975 q w5999x p1 q w2") == ["***** ***** ***** p1 ***** w2"]
 
 
+def test_a_list_that_is_sent_with_every_run_is_applied_once(spark, capsys):
+    words = word_list(spark, *["bad egg", "scum"] * 4_000)
+    result = mask_text(feed_of(spark, "bad egg, scum"), words, column="line")
+    result.explain()
+    assert capsys.readouterr().out.count("Generate") == 1
+    assert result.first().line == "*****, *****"
+
+
+def test_an_entry_that_spells_the_mask_can_match_again(spark, tight_limits):
+    assert masked(spark, ["a ***** b", "egg"] * 4, "a a a egg b b b") == ["*****"]
+
+
 _PIECES = st.sampled_from(["a", "b", "A", "é", "É", "1", " ", " ", "$", "*", "*****"])
 
 

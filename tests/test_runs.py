@@ -132,6 +132,19 @@ def test_two_runs_add_up_to_one_and_new_words_mask_old_reviews(site, finished):
     assert earlier.items() <= listing(site.folder / "out").items()
 
 
+def test_sending_the_same_files_again_changes_no_result(site, finished, monkeypatch):
+    site.run(policy=Policy(utc(2024, 5, 31)))
+    monkeypatch.delattr("platesift.sources.store.remasked")
+    site.run()
+    assert site.published() == finished.published()
+    assert site.store.reviews.read().count() == 2 * len(VALID)
+
+
+def test_outputs_of_another_store_are_not_taken_for_a_finished_run(finished, tmp_path):
+    with pytest.raises(ValueError, match="already published"):
+        finished.run(store=str(tmp_path))
+
+
 def test_a_null_rating_is_written_out(site):
     site.run(site.inputs([feed_line(1, 1, "a\n\u2028é", None, "2024-05-01T0:0:0.0Z")], schema={}))
     (record,) = map(json.loads, site.published()["processed"])

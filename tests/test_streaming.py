@@ -77,7 +77,7 @@ def test_only_changed_restaurants_are_published(spark, tmp_path):
     job.apply(history_of(spark, (1, 1, "a", 8.0, early), (2, 1, "b", 6.0, late)), "first")
     version = job.table.version()
     job.apply(history_of(spark, (1, 1, "a", None, late), (2, 1, "b", 1.0, early)), "second")
-    assert rows_of(job.table.changed_since(version).select("restaurant_id")) == [(1,)]
+    assert rows_of(job.ratings(since=version)) == [(1, 1, None)]
     assert rows_of(job.ratings()) == [(1, 1, None), (2, 1, 6.0)]
 
 
