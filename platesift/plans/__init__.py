@@ -2,7 +2,8 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Jobs that depend on the clock or the
 limits also take ``policy``. Jobs that write also take ``workspace``, by default a new folder below
-``spark.checkpoint.dir``, and return what they read back from it.
+``spark.checkpoint.dir``, and return what they read back from it. Given a workspace that it has used
+before, a job keeps what is complete there and does only the rest.
 
 Beside each module, ``<module>_sql`` states the same results as DuckDB SQL over the same tables.
 """

@@ -17,12 +17,13 @@ _SESSION_SETTINGS = {
     "spark.app.name": "platesift",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Without this, a small cached batch is written as one file per shuffle partition.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Noting the call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Without this, a small cached batch would be written as one file per shuffle partition.
+_CACHE_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -75,7 +76,8 @@ def cached(rows: DataFrame, *, eager: bool = False) -> Iterator[DataFrame]:
 
     ``eager`` computes them at once, so that actions which start together do not each do so.
     """
-    rows.persist()
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
+        rows.persist()
     try:
         if eager:
             rows.count()

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable
 from contextlib import closing
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -23,7 +23,10 @@ def children(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    # Joined in the JVM, the names take one call to fetch instead of three each.
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = _java(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
+    names = (child.rpartition("/")[2] for child in joined.splitlines())
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -76,6 +79,9 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    context = spark.sparkContext
-    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def _java(spark: SparkSession, class_name: str) -> JavaClass:
+    return getattr(spark.sparkContext._jvm, class_name)

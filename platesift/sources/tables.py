@@ -63,15 +63,22 @@ class Table:
         return self._combined(self._live())
 
     def changed_since(self, version: int) -> DataFrame:
-        """Those of the table's rows that were written after a :meth:`version`."""
-        later = [c for c in self.changes() if c.number > version and c.kind != "merged"]
+        """Those of the table's rows that were written after a :meth:`version`.
+
+        If the folders that would tell have been cleared since, all rows count as changed.
+        """
+        later = [change for change in self.changes() if change.number > version]
+        if later and later[-1].number == version + len(later):
+            later = [change for change in later if change.kind != "merged"]
         return self._combined(_from_last_complete(later))
 
     def append(self, rows: DataFrame, label: str) -> None:
+        """Add rows. Columns that the table does not have are left out."""
         if not self.has(label):
             self._commit("part", label, rows)
 
     def replace(self, rows: DataFrame, label: str) -> None:
+        """Make ``rows``, which may be computed from the table itself, its whole content."""
         if not self.has(label):
             self._commit("full", label, rows)
 
@@ -83,9 +90,11 @@ class Table:
 
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
-        if self.version() and not self.has("adopted"):
-            raise ValueError(f"{self.path} already has content")
-        files.write_text(self.spark, self._path_of(Change(1, "link", "adopted")), location)
+        link = self._path_of(Change(1, "link", "adopted"))
+        if not self.version():
+            files.write_text(self.spark, link, location)
+        elif not self.has("adopted") or files.read_text(self.spark, link) != location:
+            raise ValueError(f"{self.path} already has other content")
 
     def latest(self, column: str) -> int:
         """The greatest value of a column that never falls from change to change; 0 if empty."""
@@ -98,7 +107,8 @@ class Table:
     def obsolete_paths(self) -> list[str]:
         """Folders that a later replacement has made redundant, for a retention job to clear."""
         live = self._live()
-        return [self._path_of(change) for change in self.changes() if change not in live]
+        obsolete = (change for change in self.changes() if change not in live)
+        return [self._path_of(change) for change in obsolete if change.kind != "link"]
 
     def _live(self) -> list[Change]:
         return _from_last_complete(self.changes())

@@ -72,7 +72,7 @@ def test_a_failed_change_leaves_nothing_behind(spark, tmp_path, monkeypatch):
     assert listing(tmp_path) == {}
 
 
-def test_upserts_replace_all_rows_of_a_key_also_across_a_merge(spark, tmp_path):
+def test_upserts_replace_all_rows_of_a_key_also_across_a_merge(spark, tmp_path, monkeypatch):
     table = KeyedTable(spark, f"{tmp_path}/table", LAYOUT, ["key"])
     table.upsert(frame(spark, [(0, "old"), (99, "untouched")], LAYOUT), "start")
     changed = {}
@@ -85,6 +85,10 @@ def test_upserts_replace_all_rows_of_a_key_also_across_a_merge(spark, tmp_path):
     assert table.obsolete_paths()
     assert rows_of(table.changed_since(1)) == expected
 
+    kept = table.changes()[len(table.obsolete_paths()) :]
+    monkeypatch.setattr(table, "changes", lambda: kept)
+    assert rows_of(table.changed_since(1)) == [*expected, (99, "untouched")]
+
 
 def test_compaction_survives_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
     store = Warehouse(spark, awkward_tables).open_store(str(tmp_path))
