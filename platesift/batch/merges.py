@@ -78,7 +78,7 @@ class RestaurantSummaries:
         """Take in unmasked reviews, and upsert the restaurants whose figures they change."""
         if self.table.has(label):
             return
-        measured = latest_version(moderate(reviews, self._words).drop("text"), arrival)
+        measured = moderate(latest_version(reviews, arrival), self._words).drop("text")
         _merge_versions(self._measures, measured, label)
 
         affected = self._measures.read()

@@ -41,11 +41,13 @@ def object_fields(parsed: Column) -> Column:
 
 @dataclass(frozen=True)
 class JsonValue:
-    """SQL for one JSON value. All of it is null where the value is absent.
+    """SQL for one JSON value.
 
     Attributes:
-        variant: The value itself.
-        spark_type: The name of the type that the variant holds it in.
+        variant: The value itself; SQL null if it is absent, but not if it is a JSON null.
+        is_scalar: Whether it is neither an object nor an array.
+        spark_type: The name of a scalar's type. It must not be asked of other values: Spark would
+            spell out all their levels, and a deeply nested line would overflow the stack.
         bigint: An integer's value, if it fits.
         number: A number's value as a double.
         string: A string's content.
@@ -54,6 +56,7 @@ class JsonValue:
     """
 
     variant: str
+    is_scalar: str
     spark_type: str
     bigint: str
     number: str
@@ -63,18 +66,22 @@ class JsonValue:
 
     @classmethod
     def of(cls, variant: str) -> JsonValue:
+        members, items = _read(variant, "map<string, variant>"), _read(variant, "array<variant>")
         return cls(
             variant,
+            is_scalar=f"{members} IS NULL AND {items} IS NULL",
             spark_type=f"schema_of_variant({variant})",
             bigint=_read(variant, "bigint"),
             number=_read(variant, "double"),
             string=_read(variant, "string"),
-            members=_read(variant, "map<string, variant>"),
-            items=_read(variant, "array<variant>"),
+            members=members,
+            items=items,
         )
 
     def has_type(self, name: str) -> str:
         """Whether the value is of a JSON Schema type. 7, 7.0 and 70e-1 are all integers."""
+        if name in ("object", "array"):
+            return f"isnotnull({self.members if name == 'object' else self.items})"
         held = self.spark_type
         is_decimal = f"startswith({held}, 'DECIMAL')"
         tests = {
@@ -84,10 +91,8 @@ class JsonValue:
             "number": f"{held} IN ('BIGINT', 'DOUBLE') OR {is_decimal}",
             "boolean": f"{held} = 'BOOLEAN'",
             "null": f"{held} = 'VOID'",
-            "array": f"{self.items} IS NOT NULL",
-            "object": f"{self.members} IS NOT NULL",
         }
-        return f"boolean({tests[name]})"
+        return f"if({self.is_scalar}, {tests[name]}, false)"
 
     def type_name(self) -> str:
         """The narrowest JSON Schema type of the value."""

@@ -45,11 +45,11 @@ def conflicting_copies(history: DataFrame) -> DataFrame:
     """Versions whose copies differ in text or rating; a null rating is a value of its own."""
     versions = with_instant(history)
     groups = OrderedGroups(versions, VERSION_KEY, "id")
-    copies = versions.select("id", *VERSION_KEY, digest(F.col("text")).alias("text"), "rating")
+    copies = versions.select("id", *VERSION_KEY, digest(F.col("text")).alias("digest"), "rating")
     compared = groups.with_running(
         groups.gathered(copies),
         {
-            "same_text_before": Running(F.sum, F.lit(1), same=("text",)),
+            "same_text_before": Running(F.sum, F.lit(1), same=("digest",)),
             "same_rating_before": Running(F.sum, F.lit(1), same=("rating",)),
         },
     )

@@ -17,8 +17,8 @@ from platesift.runtime import checkpoint
 
 
 def _current_replacements(history: DataFrame, words: DataFrame) -> DataFrame:
-    """One row per replacement in a current review. Texts stay behind before the shuffle."""
-    current = latest_version(with_replacements(history, words).drop("text"))
+    """One row per replacement in a current review."""
+    current = with_replacements(latest_version(history), words)
     return current.select(*REVIEW_KEY, "rating", F.inline("replacements"))
 
 

@@ -32,23 +32,19 @@ def moderate(reviews: DataFrame, *word_lists: DataFrame) -> DataFrame:
 
 
 def current_reviews(history: DataFrame, words: DataFrame) -> DataFrame:
-    """Each review's latest version, masked and measured. Only the survivors are masked."""
-    return moderate(latest_version(history), words)
-
+    """Each review's latest version, masked and measured.
 
-def current_measures(history: DataFrame, words: DataFrame) -> DataFrame:
-    """:func:`current_reviews` without the text.
-
-    Texts are measured where they are read. That masks some rows that are then dropped, but leaves
-    only a few numbers per row to shuffle.
+    Masking a text costs several times as much as shuffling it, so only the survivors are masked.
     """
-    return latest_version(moderate(history, words).drop("text"))
+    return moderate(latest_version(history), words)
 
 
 def remasked(moderated: DataFrame, new_words: DataFrame) -> DataFrame:
     """The masked reviews whose text further entries change, masked further and measured again."""
     before = moderated.withColumn("_old", F.col("text"))
-    changed = mask_text(before, new_words).where(F.col("text") != F.col("_old"))
+    after = mask_text(before, new_words)
+    # Without entries there is nothing to apply, and the texts need not be read at all.
+    changed = after.limit(0) if after is before else after.where("text != _old")
     return measure(changed.drop("_old"))
 
 

@@ -57,15 +57,6 @@ def _current_spans(history: DataFrame, words: DataFrame) -> DataFrame:
             made.entry_id.alias("entry_id"), (len(MASK) - F.length(made.form)).alias("characters")
         ),
     )
-    rows = with_instant(with_replacements(history, words)).select(
-        *REVIEW_KEY,
-        "id",
-        "published_ts",
-        "rating",
-        F.col("run_id").alias("since"),
-        F.length("text").alias("length"),
-        growths.alias("growths"),
-    )
     best_first = (F.desc("published_ts"), "id")
     better_rows = (
         Window.partitionBy(*REVIEW_KEY)
@@ -73,8 +64,18 @@ def _current_spans(history: DataFrame, words: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Keeping each run's best row first leaves the window at most one row per run and review.
+    best_of_run = first_rows(with_instant(history), (*REVIEW_KEY, "run_id"), *best_first)
     return (
-        first_rows(rows, (*REVIEW_KEY, "since"), *best_first)
+        with_replacements(best_of_run, words)
+        .select(
+            *REVIEW_KEY,
+            "id",
+            "published_ts",
+            "rating",
+            F.col("run_id").alias("since"),
+            F.length("text").alias("length"),
+            growths.alias("growths"),
+        )
         .withColumns({"until": F.min("since").over(better_rows), "rating": exact_rating()})
         .where("until IS NULL OR since < until")
     )

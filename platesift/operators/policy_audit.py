@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platesift.model import REVIEW_KEY
 from platesift.operators.joins import broadcast_if_small
 from platesift.operators.masking import mask_text
-from platesift.operators.moderation import current_measures, moderate
+from platesift.operators.moderation import current_reviews, moderate
 from platesift.operators.versions import top_rows
 from platesift.policy import Policy
 from platesift.runtime import checkpoint
@@ -128,7 +128,7 @@ def audit_sample(history: DataFrame, words: DataFrame, policy: Policy, size: int
     in the sample until one with a smaller digest arrives. Texts are fetched only for those drawn.
     """
     classed = checkpoint(
-        current_measures(history, words).select("id", *REVIEW_KEY, policy.faults().alias("stratum"))
+        current_reviews(history, words).select("id", *REVIEW_KEY, policy.faults().alias("stratum"))
     )
     lot = F.sha2(F.concat_ws(":", *REVIEW_KEY), 256)
     sizes = classed.groupBy("stratum").agg(F.count("*").alias("stratum_size"))

@@ -176,11 +176,11 @@ def _taken_apart(name: str) -> tuple[JsonValue, list[str]]:
     """A field in terms of working columns, and their definitions; each builds on those before."""
     held = JsonValue.of(f"_{name}")
     parts = ("spark_type", "bigint", "number", "string")
-    value = replace(held, **{part: f"_{name}_{part}" for part in parts})
+    value = replace(held, is_scalar="true", **{part: f"_{name}_{part}" for part in parts})
     number = f"if({value.spark_type} = 'BIGINT', {value.bigint}, {held.number})"
     return value, [
         f"{field(name).variant} AS {value.variant}",
-        f"{held.spark_type} AS {value.spark_type}",
+        f"if({held.is_scalar}, {held.spark_type}, 'NESTED') AS {value.spark_type}",
         f"if({value.has_type('number')}, {held.bigint}, NULL) AS {value.bigint}",
         f"if({value.has_type('number')}, {number}, NULL) AS {value.number}",
         f"if({value.has_type('string')}, {held.string}, NULL) AS {value.string}",

@@ -33,7 +33,10 @@ SCHEMAS_PER_PASS = 16
 
 
 def validate_feed(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Split the feed's files into valid and quarantined lines; every written line with its side."""
+    """Split the feed's files into accepted and quarantined lines, so that no bad line is lost.
+
+    Both sides are written verbatim. Returns every written ``line`` with ``is_valid``.
+    """
     workspace = workspace or new_workspace(spark, "validated-feed")
     outputs, key = report_outputs(spark, workspace, REPORTING_POLICY)
     write_lines(Warehouse(spark, data_dir).feed, f"{workspace}/feed")
@@ -48,7 +51,11 @@ def validate_feed(spark: SparkSession, data_dir: str, workspace: str | None = No
 
 
 def load_reviews(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Append the valid lines of the feed's files to the stored reviews; the table afterwards."""
+    """Append the valid lines of the feed's files to the stored reviews, as typed columns.
+
+    New rows continue the stored ids in the order of the lines and keep their own ``run_id``. Texts
+    stay unmasked, and copies stay. Returns the whole table.
+    """
     workspace = workspace or new_workspace(spark, "loaded-reviews")
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")
@@ -58,7 +65,12 @@ def load_reviews(spark: SparkSession, data_dir: str, workspace: str | None = Non
 
 
 def load_lexicon(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Append the entries of the word list's files to the stored list; the list afterwards."""
+    """Append the entries of the word list's files to the stored list.
+
+    An entry is a line without the white space around it; blank lines are skipped. New rows continue
+    the stored ids in the order of the lines, which is the order they apply in. Returns the whole
+    list.
+    """
     workspace = workspace or new_workspace(spark, "loaded-words")
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")
@@ -72,13 +84,21 @@ def _as_files_by_run(lines: DataFrame, path: str) -> DataFrame:
 
 
 def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reason for which each invalid line is rejected."""
+    """Explain the quarantine, with one row for each invalid line and each rule that it breaks.
+
+    The reasons are listed in :data:`platesift.operators.validation.REASONS`. A line that is
+    'malformed' has no other reason.
+    """
     checked = check_reviews(Warehouse(spark, data_dir).feed)
     return checked.select("line_id", F.explode("reasons").alias("reason"))
 
 
 def validate_with_supplied_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each supplied schema that keeps to the basic keywords would accept each line."""
+    """Try out users' schemas on the feed, with one verdict for each schema and line.
+
+    A schema must keep to the basic keywords. Any other is logged and left out before a line is
+    read. Whatever a schema says, ``publishedAt`` has to be in the feed's form.
+    """
     verdicts = _verdicts(Warehouse(spark, data_dir), basic_only=True)
     return verdicts.select("schema_name", "line_id", "is_valid")
 
@@ -116,19 +136,31 @@ def _usable_schemas(tables: Warehouse, basic_only: bool) -> Iterator[tuple[str,
 
 
 def feed_quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each rule fails in each run, to spot a bad release upstream."""
+    """Show how often each rule fails in each run, to spot a bad release upstream.
+
+    Returns one row for each run and reason, also for 'any' and for reasons that did not occur, with
+    the failing lines, their share, and that share in the run before.
+    """
     return feed_audit.quality_by_run(Warehouse(spark, data_dir).feed)
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and JSON types that each run's lines really hold."""
+    """Show the keys and JSON types that each run's lines really hold, to reveal schema drift.
+
+    Every line that is one JSON object counts, valid or not. Returns one row for each run, top-level
+    key and type, with the number of lines and the first of them.
+    """
     return feed_audit.field_profile(Warehouse(spark, data_dir).feed)
 
 
 def repair_quarantine(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Write repairable invalid lines as a new feed and the rest verbatim; the recovered reviews."""
+    """Recover invalid lines that only have extra keys, quoted numbers or another date form.
+
+    The repaired lines are written as a feed of their own to ``recovered``, and the other invalid
+    lines, verbatim, to ``quarantine``. Returns the recovered reviews with their ``line_id``.
+    """
     workspace = workspace or new_workspace(spark, "repairs")
     attempts = checkpoint(feed_audit.repair_rejected(Warehouse(spark, data_dir).feed))
     recovered = attempts.where("is_valid")
@@ -142,7 +174,11 @@ def repair_quarantine(
 
 
 def lost_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews that were only ever sent in invalid form, so that senders can be asked again."""
+    """List reviews that were only ever sent in invalid form, so that senders can be asked again.
+
+    A line names a review if both its ids are usable. Returns each such review that is neither
+    stored nor in a valid line, with the number of its rejected lines and the last of them.
+    """
     tables = Warehouse(spark, data_dir)
     return feed_audit.lost_reviews(tables.feed, tables.reviews)
 
@@ -150,7 +186,11 @@ def lost_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reconciliation(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Account for every line of each waiting run by what becomes of it."""
+    """Account for every waiting line, so that a sender can be told what became of it.
+
+    Returns the lines of each run by ``fate``: invalid, duplicate, superseded, or the outputs that
+    the line ends up in once all waiting lines and words are stored.
+    """
     tables = Warehouse(spark, data_dir)
     word_lists = [tables.words, tables.waiting_words]
     fates = feed_audit.line_fates(tables.feed, tables.reviews, word_lists, policy)

@@ -20,20 +20,30 @@ _SKETCH_LAYOUT = "run_id bigint, row_count bigint, reviews binary, restaurants b
 
 
 def dedupe_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first copy of each version, with its number of copies."""
+    """Collapse resent copies to one row for each review and published instant.
+
+    The first to arrive is kept, unmasked, even if later copies differ. ``copies`` counts them all.
+    """
     kept = versions.dedupe_versions(Warehouse(spark, data_dir).reviews.drop("run_id"))
     return kept.select("id", *REVIEW_COLUMNS, "copies")
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each review's most recently published row, unmasked."""
+    """Keep each review's most recently published row, unmasked, whatever the order of arrival.
+
+    Of several rows with that instant, the first to arrive is kept.
+    """
     return versions.latest_version(Warehouse(spark, data_dir).reviews).select(*REVIEW_COLUMNS, "id")
 
 
 def review_version_history(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Write every version with the period in which it stood, to look up a review at any time."""
+    """Write a table of all versions, in which to look up what a review said at any time.
+
+    A version stands from its own instant, ``valid_from``, until just before the next one's,
+    ``valid_to``, which is null for the current version. Returns the table.
+    """
     workspace = workspace or new_workspace(spark, "version-history")
     timeline = versions.version_timeline(Warehouse(spark, data_dir).reviews)
     table = Table(spark, f"{workspace}/review_versions", _TIMELINE_LAYOUT)
@@ -42,7 +52,11 @@ def review_version_history(
 
 
 def compact_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Compact a store of the history; per month, the rows kept live, archived and dropped."""
+    """Shrink a store of the history to its current rows, archiving superseded versions.
+
+    Resent copies are dropped. Returns for each month of publication how many rows are live,
+    archived and dropped, counted from the written tables.
+    """
     workspace = workspace or new_workspace(spark, "compacted-history")
     store = Warehouse(spark, data_dir).open_store(f"{workspace}/store")
     before = store.reviews.read()
@@ -69,36 +83,59 @@ def compact_history(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 def classify_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each row arrived as a new review, an edit, a resent copy or a stale version."""
+    """Tell how each stored row related to the rows of its review that had arrived before it.
+
+    Returns its ``arrival_no`` within the review and its ``arrival_kind``: 'new', 'edit', 'resent'
+    or 'stale'.
+    """
     return history_audit.classify_arrivals(Warehouse(spark, data_dir).reviews)
 
 
 def conflicting_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions whose copies disagree, so that keeping only the first loses content."""
+    """Find versions whose copies disagree, so that keeping only the first loses content.
+
+    Returns each with the id of the kept row and its numbers of copies, texts and ratings.
+    """
     return history_audit.conflicting_copies(Warehouse(spark, data_dir).reviews)
 
 
 def arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late each run's versions came, and how many were dated in the future."""
+    """Measure how long after publication each run's versions arrived, to judge the senders.
+
+    Returns per run its new versions, how many were dated in the future or had missed the run
+    before, and their greatest and mean delay in days.
+    """
     tables = Warehouse(spark, data_dir)
     return history_audit.arrival_lateness(tables.reviews, tables.runs)
 
 
 def review_edit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the rating, the text and the ratio of each edited review moved from first to latest."""
+    """Show what edits do: whether they revise ratings, clean texts up or turn them offensive.
+
+    Returns each review that has several versions, with the rating and the ratio of its earliest and
+    its latest one, and whether their texts differ.
+    """
     tables = Warehouse(spark, data_dir)
     return history_audit.edit_effects(tables.reviews, tables.words)
 
 
 def reposted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews posted again under a new id within a day, which inflate a restaurant's count."""
+    """Find reviews posted again under a new id, which inflate a restaurant's count.
+
+    Returns each current review that follows one of equal restaurant, text and rating within 24
+    hours, with that one's id.
+    """
     return history_audit.reposts(Warehouse(spark, data_dir).reviews)
 
 
 def approx_history_growth(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Store one sketch per run, and estimate from them how the history has grown."""
+    """Store one small sketch per run, and tell from the sketches alone how the history has grown.
+
+    Returns for each run the exact rows, and the estimated distinct reviews and restaurants, stored
+    up to and including it.
+    """
     workspace = workspace or new_workspace(spark, "run-sketches")
     sketches = Table(spark, f"{workspace}/run_sketches", _SKETCH_LAYOUT)
     sketches.append(estimates.run_sketches(Warehouse(spark, data_dir).reviews), "history")

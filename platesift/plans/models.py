@@ -12,7 +12,7 @@ from platesift.functions.instants import instant
 from platesift.learning import text_models
 from platesift.learning.segments import segment_restaurants
 from platesift.learning.topics import main_complaints
-from platesift.operators.moderation import current_measures, current_reviews
+from platesift.operators.moderation import current_reviews
 from platesift.operators.policy_audit import final_verdicts, judged_rows
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.validation import valid_reviews
@@ -30,7 +30,11 @@ HELD_OUT_FROM = datetime(2023, 11, 1, tzinfo=timezone.utc)
 def learn_rating_from_text(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Save a model of the stored ratings; each valid line's rating and the one its text implies."""
+    """Learn ratings from the stored texts, to expose incoming ratings that contradict their text.
+
+    The model is saved as ``rating_model``, and the feed is scored with the saved copy. Returns each
+    valid line's own rating and the predicted one.
+    """
     path = f"{workspace or new_workspace(spark, 'rating-model')}/rating_model"
     tables = Warehouse(spark, data_dir)
     examples = latest_version(tables.reviews)
@@ -45,7 +49,12 @@ def learn_offensive_reviews(
     workspace: str | None = None,
     held_out_from: datetime = HELD_OUT_FROM,
 ) -> DataFrame:
-    """Save a model of moderators' earlier verdicts; every stored row's label, cohort and score."""
+    """Learn from moderators' verdicts to spot offensive reviews that the word list misses.
+
+    The model is saved as ``offence_model``. Returns every stored row with its ``score``, its
+    ``label`` if it has one, and its ``cohort``: 'train', 'test' for held-out verdicts, or
+    'unlabelled'.
+    """
     path = f"{workspace or new_workspace(spark, 'offence-model')}/offence_model"
     tables = Warehouse(spark, data_dir)
     labels = final_verdicts(tables.verdicts)
@@ -64,13 +73,21 @@ def learn_offensive_reviews(
 def restaurant_segments(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Five groups of restaurants with similar volume, rating, review length and review age."""
+    """Group the rated restaurants into five segments, so that each can be compared with its peers.
+
+    Segments go by volume, rating, review length and review age. Returns each restaurant's
+    ``segment`` and its ``distance`` from the middle of it.
+    """
     tables = Warehouse(spark, data_dir)
-    current = current_measures(tables.reviews, tables.words)
+    current = current_reviews(tables.reviews, tables.words)
     return segment_restaurants(summarise_restaurants(current, policy))
 
 
 def complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each restaurant's main complaints, among the themes that recur in all low-rated reviews."""
+    """Discover the themes that recur in low-rated reviews, and tell each restaurant its main ones.
+
+    Returns up to three topics per restaurant, each with its typical words, its reviews and their
+    share of the restaurant's low-rated reviews.
+    """
     tables = Warehouse(spark, data_dir)
     return main_complaints(current_reviews(tables.reviews, tables.words))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platesift.operators import estimates, lexicon_audit, policy_audit
-from platesift.operators.moderation import current_measures
+from platesift.operators.moderation import current_reviews
 from platesift.operators.spelling import spelling_chains
 from platesift.plans.defaults import REPORTING_POLICY
 from platesift.policy import Policy
@@ -15,22 +15,33 @@ from platesift.sources.warehouse import Warehouse
 def discard_reasons(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Per restaurant, how many reviews are clean, offensive, outdated or both."""
+    """Break down why each restaurant's reviews are discarded.
+
+    Returns its numbers of clean, only offensive, only outdated and doubly faulty reviews. Those
+    with one fault are published as processed too.
+    """
     tables = Warehouse(spark, data_dir)
-    return policy_audit.faults_by_restaurant(current_measures(tables.reviews, tables.words), policy)
+    return policy_audit.faults_by_restaurant(current_reviews(tables.reviews, tables.words), policy)
 
 
 def threshold_sweep(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """What thresholds from 5% to 50% and age limits of one to three years would publish."""
+    """Show what thresholds from 5% to 50% and age limits of one to three years would publish.
+
+    Returns for each pair the processed and the discarded reviews, and the restaurants whose reviews
+    would all be discarded.
+    """
     tables = Warehouse(spark, data_dir)
-    current = current_measures(tables.reviews, tables.words)
+    current = current_reviews(tables.reviews, tables.words)
     return policy_audit.sweep_limits(current, policy, range(5, 51, 5), (1, 2, 3))
 
 
 def threshold_against_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each threshold from 1% to 50% agrees with the moderators."""
+    """Score each threshold from 1% to 50% against the moderators' last verdict on each judged row.
+
+    Returns its true and false positives and negatives, its precision and its recall.
+    """
     tables = Warehouse(spark, data_dir)
     thresholds = range(1, 51)
     return policy_audit.score_thresholds(tables.reviews, tables.words, tables.verdicts, thresholds)
@@ -39,19 +50,30 @@ def threshold_against_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderation_audit_sample(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, size: int = 100
 ) -> DataFrame:
-    """A repeatable sample of each moderation outcome, to be checked by hand."""
+    """Draw a repeatable sample of each moderation outcome, to be checked by hand.
+
+    Returns up to ``size`` masked reviews for each ``stratum``, which is 'clean', 'offensive',
+    'outdated' or 'both', with the stratum's full size.
+    """
     tables = Warehouse(spark, data_dir)
     return policy_audit.audit_sample(tables.reviews, tables.words, policy, size)
 
 
 def lexicon_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each entry really masks, to find busy, dead and shadowed entries."""
+    """Count what each entry masks in the current reviews, to find busy, dead and shadowed entries.
+
+    An entry gets credit only for what earlier ones leave. Returns every entry with its matches and
+    the reviews and restaurants that they fall in.
+    """
     tables = Warehouse(spark, data_dir)
     return lexicon_audit.hit_counts(tables.reviews, tables.words)
 
 
 def masked_word_forms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The actual words that masking removes, to reveal harmless ones caught by a prefix."""
+    """List the words that masking really removes, to reveal harmless ones caught by a prefix.
+
+    Returns each, lower-cased, with its matches, its current reviews and their mean rating.
+    """
     tables = Warehouse(spark, data_dir)
     return lexicon_audit.masked_forms(tables.reviews, tables.words)
 
@@ -59,19 +81,31 @@ def masked_word_forms(spark: SparkSession, data_dir: str) -> DataFrame:
 def typed_asterisk_discards(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Reviews that are offensive only by their authors' own asterisks, such as five stars."""
+    """Find reviews that count as offensive only because their authors typed asterisks.
+
+    Five stars of praise look like one mask. Returns such current reviews with their rating and
+    ratio.
+    """
     tables = Warehouse(spark, data_dir)
     return lexicon_audit.typed_asterisk_offenders(tables.reviews, tables.words, policy)
 
 
 def lexicon_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words to consider for the list, because they keep company with listed ones."""
+    """Suggest additions to the word list: unmasked words that keep company with listed ones.
+
+    Returns words that occur in at least five reviews which needed masking, and whose reviews need
+    it at least three times as often as reviews in general.
+    """
     tables = Warehouse(spark, data_dir)
     return lexicon_audit.candidate_words(tables.reviews, tables.words)
 
 
 def evasive_spelling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Disguised spellings that escape masking, each traced back to a listed word."""
+    """Trace disguised spellings that escape masking back to listed words, one edit at a time.
+
+    Returns each word that the reviews' own vocabulary links to a ``root_word``, with the ``hops``
+    between them and the number of reviews that use it.
+    """
     tables = Warehouse(spark, data_dir)
     return spelling_chains(tables.reviews, tables.words)
 
@@ -79,6 +113,10 @@ def evasive_spelling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_lexicon_impact(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """An estimate of what the waiting entries would change, before the history is masked again."""
+    """Estimate what the waiting entries would change, before the whole history is masked again.
+
+    Returns one row: the number of reviews, the share whose text would change, and the offensive
+    share before and after. Shares are within 0.003 of the truth.
+    """
     tables = Warehouse(spark, data_dir)
     return estimates.lexicon_impact(tables.reviews, tables.words, tables.waiting_words, policy)

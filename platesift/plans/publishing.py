@@ -25,7 +25,10 @@ from platesift.sources.warehouse import Warehouse
 
 
 def mask_reviews(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
-    """Write the whole history with its texts masked; each row's id and text."""
+    """Write a copy of the whole history, old versions included, that is fit to be shown.
+
+    Only the texts differ from the stored rows. Returns each row's ``id`` and masked ``text``.
+    """
     workspace = workspace or new_workspace(spark, "masked-history")
     tables = Warehouse(spark, data_dir)
     masked = Table(spark, f"{workspace}/masked_reviews", HISTORY_LAYOUT)
@@ -36,7 +39,11 @@ def mask_reviews(spark: SparkSession, data_dir: str, workspace: str | None = Non
 def review_measures(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Masks, words, length and age of every stored row, old versions included."""
+    """Score every stored row, old versions included, to show why it would be routed as it is.
+
+    Returns the masks, words, ratio and length of its masked text, its age in days, and whether it
+    is outdated.
+    """
     tables = Warehouse(spark, data_dir)
     return moderation.row_measures(tables.reviews, tables.words, policy)
 
@@ -44,7 +51,10 @@ def review_measures(
 def current_reviews(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Each review's latest version, masked and flagged; also the SQL view ``current_reviews``."""
+    """Offer each review's latest version, masked, as the SQL view ``current_reviews``.
+
+    No review is left out; ``swear_word_ratio`` and ``is_outdated`` let users filter for themselves.
+    """
     tables = Warehouse(spark, data_dir)
     current = moderation.current_reviews(tables.reviews, tables.words)
     moderation.review_view(current, policy).createOrReplaceTempView("current_reviews")
@@ -57,7 +67,10 @@ def write_processed(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Publish the current reviews that are not both offensive and outdated; the written records."""
+    """Publish the reviews to be shown, as JSON Lines: all that are not both offensive and outdated.
+
+    An older version never stands in for a review that is left out. Returns the written records.
+    """
     tables = Warehouse(spark, data_dir)
     return _write_reviews(tables, "processed", policy.is_processed(), policy, workspace)
 
@@ -68,7 +81,10 @@ def write_discarded(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Publish the current reviews that are offensive or outdated; the written records."""
+    """Publish the current reviews that are offensive or outdated, as JSON Lines for moderators.
+
+    Returns the written records.
+    """
     tables = Warehouse(spark, data_dir)
     return _write_reviews(tables, "discarded", policy.is_discarded(), policy, workspace)
 
@@ -79,7 +95,11 @@ def restaurant_summary(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Publish each restaurant's statistics; also the SQL view ``restaurant_summary``."""
+    """Publish each restaurant's review count, mean rating, mean length and review ages.
+
+    All current reviews count, discarded ones too. Returns the written records with the ages
+    unnested, which are also offered as the SQL view ``restaurant_summary``.
+    """
     outputs, key = _write_summary(Warehouse(spark, data_dir), policy, workspace)
     outputs.read_summary(key).createOrReplaceTempView("restaurant_summary")
     return spark.table("restaurant_summary")
@@ -91,7 +111,11 @@ def check_aggregates(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Test each restaurant's record, as it is written, against the output schema."""
+    """Test the written summary records against the output schema, before anyone relies on them.
+
+    A restaurant fails if it has no rating at all, or a review dated in the future. Returns each
+    restaurant with ``is_valid`` and its ``failed_fields``, joined by commas.
+    """
     outputs, key = _write_summary(Warehouse(spark, data_dir), policy, workspace)
     written = outputs.read_lines("aggregates", key)
     return check_fields(written, SchemaDocument.of(AGGREGATE_SCHEMA)).select(
@@ -107,7 +131,11 @@ def strict_restaurant_summary(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Publish under the strict policy, where one fault discards a review; the written summaries."""
+    """Publish under the strict policy, which puts each review in exactly one of the two outputs.
+
+    Returns the written summaries. They cover only reviews without any fault, so a restaurant that
+    has none is missing.
+    """
     workspace = workspace or new_workspace(spark, "strict-outputs")
     outputs, key = report_outputs(spark, workspace, policy)
     store = Warehouse(spark, data_dir).open_store(f"{workspace}/store")
@@ -118,7 +146,11 @@ def strict_restaurant_summary(
 def backfill_run_summaries(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Publish the summaries of every past run again, from the rows, words and clock that it had."""
+    """Publish the summaries of every past run again, for instance after its outputs were lost.
+
+    Each run sees the rows and words stored up to it, at its own clock. Returns one summary for each
+    run and each restaurant known by then.
+    """
     workspace = workspace or new_workspace(spark, "backfill")
     tables = Warehouse(spark, data_dir)
     return backfill(tables.reviews, tables.words, tables.runs, f"{workspace}/run_summaries")
@@ -139,6 +171,6 @@ def _write_summary(
 ) -> tuple[Outputs, RunKey]:
     workspace = workspace or new_workspace(tables.spark, "summary")
     outputs, key = report_outputs(tables.spark, workspace, policy)
-    current = moderation.current_measures(tables.reviews, tables.words)
+    current = moderation.current_reviews(tables.reviews, tables.words)
     outputs.write_summary(key, summarise_restaurants(current, policy))
     return outputs, key

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platesift.operators import estimates, ratings
-from platesift.operators.moderation import current_measures, current_reviews
+from platesift.operators.moderation import current_reviews
 from platesift.operators.versions import latest_version
 from platesift.plans.defaults import REPORTING_POLICY
 from platesift.policy import Policy
@@ -15,33 +15,51 @@ from platesift.sources.warehouse import Warehouse
 def top_restaurants(
     spark: SparkSession, data_dir: str, places: int = 100, min_ratings: int = 10
 ) -> DataFrame:
-    """The best-rated restaurants among those with enough ratings."""
+    """Rank the best-rated restaurants among those with enough ratings for the mean to be trusted.
+
+    Returns each with its ``place``, its number of ratings and its mean rating.
+    """
     current = latest_version(Warehouse(spark, data_dir).reviews)
     return ratings.best_rated(current, places, min_ratings)
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each restaurant's histogram of ratings, to show the spread behind its mean."""
+    """Give each restaurant's histogram of ratings, to show the spread behind its mean.
+
+    Returns one row per restaurant and whole-number ``band`` that occurs, with its reviews, their
+    share, and the share up to that band.
+    """
     return ratings.rating_bands(latest_version(Warehouse(spark, data_dir).reviews))
 
 
 def monthly_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each restaurant's volume and mean rating by month and over the trailing year."""
+    """Track each restaurant's volume and mean rating over time.
+
+    Returns one row per restaurant and month with a review, with that month's figures and those of
+    the twelve months that end with it.
+    """
     return ratings.monthly_trend(latest_version(Warehouse(spark, data_dir).reviews))
 
 
 def moderation_rating_impact(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """How each restaurant's mean and rank would move if discarded reviews did not count."""
+    """Show how each restaurant would fare if discarded reviews did not count in its statistics.
+
+    Returns its mean rating and rank over all reviews and over the kept ones. Equal means share a
+    rank.
+    """
     tables = Warehouse(spark, data_dir)
-    return ratings.moderation_impact(current_measures(tables.reviews, tables.words), policy)
+    return ratings.moderation_impact(current_reviews(tables.reviews, tables.words), policy)
 
 
 def newest_reviews_per_restaurant(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, places: int = 5
 ) -> DataFrame:
-    """The newest processed reviews for each restaurant's page."""
+    """Pick the newest processed reviews for each restaurant's page.
+
+    Returns them masked, numbered from the newest in ``place``.
+    """
     tables = Warehouse(spark, data_dir)
     return ratings.newest_processed(current_reviews(tables.reviews, tables.words), policy, places)
 
@@ -49,14 +67,21 @@ def newest_reviews_per_restaurant(
 def moderation_rollup(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Volume, offensive reviews and mean rating of all restaurants by month, year and overall."""
+    """Report on all restaurants together, for each month, each year, and 'all' time.
+
+    Returns each ``time_span`` with its reviews, restaurants, offensive reviews and mean rating.
+    """
     tables = Warehouse(spark, data_dir)
-    return ratings.rollup_by_period(current_measures(tables.reviews, tables.words), policy)
+    return ratings.rollup_by_period(current_reviews(tables.reviews, tables.words), policy)
 
 
 def approx_review_quantiles(
     spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
 ) -> DataFrame:
-    """Each restaurant's median and tail review length and age, which outliers cannot distort."""
+    """Estimate each restaurant's typical review length and age, which outliers cannot distort.
+
+    Returns the median and the 95th percentile of both. Each is a value that occurs, with a rank
+    that is off by at most 0.1%.
+    """
     tables = Warehouse(spark, data_dir)
-    return estimates.review_quantiles(current_measures(tables.reviews, tables.words), policy)
+    return estimates.review_quantiles(current_reviews(tables.reviews, tables.words), policy)

@@ -32,7 +32,11 @@ def process_reviews(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """One run on an empty store; each restaurant's summary and its published record counts."""
+    """Do one run of the whole job on an empty store, with everything that waits as its input.
+
+    Returns each restaurant's published summary, with the number of its records in the processed and
+    in the discarded output.
+    """
     workspace = workspace or new_workspace(spark, "first-run")
     return published_figures(spark, _run_all_waiting(Warehouse(spark, data_dir), workspace, policy))
 
@@ -43,7 +47,10 @@ def write_run_outputs(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """One run on an empty store; how many lines each of its five outputs holds under its stamp."""
+    """Do one run on an empty store, to show what a run leaves behind.
+
+    Returns each of the five outputs with its number of lines and the stamp that it lies under.
+    """
     workspace = workspace or new_workspace(spark, "first-run")
     run = _run_all_waiting(Warehouse(spark, data_dir), workspace, policy)
     counts = (
@@ -61,7 +68,12 @@ def process_reviews_with_history(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """One run on top of the stored reviews and words; every processed and discarded record."""
+    """Add everything that waits to the stored reviews and words, and publish over all of it.
+
+    Late edits replace stored reviews, and new entries mask old texts. Returns every published
+    review with its ``dataset``, 'processed' or 'discarded'; a review with one fault appears under
+    both.
+    """
     workspace = workspace or new_workspace(spark, "later-run")
     tables = Warehouse(spark, data_dir)
     tables.open_store(f"{workspace}/store")
@@ -79,7 +91,12 @@ def process_runs_in_sequence(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Work off the waiting runs in order, each at its own clock; what each of them published."""
+    """Catch up on the waiting runs in order, each with its own lines, words, clock and outputs.
+
+    The store carries over from run to run. Returns one row per run, counted from the outputs of all
+    runs once the last has ended: its valid and invalid lines, its processed, discarded and
+    restaurant records, and the masks in its processed texts.
+    """
     workspace = workspace or new_workspace(spark, "waiting-runs")
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platesift.functions.instants import age_days, instant
 from platesift.model import REVIEW_COLUMNS, REVIEW_KEY
 from platesift.operators.masking import mask_text
-from platesift.operators.moderation import current_measures, current_reviews, review_view
+from platesift.operators.moderation import current_reviews, review_view
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.validation import check_reviews, valid_reviews
 from platesift.operators.versions import latest_version, with_instant
@@ -197,7 +197,7 @@ def agg_review_age(
 def agg_average_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean masked length of each restaurant's current reviews."""
     tables = Warehouse(spark, data_dir)
-    current = current_measures(tables.reviews, tables.words)
+    current = current_reviews(tables.reviews, tables.words)
     summary = summarise_restaurants(current, REPORTING_POLICY)
     return summary.select("restaurant_id", "average_review_length")
 

@@ -21,7 +21,10 @@ def stream_process_reviews(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Run the whole job on feed files as they land; the figures in its last outputs."""
+    """Run the whole job on top of the stored history, each time that feed files land.
+
+    Returns each restaurant's summary in the last outputs, with its processed and discarded records.
+    """
     workspace = workspace or new_workspace(spark, "continuous-runs")
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")
@@ -35,7 +38,10 @@ def stream_process_reviews(
 def stream_validate_feed(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Sort arriving lines into valid and quarantined ones; the running counts by outcome."""
+    """Sort arriving lines into accepted and quarantined ones, and keep count.
+
+    Returns the lines of each run by ``outcome``: 'valid', or the first reason for rejection.
+    """
     job = feeds.FeedValidation(spark, workspace or new_workspace(spark, "feed-validation"))
     replay_rows(job, Warehouse(spark, data_dir).feed, "line_id")
     return job.counts()
@@ -44,7 +50,10 @@ def stream_validate_feed(
 def stream_new_versions(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Pass on each version once, dropping copies that are stored or were streamed before."""
+    """Pass on each version of a review once, so that consumers never see a copy.
+
+    Returns the table of valid lines whose version was neither stored nor streamed before.
+    """
     tables = Warehouse(spark, data_dir)
     workspace = workspace or new_workspace(spark, "new-versions")
     job = feeds.NewVersions(spark, workspace, tables.reviews)
@@ -58,7 +67,10 @@ def stream_offensive_alerts(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Alert moderators the first time that a review turns up offensive."""
+    """Alert moderators the first time that a review turns up offensive, and never again.
+
+    Returns the table of alerts, each with the line, its masked text and its ratio.
+    """
     workspace = workspace or new_workspace(spark, "offensive-alerts")
     tables = Warehouse(spark, data_dir)
     job = feeds.OffensiveAlerts(spark, workspace, tables.words, policy)
@@ -72,7 +84,11 @@ def stream_lexicon_updates(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Mask the stored reviews further as entries arrive; each restaurant's masks at the end."""
+    """Mask the stored reviews further whenever word list files land.
+
+    Returns each restaurant's reviews, masks and offensive reviews once all entries have been
+    applied.
+    """
     workspace = workspace or new_workspace(spark, "lexicon-updates")
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")
@@ -92,7 +108,10 @@ def stream_lexicon_updates(
 def stream_latest_version(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Keep a table of latest versions up to date from new reviews, edits and stale versions."""
+    """Keep a table of latest versions up to date from new reviews, edits and stale versions.
+
+    Returns the table, with the number of rows that have arrived for each review.
+    """
     job = reviews.LatestVersions(spark, workspace or new_workspace(spark, "latest-versions"))
     replay_rows(job, Warehouse(spark, data_dir).reviews, "id")
     return job.table.read()
@@ -101,7 +120,10 @@ def stream_latest_version(
 def stream_restaurant_ratings(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Keep live review counts and mean ratings per restaurant."""
+    """Keep live review counts and mean ratings, in which an edit withdraws the earlier rating.
+
+    Returns each restaurant's final figures.
+    """
     job = reviews.RestaurantRatings(spark, workspace or new_workspace(spark, "live-ratings"))
     replay_rows(job, Warehouse(spark, data_dir).reviews.drop("text"), "id")
     return job.ratings()
@@ -110,7 +132,10 @@ def stream_restaurant_ratings(
 def stream_daily_activity(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Keep the number of published versions and their mean rating per restaurant and day."""
+    """Keep count of the versions published per restaurant and day, however late they arrive.
+
+    Edits count on their own day and copies not at all. Returns each day with its mean rating.
+    """
     job = reviews.DailyActivity(spark, workspace or new_workspace(spark, "daily-activity"))
     replay_rows(job, Warehouse(spark, data_dir).reviews.drop("text"), "id")
     return job.activity()
@@ -119,7 +144,10 @@ def stream_daily_activity(
 def stream_review_bursts(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Detect review bombing: many low ratings in quick succession at one restaurant."""
+    """Detect review bombing: low ratings at one restaurant that follow each other within an hour.
+
+    Returns each such burst of at least five reviews, with its first and last instant.
+    """
     job = reviews.ReviewBursts(spark, workspace or new_workspace(spark, "review-bursts"))
     replay_rows(job, Warehouse(spark, data_dir).reviews.drop("text"), "id")
     return job.table.read()

@@ -25,7 +25,11 @@ from platesift.sources.warehouse import Warehouse
 def upsert_current_reviews(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Merge the feed into a stored table of latest versions; each review with its outcome."""
+    """Store the latest version of each review as a table, and merge the feed's valid lines into it.
+
+    Only a strictly later version replaces a stored one. Returns every review, unmasked, with its
+    ``outcome``: 'inserted', 'updated' or 'unchanged'.
+    """
     workspace = workspace or new_workspace(spark, "latest-reviews")
     tables = Warehouse(spark, data_dir)
     latest = LatestReviews(spark, f"{workspace}/latest_reviews")
@@ -40,7 +44,11 @@ def merge_restaurant_summary(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Merge the feed into a stored summary; each restaurant with what happened to its figures."""
+    """Store the per-restaurant summary, and bring it up to date with the feed's valid lines.
+
+    The figures equal those of a full rebuild, but no stored text is read again. Returns every
+    restaurant with its ``outcome``: 'inserted', 'updated' or 'unchanged'.
+    """
     workspace = workspace or new_workspace(spark, "merged-summary")
     tables = Warehouse(spark, data_dir)
     summaries = RestaurantSummaries(spark, f"{workspace}/summaries", tables.words, policy)
@@ -56,7 +64,11 @@ def remask_after_lexicon_update(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Store the waiting entries and apply them to the stored masked reviews; those that change."""
+    """Store the waiting entries and apply them to reviews that were stored and masked earlier.
+
+    Returns the reviews whose text changes, with the new text, the ratio before and after, and
+    whether the change makes them offensive.
+    """
     workspace = workspace or new_workspace(spark, "remasked-reviews")
     store = Warehouse(spark, data_dir).open_store(f"{workspace}/store")
     before = store.refresh_current().select(*REVIEW_KEY, F.col("ratio_pct").alias("old_pct"))
@@ -80,7 +92,10 @@ def processed_output_changes(
     policy: Policy = REPORTING_POLICY,
     workspace: str | None = None,
 ) -> DataFrame:
-    """Publish what the next run will add to, change in and remove from the processed reviews."""
+    """Publish how the next run will alter the processed reviews, so consumers need not reload all.
+
+    Returns the written records with their ``change_type``: 'added', 'changed' or 'removed'.
+    """
     path = f"{workspace or new_workspace(spark, 'output-changes')}/changes"
     tables = Warehouse(spark, data_dir)
     changes = processed_changes(
@@ -98,7 +113,12 @@ def refresh_outdated_reviews(
     workspace: str | None = None,
     elapsed: timedelta = timedelta(days=31),
 ) -> DataFrame:
-    """Publish at an earlier clock and move those outputs on to the policy's; what has aged out."""
+    """Move published outputs on to a later clock when no new data has come.
+
+    The outputs are first published ``elapsed`` before the policy's clock. Returns the reviews that
+    have aged out since, with the ``effect``: an offensive one 'leaves_processed', any other
+    'joins_discarded'.
+    """
     workspace = workspace or new_workspace(spark, "aged-outputs")
     was = replace(policy, now=policy.now - elapsed)
     outputs, earlier = report_outputs(spark, workspace, was)

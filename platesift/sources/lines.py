@@ -38,8 +38,8 @@ def _with_origin(text: DataFrame) -> DataFrame:
     return text.withColumns(origin).withColumnRenamed("value", "line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``position``, from 1 and without gaps, by file name and then by place in the file.
+def number_lines(lines: DataFrame, *folders: str) -> DataFrame:
+    """Add ``position``, from 1 and without gaps, by ``folders``, file name and place in the file.
 
     The lines are not shuffled. A task counts through each file split as it reads it, and only the
     splits' totals, one row per split, are brought together to find where each count starts.
@@ -48,10 +48,10 @@ def number_lines(lines: DataFrame) -> DataFrame:
     twice, and must be cached or checkpointed so that the files are split alike both times.
     """
     counted = lines.withColumn("_row", F.monotonically_increasing_id())
-    in_order = Window.orderBy(_natural_order(F.col("file")), *_SPLIT)
+    in_order = Window.orderBy(*folders, _natural_order(F.col("file")), *_SPLIT)
     lines_before = F.sum("_lines").over(in_order) - F.col("_lines")
     shifts = (
-        counted.groupBy(_SPLIT)
+        counted.groupBy(*folders, *_SPLIT)
         .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first"))
         .select(*_SPLIT, (lines_before - F.col("_first") + 1).alias("_shift"))
     )

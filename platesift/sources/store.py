@@ -51,7 +51,8 @@ class ReviewStore:
     def append_reviews(self, reviews: DataFrame, label: str) -> None:
         """Store reviews in file order. They have a ``run_id`` and come from cached lines."""
         if not self.reviews.has(label):
-            last_id = max(self.reviews.latest("id"), self.archive.latest("id"))
+            last_id = self.reviews.latest("id")
+            last_id = max(last_id, self.archive.latest("id", if_empty=last_id))
             self.reviews.append(_numbered(reviews, last_id), label)
 
     def append_words(self, lines: DataFrame, label: str) -> None:
@@ -76,18 +77,16 @@ class ReviewStore:
             with cached(latest_version(self.reviews.changed_since(reviews_seen))) as incoming:
                 arrived = moderate(superseding(incoming, held), self.words.read())
                 changed = arrived.select(held.columns)
-                if self._has_new_entries(words_seen):
-                    reworded = remasked(held, self.words.changed_since(words_seen))
+                if self.words.version() > words_seen:
+                    reworded = remasked(held, self._entries_new_since(words_seen))
                     changed = latest_version(changed.unionByName(reworded.select(held.columns)))
                 self.current.upsert(changed, label)
         return self.current.read()
 
-    def _has_new_entries(self, version: int) -> bool:
-        """Whether words were added since a version, other than those that were there already."""
-        if self.words.version() == version:
-            return False
+    def _entries_new_since(self, version: int) -> DataFrame:
+        """The words added after a version, except those that were listed already."""
         firsts = without_repeats(self.words.read())
-        return not self.words.changed_since(version).join(firsts, "id", "left_semi").isEmpty()
+        return firsts.join(self.words.changed_since(version), "id", "left_semi")
 
     def compact(self) -> None:
         """Keep only current rows in ``reviews``; archive superseded versions and drop copies.
@@ -106,4 +105,4 @@ class ReviewStore:
 
 
 def _numbered(rows: DataFrame, last_id: int) -> DataFrame:
-    return number_lines(rows).withColumn("id", F.col("position") + last_id)
+    return number_lines(rows, "run_id").withColumn("id", F.col("position") + last_id)

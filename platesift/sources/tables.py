@@ -96,13 +96,13 @@ class Table:
         elif not self.has("adopted") or files.read_text(self.spark, link) != location:
             raise ValueError(f"{self.path} already has other content")
 
-    def latest(self, column: str) -> int:
-        """The greatest value of a column that never falls from change to change; 0 if empty."""
+    def latest(self, column: str, if_empty: int = 0) -> int:
+        """The greatest value of a column that never falls from change to change."""
         for change in reversed(self._live()):
             (greatest,) = self._load([change]).agg(F.max(column)).first()
             if greatest is not None:
                 return greatest
-        return 0
+        return if_empty
 
     def obsolete_paths(self) -> list[str]:
         """Folders that a later replacement has made redundant, for a retention job to clear."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platesift.model import HISTORY_LAYOUT, LINE_LAYOUT, WORD_LAYOUT
 from platesift.operators.masking import word_entries
+from platesift.sources import files
 from platesift.sources.store import ReviewStore
 
 LAYOUTS = {
@@ -18,6 +19,10 @@ LAYOUTS = {
     "review_verdicts": "stored_id bigint, is_offensive boolean, decided_at timestamp",
 }
 
+# Spark does not split files more finely than the first; the second is enough to keep a task busy.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_FEED_TASK_BYTES = 300_000
+
 
 class Warehouse:
     """One ``<name>.parquet`` file or folder for each table in :data:`LAYOUTS`. It is only read."""
@@ -44,8 +49,17 @@ class Warehouse:
 
     @property
     def feed(self) -> DataFrame:
-        """The raw feed lines of the runs that are still waiting."""
-        return self.table("review_lines")
+        """The raw feed lines of the runs that are still waiting.
+
+        Lines are slow to parse for their size, so a table that Spark would read in too few tasks is
+        spread over more. A large table is never shuffled for this.
+        """
+        lines = self.table("review_lines")
+        size = files.size(self.spark, self.path("review_lines"))
+        useful_tasks = min(self.spark.sparkContext.defaultParallelism, size // _FEED_TASK_BYTES)
+        if useful_tasks > 2 * (size // _SMALLEST_SPLIT_BYTES + 1):
+            return lines.repartition(useful_tasks, "line_id")
+        return lines
 
     @property
     def word_lines(self) -> DataFrame:

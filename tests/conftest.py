@@ -8,14 +8,10 @@ from platesift.runtime import build_session
 from tests.awkward_tables import awkward_rows
 from tests.support import write_tables
 
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
     """A session in a time zone far from UTC, on which no result may depend."""
-    # Hundreds of tiny queries end before the JVM's optimising compiler would pay off.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", _JVM_OPTIONS)
     session = build_session(
         "local[4]",
         {

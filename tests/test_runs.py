@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from platesift import Policy, ReviewStore, SchemaError, process_reviews, register_views, resume_run
 from platesift.batch.runs import republish
 from platesift.cli import main, ready_made_jobs
+from platesift.operators.moderation import remasked
 from platesift.schemas import REVIEW_SCHEMA
 from tests.support import (
     Outage,
@@ -133,9 +134,16 @@ def test_two_runs_add_up_to_one_and_new_words_mask_old_reviews(site, finished):
 
 
 def test_sending_the_same_files_again_changes_no_result(site, finished, monkeypatch):
+    rescans = []
+
+    def noting_inputs(held, words):
+        rescans.append(remasked(held, words).inputFiles())
+        return remasked(held, words)
+
     site.run(policy=Policy(utc(2024, 5, 31)))
-    monkeypatch.delattr("platesift.sources.store.remasked")
+    monkeypatch.setattr("platesift.sources.store.remasked", noting_inputs)
     site.run()
+    assert rescans == [[]]
     assert site.published() == finished.published()
     assert site.store.reviews.read().count() == 2 * len(VALID)
 

@@ -34,10 +34,12 @@ def steps_named(name, plan):
         (publishing.review_measures, 0, 0),
         (publishing.current_reviews, 1, 1),
         (history.classify_arrivals, 1, 0),
+        (history.conflicting_duplicates, 1, 0),
         (history.review_edit_effects, 1, 1),
-        (moderation.discard_reasons, 2, 0),
-        (moderation.masked_word_forms, 2, 0),
-        (steps.agg_average_length, 2, 0),
+        (moderation.discard_reasons, 2, 1),
+        (moderation.masked_word_forms, 2, 1),
+        (steps.agg_average_length, 2, 1),
+        (steps.agg_review_age, 2, 0),
     ],
 )
 def test_shuffles_are_few_and_narrow(
@@ -56,6 +58,11 @@ def test_copies_are_dropped_before_the_shuffle_and_no_text_is_read(spark, small_
     assert "text" not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_only_surviving_versions_are_masked(spark, small_tables, plan_of):
+    plan = plan_of(moderation.discard_reasons(spark, small_tables))
+    assert plan.index(steps_named("Window", plan)[-1]) < plan.index("regexp_replace(")
+
+
 def test_filters_do_not_repeat_masking_or_parsing(spark, small_tables, plan_of):
     assert plan_of(steps.filter_processed(spark, small_tables)).count("aggregate(") == 1
     assert plan_of(steps.check_types(spark, small_tables)).count("parseJson(") == 1

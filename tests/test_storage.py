@@ -7,7 +7,7 @@ import pytest
 from platesift import runtime
 from platesift.batch.merges import LatestReviews, RestaurantSummaries, outcome_of
 from platesift.operators.validation import check_reviews
-from platesift.plans.feeds import repair_quarantine
+from platesift.plans.feeds import load_lexicon, repair_quarantine
 from platesift.plans.publishing import backfill_run_summaries
 from platesift.policy import Policy
 from platesift.sources.lines import export_lines, number_lines, read_lines
@@ -24,6 +24,7 @@ from tests.support import (
     rows_of,
     utc,
     word_list,
+    write_tables,
 )
 
 LAYOUT = "key bigint, value string"
@@ -40,16 +41,23 @@ def test_lines_are_numbered_across_files_and_splits(spark, tmp_path):
 
     kept = read_lines(small_splits, str(tmp_path)).where("line NOT LIKE '%3'")
     expected = list(enumerate((line for line in lines if not line.endswith("3")), 1))
-    assert rows_of(number_lines(kept).select("position", "line")) == expected
+    assert rows_of(number_lines(runtime.checkpoint(kept)).select("position", "line")) == expected
 
 
 def test_exported_lines_read_back_verbatim_and_in_order(spark, tmp_path):
     lines = ["\ufeffa", "\ufeff", "", " \t", "\x00\u2028\x85", "\ufeffb", "same", "same", ""]
     export_lines(feed_of(spark, *lines), f"{tmp_path}/feed")
-    numbered = number_lines(read_lines(spark, f"{tmp_path}/feed"))
+    numbered = number_lines(runtime.checkpoint(read_lines(spark, f"{tmp_path}/feed")))
     assert rows_of(numbered.select("position", "line")) == list(enumerate(lines, 1))
 
 
+def test_new_ids_follow_the_stored_ones_in_run_order(spark, tmp_path):
+    waiting = [(1, -10, "a"), (2, -2, "b"), (3, 9, "c"), (4, 10, "d")]
+    tables = write_tables(tmp_path, inappropriate_words=[(-7, "old", -20)], word_lines=waiting)
+    loaded = rows_of(load_lexicon(spark, tables).select("id", "word"))
+    assert loaded == list(enumerate(["old", "a", "b", "c", "d"], -7))
+
+
 def test_a_change_is_applied_once(spark, tmp_path):
     table = Table(spark, f"{tmp_path}/table", LAYOUT)
     assert (rows_of(table.read()), table.latest("key")) == ([], 0)

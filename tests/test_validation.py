@@ -8,7 +8,7 @@ import json
 import pytest
 
 from platesift.functions.schema_document import SchemaDocument
-from platesift.operators.feed_audit import repair_rejected
+from platesift.operators.feed_audit import field_profile, repair_rejected
 from platesift.operators.validation import check_fields, check_reviews
 from platesift.schemas import AGGREGATE_SCHEMA
 from tests.support import feed_of
@@ -104,6 +104,16 @@ def test_reasons(spark, reasons):
         assert (",".join(row.reasons), row.is_valid) == (reasons, not reasons), row.line[:200]
 
 
+def test_the_deepest_lines_do_not_overflow_the_stack(spark):
+    nests = ['{"a":' * 995 + "1" + "}" * 995, "[" * 995 + "]" * 995]
+    feed = feed_of(spark, *(line(text=nest, reviewId=nest) for nest in nests * 20))
+    assert {tuple(row.reasons) for row in repair_rejected(feed).collect()} == {("wrong_type",)}
+    profile = field_profile(feed).where("field_name = 'text'").collect()
+    assert {row.json_type for row in profile} == {"object", "array"}
+    schema = SchemaDocument.of({"additionalProperties": {"minimum": 0, "not": {"const": 0}}})
+    assert not any(row.failed_fields for row in check_fields(feed, schema).collect())
+
+
 def test_values_are_read_exactly(spark):
     sent = line(
         restaurantId="9007199254740993",
