@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, SUMMARY_FIGURES
-from platesift.operators.joins import narrowed
 from platesift.operators.moderation import moderate
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.versions import latest_version, superseding
@@ -84,7 +83,7 @@ class RestaurantSummaries:
         affected = self._measures.read()
         if self.table.version():
             touched = affected.where(F.col("changed_by") == label).select("restaurant_id")
-            affected = narrowed(affected, touched.distinct(), ["restaurant_id"])
+            affected = self._measures.near(touched.distinct(), ["restaurant_id"])
         figures = F.struct(*SUMMARY_FIGURES)
         replaced = F.struct(figures.alias("figures"), "inserted_by").alias("replaced")
         changes = (
@@ -101,4 +100,5 @@ def _merge_versions(table: KeyedTable, latest: DataFrame, label: str) -> None:
         table.replace(latest.withColumns({"inserted_by": first, "changed_by": first}), label)
     elif not table.has(label):
         with cached(latest) as incoming:
-            table.upsert(_audited(superseding(incoming, table.read(), "inserted_by"), label), label)
+            changes = superseding(incoming, table.near(incoming), "inserted_by")
+            table.upsert(_audited(changes, label), label)

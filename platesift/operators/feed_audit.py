@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from platesift.functions.instants import is_feed_time, other_form_to_instant, to_feed_time
 from platesift.functions.json_values import JsonValue
 from platesift.model import FEED_FIELDS, REVIEW_KEY, VERSION_KEY
-from platesift.operators.joins import narrowed, not_in
+from platesift.operators.joins import narrowing, not_in
 from platesift.operators.moderation import moderate
 from platesift.operators.validation import REASONS, check_reviews, field, parse_lines
 from platesift.operators.versions import first_rows, with_instant
@@ -109,7 +109,7 @@ def line_fates(
     measured = with_instant(moderate(check_reviews(feed), *word_lists))
     lines = checkpoint(measured.select("line_id", "run_id", "is_valid", *VERSION_KEY, "ratio_pct"))
     valid = lines.where("is_valid")
-    stored = narrowed(with_instant(history).select(*VERSION_KEY), valid, REVIEW_KEY)
+    stored = with_instant(history).select(*VERSION_KEY).transform(narrowing(valid, REVIEW_KEY))
     arrivals = valid.unionByName(stored, allowMissingColumns=True)
     versions = first_rows(arrivals, VERSION_KEY, F.asc_nulls_first("line_id"))
     current = first_rows(versions, REVIEW_KEY, F.desc("published_ts"))

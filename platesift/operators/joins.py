@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table's rows whose key occurs in the batch, if the batch is small; otherwise all of them.
+def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for rows whose key occurs in the batch. If the batch is large, it keeps all rows.
 
-    Either way the table is not shuffled, so this is safe however many rows share a key.
+    Either way the rows are not shuffled, so this is safe however many of them share a key.
     """
     wanted = batch.select(*keys)
     if not fits_broadcast(wanted):
-        return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def not_in(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's rows whose key does not occur in the table. The batch has one row per key."""
-    present = narrowed(table.select(*keys), batch, keys).distinct()
+    present = table.select(*keys).transform(narrowing(batch, keys)).distinct()
     return batch.join(present, list(keys), "left_anti")

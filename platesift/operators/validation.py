@@ -206,7 +206,7 @@ def _whole_number(name: str, value: JsonValue) -> Column:
     A variant holds a number with an exponent as a double, which from 2^53 upward may have lost
     digits. Those rare ids are read from the line again, as decimals.
     """
-    is_rough = f"{value.spark_type} = 'DOUBLE' AND abs({value.number}) >= {2**53}"
+    is_rough = f"{value.spark_type} = 'DOUBLE' AND abs({value.number}) BETWEEN {2**53} AND {2**63}"
     exact = f"from_json(line, '{name} decimal(38, 18)').{name}"
     return F.expr(
         f"CASE WHEN {is_rough} THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from platesift.functions.instants import to_instant
 from platesift.model import REVIEW_KEY, VERSION_KEY
-from platesift.operators.joins import narrowed
 from platesift.operators.ordered_groups import OrderedGroups, Running
 
 
@@ -77,6 +76,6 @@ def superseding(incoming: DataFrame, held: DataFrame, *carry: str) -> DataFrame:
     its ``carry`` columns, or is null for a new review.
     """
     replaced = F.struct("published_ts", *carry).alias("replaced")
-    rivals = narrowed(held.select(*REVIEW_KEY, replaced), incoming, REVIEW_KEY)
+    rivals = held.select(*REVIEW_KEY, replaced)
     is_later = F.col("published_ts") > F.col("replaced.published_ts")
     return incoming.join(rivals, list(REVIEW_KEY), "left").where(F.coalesce(is_later, F.lit(True)))

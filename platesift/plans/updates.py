@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from platesift.batch.merges import LatestReviews, RestaurantSummaries, outcome_of
 from platesift.batch.runs import publish, published_reviews, republish
 from platesift.model import REVIEW_COLUMNS, REVIEW_KEY, SUMMARY_FIGURES
-from platesift.operators.joins import narrowed
+from platesift.operators.joins import narrowing
 from platesift.operators.moderation import as_ratio, processed_changes
 from platesift.operators.validation import valid_reviews
 from platesift.plans.defaults import REPORTING_POLICY, report_outputs
@@ -77,7 +77,8 @@ def remask_after_lexicon_update(
     store.refresh_current()
 
     changed = store.current.changed_since(version)
-    return changed.join(narrowed(before, changed, REVIEW_KEY), list(REVIEW_KEY)).select(
+    before = before.transform(narrowing(changed, REVIEW_KEY))
+    return changed.join(before, list(REVIEW_KEY)).select(
         *REVIEW_KEY,
         "text",
         as_ratio("old_pct").alias("old_ratio"),

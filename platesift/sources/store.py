@@ -41,7 +41,7 @@ class ReviewStore:
         self.reviews = Table(spark, f"{path}/reviews", HISTORY_LAYOUT)
         self.words = Table(spark, f"{path}/words", WORD_LAYOUT)
         self.archive = Table(spark, f"{path}/archive", HISTORY_LAYOUT)
-        self.current = KeyedTable(spark, f"{path}/current", _CURRENT_LAYOUT, REVIEW_KEY)
+        self.current = KeyedTable(spark, f"{path}/current", _CURRENT_LAYOUT, REVIEW_KEY, slack=0)
         self.runs = RunLog(spark, f"{path}/runs")
 
     def next_run_id(self) -> int:
@@ -73,13 +73,13 @@ class ReviewStore:
             self.current.replace(current_reviews(self.reviews.read(), self.words.read()), label)
         elif label not in applied:
             reviews_seen, words_seen = map(int, applied[-1].split("_"))
-            held = self.current.read()
+            columns = self.current.schema.names
             with cached(latest_version(self.reviews.changed_since(reviews_seen))) as incoming:
-                arrived = moderate(superseding(incoming, held), self.words.read())
-                changed = arrived.select(held.columns)
+                arrived = superseding(incoming, self.current.near(incoming))
+                changed = moderate(arrived, self.words.read()).select(columns)
                 if self.words.version() > words_seen:
-                    reworded = remasked(held, self._entries_new_since(words_seen))
-                    changed = latest_version(changed.unionByName(reworded.select(held.columns)))
+                    reworded = remasked(self.current.read(), self._entries_new_since(words_seen))
+                    changed = latest_version(changed.union(reworded.select(columns)))
                 self.current.upsert(changed, label)
         return self.current.read()
 

@@ -7,8 +7,8 @@ table has one writer at a time; readers need no coordination, since no folder ev
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from platesift.operators import joins
 from platesift.sources import files
 
-MAX_PENDING_UPSERTS = 8
+MAX_PENDING_UPSERTS = 200
 
 
 class Change(NamedTuple):
@@ -142,44 +142,57 @@ class Table:
 class KeyedTable(Table):
     """A table in which new rows replace those with the same key.
 
-    An upsert writes only its own rows, and readers leave out the rows it has replaced. When upserts
-    become too many, or their keys too many to broadcast, they are merged into the table for good.
-    So a small upsert costs about its own size, and reading does not shuffle the table.
+    An upsert writes only its own rows, and readers leave out the rows that it has replaced. That
+    needs no shuffle while the upserted keys are few enough to broadcast. Beyond that, the upserts
+    are merged into the table once they reach the share ``slack`` of it, which keeps the rewriting
+    in proportion to the changes. A table that is read whole after every upsert does best with 0.
     """
 
-    def __init__(self, spark: SparkSession, path: str, layout: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: str, keys: Sequence[str], slack: float = 0.5
+    ) -> None:
         super().__init__(spark, path, layout)
         self.keys = list(keys)
-        self._row_counts: dict[Change, int] = {}
+        self._slack = slack
+        self._row_count = lru_cache(maxsize=4)(lambda *changes: self._load(changes).count())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content for their keys. A key may have several rows."""
         self.append(rows, label)
-        pending = self._live()[1:]
-        if len(pending) > MAX_PENDING_UPSERTS or not self._fit_broadcast(pending):
+        base, *upserts = self._live()
+        is_outgrown = (
+            not self._fit_broadcast(upserts)
+            and self._row_count(*upserts) >= self._slack * self._row_count(base)
+        )
+        if is_outgrown or len(upserts) > MAX_PENDING_UPSERTS:
             self.merge()
 
-    def _combined(self, changes: Sequence[Change]) -> DataFrame:
-        """Each key's rows from the last change that has the key."""
-        if len(changes) < 2:
-            return self._load(changes)
-        layers = [self._load([each]).withColumn("_layer", F.lit(each.number)) for each in changes]
-        upper = reduce(DataFrame.union, layers[1:])
-        tops = upper.groupBy(self.keys).agg(F.max("_layer").alias("_top"))
-        if self._fit_broadcast(changes[1:]):
-            tops = F.broadcast(tops)
-        return (
-            reduce(DataFrame.union, layers[:-1])
-            .join(tops, self.keys, "left")
-            .where("_top IS NULL OR _top = _layer")
-            .select(self.schema.names)
-            .union(layers[-1].drop("_layer"))
-        )
+    def near(self, batch: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+        """At least the rows that share their key, or some ``keys`` of it, with a row of the batch.
 
-    def _fit_broadcast(self, changes: Sequence[Change]) -> bool:
-        return sum(map(self._row_count, changes)) <= joins.BROADCAST_ROWS
+        For a small batch these are the only ones, and they are picked out while the files are read.
+        """
+        return self._combined(self._live(), joins.narrowing(batch, keys or self.keys))
 
-    def _row_count(self, change: Change) -> int:
-        if change not in self._row_counts:
-            self._row_counts[change] = self._load([change]).count()
-        return self._row_counts[change]
+    def _combined(
+        self,
+        changes: Sequence[Change],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Each key's rows from the last change that has the key."""
+        if len(changes) < 2:
+            return narrow(self._load(changes))
+        base, *upserts = changes
+        folder = F.substring_index("_metadata.file_path", "/", -2)
+        number = F.substring_index(folder, "-", 1).cast("int")
+        newer = narrow(self._load(upserts).withColumn("_change", number))
+        last = newer.groupBy(self.keys).agg(F.max("_change").alias("_last"))
+        if self._fit_broadcast(upserts):
+            last = F.broadcast(last)
+        if len(upserts) > 1:
+            newer = newer.join(last, self.keys).where("_change = _last")
+        untouched = narrow(self._load([base])).join(last, self.keys, "left_anti")
+        return untouched.select(self.schema.names).union(newer.select(self.schema.names))
+
+    def _fit_broadcast(self, upserts: Sequence[Change]) -> bool:
+        return not upserts or self._row_count(*upserts) <= joins.BROADCAST_ROWS

@@ -10,7 +10,7 @@ from platesift.functions.arithmetic import RATING_SUM_DECIMAL, exact_rating, rou
 from platesift.functions.instants import utc_day
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
 from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
-from platesift.operators.joins import broadcast_if_small, narrowed, not_in
+from platesift.operators.joins import narrowing, not_in
 from platesift.operators.versions import first_rows, latest_version, superseding, with_instant
 from platesift.runtime import cached, default_settings
 from platesift.sources.tables import KeyedTable, Table
@@ -31,8 +31,8 @@ _TOTALS_LAYOUT = f"counted bigint, rated bigint, rating_sum {RATING_SUM_DECIMAL}
 class LatestVersions(StreamJob):
     """Keeps in ``table`` each review's latest version and its number of ``arrivals``.
 
-    Spark's state store holds one row per review, so a micro-batch costs only its own size. Nothing
-    expires, so the state goes to RocksDB unless the session has chosen a store.
+    Spark's state store holds one row per review, so a micro-batch need not search the table.
+    Nothing expires, so the state goes to RocksDB unless the session has chosen a store.
     """
 
     output_mode = "update"
@@ -77,7 +77,7 @@ class RestaurantRatings(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         with (
             cached(latest_version(batch.drop("text"))) as incoming,
-            cached(superseding(incoming, self._held.read(), "rating")) as changes,
+            cached(superseding(incoming, self._held.near(incoming), "rating")) as changes,
         ):
             added = changes.select("restaurant_id", *_contribution("rating"))
             edits = changes.where("replaced IS NOT NULL")
@@ -152,8 +152,8 @@ class ReviewBursts(StreamJob):
         sightings = self._sightings.read()
         news = self._sightings.changed_since(self._sightings.version() - 1)
         touched = news.select("restaurant_id").distinct()
-        nearby = narrowed(sightings, touched, ["restaurant_id"])
-        reported = narrowed(self.table.read(), touched, ["restaurant_id"])
+        nearby = sightings.transform(narrowing(touched, ["restaurant_id"]))
+        reported = self.table.near(touched)
         with cached(changed_stretches(nearby, news)) as stretches:
             bursts = updated_bursts(reported, sightings, stretches, self._min_reviews)
             self.table.upsert(bursts, label)
@@ -170,5 +170,5 @@ def _add_to_totals(table: KeyedTable, contributions: DataFrame, label: str) -> N
     sums = [F.sum(name).alias(name) for name in _TOTALS]
     moved = " OR ".join(f"{name} != 0" for name in _TOTALS)
     with cached(contributions.groupBy(table.keys).agg(*sums).where(moved)) as differences:
-        before = table.read().join(broadcast_if_small(differences), table.keys, "left_semi")
+        before = table.near(differences).join(differences, table.keys, "left_semi")
         table.upsert(before.unionByName(differences).groupBy(table.keys).agg(*sums), label)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
 from platesift.operators.ordered_groups import OrderedGroups, Running
 from platesift.plans import feeds, history, moderation, publishing, restaurants, steps
+from platesift.runtime import checkpoint
 from platesift.sources.tables import KeyedTable
 from tests.support import frame
 
@@ -72,7 +74,7 @@ def test_reading_upserts_broadcasts_only_few_keys(spark, tmp_path, plan_of, monk
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     layout = "key bigint, value string"
-    table = KeyedTable(session, str(tmp_path), layout, ["key"])
+    table = KeyedTable(session, str(tmp_path), layout, ["key"], slack=10)
     for label in ("first", "second"):
         table.upsert(frame(session, [(1, label)], layout), label)
     assert not any("value#" in step for step in steps_named("Exchange", plan_of(table.read())))
@@ -80,6 +82,13 @@ def test_reading_upserts_broadcasts_only_few_keys(spark, tmp_path, plan_of, monk
     monkeypatch.setattr("platesift.operators.joins.BROADCAST_ROWS", 0)
     assert "Broadcast" not in plan_of(table.read())
 
+    table.upsert(frame(session, [(2, "third")], layout), "third")
+    monkeypatch.setattr("platesift.operators.joins.BROADCAST_ROWS", 1)
+    looked_up = table.near(frame(session, [(1,)], "key bigint"))
+    first_join = steps_named(r"\w+Join", plan_of(looked_up))[0]
+    assert "BroadcastHashJoin" in first_join and "LeftSemi" in first_join
+    assert [row.value for row in looked_up.collect()] == ["second"]
+
 
 def test_a_heavy_group_is_spread_over_tasks_and_gives_the_same_results(spark):
     session = spark.newSession()
@@ -111,3 +120,23 @@ def test_a_heavy_group_is_spread_over_tasks_and_gives_the_same_results(spark):
 
     loads = sliced.groupBy(F.spark_partition_id()).agg(F.count("before").alias("rows"))
     assert max(load.rows for load in loads.collect()) < total / 4
+
+
+def test_a_burst_within_one_hour_is_split_even_without_a_broadcast(spark, plan_of, monkeypatch):
+    monkeypatch.setattr("platesift.operators.joins.BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    reviews = session.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, id, -1) AS restaurant_id",
+        "id AS review_id",
+        "1D AS rating",
+        "timestamp_micros(id) AS published_ts",
+    )
+    sightings = checkpoint(low_rating_sightings(reviews, max_rating=3))
+    reported = sightings.drop("hour").withColumnRenamed("review_id", "review_count").limit(0)
+    bursts = updated_bursts(reported, sightings, changed_stretches(sightings, sightings), 5)
+    assert [(row.restaurant_id, row.review_count) for row in bursts.collect()] == [(-1, 40_000)]
+    assert "skew=true" in plan_of(bursts)

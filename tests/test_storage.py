@@ -11,7 +11,7 @@ from platesift.plans.feeds import load_lexicon, repair_quarantine
 from platesift.plans.publishing import backfill_run_summaries
 from platesift.policy import Policy
 from platesift.sources.lines import export_lines, number_lines, read_lines
-from platesift.sources.tables import MAX_PENDING_UPSERTS, KeyedTable, Table
+from platesift.sources.tables import KeyedTable, Table
 from platesift.sources.warehouse import Warehouse
 from tests.support import (
     Outage,
@@ -81,10 +81,11 @@ def test_a_failed_change_leaves_nothing_behind(spark, tmp_path, monkeypatch):
 
 
 def test_upserts_replace_all_rows_of_a_key_also_across_a_merge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("platesift.sources.tables.MAX_PENDING_UPSERTS", 8)
     table = KeyedTable(spark, f"{tmp_path}/table", LAYOUT, ["key"])
     table.upsert(frame(spark, [(0, "old"), (99, "untouched")], LAYOUT), "start")
     changed = {}
-    for step in range(MAX_PENDING_UPSERTS + 3):
+    for step in range(11):
         key = step % 3
         changed[key] = [(key, f"{step}{part}") for part in "ab"[: step % 2 + 1]]
         table.upsert(frame(spark, changed[key], LAYOUT), f"step_{step}")
@@ -98,6 +99,14 @@ def test_upserts_replace_all_rows_of_a_key_also_across_a_merge(spark, tmp_path,
     assert rows_of(table.changed_since(1)) == [*expected, (99, "untouched")]
 
 
+def test_large_upserts_are_merged_in_proportion_to_the_table(spark, tmp_path, tight_limits):
+    table = KeyedTable(spark, f"{tmp_path}/table", LAYOUT, ["key"], slack=0.5)
+    for step, size in enumerate([10, 2, 2, 2]):
+        table.upsert(frame(spark, [(key, str(step)) for key in range(size)], LAYOUT), str(step))
+        assert bool(table.obsolete_paths()) == (step == 3)
+        assert rows_of(table.read()) == [(key, str(step * (key < 2))) for key in range(10)]
+
+
 def test_compaction_survives_a_stop(spark, awkward_tables, tmp_path, monkeypatch):
     store = Warehouse(spark, awkward_tables).open_store(str(tmp_path))
     source, before = listing(awkward_tables), rows_of(store.reviews.read())

@@ -74,6 +74,7 @@ VERDICTS = {
         *(line(reviewId=text) for text in ("0", "-0.0", "9223372036854775808", "1e19", "1e400")),
         line(reviewId="9.223372036854775808e18"),
         line(reviewId="9" * 60),
+        line(reviewId="1e99999999"),
         *(line(rating=text) for text in ("0.99", "10.01", "10.00000000000000000001", "-1e400")),
     ],
     "wrong_type,out_of_range": [line(reviewId="-1.5")],
