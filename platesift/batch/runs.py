@@ -84,6 +84,8 @@ def resume_run(spark: SparkSession, store: str, name: str) -> Run:
     run = review_store.runs.find(name)
     if run is None:
         raise LookupError(f"no run named {name} has begun in {store}")
+    if run.feed is None:
+        raise ValueError(f"run {name} belongs to a stream; start the stream again to complete it")
     _carry_out(review_store, run, load_only=False)
     return run
 

@@ -16,11 +16,14 @@ from platesift.sources.outputs import Outputs, RunKey
 
 @dataclass(frozen=True)
 class Run:
-    """One run of the whole job. Submitting its ``name`` again means the same run."""
+    """One run of the whole job. Submitting its ``name`` again means the same run.
+
+    A run without a ``feed`` path got its lines from a stream.
+    """
 
     name: str
     run_id: int
-    feed: str
+    feed: str | None
     schema: str | None
     word_list: str | None
     output: str

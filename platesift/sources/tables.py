@@ -124,9 +124,11 @@ class Table:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         paths = [self._path_of(change) for change in changes]
-        if changes[0].kind == "link":
-            paths[0] = files.read_text(self.spark, paths[0])
-        return self._read_files(paths)
+        if changes[0].kind != "link":
+            return self._read_files(paths)
+        # Adopted data is read by itself, because it may be partitioned into folders of its own.
+        adopted = self._read_files([files.read_text(self.spark, paths[0])]).to(self.schema)
+        return adopted.union(self._read_files(paths[1:])) if paths[1:] else adopted
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
         path = self._path_of(Change(self.version() + 1, kind, label))

@@ -44,7 +44,7 @@ class ContinuousRuns(StreamJob):
         super().__init__(store.spark, path)
         self._store = store
         self._schema = read_schema(store.spark, schema)
-        self._paths = (path, schema, None, output, aggregations)
+        self._paths = (None, schema, None, output, aggregations)
         self._policy = policy or Policy()
         self._fixed_clock = fixed_clock
 

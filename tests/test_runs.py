@@ -219,6 +219,8 @@ def test_the_command_line_runs_compacts_and_watches(spark, site, finished):
     state = ["--state", f"{site.folder}/state", "--now", "2024-06-01"]
     main(["watch", "--input", str(landing), *shared, *state], spark)
     assert site.published() == {**finished.published(), "valid": sorted(VALID[5:]), "invalid": []}
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        resume_run(spark, site.store.path, site.store.runs.last().name)
 
 
 def test_the_command_line_reports_a_bad_request(spark, site, capsys):

@@ -73,6 +73,16 @@ def test_a_change_is_applied_once(spark, tmp_path):
     assert len(table.obsolete_paths()) == 3
 
 
+def test_a_table_continues_from_partitioned_data(spark, tmp_path):
+    frame(spark, [(1, "a"), (2, "b")], LAYOUT).write.partitionBy("key").parquet(f"{tmp_path}/old")
+    table = Table(spark, f"{tmp_path}/table", LAYOUT)
+    table.adopt(f"{tmp_path}/old")
+    table.append(frame(spark, [(3, "c")], LAYOUT), "more")
+    assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+    with pytest.raises(ValueError, match="other content"):
+        table.adopt(f"{tmp_path}/other")
+
+
 def test_a_failed_change_leaves_nothing_behind(spark, tmp_path, monkeypatch):
     fail_before_publishing(monkeypatch, "table", OSError)
     with pytest.raises(OSError):
