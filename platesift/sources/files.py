@@ -47,11 +47,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Publish a small UTF-8 file, unless it exists."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Publish a small file, unless it exists."""
 
     def write(staging: str) -> None:
         system, location = _locate(spark, staging)
         with closing(system.create(location, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     publish(spark, path, write)
 
