@@ -8,18 +8,20 @@ own blocks of text. A branch whose combined importance is low is template, and i
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from platesift.llm.arrays import lists, offsets_of
-from platesift.llm.cluster import lookup, map_texts, sized, stored, whole_text
+from platesift.llm.cluster import is_small, lookup, map_texts, stored, whole_text
 from platesift.llm.html_tree import Element, Page, parse_page
 
 # The share of a branch's importance that comes from below it, if it has one presentation.
@@ -88,27 +90,26 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per input row: its id, its url and the main ``text``, one block per line.
 
-    Character references are decoded, and white space in a block becomes one space.
+    Character references are decoded, and white space in a block becomes one space. A small tree is
+    broadcast. Otherwise each page is joined to its own nodes, whatever the size of its host.
 
     Null or empty HTML gives an empty text. A page without a host in its url is a site of its own.
-    Copies of a page count once in the tree, so repeated rows change nothing. Null ids pass through.
-    Other columns are ignored, and an empty table gives an empty result.
+    Pages with the same blocks count once in the tree, so repeated rows change nothing. Null ids pass
+    through. Other columns are ignored, and an empty table gives an empty result.
     """
     keyed = _keyed(pages, id_column, url_column, html_column)
     observed = stored(_observed(keyed))
     tree = stored(_merge(observed).where(F.col("pages") >= max(pruning.min_pages, 2)).drop("pages"))
-    nodes = observed.select(*_PAGE_KEY, F.explode(F.array_distinct("styles.node")).alias("node"))
-    branches = (
-        lookup(nodes, tree, ["node"], "inner")
-        .groupBy(_PAGE_KEY)
-        .agg(F.collect_set(F.struct("node", *_Variety._fields)).alias("branch"))
-    )
-    rows = keyed.join(sized(stored(branches)), _PAGE_KEY, "left")
-    texts = map_texts(
-        rows.select("id", "url", "site", "text", F.coalesce("branch", F.array()).alias("branch")),
-        partial(_extract, pruning),
-        f"id {dict(keyed.dtypes)['id']}, url string, text string",
-    )
+    if is_small(tree):
+        whole_tree = pages.sparkSession.sparkContext.broadcast(_varieties(tree.toArrow().columns))
+        rows = keyed.drop(*_PAGE_KEY)
+    else:
+        nodes = observed.select(*_PAGE_KEY, F.explode("styles.node").alias("node"))
+        known = lookup(nodes, tree, ["node"], "inner").groupBy(_PAGE_KEY)
+        branches = known.agg(F.collect_set(F.struct(tree.columns)).alias("branch"))
+        whole_tree, rows = None, keyed.join(branches, _PAGE_KEY, "left").drop(*_PAGE_KEY)
+    layout = f"id {dict(keyed.dtypes)['id']}, url string, text string"
+    texts = map_texts(rows, partial(_extract, pruning, whole_tree), layout)
     return texts.toDF(id_column, url_column, "text")
 
 
@@ -141,7 +142,8 @@ def _observe(pages: pa.RecordBatch) -> pa.RecordBatch:
         for element in page.elements:
             children.setdefault(element.node, []).extend(child.node for child in element.children)
         styles.append([(node, hash(tuple(below)) % 2**64) for node, below in children.items()])
-        blocks.append({(owner.node, xxh3_64_intdigest(text.encode())) for owner, text in page.blocks})
+        seen = {(owner.node, xxh3_64_intdigest(text.encode())) for owner, text in page.blocks}
+        blocks.append(sorted(seen))
 
     def column(rows: list) -> pa.Array:
         pairs = np.array([pair for row in rows for pair in row], np.uint64).reshape(-1, 2)
@@ -156,7 +158,7 @@ def _merge(observed: DataFrame) -> DataFrame:
     """Only partial counts are shuffled by node, so a huge host burdens no single task."""
     kinds = F.explode(F.create_map(F.lit(True), "styles", F.lit(False), "blocks"))
     counts = (
-        observed.drop("id_hash")
+        observed.drop(*_PAGE_KEY)
         .distinct()
         .select(kinds.alias("is_style", "seen"))
         .select("is_style", F.inline("seen"))
@@ -175,19 +177,26 @@ def _merge(observed: DataFrame) -> DataFrame:
         F.coalesce(1 - F.try_divide(value, F.ln(pages)), F.lit(1.0)).alias(name)
         for name, value in sameness.items()
     )
-    return sums.select("node", "pages", "styles", *importances)
+    return sums.select("node", "pages", *importances, "styles")
+
+
+def _varieties(columns: Sequence[pa.Array]) -> dict[int, _Variety]:
+    nodes, *figures = (column.to_pylist() for column in columns)
+    return {node % 2**64: _Variety(*own) for node, *own in zip(nodes, *figures)}
+
 
+def _extract(
+    pruning: Pruning, whole_tree: Broadcast | None, pages: pa.RecordBatch
+) -> pa.RecordBatch:
+    def tree_of(row: int) -> dict[int, _Variety]:
+        if whole_tree:
+            return whole_tree.value
+        return _varieties(pages["branch"][row : row + 1].flatten().flatten())
 
-def _extract(pruning: Pruning, pages: pa.RecordBatch) -> pa.RecordBatch:
-    nodes, *figures = (column.to_numpy() for column in pages["branch"].flatten().flatten())
-    nodes = nodes.view(np.uint64).tolist()
-    varieties = list(map(_Variety, *(figure.tolist() for figure in figures)))
-    offsets = offsets_of(pages["branch"].value_lengths().to_numpy()).tolist()
     texts = []
     for row, (site, html) in enumerate(zip(pages["site"].to_pylist(), pages["text"].to_pylist())):
-        own = slice(offsets[row], offsets[row + 1])
         page = parse_page(html, site)
-        kept = _kept_elements(page, dict(zip(nodes[own], varieties[own])), pruning)
+        kept = _kept_elements(page, tree_of(row), pruning)
         texts.append("\n".join(text for owner, text in page.blocks if owner in kept))
     return pages.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 

@@ -46,7 +46,6 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_SPACE = re.compile(r"[\t\n\f\r][\t\n\f\r ]*| [\t\n\f\r ]+")
 
 
 @dataclass(eq=False, slots=True)
@@ -78,7 +77,7 @@ def parse_page(html: str, site: str) -> Page:
     in_link = False
 
     def end_block() -> None:
-        text = _SPACE.sub(" ", "".join(pending)).strip()
+        text = " ".join("".join(pending).split())
         pending.clear()
         if text:
             stack[-1].own_chars += len(text)
