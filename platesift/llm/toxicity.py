@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import lru_cache, partial
@@ -18,9 +19,13 @@ from platesift.llm.cluster import map_texts, per_text, sized, stored, whole_text
 from platesift.llm.words import plain_words
 
 THRESHOLD = 0.7
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 9)
 
-_MIN_PRECISION = 0.9
+# A learned insult is so many times as frequent in toxic texts as in clean ones, occurs in so many
+# toxic texts, and gathers there by chance with at most this probability.
+_MIN_RATE_RATIO = 6
+_MIN_TEXTS = 3
+_CHANCE = 1e-6
 _CANDIDATES = 5_000
 _HITS_TO_EXPLAIN = 4
 _PRIOR_PULL = 0.02
@@ -36,23 +41,25 @@ _FIXED_SYMBOLS = {
 class ToxicityModel:
     """``insults`` add to the English ones; an entry that ends in ``*`` is a stem.
 
-    ``weights`` are those of a logistic scale over 1, the worst clause's score and the logarithm of
-    1 plus the sum over all clauses. By default, one aimed insult or threat makes a text toxic.
+    ``weights`` are those of a logistic scale over :meth:`evidence`. By default, one aimed English
+    insult or threat makes a text toxic. Learned entries are less sure, and must be dense.
     """
 
     insults: tuple[str, ...] = ()
-    weights: tuple[float, float, float] = (-4.0, 5.0, 5.0)
+    weights: tuple[float, ...] = (-4.0, 5.0, 5.0, 3.0, 6.0)
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the three inputs of the scale."""
+        """For each text: 1, the worst and the sum of its clauses with an English insult or threat,
+        and the sum and the sum per hundred words of its other clauses. Sums are logarithmic."""
         words = plain_words(texts, STOP_MARKS + QUOTE_MARKS)
-        symbols = self._symbols(words.strings())
+        symbols, learned = self._symbols(words.strings())
         edges = np.zeros(len(symbols) + 1, bool)
         edges[1:] = symbols == Symbol.STOP
         edges[words.offsets] = True
         cuts = np.flatnonzero(edges)
         triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
-        clauses = np.unique(np.searchsorted(cuts, triggers, "right"))
+        clauses, clause_of = np.unique(np.searchsorted(cuts, triggers, "right"), return_inverse=True)
+        english = np.bincount(clause_of, ~learned[triggers]) > 0
         starts, ends = cuts[clauses - 1], cuts[clauses]
         rows = np.searchsorted(words.offsets, starts, "right") - 1
 
@@ -68,20 +75,23 @@ class ToxicityModel:
             for inside, start, end in zip(quoted.tolist(), starts.tolist(), ends.tolist())
         ]
         worst = np.zeros(len(texts))
-        np.maximum.at(worst, rows, scores)
-        total = np.bincount(rows, scores, len(texts))
-        return np.column_stack([np.ones(len(texts)), worst, np.log1p(total)])
+        np.maximum.at(worst, rows, english * scores)
+        sure, unsure = (np.bincount(rows, side * scores, len(texts)) for side in (english, ~english))
+        density = 100 * unsure / np.maximum(words.counts, 1)
+        return np.column_stack([np.ones(len(texts)), worst, *np.log1p([sure, unsure, density])])
 
     def scores(self, texts: pa.Array) -> pa.Array:
         return pa.array(_logistic(self.evidence(texts) @ self.weights))
 
-    def _symbols(self, words: pa.Array) -> np.ndarray:
+    def _symbols(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's symbol, and whether it owes that to a learned entry."""
         encoded = words.dictionary_encode()
         listed = pc.index_in(encoded.dictionary, pa.array(list(_FIXED_SYMBOLS))).fill_null(-1)
         symbols = np.array([*_FIXED_SYMBOLS.values(), Symbol.WORD], np.uint8)[listed.to_numpy()]
         learned = (_entry_numbers(encoded.dictionary, self.insults) >= 0).any(axis=0)
-        symbols[learned & (symbols == Symbol.WORD)] = Symbol.INSULT
-        return symbols[encoded.indices.to_numpy()]
+        learned &= symbols == Symbol.WORD
+        symbols[learned] = Symbol.INSULT
+        return symbols[encoded.indices.to_numpy()], learned[encoded.indices.to_numpy()]
 
 
 def fit_toxicity(
@@ -96,8 +106,8 @@ def fit_toxicity(
     """Learn further insults and the scale from at most ``rows_per_class`` rows of each label.
 
     The rows are chosen by a hash of their id, and near copies among them count once. A word or stem
-    becomes an insult if nearly all texts with it are toxic, and it explains toxic texts that the
-    insults so far do not.
+    becomes an insult if it is far more frequent in toxic texts, and explains some that the insults
+    so far do not.
 
     Labels other than 0 and 1, null ids and ids without a document are ignored. An id with both
     labels counts for both. Unless both classes occur, the result is the default model.
@@ -113,13 +123,14 @@ def fit_toxicity(
         .groupBy("toxic", "family")
         .agg(F.min("text").alias("text"))
     )
-    if sample.select("toxic").distinct().count() < 2:
+    sizes = dict(sample.groupBy("toxic").count().collect())
+    if len(sizes) < 2:
         return ToxicityModel()
 
-    model = ToxicityModel(_learn_insults(sample))
+    model = ToxicityModel(_learn_insults(sample, odds=sizes[1] / sizes[0]))
     layout = "toxic int, evidence array<double>"
     rows = map_texts(sample, partial(_evidence_rows, model), layout).toArrow()
-    evidence = rows["evidence"].combine_chunks().flatten().to_numpy().reshape(-1, 3)
+    evidence = rows["evidence"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
     return replace(model, weights=_fit_scale(evidence, rows["toxic"].to_numpy(), model.weights))
 
 
@@ -193,17 +204,21 @@ def _families(texts: pa.Array) -> pa.Array:
 
 
 def _count_forms(rows: pa.RecordBatch) -> pa.RecordBatch:
-    """In how many of these toxic and clean texts each word and stem occurs."""
+    """Each word's and stem's toxic texts, and its first few hits in toxic and in clean texts."""
     words = plain_words(rows["text"])
     encoded = words.strings().dictionary_encode()
     forms = pa.concat_arrays(_forms(encoded.dictionary, STEM_LENGTHS)).dictionary_encode()
     numbers = forms.indices.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
     numbers = numbers[:, encoded.indices.to_numpy()]
     pairs = np.sort((np.repeat(np.arange(len(rows)), words.counts) << 32 | numbers)[numbers >= 0])
-    pairs = pairs[run_offsets(pairs)[:-1]]
-    toxic, form = rows["toxic"].to_numpy()[pairs >> 32] == 1, pairs & 0xFFFFFFFF
-    counts = [np.bincount(form[side], minlength=len(forms.dictionary)) for side in (toxic, ~toxic)]
-    return pa.record_batch([forms.dictionary, *counts], ["form", "toxic", "clean"])
+    runs = run_offsets(pairs)
+    pairs, hits = pairs[runs[:-1]], np.minimum(np.diff(runs), _HITS_TO_EXPLAIN)
+    toxic = rows["toxic"].to_numpy()[pairs >> 32] == 1
+    counts = (
+        np.bincount(pairs & 0xFFFFFFFF, amounts, len(forms.dictionary)).astype(np.int64)
+        for amounts in (toxic, hits * toxic, hits * ~toxic)
+    )
+    return pa.record_batch([forms.dictionary, *counts], ["form", "texts", "toxic", "clean"])
 
 
 def _find_entries(entries: Sequence[str], rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -220,21 +235,28 @@ def _find_entries(entries: Sequence[str], rows: pa.RecordBatch) -> pa.RecordBatc
     return pa.record_batch({"family": family, "word": word[kept], "entry": entry[kept]})
 
 
-def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
-    """Greedily take the entry that adds the most hits to toxic texts which still lack some."""
-    counts = map_texts(sample, _count_forms, "form string, toxic long, clean long", 4 * 2**20)
+def _learn_insults(sample: DataFrame, odds: float) -> tuple[str, ...]:
+    """Greedily take the entry that adds the most hits to toxic texts which still lack some.
+
+    ``odds`` are the toxic texts per clean one.
+    """
+    layout = "form string, texts long, toxic long, clean long"
+    cost = _MIN_RATE_RATIO * odds
+    least_gain = max(math.log(_CHANCE) / math.log(odds / (1 + odds)), 1)
     candidates = (
-        counts.groupBy("form")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= F.greatest(_MIN_PRECISION * F.expr("toxic + clean"), F.lit(2)))
+        map_texts(sample, _count_forms, layout)
+        .groupBy("form")
+        .agg(*(F.sum(name).alias(name) for name in ("texts", "toxic", "clean")))
+        .withColumn("gain", F.col("toxic") - cost * F.col("clean"))
+        .where((F.col("texts") >= _MIN_TEXTS) & (F.col("gain") >= least_gain))
         .where(~F.col("form").isin(list(_FIXED_SYMBOLS)))
-        .orderBy(F.desc("toxic"), "clean", "form")
+        .orderBy(F.desc("gain"), "form")
         .take(_CANDIDATES)
     )
     given = ENGLISH[Symbol.INSULT].split()
     candidates.sort(key=lambda row: (row.clean, row.form.endswith("*"), -len(row.form)))
     entries = given + [row.form for row in candidates]
-    penalty = _HITS_TO_EXPLAIN * np.array([0] * len(given) + [row.clean for row in candidates])
+    penalty = cost * np.array([0] * len(given) + [row.clean for row in candidates])
     layout = "family long, word long, entry int"
     hits = map_texts(sample.where("toxic = 1"), partial(_find_entries, entries), layout).toArrow()
     entry = hits["entry"].to_numpy()
@@ -250,14 +272,15 @@ def _learn_insults(sample: DataFrame) -> tuple[str, ...]:
         useful = np.bincount(cell, ~explained[word]).clip(0, lacking.clip(0)[cells >> 32])
         gains = np.bincount(cells & 0xFFFFFFFF, useful, len(entries)) - penalty
         best = int(gains.argmax())
-        if gains[best] < _HITS_TO_EXPLAIN:
+        if gains[best] < least_gain:
             return tuple(learned)
         learned.append(entries[best])
         explained[word[entry == best]] = True
 
 
 def _evidence_rows(model: ToxicityModel, rows: pa.RecordBatch) -> pa.RecordBatch:
-    evidence = lists(np.arange(len(rows) + 1) * 3, model.evidence(rows["text"]).ravel())
+    offsets = np.arange(len(rows) + 1) * len(model.weights)
+    evidence = lists(offsets, model.evidence(rows["text"]).ravel())
     return pa.record_batch({"toxic": rows["toxic"], "evidence": evidence})
 
 
@@ -267,7 +290,7 @@ def _fit_scale(evidence: np.ndarray, toxic: np.ndarray, prior: Sequence[float])
     for _ in range(100):
         scores = _logistic(evidence @ weights)
         slope = evidence.T @ (scores - toxic) + _PRIOR_PULL * (weights - prior)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + _PRIOR_PULL * np.eye(3)
+        curvature = (evidence.T * scores * (1 - scores)) @ evidence + _PRIOR_PULL * np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
         weights -= step / max(1.0, np.abs(step).max())
     return tuple(weights.round(6).tolist())
