@@ -27,7 +27,8 @@ _MIN_RATE_RATIO = 6
 _MIN_TEXTS = 3
 _CHANCE = 1e-6
 _CANDIDATES = 5_000
-_HITS_TO_EXPLAIN = 4
+_HITS_PER_ENTRY = 4
+_HITS_TO_EXPLAIN = 8
 _PRIOR_PULL = 0.02
 
 _FIXED_SYMBOLS = {
@@ -59,7 +60,8 @@ class ToxicityModel:
         cuts = np.flatnonzero(edges)
         triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
         clauses, clause_of = np.unique(np.searchsorted(cuts, triggers, "right"), return_inverse=True)
-        english = np.bincount(clause_of, ~learned[triggers]) > 0
+        listed = (symbols[triggers] == Symbol.INSULT) & ~learned[triggers]
+        english = (np.bincount(clause_of, listed) > 0) | (np.bincount(clause_of, learned[triggers]) == 0)
         starts, ends = cuts[clauses - 1], cuts[clauses]
         rows = np.searchsorted(words.offsets, starts, "right") - 1
 
@@ -212,7 +214,7 @@ def _count_forms(rows: pa.RecordBatch) -> pa.RecordBatch:
     numbers = numbers[:, encoded.indices.to_numpy()]
     pairs = np.sort((np.repeat(np.arange(len(rows)), words.counts) << 32 | numbers)[numbers >= 0])
     runs = run_offsets(pairs)
-    pairs, hits = pairs[runs[:-1]], np.minimum(np.diff(runs), _HITS_TO_EXPLAIN)
+    pairs, hits = pairs[runs[:-1]], np.minimum(np.diff(runs), _HITS_PER_ENTRY)
     toxic = rows["toxic"].to_numpy()[pairs >> 32] == 1
     counts = (
         np.bincount(pairs & 0xFFFFFFFF, amounts, len(forms.dictionary)).astype(np.int64)
@@ -230,7 +232,7 @@ def _find_entries(entries: Sequence[str], rows: pa.RecordBatch) -> pa.RecordBatc
     row = np.searchsorted(words.offsets, word, "right") - 1
     order = np.lexsort((word, entry, row))
     runs = run_offsets((row << 32 | entry)[order])
-    kept = order[ranges(runs[:-1], np.minimum(np.diff(runs), _HITS_TO_EXPLAIN))]
+    kept = order[ranges(runs[:-1], np.minimum(np.diff(runs), _HITS_PER_ENTRY))]
     family = rows["family"].take(row[kept])
     return pa.record_batch({"family": family, "word": word[kept], "entry": entry[kept]})
 
