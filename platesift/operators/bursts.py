@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from platesift.functions.arithmetic import floored_quotient
 from platesift.functions.instants import HOUR
 from platesift.model import REVIEW_KEY
-from platesift.operators.joins import broadcast_if_small
+from platesift.operators.joins import lookup
 from platesift.operators.versions import with_instant
 
 _HOUR_KEY = ["restaurant_id", "hour"]
@@ -53,9 +53,8 @@ def updated_bursts(
 
     A stretch is a burst if it has at least ``min_reviews`` distinct reviews.
     """
-    stretches = broadcast_if_small(stretches)
     counted = (
-        sightings.join(stretches, _HOUR_KEY)
+        lookup(sightings, stretches, _HOUR_KEY)
         .groupBy("restaurant_id", "stretch")
         .agg(*_extent(), F.count_distinct("review_id").alias("review_count"))
         .where(F.col("review_count") >= min_reviews)

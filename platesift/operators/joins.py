@@ -7,8 +7,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platesift.runtime import checkpoint
+
 # A million rows of a few numbers make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
+# So few keys are handed to the Parquet reader, which then skips the pages of sorted files.
+PUSHED_KEYS = 100
+ROWS_PER_SALT = 200_000
+# A key that is not among the most frequent thousand holds less than a thousandth of the rows.
+SALTED_KEYS = 1_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,9 +34,41 @@ def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Da
     Either way the rows are not shuffled, so this is safe however many of them share a key.
     """
     wanted = batch.select(*keys)
-    if not fits_broadcast(wanted):
+    size = wanted.count()
+    if size > BROADCAST_ROWS:
         return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(wanted), list(keys), "left_semi")
+    listed = F.lit(True)
+    if size <= PUSHED_KEYS:
+        integers = [name for name, kind in wanted.dtypes if kind == "bigint"]
+        few = wanted.select(integers).collect()
+        for name in integers:
+            listed &= F.col(name).isin(list({row[name] for row in few}))
+    return lambda rows: rows.where(listed).join(F.broadcast(wanted), list(keys), "left_semi")
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which any share may have the same key, to narrow rows with unique keys."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A shuffled inner, left, semi or anti join in which frequent keys of ``rows`` are spread out.
+
+    Their rows are salted, and the table's rows for those keys are repeated for each salt.
+    """
+    keys = list(keys)
+    counted = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    frequent = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
+    hot = F.broadcast(checkpoint(frequent))
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
+    repeated = table.join(hot, keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def not_in(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

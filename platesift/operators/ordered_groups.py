@@ -65,9 +65,15 @@ class OrderedGroups:
             return self._windowed(rows, self._keys, aggregates)
 
         sliced = self._with_slice(rows)
+        same = sorted({name for running in aggregates.values() for name in running.same})
+        heavy = checkpoint(
+            sliced.where(F.col("_slice").isNotNull())
+            .groupBy(*self._keys, "_slice", *same)
+            .agg(*(running.combine(name).alias(name) for name, running in aggregates.items()))
+        )
         extended = sliced
         for name, running in aggregates.items():
-            carried = self._carried(sliced, name, running)
+            carried = self._carried(heavy, name, running)
             extended = extended.unionByName(carried, allowMissingColumns=True)
         windowed = self._windowed(extended, [*self._keys, "_slice"], aggregates)
         return windowed.where(F.col(self._order).isNotNull()).select(rows.columns)
@@ -117,11 +123,10 @@ class OrderedGroups:
         joined = rows.join(F.broadcast(self._cuts), self._keys, "left")
         return joined.withColumn("_slice", number).drop("_cuts")
 
-    def _carried(self, sliced: DataFrame, name: str, running: Running) -> DataFrame:
+    def _carried(self, heavy: DataFrame, name: str, running: Running) -> DataFrame:
         """What each slice inherits. These rows have no order value, so they sort first."""
         return (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(*self._keys, "_slice", *running.same)
+            heavy.groupBy(*self._keys, "_slice", *running.same)
             .agg(running.combine(name).alias(name))
             .withColumn(name, running.combine(name).over(running.window(self._keys, "_slice")))
             .where(F.col(name).isNotNull())
