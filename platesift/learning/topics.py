@@ -1,84 +1,115 @@
-"""The recurring themes of low-rated reviews, by latent Dirichlet allocation.
+"""The recurring themes of low-rated reviews.
 
-Topics are built only from words that are markedly more common in low-rated reviews than in the
-others. That removes filler in every language without a stop word list.
+A word is *telling* if it is markedly more common in low-rated reviews than in the others. Telling
+words that are used in the same surroundings, such as all that is said of dishes or of waiters, form
+one topic. Every use of every telling word takes part: its neighbours are hashed into a vector of
+fixed width, and the words are clustered by the angles of their mean vectors, with bisecting k-means.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.clustering import BisectingKMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platesift.functions.text import words_of
+from platesift.operators.joins import lookup
 from platesift.operators.lexicon_audit import WordCounts, count_words
 from platesift.operators.versions import top_rows
 from platesift.runtime import checkpoint
 
-VOCABULARY_SIZE = 5_000
+_FEATURES = 2**10
+_NEIGHBOURS = 6
 _MIN_COMPLAINTS_PER_WORD = 5
 _MIN_RATE_RATIO = 2
 _WORDS_PER_LABEL = 6
-_TRAINING_STEPS = 20
-_REVIEWS_PER_STEP = 4_000
 
 
 def main_complaints(
-    current: DataFrame, topics: int = 6, per_restaurant: int = 3, max_rating: float = 4
+    current: DataFrame, topics: int = 8, per_restaurant: int = 3, max_rating: float = 4
 ) -> DataFrame:
     """Each restaurant's most frequent topics among its masked reviews rated ``max_rating`` or less.
 
-    Every such review counts once, for its strongest topic. One without any telling word counts
-    under a null ``topic``. ``review_share`` is relative to the restaurant's low-rated reviews.
+    Such a review counts once for each topic that it touches, or else under a null ``topic``.
+    ``review_share`` is relative to the restaurant's low-rated reviews.
     """
-    rated = checkpoint(current.select("restaurant_id", "rating", "text").dropna())
+    rated = current.select("restaurant_id", "rating", "text").dropna()
     is_low = F.col("rating") <= max_rating
-    words = count_words(rated, is_low, _MIN_COMPLAINTS_PER_WORD)
-    labelled = _with_topic(rated.where(is_low), words.flagged, _telling_words(words), topics)
+    telling = _telling_words(count_words(rated, is_low, _MIN_COMPLAINTS_PER_WORD))
+    number = F.monotonically_increasing_id().alias("complaint")
+    complaints = checkpoint(rated.where(is_low).select("restaurant_id", number, "text"))
+    uses = checkpoint(lookup(_uses(complaints), telling, ["word"], "left_semi"))
+    assigned = checkpoint(_with_topic(uses, topics))
 
-    share = F.col("review_count") / F.sum("review_count").over(Window.partitionBy("restaurant_id"))
+    key = ["restaurant_id", "complaint"]
+    touched = lookup(uses.select(*key, "word"), assigned, ["word"]).select(*key, "topic").distinct()
+    totals = complaints.groupBy("restaurant_id").agg(F.count("*").alias("complaints"))
     counts = (
-        labelled.groupBy("restaurant_id", "topic", "topic_words")
+        complaints.select(key)
+        .join(touched, key, "left")
+        .groupBy("restaurant_id", "topic")
         .agg(F.count("*").alias("review_count"))
-        .withColumn("review_share", share)
     )
     order = [F.col("topic").isNull(), F.desc("review_count"), "topic"]
-    return top_rows(counts, ["restaurant_id"], order, per_restaurant)
+    share = (F.col("review_count") / F.col("complaints")).alias("review_share")
+    return (
+        top_rows(counts, ["restaurant_id"], order, per_restaurant)
+        .join(totals, "restaurant_id")
+        .join(F.broadcast(_labels(assigned)), "topic", "left")
+        .select("restaurant_id", "topic", "topic_words", "review_count", share, "place")
+    )
+
+
+def _function_words() -> list[str]:
+    """These can lean toward complaints too, but they name no theme."""
+    listed = StopWordsRemover.loadDefaultStopWords("english")
+    return sorted({part for word in listed for part in word.split("'")})
 
 
-def _telling_words(counts: WordCounts) -> list[str]:
-    """The most frequent words that lean toward low ratings."""
+def _telling_words(counts: WordCounts) -> DataFrame:
     in_low, in_others = F.col("flagged_count"), F.col("review_count") - F.col("flagged_count")
     low, others = float(counts.flagged), float(counts.reviews - counts.flagged)
-    telling = counts.by_word.where(in_low * others >= in_others * low * _MIN_RATE_RATIO)
-    return [row.word for row in telling.orderBy(in_low.desc(), "word").take(VOCABULARY_SIZE)]
-
-
-def _with_topic(complaints: DataFrame, count: int, vocabulary: list[str], topics: int) -> DataFrame:
-    if not vocabulary:
-        return complaints.selectExpr("*", "int(NULL) AS topic", "string(NULL) AS topic_words")
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features", binary=True)
-    worded = complaints.withColumn("words", words_of(F.col("text")))
-    vectors = checkpoint(counter.transform(worded).select("restaurant_id", "features"))
-    learner = LDA(
-        k=topics,
-        maxIter=_TRAINING_STEPS,
-        subsamplingRate=min(1.0, max(1 / _TRAINING_STEPS, _REVIEWS_PER_STEP / count)),
-        learningOffset=1.0,
-        seed=0,
-    )
-    model = learner.fit(vectors)
-    labels = [
-        ", ".join(vocabulary[index] for index in weights.argsort()[::-1][:_WORDS_PER_LABEL])
-        for weights in model.topicsMatrix().toArray().T
-    ]
-    strongest = F.array_max("mixture")
-    topic = F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int")
+    leaning = counts.by_word.where(in_low * others >= in_others * low * _MIN_RATE_RATIO)
+    return leaning.select("word").where(~F.col("word").isin(_function_words()))
+
+
+def _uses(complaints: DataFrame) -> DataFrame:
+    """Each word of each complaint, with the other words near it in its sentence."""
+    first = F.greatest(F.col("place") + 1 - _NEIGHBOURS, F.lit(1))
+    near = F.slice("words", first, F.col("place") + 2 + _NEIGHBOURS - first)
     return (
-        model.transform(vectors)
-        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic", topic)
-        .withColumn("topic_words", F.get(F.lit(labels), "topic"))
+        complaints.withColumn("text", F.explode(F.split("text", r"[.!?](?:\s|$)|\n")))
+        .withColumn("words", words_of(F.col("text")))
+        .select("*", F.posexplode("words").alias("place", "word"))
+        .select(
+            "restaurant_id", "complaint", "word", F.array_remove(near, F.col("word")).alias("near")
+        )
     )
+
+
+def _with_topic(uses: DataFrame, topics: int) -> DataFrame:
+    """Each telling word's ``topic`` and its number of ``uses``."""
+    if uses.isEmpty():
+        return uses.selectExpr("word", "0L AS uses", "0 AS topic")
+    near = F.array_except("near", F.lit(_function_words()))
+    hashing = HashingTF(numFeatures=_FEATURES, inputCol="near", outputCol="features")
+    surroundings = checkpoint(
+        hashing.transform(
+            uses.withColumn("near", F.when(F.size(near) > 0, near).otherwise(F.lit([""])))
+        )
+        .groupBy("word")
+        .agg(Summarizer.mean(F.col("features")).alias("features"), F.count("*").alias("uses"))
+    )
+    learner = BisectingKMeans(
+        k=topics, distanceMeasure="cosine", weightCol="uses", predictionCol="topic", seed=0
+    )
+    return learner.fit(surroundings).transform(surroundings).drop("features")
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """One row per topic, with its most used words."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    best = top_rows(assigned, ["topic"], [F.desc("uses"), "word"], _WORDS_PER_LABEL)
+    return best.groupBy("topic").agg(F.array_join(in_order, ", ").alias("topic_words"))

@@ -123,3 +123,25 @@ def test_planted_complaints_are_found(spark):
     for restaurant, words in failings.items():
         assert set(main[restaurant].topic_words.split(", ")[:3]) <= set(words.split())
         assert "place" not in main[restaurant].topic_words
+
+
+def test_a_theme_of_rare_words_is_found_beside_thousands_of_commoner_ones(spark):
+    dishes = [range(n % 52, 5_200, 52) for n in range(52 * 9)]
+    rows = [(1, 2.0, " ".join(f"Soup tasted w{word}." for word in words)) for words in dishes]
+    rows += [(2, 2.0, "kylmä kova kuiva")] * 8
+    current = frame(
+        spark, [*rows, (1, 9.0, "fine")], "restaurant_id bigint, rating double, text string"
+    )
+    (rare,) = main_complaints(current, topics=2).where("restaurant_id = 2").collect()
+    assert (rare.review_count, rare.topic_words) == (8, "kova, kuiva, kylmä")
+
+
+def test_complaints_in_sample_reviews_have_distinct_labels_without_function_words(
+    spark, medium_tables
+):
+    rows = models.complaint_topics(spark, medium_tables).collect()
+    labels = {row.topic_words for row in rows if row.topic is not None}
+    words = [word for label in labels for word in label.split(", ")]
+    assert len(labels) >= 4 and len(words) == len(set(words))
+    assert not {"this", "such", "ll"} & set(words)
+    assert all(0 < row.review_share <= 1 and row.place <= 3 for row in rows)
