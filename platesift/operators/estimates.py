@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platesift.functions.instants import age_days, instant
-from platesift.model import REVIEW_KEY
-from platesift.operators.moderation import current_reviews, moderate
+from platesift.model import REVIEW_KEY, VERSION_KEY
+from platesift.operators.moderation import moderate
+from platesift.operators.versions import latest_version, with_instant
 from platesift.policy import Policy
 
 # 2^14 registers: about 16 kB per sketch and a standard error of 0.8%.
@@ -16,9 +17,6 @@ _SKETCH_SIZE_LOG2 = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1_000
 
-# By Hoeffding's inequality, a share of this many reviews is off by 0.003 once in 30 million times.
-IMPACT_SAMPLE_SIZE = 1_000_000
-
 
 def run_sketches(history: DataFrame) -> DataFrame:
     """One small row per run: its row count, and HyperLogLog sketches of reviews and restaurants."""
@@ -66,25 +64,29 @@ def lexicon_impact(
     words: DataFrame,
     new_words: DataFrame,
     policy: Policy,
-    sample_size: int = IMPACT_SAMPLE_SIZE,
+    fraction: float = 1.0,
 ) -> DataFrame:
     """The shares of reviews that new entries would change, and that are offensive before and after.
 
-    About ``sample_size`` reviews are drawn by a hash of their key, with all their versions. Only
-    their texts are shuffled and masked. With no more reviews than that, the shares are exact.
+    Texts are judged as they are read, and only three flags per row are shuffled. The shares are
+    exact unless the caller chooses a ``fraction`` below 1. Then only that share of the reviews,
+    drawn by a hash of their key with all their versions, is masked. A million drawn reviews put a
+    share off by 0.003 once in 30 million times. The number of reviews is always exact.
     """
-    reviews = history.select(*REVIEW_KEY).distinct().count()
-    if reviews > sample_size:
-        history = history.where(F.xxhash64(*REVIEW_KEY) < 2**64 * sample_size // reviews - 2**63)
-    before = current_reviews(history, words).selectExpr(
-        "text", "text AS old_text", "ratio_pct AS old_ratio_pct"
+    if not 0 < fraction <= 1:
+        raise ValueError("fraction must be above 0 and at most 1")
+    is_drawn = F.xxhash64(*REVIEW_KEY) <= max(int(2**64 * fraction) - 1, 0) - 2**63
+    drawn = with_instant(history).withColumn("text", F.when(is_drawn, F.col("text")))
+    before = moderate(drawn, words).selectExpr(
+        "id", *VERSION_KEY, "text", "text AS old_text", "ratio_pct AS old_ratio_pct"
     )
     shares = {
         "changed_share": F.col("text") != F.col("old_text"),
         "offensive_share_before": policy.is_offensive("old_ratio_pct"),
         "offensive_share_after": policy.is_offensive(),
     }
-    return moderate(before, new_words).agg(
-        F.lit(reviews).cast("bigint").alias("review_count"),
-        *(F.avg(holds.cast("int")).alias(name) for name, holds in shares.items()),
+    flags = (F.when(is_drawn, holds).alias(name) for name, holds in shares.items())
+    return latest_version(moderate(before, new_words).select("id", *VERSION_KEY, *flags)).agg(
+        F.count("*").alias("review_count"),
+        *(F.avg(F.col(name).cast("int")).alias(name) for name in shares),
     )

@@ -111,12 +111,14 @@ def evasive_spelling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_lexicon_impact(
-    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY
+    spark: SparkSession, data_dir: str, policy: Policy = REPORTING_POLICY, fraction: float = 1.0
 ) -> DataFrame:
-    """Estimate what the waiting entries would change, before the whole history is masked again.
+    """Tell what the waiting entries would change, without shuffling or storing any text.
 
     Returns one row: the number of reviews, the share whose text would change, and the offensive
-    share before and after. Shares are within 0.003 of the truth.
+    share before and after. The shares are exact, or estimated from a chosen ``fraction`` of
+    reviews.
     """
     tables = Warehouse(spark, data_dir)
-    return estimates.lexicon_impact(tables.reviews, tables.words, tables.waiting_words, policy)
+    word_lists = tables.words, tables.waiting_words
+    return estimates.lexicon_impact(tables.reviews, *word_lists, policy, fraction)

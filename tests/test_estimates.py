@@ -48,7 +48,7 @@ def test_quantiles(spark, tables):
             assert sum(value <= quantile for value in values) >= (share - 0.01) * count
 
 
-def test_lexicon_impact_is_exact_for_few_reviews(spark, tables):
+def test_lexicon_impact_is_exact_by_default(spark, tables):
     exact = duck(tables).sql(f"""{WITH}
         SELECT count(*), avg(CAST(earlier.text <> later.text AS INT)),
                avg(CAST(earlier.offensive AS INT)), avg(CAST(later.offensive AS INT))
@@ -69,7 +69,7 @@ def test_lexicon_impact_samples_whole_reviews_repeatably(spark):
     )
     lists = word_list(spark, "gronx"), word_list(spark, "blarp")
     first, second = (
-        estimates.lexicon_impact(rows, *lists, REPORTING_POLICY, sample_size=20_000).first()
+        estimates.lexicon_impact(rows, *lists, REPORTING_POLICY, fraction=0.2).first()
         for rows in (history, history.repartition(3))
     )
     tenth = pytest.approx(0.1, abs=0.01)
