@@ -1,7 +1,8 @@
 """Strict JSON parsing, and tests on the parsed values.
 
 Spark's JSON readers coerce types, skip blank lines and overlook trailing text, so lines are parsed
-into variants instead.
+into variants instead. That parser has three limits, beyond which a line counts as malformed: 1,000
+levels of nesting, 50,000 characters in a key, and 1,000 digits in a number of 1e38 or more.
 """
 
 from __future__ import annotations
@@ -13,22 +14,23 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platesift.functions.json_numbers import DECIMAL_DIGITS, with_plain_numbers
+
 # JSON Schema's types. Every integer is also a number, so integers come first.
 TYPE_NAMES = ("string", "integer", "number", "boolean", "null", "array", "object")
 
-_DECIMAL_DIGITS = 38
-
 # The variant parser stops after the first complete value. A line is therefore parsed as the first
 # item of an array, and is one value exactly if this mark, which no sender knows, comes second.
 _END_MARK = uuid.uuid4().hex
 
 
-def parse_line(line: Column) -> Column:
-    """Parse a line for :func:`object_fields`.
+def parse_line(line: str) -> Column:
+    """Parse the lines of a column for :func:`object_fields`.
 
     A repeated key keeps its last value if ``spark.sql.variant.allowDuplicateKeys`` is on.
     """
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":0}}]')))
+    ending = F.lit(f',{{"{_END_MARK}":0}}]')
+    return F.try_parse_json(F.concat(F.lit("["), F.expr(with_plain_numbers(line)), ending))
 
 
 def object_fields(parsed: Column) -> Column:
@@ -108,17 +110,23 @@ class JsonValue:
         """Compare a number with a bound: as doubles, and as decimals where doubles cannot tell."""
         rough_bound = f"double('{bound}')"
         rough = f"{self.number} {operator} {rough_bound}"
-        scale = _DECIMAL_DIGITS - 2 - max(Decimal(bound).adjusted(), 0)
+        scale = DECIMAL_DIGITS - 1 - max(Decimal(bound).adjusted(), 0)
         if scale < 0:
             return rough
         exact = f"{self._decimal(scale)} {operator} CAST('{bound}' AS {_decimal_type(scale)})"
-        return f"if({self.number} = {rough_bound}, {exact}, {rough})"
+        return f"if({self.number} = {rough_bound}, coalesce({exact}, {rough}), {rough})"
 
     def is_multiple(self, step: Decimal | int) -> str:
         """Whether a number is a whole multiple of a step; in decimals, so 0.07 is one of 0.01."""
-        scale = _DECIMAL_DIGITS // 2
-        exact = f"try_mod({self._decimal(scale)}, try_cast('{step}' AS {_decimal_type(scale)})) = 0"
-        return f"coalesce({exact}, try_mod({self.number}, double('{step}')) = 0, false)"
+        places = len(f"{Decimal(step):f}".partition(".")[2].rstrip("0"))
+        rough = f"try_mod({self.number}, double('{step}')) = 0"
+        if places > DECIMAL_DIGITS:
+            return f"coalesce({rough}, false)"
+        own_places = f"try_cast(regexp_extract({self.spark_type}, ',([0-9]+)') AS int)"
+        is_finer = f"{own_places} > {places} OR {self._decimal(places)} = 0 AND {self.number} != 0"
+        exact_step = f"try_cast('{step}' AS {_decimal_type(places)})"
+        exact = f"try_mod({self._decimal(places)}, {exact_step}) = 0"
+        return f"if({is_finer}, false, coalesce({exact}, {rough}, false))"
 
     def _decimal(self, scale: int) -> str:
         return _read(self.variant, _decimal_type(scale))
@@ -129,4 +137,4 @@ def _read(variant: str, spark_type: str) -> str:
 
 
 def _decimal_type(scale: int) -> str:
-    return f"decimal({_DECIMAL_DIGITS}, {scale})"
+    return f"decimal({DECIMAL_DIGITS}, {scale})"

@@ -10,12 +10,15 @@ from decimal import Decimal
 from itertools import count
 from typing import Any, NamedTuple
 
+from platesift.functions.json_numbers import DECIMAL_DIGITS
 from platesift.functions.json_values import JsonValue
 from platesift.functions.schema_document import Schema, SchemaDocument
 from platesift.functions.sql_text import all_of, any_of, quote
 
 _BOUNDS = {"minimum": ">=", "maximum": "<=", "exclusiveMinimum": ">", "exclusiveMaximum": "<"}
 _OPENING_BRACKET = r"[\[{]"
+# A link is written out in place unless that would repeat its subschemas more often than this.
+_MAX_REPETITION = 3
 
 
 class Check(NamedTuple):
@@ -100,8 +103,8 @@ class _Rules:
         return all_of(check.passes for check in self._child_checks(schema, child))
 
     def _linked(self, target: Schema, place: _Place) -> Iterator[Check]:
-        if self._document.is_recursive(target):
-            rules = _RecursiveRules(self._document, self._numbers)
+        if self._document.repetition(target) > _MAX_REPETITION:
+            rules = _SharedRules(self._document, self._numbers)
             yield place.check("$ref", rules.holds(target, place.value))
         else:
             yield from self.checks(target, place)
@@ -234,18 +237,21 @@ class _Rules:
             yield every("unevaluatedItems", any_of(covered))
 
 
-class _RecursiveRules(_Rules):
-    """Applies a schema that contains itself, and so cannot be written out.
+class _SharedRules(_Rules):
+    """Applies a schema that contains itself, or shares too many definitions to be written out.
 
     The value is unfolded into its levels of nesting, which are judged from the deepest upward.
     Each value gets a verdict for every subschema, and its parent looks those up: ``members`` and
-    ``items`` hold lists of verdicts here. The expression is the same at any depth.
+    ``items`` hold lists of verdicts here. The targets of links are judged first, each once per
+    value, and looked up too. So the expression grows only with the text of the schema.
     """
 
     def __init__(self, document: SchemaDocument, numbers: Iterator[int]) -> None:
         super().__init__(document, numbers)
         self._judged: list[Schema] = []
         self._slots: dict[int, int] = {}
+        self._targets: dict[int, str] = {}
+        (self._known,) = self._variables("known")
 
     def holds(self, schema: Schema, value: JsonValue) -> str:
         levels, level, below, done, each, step = self._variables(
@@ -270,12 +276,21 @@ class _RecursiveRules(_Rules):
         self._slot(schema)
         # Judging a subschema can ask for verdicts on others; they join the list while it is walked.
         verdicts = [self._holds(part, _Place(judged_node)) for part in self._judged]
+        targets = " ".join(
+            f"WHEN {n} THEN {sql}" for n, sql in enumerate(self._targets.values(), 1)
+        )
+        own_verdicts = (
+            f"aggregate(sequence(0, {len(self._targets)}), CAST(array() AS array<boolean>),"
+            f" ({self._known}, {step}) ->"
+            f" array_append({self._known}, CASE {step} WHEN 0 THEN true {targets} END),"
+            f" {self._known} -> array({', '.join(verdicts)}))"
+        )
 
         none = "CAST(array() AS array<array<boolean>>)"
         judge_level = (
             f"aggregate({level}, named_struct('used', 0, 'verdicts', {none}), ({done}, {each}) ->"
             f" named_struct('used', {done}.used + size({children}), 'verdicts',"
-            f" concat({done}.verdicts, array(array({', '.join(verdicts)}))))).verdicts"
+            f" concat({done}.verdicts, array({own_verdicts})))).verdicts"
         )
         return f"aggregate({deepest_first}, {none}, ({below}, {level}) -> {judge_level})[0][0]"
 
@@ -289,7 +304,9 @@ class _RecursiveRules(_Rules):
         yield child.check("$ref", f"{child.value.variant}[{self._slot(schema)}]")
 
     def _linked(self, target: Schema, place: _Place) -> Iterator[Check]:
-        return self.checks(target, place)
+        if id(target) not in self._targets:
+            self._targets[id(target)] = self._holds(target, place)
+        yield place.check("$ref", f"{self._known}[{list(self._targets).index(id(target)) + 1}]")
 
 
 def _only_if(condition: str, checks: Iterable[Check]) -> Iterator[Check]:
@@ -338,6 +355,16 @@ def _is_listed(schema: dict[str, Any], key: str) -> str:
 
 
 def _is_one_of(value: JsonValue, choices: list[Any]) -> str:
-    texts = (str(c) if isinstance(c, Decimal) else json.dumps(c, default=float) for c in choices)
-    allowed = [JsonValue.of(f"parse_json({quote(text)})").canonical() for text in texts]
+    allowed = [JsonValue.of(f"parse_json({quote(_spelled(c))})").canonical() for c in choices]
     return f"{value.canonical()} IN ({', '.join(allowed)})" if allowed else "false"
+
+
+def _spelled(value: Any) -> str:
+    """JSON text whose numbers Spark reads as it reads those of a line."""
+    if isinstance(value, dict):
+        return f"{{{','.join(f'{json.dumps(key)}:{_spelled(value[key])}' for key in value)}}}"
+    if isinstance(value, list):
+        return f"[{','.join(map(_spelled, value))}]"
+    if isinstance(value, Decimal):
+        return f"{value:f}" if abs(value.adjusted()) <= DECIMAL_DIGITS else str(value)
+    return json.dumps(value)

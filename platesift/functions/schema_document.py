@@ -1,8 +1,13 @@
-"""Reading a JSON Schema (2020-12), so that a bad one fails before any data is touched."""
+"""Reading a JSON Schema, so that a bad one fails before any data is touched.
+
+Schemas are read as 2020-12, unless ``$schema`` names draft 6 or 7.
+"""
 
 from __future__ import annotations
 
 import json
+import math
+import re
 from collections.abc import Callable, Iterator
 from decimal import Decimal
 from typing import Any
@@ -31,6 +36,12 @@ _HOLDS_MAP = "properties patternProperties dependentSchemas $defs definitions"
 # Ignoring these, as unknown keywords are ignored, would accept lines that the author meant to stop.
 _UNSUPPORTED = ("$dynamicRef", "$recursiveRef", "dependencies", "additionalItems")
 
+_OLDER_DRAFT = re.compile(r"json-schema\.org/draft-0[67]/")
+_UNKNOWN_TO_OLDER_DRAFTS = (
+    "dependentRequired dependentSchemas maxContains minContains prefixItems unevaluatedItems"
+    " unevaluatedProperties"
+).split()
+
 _ROOT_URI = "file:///schema.json"
 
 
@@ -95,10 +106,13 @@ class SchemaDocument:
         self._objects: list[dict[str, Any]] = []
         self._base_of: dict[int, str] = {}
         self._named: dict[str, Schema] = {_ROOT_URI: self.root}
+        self._as_written: dict[int, dict[str, Any]] = {}
+        draft = self.root.get("$schema") if isinstance(self.root, dict) else None
+        self._is_older = _OLDER_DRAFT.search(str(draft)) is not None
         self._visit(self.root, _ROOT_URI)
         # Following a link can reveal more schemas; they join the list while it is walked.
         for schema in self._objects:
-            if "$ref" in schema and self._leads_back(self.target(schema), _COMBINING):
+            if "$ref" in schema and self._leads_back(self.target(schema)):
                 raise SchemaError("a $ref leads back to itself without entering a field or an item")
 
     @classmethod
@@ -114,7 +128,7 @@ class SchemaDocument:
     def require_basic(self) -> None:
         """Raise unless the document keeps to :data:`BASIC_KEYWORDS`."""
         for schema in self._objects:
-            others = sorted(schema.keys() - BASIC_KEYWORDS)
+            others = sorted(self._as_written.get(id(schema), schema).keys() - BASIC_KEYWORDS)
             if others:
                 raise SchemaError(f"{others[0]} is not a basic keyword")
             if not isinstance(schema.get("additionalProperties", True), bool):
@@ -130,24 +144,40 @@ class SchemaDocument:
             found: Any = self._named[base]
             for step in unquote(fragment).split("/")[1:]:
                 name = step.replace("~1", "/").replace("~0", "~")
+                found = self._as_written.get(id(found), found)
                 found = found[int(name) if isinstance(found, list) else name]
         except (LookupError, TypeError, ValueError) as error:
             raise SchemaError(f"$ref {schema['$ref']} leads nowhere in this document") from error
         self._visit(found, base)
         return found
 
-    def is_recursive(self, schema: Schema) -> bool:
-        """Whether the schema can apply again to something inside the value that it applies to."""
-        return self._leads_back(schema, _COMBINING + _DESCENDING)
+    def repetition(self, start: Schema) -> float:
+        """How often its subschemas occur on average if all links are written out.
 
-    def _leads_back(self, start: Schema, keywords: list[str]) -> bool:
+        That is without end for a schema that can apply again to something inside its value.
+        """
+        sizes: dict[int, float] = {}
+
+        def size(schema: Schema) -> float:
+            if isinstance(schema, bool):
+                return 0
+            if id(schema) not in sizes:
+                sizes[id(schema)] = math.inf
+                linked = [self.target(schema)] if "$ref" in schema else []
+                inner = [*linked, *_subschemas(schema, _COMBINING + _DESCENDING)]
+                sizes[id(schema)] = 1.0 + sum(map(size, inner))
+            return sizes[id(schema)]
+
+        return size(start) / max(len(sizes), 1)
+
+    def _leads_back(self, start: Schema) -> bool:
         reached: set[int] = set()
         waiting = [start]
         while waiting:
             schema = waiting.pop()
             if isinstance(schema, dict):
                 linked = [self.target(schema)] if "$ref" in schema else []
-                found = [*linked, *_subschemas(schema, keywords)]
+                found = [*linked, *_subschemas(schema, _COMBINING)]
                 waiting += [inner for inner in found if id(inner) not in reached]
                 reached.update(map(id, found))
         return id(start) in reached
@@ -157,6 +187,9 @@ class SchemaDocument:
             return
         if not isinstance(schema, dict):
             raise SchemaError(f"a schema must be an object or a boolean, not {schema!r}")
+        if self._is_older:
+            self._as_written[id(schema)] = dict(schema)
+            _modernise(schema)
         for keyword, value in schema.items():
             if keyword in _UNSUPPORTED:
                 raise SchemaError(f"{keyword} is not supported")
@@ -173,6 +206,22 @@ class SchemaDocument:
             self._visit(inner, base)
 
 
+def _modernise(schema: dict[str, Any]) -> None:
+    """Restate one schema object of draft 6 or 7 in the keywords of 2020-12."""
+    beside_link = schema.keys() - {"$ref", "definitions"} if "$ref" in schema else ()
+    for ignored in (*beside_link, *_UNKNOWN_TO_OLDER_DRAFTS):
+        schema.pop(ignored, None)
+    further_items = schema.pop("additionalItems", True)
+    if isinstance(schema.get("items"), list):
+        if schema["items"]:
+            schema["prefixItems"] = schema["items"]
+        schema["items"] = further_items
+    if isinstance(schema.get("dependencies"), dict):
+        for name, needed in schema.pop("dependencies").items():
+            keyword = "dependentRequired" if isinstance(needed, list) else "dependentSchemas"
+            schema.setdefault(keyword, {})[name] = needed
+
+
 def _subschemas(schema: dict[str, Any], keywords: list[str]) -> Iterator[Any]:
     for keyword in sorted(schema.keys() & keywords):
         if keyword in _HOLDS_MAP.split():

@@ -14,7 +14,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platesift.functions.arithmetic import RATING_LIMIT
 from platesift.functions.instants import is_feed_time
 from platesift.functions.json_values import JsonValue, object_fields, parse_line
 from platesift.functions.schema_checks import java_pattern, schema_checks
@@ -86,7 +85,7 @@ def load_schema(spark: SparkSession, text: str, *, basic_only: bool = False) ->
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``fields``, a map of each line's JSON values; null unless it is one strict object."""
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    parsed = lines.withColumn("fields", parse_line(F.col("line")))
+    parsed = lines.withColumn("fields", parse_line("line"))
     return with_costly_column(parsed, "fields", object_fields(F.col("fields")))
 
 
@@ -104,7 +103,7 @@ def check_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) ->
     parsed, values = _parse_feed(lines)
     typed = parsed.withColumns(
         {
-            **{FEED_FIELDS[name]: _whole_number(name, values[name]) for name in _ID_FIELDS},
+            **{FEED_FIELDS[name]: _whole_number(values[name]) for name in _ID_FIELDS},
             "text": F.col(values["text"].string),
             "rating": F.col(values["rating"].number),
             "published_at": F.col(values["publishedAt"].string),
@@ -116,7 +115,7 @@ def check_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) ->
         for check in schema_checks(document, "fields", values)
     ]
     rules += [("out_of_range", _fits_bigint(name, values[name])) for name in _ID_FIELDS]
-    rules.append(("out_of_range", f"rating IS NULL OR abs(rating) < {RATING_LIMIT}"))
+    rules.append(("out_of_range", "rating IS NULL OR abs(rating) < double('inf')"))
     rules.append(("bad_timestamp", "published_at IS NULL OR _is_feed_time"))
     rules.sort(key=lambda rule: (*REASONS, OTHER_REASON).index(rule[0]))
 
@@ -200,18 +199,9 @@ def _broken(rules: Iterable[tuple[str, str]]) -> Column:
     return F.expr(f"if(fields IS NULL, {malformed}, array_remove(array({', '.join(names)}), ''))")
 
 
-def _whole_number(name: str, value: JsonValue) -> Column:
-    """An id's exact value.
-
-    A variant holds a number with an exponent as a double, which from 2^53 upward may have lost
-    digits. Those rare ids are read from the line again, as decimals.
-    """
-    is_rough = f"{value.spark_type} = 'DOUBLE' AND abs({value.number}) BETWEEN {2**53} AND {2**63}"
-    exact = f"from_json(line, '{name} decimal(38, 18)').{name}"
-    return F.expr(
-        f"CASE WHEN {is_rough} THEN if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
-        f" WHEN {value.has_type('integer')} THEN {value.bigint} END"
-    )
+def _whole_number(value: JsonValue) -> Column:
+    """An id's exact value; null if it is no integer or does not fit."""
+    return F.expr(f"CASE WHEN {value.has_type('integer')} THEN {value.bigint} END")
 
 
 def _fits_bigint(name: str, value: JsonValue) -> str:

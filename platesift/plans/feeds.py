@@ -41,7 +41,7 @@ def validate_feed(spark: SparkSession, data_dir: str, workspace: str | None = No
     outputs, key = report_outputs(spark, workspace, REPORTING_POLICY)
     write_lines(Warehouse(spark, data_dir).feed, f"{workspace}/feed")
     checked = check_reviews(read_lines(spark, f"{workspace}/feed"))
-    with cached(checked.select("line", "is_valid"), eager=True) as lines:
+    with cached(checked.drop("fields", "reasons", *REVIEW_COLUMNS), eager=True) as lines:
         split_feed(lines, outputs, key)
     valid, invalid = (
         outputs.read_lines(side, key).withColumn("is_valid", F.lit(side == "valid"))
@@ -99,40 +99,46 @@ def validate_with_supplied_schemas(spark: SparkSession, data_dir: str) -> DataFr
     A schema must keep to the basic keywords. Any other is logged and left out before a line is
     read. Whatever a schema says, ``publishedAt`` has to be in the feed's form.
     """
-    verdicts = _verdicts(Warehouse(spark, data_dir), basic_only=True)
+    verdicts, _ = _verdicts(Warehouse(spark, data_dir), basic_only=True)
     return verdicts.select("schema_name", "line_id", "is_valid")
 
 
 def validate_with_any_schema(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """Split the feed by each supplied schema, with all of JSON Schema 2020-12 allowed.
+    """Split the feed by each supplied schema, with all of JSON Schema allowed.
 
     Lines are written verbatim to one folder per schema and side. The result names, for each schema
-    and line, the rules that the line breaks.
+    and line, the rules that the line breaks. A schema that cannot be applied has a single row
+    instead, without a line and with its ``schema_error``.
     """
     path = f"{workspace or new_workspace(spark, 'split-by-schema')}/lines"
-    verdicts = _verdicts(Warehouse(spark, data_dir), basic_only=False)
+    verdicts, errors = _verdicts(Warehouse(spark, data_dir), basic_only=False)
     files.publish(spark, path, verdicts.write.partitionBy("schema_name", "is_valid").parquet)
     broken_rules = F.array_join("broken_rules", ",").alias("broken_rules")
     written = spark.read.schema(verdicts.schema).parquet(path)
-    return written.select("schema_name", "line_id", "is_valid", broken_rules)
+    refused = F.inline(literal_records(errors, "schema_name string, schema_error string"))
+    return written.select("schema_name", "line_id", "is_valid", broken_rules).unionByName(
+        spark.range(1).select(refused), allowMissingColumns=True
+    )
 
 
-def _verdicts(tables: Warehouse, basic_only: bool) -> DataFrame:
-    usable = _usable_schemas(tables, basic_only)
-    passes = []
-    while (schemas := dict(islice(usable, SCHEMAS_PER_PASS))) or not passes:
-        passes.append(check_against_each(tables.feed, schemas))
-    return reduce(DataFrame.union, passes)
+def _verdicts(tables: Warehouse, basic_only: bool) -> tuple[DataFrame, list[dict[str, str]]]:
+    """The verdicts of the usable schemas, and why each other one is not."""
+    errors = []
 
+    def usable_schemas() -> Iterator[tuple[str, SchemaDocument]]:
+        for name, text in iterate(tables.schemas, "schema_name"):
+            try:
+                yield name, load_schema(tables.spark, text, basic_only=basic_only)
+            except SchemaError as error:
+                log.warning("schema %s is left out: %s", name, error)
+                errors.append({"schema_name": name, "schema_error": str(error)})
 
-def _usable_schemas(tables: Warehouse, basic_only: bool) -> Iterator[tuple[str, SchemaDocument]]:
-    for name, text in iterate(tables.schemas, "schema_name"):
-        try:
-            yield name, load_schema(tables.spark, text, basic_only=basic_only)
-        except SchemaError as error:
-            log.warning("schema %s is left out: %s", name, error)
+    usable, passes = usable_schemas(), []
+    while (schemas := dict(islice(usable, SCHEMAS_PER_PASS))) or not passes:
+        passes.append(check_against_each(tables.feed, schemas))
+    return reduce(DataFrame.union, passes), errors
 
 
 def feed_quality_by_run(spark: SparkSession, data_dir: str) -> DataFrame:

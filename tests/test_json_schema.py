@@ -24,6 +24,8 @@ CASES = {
     ),
     "open bound": ({"minimum": -1, "exclusiveMaximum": 1e50}, "-1 1e49", "-1.01 1e50"),
     "multipleOf": ({"multipleOf": 0.01}, "0.07 19.99 -3 0", "0.071"),
+    "whole multiples": ({"multipleOf": 1}, "1e25 1e50", "1e-25 1e-50 1.00000000000000000000001"),
+    "nested numbers": ({"const": [10000000, 1e-7]}, "[1e7,0.0000001]", "[1e7,1e-8]"),
     "lengths": ({"minLength": 2, "maxLength": 2.0}, '"😀😀" 1', '"😀" "abc"'),
     "pattern": ({"pattern": r"^(?P<a>\w)+'$"}, "\"é'\" 5", '"é" "-\'"'),
     "enum": (
@@ -36,7 +38,7 @@ CASES = {
     "uniqueItems": (
         {"uniqueItems": True},
         '[] [1,true,"1",[1]] [null,0]',
-        '[1,1.0] [null,null] [{"a":1,"b":2},{"b":2,"a":1}] [10000000,1e7]',
+        '[1,1.0] [null,null] [{"a":1,"b":2},{"b":2,"a":1}] [10000000,1e7] [[1e7],[10000000]]',
     ),
     "items": (
         {"prefixItems": [{"type": "string"}], "items": {"type": "integer"}},
@@ -121,15 +123,51 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_keywords(spark, name):
-    schema, good, bad = CASES[name]
-    document = load_schema(spark, json.dumps({"properties": {"v": schema}}))
+OLDER_DRAFT_CASES = {
+    "dependencies": (
+        {"dependencies": {"a": ["b"], "c": {"maxProperties": 1}}},
+        '{"a":1,"b":null} {"c":1}',
+        '{"a":null} {"c":1,"b":1}',
+    ),
+    "listed items": (
+        {"items": [{"type": "string"}], "additionalItems": {"$ref": "#/properties/v/items/0"}},
+        '[] ["a","b"] 7',
+        '[1] ["a",1]',
+    ),
+    "ignored keywords": (
+        {"items": {"type": "integer"}, "additionalItems": False, "prefixItems": [False]},
+        "[1,2]",
+        '["a"]',
+    ),
+}
+
+
+def assert_verdicts(spark, schema, good, bad, **root):
+    document = load_schema(spark, json.dumps({"properties": {"v": schema}, **root}))
     expected = {f'{{"v":{text}}}': text in good.split() for text in f"{good} {bad}".split()}
     checked = check_fields(feed_of(spark, *expected), document)
     assert {row.line: not row.failed_fields for row in checked.collect()} == expected
 
 
+@pytest.mark.parametrize("name", CASES)
+def test_keywords(spark, name):
+    assert_verdicts(spark, *CASES[name])
+
+
+@pytest.mark.parametrize("name", OLDER_DRAFT_CASES)
+def test_keywords_of_an_older_draft(spark, name):
+    draft = {"$schema": "http://json-schema.org/draft-07/schema#"}
+    assert_verdicts(spark, *OLDER_DRAFT_CASES[name], **draft)
+
+
+@pytest.mark.parametrize("keyword, depth", [("allOf", 0), ("prefixItems", 25)])
+def test_definitions_that_each_use_the_next_twice_are_not_written_out(spark, keyword, depth):
+    levels = {f"d{n}": {keyword: [{"$ref": f"#/$defs/d{n + 1}"}] * 2} for n in range(25)}
+    root = {"$defs": {**levels, "d25": {"minimum": 5}}}
+    good, bad = ("[" * depth + number + "]" * depth for number in "54")
+    assert_verdicts(spark, {"$ref": "#/$defs/d0"}, good, bad, **root)
+
+
 @pytest.mark.parametrize(
     "text",
     [
@@ -220,4 +258,10 @@ def test_jobs_agree_with_checking_in_python(
         for name, text, line_id, line in pairs
         if name not in left_out
     ]
-    assert sorted(row[:3] for row in result.collect()) == sorted(expected)
+    rows = result.collect()
+    assert sorted(row[:3] for row in rows if row.line_id is not None) == sorted(expected)
+    if job is validate_with_any_schema:
+        refused = {row.schema_name for row in rows if row.line_id is None and row.schema_error}
+        assert refused == left_out & {pair[0] for pair in pairs}
+    else:
+        assert len(rows) == len(expected)

@@ -41,6 +41,8 @@ VERDICTS = {
         line(reviewId="9.223372036854775807e18"),
         line(rating="1"),
         line(rating="10.0e0"),
+        line(rating="5." + "0" * 1_100),
+        line(rating="0." + "0" * 50 + "7e51", reviewId="1" + "0" * 50 + "e-50"),
         line(text='" "'),
         line(text='"\\u0000"'),
         line(rating='0,"rating":5'),
@@ -56,6 +58,10 @@ VERDICTS = {
         line()[:-1] + ",}",
         line().replace('"', "'"),
         *(line(rating=number) for number in ("NaN", "Infinity", "07", "+7", "7.", ".5")),
+        *(line(rating=number) for number in ("07e0", "7.e0", "7e", "7e0e0", "7e0.0", "--7e0")),
+        line(deep="[" * 1_100 + "]" * 1_100),
+        line(**{"k" * 60_000: "1"}),
+        line(rating="9" * 1_100),
         line(text='"a\tb"'),
         line(text='"\\x41"'),
         "[" * 100_000,
@@ -66,6 +72,8 @@ VERDICTS = {
     "wrong_type": [
         *(line(restaurantId=text) for text in ("7.5", '"7"', "true", "null", "[7]")),
         *(line(rating=text) for text in ('"6"', "null", "false", '{"food":6}')),
+        *(line(reviewId=text) for text in ("45035996273704965e-1", "1.0000000000000000001e0")),
+        *(line(reviewId=text) for text in ("1." + "0" * 60 + "1", "1e-30")),
         line(text="5"),
         line(text='{"a":' * 900 + "1" + "}" * 900),
         line(publishedAt="1709251200"),
@@ -74,6 +82,7 @@ VERDICTS = {
         *(line(reviewId=text) for text in ("0", "-0.0", "9223372036854775808", "1e19", "1e400")),
         line(reviewId="9.223372036854775808e18"),
         line(reviewId="9" * 60),
+        *(line(rating=text) for text in ("1.00000000000000000001e1", "10." + "0" * 60 + "1")),
         line(reviewId="1e99999999"),
         *(line(rating=text) for text in ("0.99", "10.01", "10.00000000000000000001", "-1e400")),
     ],
@@ -128,9 +137,17 @@ def test_values_are_read_exactly(spark):
     assert (row.text, row.rating, row.published_at) == (' "a"\n😀 ', 7.1, "2021-3-4t5:6:7.5z")
 
 
+def test_numbers_inside_texts_are_not_respelled(spark):
+    text = '7e0 \\" 1.50E+1 ' * 20_000 + "\\"
+    sent = line(text=json.dumps(text), rating="71e-1")
+    row = check_reviews(feed_of(spark, sent)).drop("fields").first()
+    assert (row.text, row.rating) == (text, 7.1)
+
+
 def test_a_loose_schema_admits_only_what_can_be_stored(spark):
     storable = [line(rating=None), line(rating="null", extra="1"), line(reviewId="-4", rating="99")]
-    others = [line(reviewId='"x"'), line(text=None), line(rating="1e30"), dated("today")]
+    storable += [line(rating="1000000"), line(rating="-1e300")]
+    others = [line(reviewId='"x"'), line(text=None), line(rating="1e400"), dated("today")]
     checked = check_reviews(feed_of(spark, *storable, *others), SchemaDocument.of({}))
     assert {row.line for row in checked.where("is_valid").select("line").collect()} == set(storable)
 
