@@ -21,7 +21,7 @@ class _RunSummaries(Table):
     def _read_files(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).json(list(paths))
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
+    def _write_files(self, rows: DataFrame, path: str, kind: str) -> None:
         records.json_writer(rows.hint("rebalance", "run_id")).partitionBy("run_id").save(path)
 
 

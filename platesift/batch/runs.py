@@ -1,27 +1,29 @@
 """The whole job: validate a feed, add it to the store, and publish results over the whole history.
 
 Every step ends by publishing one folder and is skipped if that folder exists. A run can therefore
-stop anywhere and be submitted again without losing or doubling a row.
+stop anywhere and be submitted again without losing or doubling a row. A run that was left open is
+finished before the next begins, so it publishes what it would have published without the stop.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platesift.functions.schema_document import SchemaDocument
-from platesift.operators.moderation import measure, review_view
+from platesift.operators.moderation import measure
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.validation import STANDARD_SCHEMA, check_reviews, load_schema
 from platesift.operators.versions import with_instant
 from platesift.policy import Policy
 from platesift.runtime import cached, in_parallel
 from platesift.sources import files
-from platesift.sources.lines import read_lines
+from platesift.sources.lines import in_file_order, read_lines, with_place
 from platesift.sources.outputs import DATASETS, Outputs, RunKey
-from platesift.sources.run_log import Run
+from platesift.sources.run_log import STATES, Run
 from platesift.sources.store import ReviewStore
 
 log = logging.getLogger(__name__)
@@ -52,56 +54,101 @@ def process_reviews(
         aggregations: Receives the per-restaurant summaries.
         store: Where reviews and words accumulate; by default ``<output>/store``.
         policy: The clock and the limits; by default the current time and the standard limits.
-        name: Identifies the run; by default its clock's stamp. A run of this name that has begun
-            is completed with the settings it began with, and a finished one is left alone.
+        name: Identifies the run. Without it, untouched input files under the same paths mean the
+            same run, if that is unfinished or had the same policy. A run that has begun is
+            completed with the settings it began with, and a finished one is left alone.
         run_id: The number that the run's rows are stored with; by default the next free one.
         load_only: Stop once the feed is stored. Submitting the run again publishes its results.
 
     Raises:
         SchemaError: The schema cannot be applied. Like a missing input, this is noticed before
             anything is written.
-        ValueError: The name, or the output folders, already belong to another run.
+        ValueError: The name, or the output folders, already belong to another run; an input has a
+            name that Spark skips; or an open run cannot be finished.
     """
     policy = policy or Policy()
-    name = name or policy.stamp
     review_store = ReviewStore(spark, store or f"{output}/store")
     paths = (feed, schema, word_list, output, aggregations)
+    inputs = _fingerprint(spark, feed, schema, word_list)
 
-    run = review_store.runs.find(name)
+    run = review_store.runs.find(name) if name else _same_run(review_store, paths, inputs, policy)
     if run is None:
-        run = Run(name, review_store.next_run_id() if run_id is None else run_id, *paths, policy)
+        number = review_store.next_run_id() if run_id is None else run_id
+        run = Run(name or f"run_{number}_{inputs}", number, *paths, policy, inputs)
+        if number in review_store.runs.ids().values():
+            raise ValueError(f"another run has the number {number}")
         if any(run.outputs(spark).has(run.key, [dataset]) for dataset in DATASETS):
             raise ValueError(f"another run has already published under {run.key}")
-    elif (run.feed, run.schema, run.word_list, run.output, run.aggregations) != paths:
-        raise ValueError(f"run {name} was begun with other paths; give this run another name")
+        finish_open_run(review_store)
+    elif (run.paths, run.inputs) != (paths, inputs):
+        raise ValueError(f"run {name} was begun with other paths or files; choose another name")
     _carry_out(review_store, run, load_only)
     return run
 
 
-def resume_run(spark: SparkSession, store: str, name: str) -> Run:
-    """Complete a run that has begun, taking its paths and its policy from the store."""
+def resume_run(spark: SparkSession, store: str, name: str | None = None) -> Run:
+    """Complete a run that has begun, by default the last, with the paths and policy it recorded."""
     review_store = ReviewStore(spark, store)
-    run = review_store.runs.find(name)
+    run = review_store.runs.find(name) if name else review_store.runs.last()
     if run is None:
-        raise LookupError(f"no run named {name} has begun in {store}")
+        raise LookupError(f"no run {f'named {name} ' if name else ''}has begun in {store}")
     if run.feed is None:
-        raise ValueError(f"run {name} belongs to a stream; start the stream again to complete it")
+        raise ValueError(f"run {run.name} belongs to a stream or a withdrawal; start that again")
     _carry_out(review_store, run, load_only=False)
     return run
 
 
+def finish_open_run(store: ReviewStore) -> None:
+    """Complete the last run if it was stopped. One that cannot be completed must be withdrawn."""
+    run = store.runs.last()
+    if run is not None and _is_open(store, run):
+        resume_run(store.spark, store.path, run.name)
+
+
+def conclude(store: ReviewStore, run: Run) -> None:
+    """Publish a run's results over all that is stored, and note that it has finished."""
+    publish(store.refresh_current(), run.outputs(store.spark), run.key, run.policy)
+    store.runs.mark(run.run_id, "finished")
+    log.info("run %s: results are published", run.name)
+
+
+def _fingerprint(spark: SparkSession, *inputs: str | None) -> str:
+    listed = [path and files.listing(spark, path) for path in inputs]
+    return hashlib.sha256(repr(listed).encode()).hexdigest()[:16]
+
+
+def _same_run(store: ReviewStore, paths: tuple, inputs: str, policy: Policy) -> Run | None:
+    """The run that a submission without a name repeats, if any."""
+    unnamed = [store.runs.find(name) for name in store.runs.ids() if name.endswith(inputs)]
+    for run in filter(None, [store.runs.last(), *unnamed]):
+        is_alike = (run.paths, run.inputs) == (paths, inputs)
+        if is_alike and not store.runs.is_marked(run.run_id, "withdrawn"):
+            if run.policy == policy or _is_open(store, run):
+                return run
+    return None
+
+
+def _is_open(store: ReviewStore, run: Run) -> bool:
+    is_closed = any(store.runs.is_marked(run.run_id, state) for state in STATES)
+    return not is_closed and not run.outputs(store.spark).has(run.key)
+
+
 def _carry_out(store: ReviewStore, run: Run, load_only: bool) -> None:
     spark = store.spark
-    outputs = run.outputs(spark)
-    if outputs.has(run.key):
-        log.info("run %s has already finished", run.name)
+    if not _is_open(store, run):
+        log.info("run %s has already ended", run.name)
         return
     is_loaded = (
-        outputs.has(run.key, ("valid", "invalid"))
+        run.outputs(spark).has(run.key, ("valid", "invalid"))
         and store.reviews.has(run.name)
         and (run.word_list is None or store.words.has(run.name))
     )
     if not is_loaded:
+        if run.inputs != _fingerprint(spark, run.feed, run.schema, run.word_list):
+            raise ValueError(
+                f"the input files of the unfinished run {run.run_id} have changed;"
+                " restore them or withdraw that run"
+            )
         schema = read_schema(spark, run.schema)
         lines = read_lines(spark, run.feed)
         steps = [lambda: ingest(store, run, lines, schema)]
@@ -112,8 +159,7 @@ def _carry_out(store: ReviewStore, run: Run, load_only: bool) -> None:
         in_parallel(spark, *steps)
         log.info("run %s: feed and word list are stored", run.name)
     if not load_only:
-        publish(store.refresh_current(), outputs, run.key, run.policy)
-        log.info("run %s: results are published", run.name)
+        conclude(store, run)
 
 
 def read_schema(spark: SparkSession, path: str | None) -> SchemaDocument:
@@ -133,11 +179,15 @@ def ingest(store: ReviewStore, run: Run, lines: DataFrame, schema: SchemaDocumen
 
 
 def split_feed(checked: DataFrame, outputs: Outputs, key: RunKey) -> None:
-    """Publish each checked line, verbatim, as either valid or invalid."""
+    """Publish each checked line, verbatim, as either valid or invalid.
+
+    The quarantine keeps the order of the feed, which decides between copies if it is fed back.
+    """
+    rejected = in_file_order(with_place(checked.where("NOT is_valid")))
     in_parallel(
         outputs.spark,
         lambda: outputs.write_lines("valid", key, checked.where("is_valid")),
-        lambda: outputs.write_lines("invalid", key, checked.where("NOT is_valid")),
+        lambda: outputs.write_lines("invalid", key, rejected),
     )
 
 
@@ -158,27 +208,17 @@ def republish(outputs: Outputs, earlier: RunKey, was: Policy, policy: Policy) ->
     neither the history nor the word list, and shuffles nothing but the summaries.
     """
     key = RunKey(policy.stamp, earlier.run_id)
-    processed = published_reviews(outputs, "processed", earlier)
-    withheld = published_reviews(outputs, "discarded", earlier).where(~was.is_processed())
-    with cached(processed.union(withheld), eager=True) as current:
+    with cached(all_published(outputs, earlier, was), eager=True) as current:
         publish(current, outputs, key, policy)
     return key
 
 
+def all_published(outputs: Outputs, key: RunKey, policy: Policy) -> DataFrame:
+    """Each review once that a run with this policy published as processed or as discarded."""
+    withheld = published_reviews(outputs, "discarded", key).where(~policy.is_processed())
+    return published_reviews(outputs, "processed", key).union(withheld)
+
+
 def published_reviews(outputs: Outputs, dataset: str, key: RunKey) -> DataFrame:
     """A run's processed or discarded reviews, measured again from their masked text."""
     return measure(with_instant(outputs.read_reviews(dataset, key)))
-
-
-def register_views(store: ReviewStore, policy: Policy | None = None) -> None:
-    """Offer a store to ``spark.sql``, as it is now.
-
-    The views are ``reviews``, ``inappropriate_words``, ``current_reviews`` and
-    ``restaurant_summary``.
-    """
-    policy = policy or Policy()
-    current = store.current.read()
-    store.reviews.read().createOrReplaceTempView("reviews")
-    store.words.read().createOrReplaceTempView("inappropriate_words")
-    review_view(current, policy).createOrReplaceTempView("current_reviews")
-    summarise_restaurants(current, policy).createOrReplaceTempView("restaurant_summary")

@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from platesift.batch.corrections import withdraw_run
 from platesift.batch.runs import process_reviews, resume_run
 from platesift.plans import MODULES
 from platesift.policy import Policy
@@ -45,10 +46,13 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    publishing = argparse.ArgumentParser(add_help=False)
-    option = publishing.add_argument
+    reading = argparse.ArgumentParser(add_help=False)
+    option = reading.add_argument
     option("--input", required=True, help="JSON Lines file, folder or glob")
     option("--schema", help="JSON Schema file for one line (default: the standard schema)")
+
+    publishing = argparse.ArgumentParser(add_help=False)
+    option = publishing.add_argument
     option("--output", required=True, help="folder for valid, invalid, processed and discarded")
     option("--aggregations", required=True, help="folder for the per-restaurant summaries")
     option("--store", help="folder where reviews and words accumulate (default: OUTPUT/store)")
@@ -66,17 +70,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added.add_argument
 
-    option = add(_run, publishing)
+    option = add(_run, reading, publishing)
     option("--words", "--inappropriate_words", help="text file with one entry per line")
-    option("--name", help="identifies the run (default: the clock's stamp)")
+    option("--name", help="identifies the run (default: made from its number and its files)")
 
-    option = add(_watch, publishing)
+    option = add(_watch, reading, publishing)
     option("--state", required=True, help="folder for the stream's checkpoint")
     option("--every", help="such as '10 minutes' (default: catch up once and end)")
 
     option = add(_resume)
     option("--store", required=True)
-    option("--name", required=True)
+    option("--name", help="the run to complete (default: the last)")
+
+    add(_withdraw, publishing)("run_id", type=int, help="the number of the run to take back")
+
+    option = add(_unlist)
+    option("--store", required=True)
+    option("entries", nargs="+", help="the entries to take off the word list")
 
     add(_compact)("--store", required=True)
 
@@ -97,6 +107,10 @@ def _policy(options: argparse.Namespace) -> Policy:
     return Policy(now, options.offensive_pct, options.max_age_years, options.strict)
 
 
+def _store(spark: SparkSession, options: argparse.Namespace) -> ReviewStore:
+    return ReviewStore(spark, options.store or f"{options.output}/store")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate a feed, store it, and publish results over the whole history."""
     paths = (options.input, options.schema, options.words, options.output, options.aggregations)
@@ -106,7 +120,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Do a run whenever new files land in the input folder."""
     job = ContinuousRuns(
-        ReviewStore(spark, options.store or f"{options.output}/store"),
+        _store(spark, options),
         options.state,
         options.output,
         options.aggregations,
@@ -122,6 +136,17 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     resume_run(spark, options.store, options.name)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Delete a run's reviews and words, and publish corrected results."""
+    folders = (options.output, options.aggregations)
+    withdraw_run(_store(spark, options), options.run_id, *folders, _policy(options))
+
+
+def _unlist(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take entries off the word list, so that later results no longer mask them."""
+    ReviewStore(spark, options.store).remove_words(options.entries)
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Archive superseded versions and drop resent copies."""
     ReviewStore(spark, options.store).compact()

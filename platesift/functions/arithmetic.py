@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sixteen places hold every digit that a double of 1 or more prints with.
-RATING_DECIMAL = "decimal(22,16)"
-RATING_SUM_DECIMAL = "decimal(32,16)"
-RATING_LIMIT = 10**6
+# What a rating adds to the sums that a mean is made from. Sixteen places hold every digit that a
+# double of 1 or more prints with. A rating too large for that decimal is summed as a double, scaled
+# down so that no sum can overflow.
+_EXACT = "try_cast({0} AS decimal(22,16))"
+_RATING_TERMS = {
+    "rated": "bigint({0} IS NOT NULL)",
+    "rating_sum": f"zeroifnull({_EXACT})",
+    "huge": "bigint(coalesce(abs({0}) >= 1e6, false))",
+    "huge_sum": "if(abs({0}) >= 1e6, {0} / pow(2, 64), 0)",
+}
+RATING_SUMS = tuple(_RATING_TERMS)
+RATING_SUMS_LAYOUT = "rated bigint, rating_sum decimal(32,16), huge bigint, huge_sum double"
 
 
 def truncated_quotient(total: Column, count: Column) -> Column:
@@ -26,16 +34,38 @@ def hundredths(total: Column, count: Column) -> Column:
     return truncated_quotient(total * 200 + count, count * 2)
 
 
-def exact_rating(rating: str = "rating") -> Column:
-    """A rating as the decimal it prints as. Sums of these carry no floating-point error."""
-    return F.col(rating).cast(RATING_DECIMAL)
+def rating_terms(rating: str = "rating") -> dict[str, Column]:
+    """What a rating adds to each of :data:`RATING_SUMS`. Subtracting the terms withdraws it."""
+    return {name: F.expr(term.format(rating)) for name, term in _RATING_TERMS.items()}
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """``total / count`` to two places, halves away from zero; null if ``count`` is 0."""
-    return F.when(count > 0, F.signum(total) * hundredths(F.abs(total), count) / 100)
+def mean_of_sums() -> Column:
+    """The mean from the columns :data:`RATING_SUMS`, as in :func:`average_rating`."""
+    return F.expr(_mean_sql(*RATING_SUMS))
+
+
+def unrounded_mean_of_sums() -> Column:
+    return F.expr(_rough_mean_sql("rated", "rating_sum", "huge_sum"))
 
 
 def average_rating(rating: str = "rating") -> Column:
-    """Aggregate: the exact mean of the non-null ratings, to two places."""
-    return rounded_mean(F.sum(exact_rating(rating)), F.count(rating))
+    """Aggregate: the mean of the non-null ratings to two places, halves away from zero.
+
+    Ratings count as the decimals they print as, so the mean is exact. With a rating of a million or
+    more among them, it has the precision of a double.
+    """
+    return F.expr(average_rating_sql(rating))
+
+
+def average_rating_sql(rating: str = "rating") -> str:
+    return _mean_sql(*(f"sum({term.format(rating)})" for term in _RATING_TERMS.values()))
+
+
+def _mean_sql(rated: str, total: str, huge: str, huge_total: str) -> str:
+    rough = f"round({_rough_mean_sql(rated, total, huge_total)}, 2)"
+    exact = f"signum({total}) * ((abs({total}) * 200 + {rated}) div ({rated} * 2)) / 100"
+    return f"CASE WHEN {huge} > 0 THEN {rough} WHEN {rated} > 0 THEN {exact} END"
+
+
+def _rough_mean_sql(rated: str, total: str, huge_total: str) -> str:
+    return f"try_divide(double({total}), {rated}) + try_divide({huge_total}, {rated}) * pow(2, 64)"

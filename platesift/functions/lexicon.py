@@ -36,7 +36,7 @@ MAX_PHRASES = 100
 
 # Java looks behind by whole code points only if the pattern holds a character beyond U+FFFF.
 # U+10000 is a letter, so listing it changes nothing else.
-_WORD = f"[{WORD_CHARACTERS}\U00010000]"
+WORD_CLASS = f"[{WORD_CHARACTERS}\U00010000]"
 
 _LAST_CASED_CHARACTER = 0x1FFFF
 _SCREENED_CHARACTERS = 3
@@ -106,6 +106,11 @@ class Lexicon:
         return F.expr(f"CASE {branches} ELSE {in_turns} END")
 
 
+def spells_one_of(text: Column, words: Sequence[str]) -> Column:
+    """Whether a text equals one of the words, with case ignored as masking ignores it."""
+    return text.rlike(rf"\A{_choice(words)}\z") if words else F.lit(False)
+
+
 def _effective(entries: Iterable[Entry]) -> Iterator[Entry]:
     """Entries in one case, without those that earlier entries leave nothing to match."""
     plain: set[str] = set()
@@ -137,7 +142,7 @@ def _fold(start: str, steps: Sequence[str]) -> str:
 
 def _mentions(text: str, entries: Sequence[Entry]) -> str:
     words = [entry.word for entry in entries]
-    not_inside_word = f"(?:(?<!{_WORD})|(?!{_WORD}))"
+    not_inside_word = f"(?:(?<!{WORD_CLASS})|(?!{WORD_CLASS}))"
     return f"regexp_like({text}, {quote(_screen(words) + not_inside_word + _choice(words))})"
 
 
@@ -170,8 +175,8 @@ def _taker(form: str, turn: Sequence[Entry]) -> str:
 def _pattern(turn: Sequence[Entry]) -> str:
     """The regex for one phrase or for any number of plain entries."""
     words = [entry.word for entry in turn]
-    start = f"(?<!{_WORD})" if _is_plain(words[0][0]) else f"(?<={_WORD})"
-    rest = f"{_WORD}*+" if _is_plain(words[0][-1]) else f"{_WORD}++"
+    start = f"(?<!{WORD_CLASS})" if _is_plain(words[0][0]) else f"(?<={WORD_CLASS})"
+    rest = f"{WORD_CLASS}*+" if _is_plain(words[0][-1]) else f"{WORD_CLASS}++"
     return _screen(words) + start + _choice(words) + rest
 
 

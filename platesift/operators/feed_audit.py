@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from platesift.functions.instants import is_feed_time, other_form_to_instant, to_feed_time
 from platesift.functions.json_values import JsonValue
+from platesift.functions.schema_document import SchemaDocument
 from platesift.model import FEED_FIELDS, REVIEW_KEY, VERSION_KEY
 from platesift.operators.joins import narrowing, not_in
 from platesift.operators.moderation import moderate
@@ -76,9 +77,7 @@ def _repaired(name: str) -> Column:
     if name == "publishedAt":
         rewritten = F.when(~is_feed_time(value), to_feed_time(other_form_to_instant(value)))
         return F.coalesce(F.concat(F.lit('"'), rewritten, F.lit('"')), as_sent)
-    unquoted = F.regexp_replace(as_sent, _QUOTED_NUMBER, "$1")
-    # A large id is exact only in its column.
-    return unquoted if name == "rating" else F.coalesce(value.cast("string"), unquoted)
+    return F.regexp_replace(as_sent, _QUOTED_NUMBER, "$1")
 
 
 def lost_reviews(feed: DataFrame, history: DataFrame) -> DataFrame:
@@ -108,26 +107,48 @@ def line_fates(
     """
     measured = with_instant(moderate(check_reviews(feed), *word_lists))
     lines = checkpoint(measured.select("line_id", "run_id", "is_valid", *VERSION_KEY, "ratio_pct"))
-    valid = lines.where("is_valid")
-    stored = with_instant(history).select(*VERSION_KEY).transform(narrowing(valid, REVIEW_KEY))
-    arrivals = valid.unionByName(stored, allowMissingColumns=True)
-    versions = first_rows(arrivals, VERSION_KEY, F.asc_nulls_first("line_id"))
-    current = first_rows(versions, REVIEW_KEY, F.desc("published_ts"))
-
+    versions, current = _survivors(lines.where("is_valid"), history)
     destination = (
         F.when(~policy.is_discarded(), "processed_only")
         .when(~policy.is_processed(), "discarded_only")
         .otherwise("processed_and_discarded")
     )
+    return _furthest_fate(lines, versions, current.withColumn("fate", destination), "run_id")
+
+
+def replay_fates(feed: DataFrame, history: DataFrame, schema: SchemaDocument) -> DataFrame:
+    """Each ``line`` with its ``fate`` once the feed has been added to the history under a schema.
+
+    The fates are those of :func:`line_fates`, except that a current line has 'updated' a review of
+    the history or 'inserted' a new one.
+    """
+    checked = with_instant(check_reviews(feed, schema))
+    lines = checkpoint(checked.select("line_id", "line", "is_valid", *VERSION_KEY))
+    versions, current = _survivors(lines.where("is_valid").drop("line"), history)
+    held = versions.where("line_id IS NULL").select(*REVIEW_KEY, F.lit("updated").alias("fate"))
+    current = current.join(held.distinct(), list(REVIEW_KEY), "left").fillna("inserted", ["fate"])
+    return lines.select("line_id", "line").join(_furthest_fate(lines, versions, current), "line_id")
 
+
+def _survivors(valid: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first arrival of each version, and each review's latest. Stored rows have no line."""
+    stored = with_instant(history).select(*VERSION_KEY).transform(narrowing(valid, REVIEW_KEY))
+    arrivals = valid.unionByName(stored, allowMissingColumns=True)
+    versions = first_rows(arrivals, VERSION_KEY, F.asc_nulls_first("line_id"))
+    return versions, first_rows(versions, REVIEW_KEY, F.desc("published_ts"))
+
+
+def _furthest_fate(
+    lines: DataFrame, versions: DataFrame, current: DataFrame, *carried: str
+) -> DataFrame:
     def reached(step: int, rows: DataFrame, fate: Column) -> DataFrame:
-        return rows.select("line_id", "run_id", F.lit(step).alias("step"), fate.alias("fate"))
+        return rows.select("line_id", *carried, F.lit(step).alias("step"), fate.alias("fate"))
 
     return (
         reached(1, lines, F.when(F.col("is_valid"), "duplicate").otherwise("invalid"))
         .union(reached(2, versions, F.lit("superseded")))
-        .union(reached(3, current, destination))
+        .union(reached(3, current, F.col("fate")))
         .where(F.col("line_id").isNotNull())
-        .groupBy("line_id", "run_id")
+        .groupBy("line_id", *carried)
         .agg(F.max_by("fate", "step").alias("fate"))
     )

@@ -62,7 +62,7 @@ def _by_section(
     entries = (Entry(row.id, row.word) for words in word_lists for row in _fetch(words))
     for number, lexicon in enumerate(Lexicon.sections(entries), 1):
         rows = apply(rows, lexicon)
-        if number % SECTIONS_PER_PLAN == 0:
+        if number % SECTIONS_PER_PLAN == 0 and not rows.isStreaming:
             rows = runtime.checkpoint(rows)
     return rows
 

@@ -3,54 +3,70 @@
 Replaying the runs would mask and shuffle the history once for each. Instead, every row is given the
 span of runs in which it was current, and its text is masked once, noting what each entry did to its
 length. The word list only grows at its end, so a run saw exactly the replacements by the entries up
-to its last. Rows are spread over their runs only inside the final partial aggregation.
+to its last. Ratings and lengths are added where a span begins and withdrawn where it ends. Only the
+ages need each run's clock, so only instants are spread over the runs, and only within their span.
+
+A *turn* is a past run's place in the order of runs, from 0.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import islice
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platesift.functions.arithmetic import exact_rating
+from platesift.functions.arithmetic import (
+    RATING_SUMS,
+    mean_of_sums,
+    rating_terms,
+    truncated_quotient,
+)
+from platesift.functions.instants import age_days
 from platesift.functions.text import MASK
-from platesift.model import REVIEW_KEY
-from platesift.operators.columns import literal_records
+from platesift.model import REVIEW_KEY, SUMMARY_FIGURES
+from platesift.operators.joins import broadcast_if_small
 from platesift.operators.masking import with_replacements
-from platesift.operators.summaries import summary_figures
 from platesift.operators.versions import first_rows, with_instant
-from platesift.runtime import iterate
+from platesift.runtime import checkpoint
 
-RUNS_PER_PASS = 1_000
+_SUMS = (*RATING_SUMS, "characters")
 
 
 def summaries_by_run(history: DataFrame, words: DataFrame, runs: DataFrame) -> DataFrame:
     """One summary per run and restaurant, with the rows, the words and the clock of that run."""
-    spans = _current_spans(history, words)
-    run = F.col("run_id")
-    length_then = F.aggregate(
-        "growths",
-        F.col("length"),
-        lambda length, growth: F.when(
-            growth.entry_id <= F.col("last_entry"), length + growth.characters
-        ).otherwise(length),
+    turns = broadcast_if_small(_turns(history, words, runs))
+    clocks = turns.where(F.col("started_at").isNotNull())
+    spans = checkpoint(_current_spans(history.join(turns, "run_id"), words, clocks.count()))
+    entries = words.join(turns, "run_id").selectExpr("id AS entry_id", "turn AS listed")
+
+    so_far = Window.partitionBy("restaurant_id").orderBy("turn")
+    reviews = F.col("review_count")
+    return (
+        _ages(spans, clocks)
+        .unionByName(_changes(spans, broadcast_if_small(entries)), allowMissingColumns=True)
+        .withColumns({name: F.sum(name).over(so_far) for name in _SUMS})
+        .where(reviews.isNotNull())
+        .withColumn("rating_sum", F.col("rating_sum").cast("decimal(32,16)"))
+        .withColumn("average_rating", mean_of_sums())
+        .withColumn("average_review_length", truncated_quotient(F.col("characters"), reviews))
+        .select("run_id", "restaurant_id", *SUMMARY_FIGURES)
     )
-    passes = (
-        spans.select("*", F.inline(some_runs))
-        .where((run >= F.col("since")) & (F.col("until").isNull() | (run < F.col("until"))))
-        .withColumn("review_length", length_then)
-        .groupBy("run_id", "restaurant_id")
-        .agg(*summary_figures(F.timestamp_micros("clock")))
-        for some_runs in _past_runs(history, words, runs)
+
+
+def _turns(history: DataFrame, words: DataFrame, runs: DataFrame) -> DataFrame:
+    """For each run id in use, the first ``turn`` that sees its rows. Past runs have their clock."""
+    stored = checkpoint(history.select("run_id").distinct())
+    past = runs.where(F.col("run_id") <= stored.agg(F.max("run_id")).scalar())
+    earlier = Window.orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
+    return checkpoint(
+        past.unionByName(stored.union(words.select("run_id")), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(F.max("started_at").alias("started_at"))
+        .withColumn("turn", F.count("started_at").over(earlier))
     )
-    return reduce(DataFrame.unionByName, passes)
 
 
-def _current_spans(history: DataFrame, words: DataFrame) -> DataFrame:
-    """Rows that were current from run ``since`` to just before run ``until``, if that is set."""
+def _current_spans(history: DataFrame, words: DataFrame, turns: int) -> DataFrame:
+    """Rows that were current from turn ``since`` to just before turn ``until``, without texts."""
     growths = F.transform(
         "replacements",
         lambda made: F.struct(
@@ -64,7 +80,7 @@ def _current_spans(history: DataFrame, words: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     # Keeping each run's best row first leaves the window at most one row per run and review.
-    best_of_run = first_rows(with_instant(history), (*REVIEW_KEY, "run_id"), *best_first)
+    best_of_run = first_rows(with_instant(history), (*REVIEW_KEY, "turn"), *best_first)
     return (
         with_replacements(best_of_run, words)
         .select(
@@ -72,28 +88,50 @@ def _current_spans(history: DataFrame, words: DataFrame) -> DataFrame:
             "id",
             "published_ts",
             "rating",
-            F.col("run_id").alias("since"),
-            F.length("text").alias("length"),
+            F.col("turn").alias("since"),
+            F.length("text").alias("characters"),
             growths.alias("growths"),
         )
-        .withColumns({"until": F.min("since").over(better_rows), "rating": exact_rating()})
-        .where("until IS NULL OR since < until")
+        .withColumn("until", F.coalesce(F.min("since").over(better_rows), F.lit(turns)))
+        .where("since < until")
+        .drop("id", "review_id")
     )
 
 
-def _past_runs(history: DataFrame, words: DataFrame, runs: DataFrame) -> Iterator[Column]:
-    """The runs up to the history's last, as array literals of bounded length; at least one."""
-    additions = words.groupBy("run_id").agg(F.max("id").alias("last_entry"))
-    past = (
-        runs.select("run_id", F.unix_micros("started_at").alias("clock"))
-        .unionByName(additions, allowMissingColumns=True)
-        .withColumn("last_entry", F.max("last_entry").over(Window.orderBy("run_id")))
-        .where(F.col("clock").isNotNull())
-        .where(F.col("run_id") <= history.agg(F.max("run_id")).scalar())
+def _changes(spans: DataFrame, entries: DataFrame) -> DataFrame:
+    """By how much each restaurant's sums of ratings and lengths change in each turn."""
+    span = ("restaurant_id", "since", "until")
+    terms = (term.alias(name) for name, term in rating_terms().items())
+    masked = (
+        spans.select(*span, F.inline("growths"))
+        .join(entries, "entry_id")
+        .withColumn("since", F.greatest("since", "listed"))
+        .where("since < until")
+        .select(*span, "characters")
+    )
+    both_ends = F.explode(F.create_map("since", F.lit(True), "until", F.lit(False)))
+    signed = (F.when(F.col("begins"), F.col(name)).otherwise(-F.col(name)) for name in _SUMS)
+    return (
+        spans.select(*span, "characters", *terms)
+        .unionByName(masked, allowMissingColumns=True)
+        .select("*", both_ends.alias("turn", "begins"))
+        .groupBy("restaurant_id", "turn")
+        .agg(*(F.sum(amount).alias(name) for amount, name in zip(signed, _SUMS)))
+    )
+
+
+def _ages(spans: DataFrame, clocks: DataFrame) -> DataFrame:
+    """Each restaurant's review count and ages in each run that had seen it."""
+    own_turns = F.explode(F.sequence("since", F.col("until") - 1)).alias("turn")
+    age = age_days(F.col("published_ts"), F.col("started_at"))
+    return (
+        spans.select("restaurant_id", "published_ts", own_turns)
+        .join(clocks, "turn")
+        .groupBy("restaurant_id", "turn", "run_id")
+        .agg(
+            F.count("*").alias("review_count"),
+            F.max(age).alias("age_oldest"),
+            F.min(age).alias("age_newest"),
+            truncated_quotient(F.sum(age), F.count("*")).alias("age_average"),
+        )
     )
-    remaining = (row.asDict() for row in iterate(past, "run_id"))
-    while True:
-        some = list(islice(remaining, RUNS_PER_PASS))
-        yield literal_records(some, "run_id bigint, clock bigint, last_entry bigint")
-        if len(some) < RUNS_PER_PASS:
-            return

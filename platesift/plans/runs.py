@@ -38,7 +38,7 @@ def process_reviews(
     in the discarded output.
     """
     workspace = workspace or new_workspace(spark, "first-run")
-    return published_figures(spark, _run_all_waiting(Warehouse(spark, data_dir), workspace, policy))
+    return published_figures(spark, run_all_waiting(Warehouse(spark, data_dir), workspace, policy))
 
 
 def write_run_outputs(
@@ -52,7 +52,7 @@ def write_run_outputs(
     Returns each of the five outputs with its number of lines and the stamp that it lies under.
     """
     workspace = workspace or new_workspace(spark, "first-run")
-    run = _run_all_waiting(Warehouse(spark, data_dir), workspace, policy)
+    run = run_all_waiting(Warehouse(spark, data_dir), workspace, policy)
     counts = (
         run.outputs(spark)
         .read_lines(dataset, run.key)
@@ -77,7 +77,7 @@ def process_reviews_with_history(
     workspace = workspace or new_workspace(spark, "later-run")
     tables = Warehouse(spark, data_dir)
     tables.open_store(f"{workspace}/store")
-    run = _run_all_waiting(tables, workspace, policy)
+    run = run_all_waiting(tables, workspace, policy)
     processed, discarded = (
         run.outputs(spark).read_reviews(route, run.key).select(F.lit(route).alias("dataset"), "*")
         for route in _ROUTES
@@ -155,7 +155,8 @@ def published_figures(spark: SparkSession, run: Run) -> DataFrame:
     return figures.fillna(0, [f"{route}_count" for route in _ROUTES])
 
 
-def _run_all_waiting(tables: Warehouse, workspace: str, policy: Policy) -> Run:
+def run_all_waiting(tables: Warehouse, workspace: str, policy: Policy) -> Run:
+    """Do one run on the workspace's store, with all waiting lines and words as its input."""
     paths = (*_export(tables.feed, tables.word_lines, workspace), *output_paths(workspace))
     return runs.process_reviews(tables.spark, *paths, store=f"{workspace}/store", policy=policy)
 

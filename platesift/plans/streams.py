@@ -58,7 +58,7 @@ def stream_new_versions(
     workspace = workspace or new_workspace(spark, "new-versions")
     job = feeds.NewVersions(spark, workspace, tables.reviews)
     replay_rows(job, tables.feed, "line_id")
-    return job.table.read().drop("published_ts")
+    return job.table.read()
 
 
 def stream_offensive_alerts(
@@ -114,7 +114,7 @@ def stream_latest_version(
     """
     job = reviews.LatestVersions(spark, workspace or new_workspace(spark, "latest-versions"))
     replay_rows(job, Warehouse(spark, data_dir).reviews, "id")
-    return job.table.read()
+    return job.versions()
 
 
 def stream_restaurant_ratings(

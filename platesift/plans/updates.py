@@ -15,12 +15,24 @@ from platesift.operators.joins import narrowing
 from platesift.operators.moderation import as_ratio, processed_changes
 from platesift.operators.validation import valid_reviews
 from platesift.plans.defaults import REPORTING_POLICY, report_outputs
-from platesift.plans.feeds import load_lexicon
+from platesift.plans.feeds import load_lexicon, load_reviews
 from platesift.policy import Policy
 from platesift.runtime import new_workspace
 from platesift.sources import files, records
+from platesift.sources.store import ReviewStore
+from platesift.sources.views import define_views, register_views
 from platesift.sources.warehouse import Warehouse
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_READING = """
+    SELECT :name AS reading, *
+    FROM restaurant_summary JOIN (
+        SELECT restaurant_id,
+               count_if(swear_word_ratio >= review_offensive_pct / 100) AS offensive_count,
+               count_if(is_outdated) AS outdated_count
+        FROM current_reviews GROUP BY restaurant_id
+    ) USING (restaurant_id)"""
+
 
 def upsert_current_reviews(
     spark: SparkSession, data_dir: str, workspace: str | None = None
@@ -71,12 +83,12 @@ def remask_after_lexicon_update(
     """
     workspace = workspace or new_workspace(spark, "remasked-reviews")
     store = Warehouse(spark, data_dir).open_store(f"{workspace}/store")
-    before = store.refresh_current().select(*REVIEW_KEY, F.col("ratio_pct").alias("old_pct"))
-    version = store.current.version()
+    store.refresh_current()
     load_lexicon(spark, data_dir, workspace)
     store.refresh_current()
 
-    changed = store.current.changed_since(version)
+    changed = store.current.changed_since(1)
+    before = store.current.read(version=1).select(*REVIEW_KEY, F.col("ratio_pct").alias("old_pct"))
     before = before.transform(narrowing(changed, REVIEW_KEY))
     return changed.join(before, list(REVIEW_KEY)).select(
         *REVIEW_KEY,
@@ -133,3 +145,34 @@ def refresh_outdated_reviews(
         .where(policy.is_outdated() & ~was.is_outdated())
         .select(*REVIEW_KEY, "published_at", effect.alias("effect"))
     )
+
+
+def live_store_views(
+    spark: SparkSession,
+    data_dir: str,
+    policy: Policy = REPORTING_POLICY,
+    workspace: str | None = None,
+    elapsed: timedelta = timedelta(days=60),
+) -> DataFrame:
+    """Query a store's SQL views before all that waits is loaded, and from a new session after it.
+
+    The views are defined once, and nothing is published. The first ``reading`` is taken ``elapsed``
+    before the policy's clock. Returns each restaurant's summary in both, with its offensive and its
+    outdated reviews.
+    """
+    workspace = workspace or new_workspace(spark, "live-views")
+    store = Warehouse(spark, data_dir).open_store(f"{workspace}/store")
+    define_views(store)
+
+    def take_reading(name: str, reader: Policy) -> DataFrame:
+        session, path = spark.newSession(), f"{workspace}/readings/{name}"
+        session.conf.set(_SHUFFLE_PARTITIONS, spark.conf.get(_SHUFFLE_PARTITIONS))
+        register_views(ReviewStore(session, store.path), reader)
+        reading = session.sql(_READING, args={"name": name})
+        files.publish(spark, path, reading.write.parquet)
+        return spark.read.schema(reading.schema).parquet(path)
+
+    before = take_reading("before", replace(policy, now=policy.now - elapsed))
+    load_reviews(spark, data_dir, workspace)
+    load_lexicon(spark, data_dir, workspace)
+    return before.union(take_reading("after", policy))

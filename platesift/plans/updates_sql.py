@@ -46,3 +46,13 @@ AGED_OUT_REVIEWS = f"""{WITH}
 SELECT restaurant_id, review_id, published_at,
        if(offensive, 'leaves_processed', 'joins_discarded') AS effect
 FROM current WHERE outdated AND ts >= TIMESTAMP '2023-03-01 00:00:00'"""
+
+READINGS_OF_THE_VIEWS = f"""{WITH}
+SELECT 'before' AS reading, restaurant_id, {summary_figures("TIMESTAMP '2024-02-01 00:00:00'")},
+       count(*) FILTER (offensive) AS offensive_count,
+       count(*) FILTER (ts < TIMESTAMP '2023-02-01 00:00:00') AS outdated_count
+FROM current GROUP BY restaurant_id
+UNION ALL
+SELECT 'after', restaurant_id, {summary_figures()},
+       count(*) FILTER (offensive), count(*) FILTER (outdated)
+FROM after_all GROUP BY restaurant_id"""

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from platesift.functions.instants import instant
 
+STAMP_FORMAT = "%Y%m%d_%H%M%S"
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -38,7 +40,7 @@ class Policy:
     @property
     def stamp(self) -> str:
         """The clock in UTC, as it appears in the names of output folders."""
-        return self.now.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
+        return self.now.astimezone(timezone.utc).strftime(STAMP_FORMAT)
 
     @property
     def cutoff(self) -> datetime:

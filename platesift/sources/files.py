@@ -6,8 +6,8 @@ Publishing relies on renames being atomic, as Structured Streaming's checkpoints
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -30,6 +30,35 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def listing(spark: SparkSession, pattern: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of each file that Spark reads for a path or glob."""
+    system, location = _locate(spark, pattern)
+    found, waiting = [], list(system.globStatus(location) or ())
+    while waiting:
+        status = waiting.pop()
+        path = status.getPath()
+        if is_hidden(name := path.toString()):
+            continue
+        if status.isDirectory():
+            waiting += system.listStatus(path)
+        else:
+            found.append((name, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers skip this file or folder without a word."""
+    name = path.rstrip("/").rpartition("/")[2]
+    is_marked = name.startswith(".") or (name.startswith("_") and "=" not in name)
+    return (is_marked and name not in (".", "..")) or name.endswith("._COPYING_")
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
     system, location = _locate(spark, path)
@@ -79,6 +108,18 @@ def publish(spark: SparkSession, path: str, write: Callable[[str], object]) -> N
         raise
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that nothing else knows of. It is removed when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that must still be free."""
     system, location = _locate(spark, target)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platesift.operators.joins import broadcast_if_small
-from platesift.runtime import iterate
+from platesift.runtime import checkpoint, iterate
 from platesift.sources import files
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -19,6 +19,8 @@ def read_lines(spark: SparkSession, path: str, folders: str | None = None) -> Da
     Besides ``line``, a row has the columns that :func:`number_lines` needs. If the files lie in
     ``name=value`` folders, ``folders`` declares those as further columns, like 'run_id bigint'.
     """
+    if files.is_hidden(path):
+        raise ValueError(f"Spark would skip {path}; give it a name that does not start with _ or .")
     if folders is None:
         return _with_origin(spark.read.text(path, recursiveFileLookup=True))
     return _with_origin(spark.read.schema(f"value string, {folders}").text(path))
@@ -47,7 +49,7 @@ def number_lines(lines: DataFrame, *folders: str) -> DataFrame:
     ``lines`` may have been filtered since they were read, but not shuffled. They are gone through
     twice, and must be cached or checkpointed so that the files are split alike both times.
     """
-    counted = lines.withColumn("_row", F.monotonically_increasing_id())
+    counted = with_place(lines)
     in_order = Window.orderBy(*folders, _natural_order(F.col("file")), *_SPLIT)
     lines_before = F.sum("_lines").over(in_order) - F.col("_lines")
     shifts = (
@@ -55,10 +57,21 @@ def number_lines(lines: DataFrame, *folders: str) -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first"))
         .select(*_SPLIT, (lines_before - F.col("_first") + 1).alias("_shift"))
     )
-    numbered = counted.join(broadcast_if_small(shifts), _SPLIT)
+    numbered = counted.join(broadcast_if_small(checkpoint(shifts)), _SPLIT)
     return numbered.select(*lines.columns, (F.col("_row") + F.col("_shift")).alias("position"))
 
 
+def with_place(lines: DataFrame) -> DataFrame:
+    """Note each line's place in its file split. The lines must not have been shuffled."""
+    return lines.withColumn("_row", F.monotonically_increasing_id())
+
+
+def in_file_order(placed: DataFrame) -> DataFrame:
+    """Sort lines that have their :func:`with_place`, so that they are written in their order."""
+    named = placed.select("line", *_SPLIT, "_row", _natural_order(F.col("file")).alias("_name"))
+    return named.orderBy("_name", *_SPLIT, "_row").select("line")
+
+
 def _natural_order(name: Column) -> Column:
     """A sort key that puts ``part-9`` before ``part-10``, by padding numbers to equal width."""
     padded = F.regexp_replace(name, r"\d+", "0" * 20 + "$0")

@@ -34,6 +34,15 @@ class Outputs:
     def has(self, run: RunKey, datasets: Sequence[str] = DATASETS) -> bool:
         return all(files.exists(self.spark, self.path(dataset, run)) for dataset in datasets)
 
+    def runs(self, dataset: str) -> list[RunKey]:
+        """The runs that have published a dataset."""
+        root = self._roots[dataset]
+        return [
+            RunKey(stamp.removeprefix("run_stamp="), int(number.removeprefix("run_id=")))
+            for stamp in files.children(self.spark, root)
+            for number in files.children(self.spark, f"{root}/{stamp}")
+        ]
+
     def write_lines(self, dataset: str, run: RunKey, lines: DataFrame) -> None:
         """Publish 'valid' or 'invalid' lines, verbatim."""
         write_lines(lines, self.path(dataset, run))

@@ -13,12 +13,15 @@ from platesift.policy import Policy
 from platesift.sources import files
 from platesift.sources.outputs import Outputs, RunKey
 
+STATES = ("finished", "withdrawn")
+
 
 @dataclass(frozen=True)
 class Run:
     """One run of the whole job. Submitting its ``name`` again means the same run.
 
-    A run without a ``feed`` path got its lines from a stream.
+    ``inputs`` is a fingerprint of the names, sizes and times of its input files. A run without a
+    ``feed`` path got its lines from a stream, or withdrew another run.
     """
 
     name: str
@@ -29,6 +32,7 @@ class Run:
     output: str
     aggregations: str
     policy: Policy
+    inputs: str = ""
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[\w.-]+", self.name):
@@ -38,6 +42,10 @@ class Run:
     def key(self) -> RunKey:
         return RunKey(self.policy.stamp, self.run_id)
 
+    @property
+    def paths(self) -> tuple[str | None, ...]:
+        return self.feed, self.schema, self.word_list, self.output, self.aggregations
+
     def outputs(self, spark: SparkSession) -> Outputs:
         return Outputs(spark, self.output, self.aggregations)
 
@@ -58,6 +66,20 @@ class RunLog:
         text = json.dumps(asdict(run), default=datetime.isoformat, indent=2)
         files.write_text(self.spark, f"{self.path}/{run.run_id}_{run.name}", text)
 
+    def mark(self, run_id: int, state: str) -> None:
+        """Note for good that a run is in one of ``STATES``, whatever becomes of its outputs."""
+        files.write_text(self.spark, f"{self.path}/_{state}/{run_id}", "")
+
+    def is_marked(self, run_id: int, state: str) -> bool:
+        return files.exists(self.spark, f"{self.path}/_{state}/{run_id}")
+
+    def copy_to(self, other: RunLog) -> None:
+        for name, run_id in self.ids().items():
+            other.add(self.find(name))
+            for state in STATES:
+                if self.is_marked(run_id, state):
+                    other.mark(run_id, state)
+
     def last(self) -> Run | None:
         """The run with the highest number."""
         ids = self.ids()

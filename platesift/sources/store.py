@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platesift.functions.lexicon import spells_one_of
+from platesift.functions.text import MASK, digest
 from platesift.model import HISTORY_LAYOUT, REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY, WORD_LAYOUT
+from platesift.operators.joins import broadcast_if_small, lookup
 from platesift.operators.masking import without_repeats, word_entries
 from platesift.operators.moderation import current_reviews, moderate, remasked
 from platesift.operators.versions import (
@@ -14,7 +19,7 @@ from platesift.operators.versions import (
     version_timeline,
     with_instant,
 )
-from platesift.runtime import cached
+from platesift.runtime import cached, checkpoint
 from platesift.sources.lines import number_lines
 from platesift.sources.run_log import RunLog
 from platesift.sources.tables import KeyedTable, Table
@@ -41,7 +46,7 @@ class ReviewStore:
         self.reviews = Table(spark, f"{path}/reviews", HISTORY_LAYOUT)
         self.words = Table(spark, f"{path}/words", WORD_LAYOUT)
         self.archive = Table(spark, f"{path}/archive", HISTORY_LAYOUT)
-        self.current = KeyedTable(spark, f"{path}/current", _CURRENT_LAYOUT, REVIEW_KEY, slack=0)
+        self.current = KeyedTable(spark, f"{path}/current", _CURRENT_LAYOUT, REVIEW_KEY)
         self.runs = RunLog(spark, f"{path}/runs")
 
     def next_run_id(self) -> int:
@@ -65,24 +70,48 @@ class ReviewStore:
         """Bring ``current`` up to date with the reviews and words, and return it.
 
         After the first time only the news are worked through: new rows are compared with the
-        reviews they touch, and held texts are masked further with the new entries alone.
+        reviews they touch, and held texts are masked further with the new entries alone. When
+        entries have gone, the texts with a mask are masked anew. When rows have gone, all is
+        rebuilt.
         """
-        label = f"{self.reviews.version()}_{self.words.version()}"
+        label = self._versions()
         applied = [change.label for change in self.current.changes()]
-        if not applied:
+        if label in applied:
+            return self.current.read()
+        reviews_seen, words_seen = map(int, (applied or ["0_0"])[-1].split("_"))
+        removals = [
+            *self.reviews.replacements_since(reviews_seen),
+            *self.words.replacements_since(words_seen),
+        ]
+        if applied and all(removal.startswith("compacted_") for removal in removals):
+            self._take_in_news(reviews_seen, words_seen, label)
+        elif applied and label == f"{reviews_seen}_{words_seen + 1}":
+            self.current.upsert(self._unmasked(), label)
+        else:
             self.current.replace(current_reviews(self.reviews.read(), self.words.read()), label)
-        elif label not in applied:
-            reviews_seen, words_seen = map(int, applied[-1].split("_"))
-            columns = self.current.schema.names
-            with cached(latest_version(self.reviews.changed_since(reviews_seen))) as incoming:
-                arrived = superseding(incoming, self.current.near(incoming))
-                changed = moderate(arrived, self.words.read()).select(columns)
-                if self.words.version() > words_seen:
-                    reworded = remasked(self.current.read(), self._entries_new_since(words_seen))
-                    changed = latest_version(changed.union(reworded.select(columns)))
-                self.current.upsert(changed, label)
         return self.current.read()
 
+    def _versions(self) -> str:
+        return f"{self.reviews.version()}_{self.words.version()}"
+
+    def _take_in_news(self, reviews_seen: int, words_seen: int, label: str) -> None:
+        columns = self.current.schema.names
+        with cached(latest_version(self.reviews.changed_since(reviews_seen))) as incoming:
+            arrived = superseding(incoming, self.current.near(incoming))
+            changed = moderate(arrived, self.words.read()).select(columns)
+            if self.words.version() > words_seen:
+                reworded = remasked(self.current.read(), self._entries_new_since(words_seen))
+                changed = latest_version(changed.union(reworded.select(columns)))
+            self.current.upsert(changed, label)
+
+    def _unmasked(self) -> DataFrame:
+        """The current reviews whose text is another under a word list that has lost entries."""
+        masked = self.current.read().where(F.col("text").contains(MASK))
+        suspects = checkpoint(masked.select("id", digest(F.col("text")).alias("held")))
+        originals = self.reviews.read().join(broadcast_if_small(suspects), "id")
+        anew = moderate(with_instant(originals), self.words.read())
+        return anew.where(digest(F.col("text")) != F.col("held"))
+
     def _entries_new_since(self, version: int) -> DataFrame:
         """The words added after a version, except those that were listed already."""
         firsts = without_repeats(self.words.read())
@@ -103,6 +132,52 @@ class ReviewStore:
             self.archive.append(superseded.join(archived, list(VERSION_KEY), "left_anti"), label)
             self.reviews.replace(versions.where("valid_to IS NULL"), label)
 
+    def remove_words(self, entries: Sequence[str]) -> None:
+        """Take entries off the word list, in any case and with repeats, and update ``current``."""
+        self.refresh_current()
+        _delete(self.words, spells_one_of(F.col("word"), entries))
+        self.refresh_current()
+
+    def withdraw(self, run_id: int) -> None:
+        """Delete a run's reviews and words. Versions that it pushed into the archive come back.
+
+        Resent copies that a compaction has dropped cannot take the place of a deleted row.
+        """
+        own = F.col("run_id") == run_id
+        live, archived = self.reviews.read(), self.archive.read()
+        if self.archive.version() and not live.where(own).isEmpty():
+            bereft = live.where(own).select(*REVIEW_KEY).distinct()
+            earlier = lookup(archived.where(~own), bereft, REVIEW_KEY, "left_semi")
+            self.reviews.append(latest_version(earlier), f"restored_{run_id}")
+        restored = self.reviews.appended(f"restored_{run_id}").select("id")
+        if self.archive.version() and not self.archive.has(f"withdrawn_{run_id}"):
+            staying = archived.where(~own).join(broadcast_if_small(restored), "id", "left_anti")
+            self.archive.replace(staying, f"withdrawn_{run_id}")
+        _delete(self.reviews, own)
+        _delete(self.words, own)
+
+    def copy_without(self, reviews: DataFrame, path: str) -> ReviewStore:
+        """A store at ``path`` like this one, but without any row of these distinct reviews."""
+        copy = ReviewStore(self.spark, path)
+        if copy.reviews.version() and not copy.reviews.has("copied"):
+            raise ValueError(f"{path} already holds another store")
+
+        def others(rows: DataFrame) -> DataFrame:
+            return lookup(rows, reviews, REVIEW_KEY, "left_anti")
+
+        copy.reviews.replace(others(self.reviews.read()), "copied")
+        copy.archive.replace(others(self.archive.read()), "copied")
+        copy.words.replace(self.words.read(), "copied")
+        copy.current.replace(others(self.refresh_current()), "1_1")
+        self.runs.copy_to(copy.runs)
+        return copy
+
+
+def _delete(table: Table, condition: Column) -> None:
+    rows = table.read()
+    if not rows.where(condition).isEmpty():
+        table.replace(rows.where(~condition), f"reduced_{table.version()}")
+
 
 def _numbered(rows: DataFrame, last_id: int) -> DataFrame:
     return number_lines(rows, "run_id").withColumn("id", F.col("position") + last_id)

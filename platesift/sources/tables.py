@@ -7,6 +7,7 @@ table has one writer at a time; readers need no coordination, since no folder ev
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 from typing import NamedTuple
@@ -17,15 +18,18 @@ from pyspark.sql.types import StructType
 
 from platesift.operators import joins
 from platesift.sources import files
+from platesift.sources.buckets import read_bucketed, write_bucketed
 
+MAX_LOOSE_PARTS = 100
 MAX_PENDING_UPSERTS = 200
 
 
 class Change(NamedTuple):
     """One folder of a table.
 
-    Its ``kind`` says what it holds: a 'part' has further rows, a 'full' one new content, a 'merged'
-    one the unchanged content in one piece, and a 'link' the path of content that lies elsewhere.
+    Its ``kind`` says what it holds: a 'part' has further rows, a 'packed' one the rows of the parts
+    just before it, a 'full' one new content, a 'merged' one the unchanged content in one piece, and
+    a 'link' the path of content that lies elsewhere.
     """
 
     number: int
@@ -33,18 +37,27 @@ class Change(NamedTuple):
     label: str
 
 
-def _from_last_complete(changes: list[Change]) -> list[Change]:
-    complete = [at for at, change in enumerate(changes) if change.kind != "part"]
-    return changes[max(complete, default=0) :]
+_ADOPTION = Change(1, "link", "adopted")
+
+
+def _in_force(changes: list[Change]) -> list[Change]:
+    """The changes that no later one has made redundant."""
+    complete = [at for at, change in enumerate(changes) if change.kind not in ("part", "packed")]
+    packed = max((change.number for change in changes if change.kind == "packed"), default=0)
+    later = changes[max(complete, default=0) :]
+    return [change for change in later if change.kind != "part" or change.number > packed]
 
 
 class Table:
-    """A table that can be appended to or replaced as a whole."""
+    """A table that can be appended to or replaced as a whole. Each file is sorted by ``keys``."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: str, keys: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(layout)
+        self.keys = list(keys)
 
     def changes(self) -> list[Change]:
         """All changes so far, oldest first."""
@@ -58,9 +71,9 @@ class Table:
         """The number of the latest change; 0 for a table that does not exist yet."""
         return max((change.number for change in self.changes()), default=0)
 
-    def read(self) -> DataFrame:
-        """The table's rows as they are now; later changes do not show in the result."""
-        return self._combined(self._live())
+    def read(self, version: float = math.inf) -> DataFrame:
+        """The rows as they are now, or were at a :meth:`version`. Later changes do not show."""
+        return self._combined(_in_force([c for c in self.changes() if c.number <= version]))
 
     def changed_since(self, version: int) -> DataFrame:
         """Those of the table's rows that were written after a :meth:`version`.
@@ -69,13 +82,27 @@ class Table:
         """
         later = [change for change in self.changes() if change.number > version]
         if later and later[-1].number == version + len(later):
-            later = [change for change in later if change.kind != "merged"]
-        return self._combined(_from_last_complete(later))
+            later = [change for change in later if change.kind not in ("merged", "packed")]
+        return self._combined(_in_force(later))
+
+    def replacements_since(self, version: int) -> list[str]:
+        """The labels under which the content was replaced after a :meth:`version`."""
+        return [c.label for c in self.changes() if c.kind == "full" and c.number > version]
+
+    def appended(self, label: str) -> DataFrame:
+        """The rows that were appended under a label."""
+        return self._load([change for change in self.changes() if change.label == label][:1])
 
     def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows. Columns that the table does not have are left out."""
+        """Add rows. Columns that the table does not have are left out.
+
+        Many parts in a row are packed into one, so each row is written again at most once.
+        """
         if not self.has(label):
             self._commit("part", label, rows)
+            loose = [change for change in self._live() if change.kind == "part"]
+            if len(loose) >= MAX_LOOSE_PARTS:
+                self._commit("packed", label, self._load(loose).hint("rebalance"))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows``, which may be computed from the table itself, its whole content."""
@@ -90,12 +117,15 @@ class Table:
 
     def adopt(self, location: str) -> None:
         """Start the table from existing Parquet data, which is read in place and never changed."""
-        link = self._path_of(Change(1, "link", "adopted"))
         if not self.version():
-            files.write_text(self.spark, link, location)
-        elif not self.has("adopted") or files.read_text(self.spark, link) != location:
+            files.write_text(self.spark, self._path_of(_ADOPTION), location)
+        elif self.adopted_path() != location:
             raise ValueError(f"{self.path} already has other content")
 
+    def adopted_path(self) -> str | None:
+        link = self._path_of(_ADOPTION)
+        return files.read_text(self.spark, link) if files.exists(self.spark, link) else None
+
     def latest(self, column: str, if_empty: int = 0) -> int:
         """The greatest value of a column that never falls from change to change."""
         for change in reversed(self._live()):
@@ -111,7 +141,7 @@ class Table:
         return [self._path_of(change) for change in obsolete if change.kind != "link"]
 
     def _live(self) -> list[Change]:
-        return _from_last_complete(self.changes())
+        return _in_force(self.changes())
 
     def _combined(self, changes: Sequence[Change]) -> DataFrame:
         return self._load(changes)
@@ -132,35 +162,36 @@ class Table:
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
         path = self._path_of(Change(self.version() + 1, kind, label))
-        files.publish(self.spark, path, lambda to: self._write_files(rows.to(self.schema), to))
+        rows = rows.to(self.schema)
+        files.publish(self.spark, path, lambda to: self._write_files(rows, to, kind))
 
     def _read_files(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write_files(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+    def _write_files(self, rows: DataFrame, path: str, kind: str) -> None:
+        (rows.sortWithinPartitions(self.keys) if self.keys else rows).write.parquet(path)
 
 
 class KeyedTable(Table):
     """A table in which new rows replace those with the same key.
 
-    An upsert writes only its own rows, and readers leave out the rows that it has replaced. That
-    needs no shuffle while the upserted keys are few enough to broadcast. Beyond that, the upserts
-    are merged into the table once they reach the share ``slack`` of it, which keeps the rewriting
-    in proportion to the changes. A table that is read whole after every upsert does best with 0.
+    An upsert writes only its own rows, and readers leave out the rows that it has replaced. The
+    base is never shuffled for that: few upserted keys are broadcast, and many are shuffled to its
+    buckets. Many upserted rows are merged into it once they reach the share ``slack`` of it, which
+    keeps the rewriting in proportion to the changes.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, layout: str, keys: Sequence[str], slack: float = 0.5
     ) -> None:
-        super().__init__(spark, path, layout)
-        self.keys = list(keys)
+        super().__init__(spark, path, layout, keys)
         self._slack = slack
         self._row_count = lru_cache(maxsize=4)(lambda *changes: self._load(changes).count())
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content for their keys. A key may have several rows."""
-        self.append(rows, label)
+        if not self.has(label):
+            self._commit("part" if self.version() else "full", label, rows)
         base, *upserts = self._live()
         is_outgrown = (
             not self._fit_broadcast(upserts)
@@ -189,12 +220,21 @@ class KeyedTable(Table):
         number = F.substring_index(folder, "-", 1).cast("int")
         newer = narrow(self._load(upserts).withColumn("_change", number))
         last = newer.groupBy(self.keys).agg(F.max("_change").alias("_last"))
+        held = None
         if self._fit_broadcast(upserts):
             last = F.broadcast(last)
+        else:
+            held = read_bucketed(self.spark, self._path_of(base), self.schema, self.keys)
         if len(upserts) > 1:
             newer = newer.join(last, self.keys).where("_change = _last")
-        untouched = narrow(self._load([base])).join(last, self.keys, "left_anti")
+        untouched = narrow(held or self._load([base])).join(last, self.keys, "left_anti")
         return untouched.select(self.schema.names).union(newer.select(self.schema.names))
 
+    def _write_files(self, rows: DataFrame, path: str, kind: str) -> None:
+        if kind == "part":
+            super()._write_files(rows, path, kind)
+        else:
+            write_bucketed(rows, path, self.keys)
+
     def _fit_broadcast(self, upserts: Sequence[Change]) -> bool:
         return not upserts or self._row_count(*upserts) <= joins.BROADCAST_ROWS

@@ -17,6 +17,8 @@ LAYOUTS = {
     "feed_runs": "run_id bigint, started_at timestamp",
     "review_schemas": "schema_name string, schema_json string",
     "review_verdicts": "stored_id bigint, is_offensive boolean, decided_at timestamp",
+    "review_lookups": "lookup_id bigint, restaurant_id bigint, review_id bigint, as_of timestamp",
+    "erasure_requests": "request_id bigint, restaurant_id bigint, review_id bigint",
 }
 
 # Spark does not split files more finely than the first; the second is enough to keep a task busy.
@@ -86,6 +88,16 @@ class Warehouse:
         """Moderators' decisions on stored rows."""
         return self.table("review_verdicts")
 
+    @property
+    def lookups(self) -> DataFrame:
+        """Questions about what a review said at some instant."""
+        return self.table("review_lookups")
+
+    @property
+    def erasure_requests(self) -> DataFrame:
+        """Reviews whose authors demand their removal."""
+        return self.table("erasure_requests")
+
     def open_store(self, path: str) -> ReviewStore:
         """A store at ``path`` that continues from these reviews and words without copying them."""
         store = ReviewStore(self.spark, path)

@@ -8,20 +8,20 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platesift.batch.runs import ingest, publish, read_schema
+from platesift.batch.runs import conclude, finish_open_run, ingest, read_schema
 from platesift.functions.schema_document import SchemaDocument
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
-from platesift.operators.joins import not_in
 from platesift.operators.moderation import as_ratio, moderate
 from platesift.operators.validation import STANDARD_SCHEMA, check_reviews, valid_reviews
-from platesift.operators.versions import first_rows, with_instant
+from platesift.operators.versions import with_instant
 from platesift.policy import Policy
 from platesift.runtime import cached, in_parallel
+from platesift.sources import files
 from platesift.sources.lines import write_lines
 from platesift.sources.run_log import Run
 from platesift.sources.store import ReviewStore
 from platesift.sources.tables import Table
-from platesift.streaming.job import StreamJob
+from platesift.streaming.job import ContestJob, StreamJob
 
 
 class ContinuousRuns(StreamJob):
@@ -52,11 +52,12 @@ class ContinuousRuns(StreamJob):
         store = self._store
         run = store.runs.find(label)
         if run is None:
+            finish_open_run(store)
             now = self._policy.now if self._fixed_clock else datetime.now(timezone.utc)
             run = Run(label, store.next_run_id(), *self._paths, replace(self._policy, now=now))
             store.runs.add(run)
         ingest(store, run, batch, self._schema)
-        publish(store.refresh_current(), run.outputs(self.spark), run.key, run.policy)
+        conclude(store, run)
 
 
 class FeedValidation(StreamJob):
@@ -91,28 +92,43 @@ class FeedValidation(StreamJob):
         return tallies.groupBy("run_id", "outcome").agg(F.sum("count").alias("line_count"))
 
 
-class NewVersions(StreamJob):
+class NewVersions(ContestJob):
     """Appends to ``table`` each valid line whose version is not in ``history`` and not streamed.
 
-    The table is also the job's memory. ``dropDuplicates`` would not do, because among the copies in
-    one micro-batch it keeps any, not the one with the lowest ``line_id``.
+    The history's keys enter the state once, with the first micro-batch. ``dropDuplicates`` would
+    not do, because among the copies in one batch it keeps any, not the one with the lowest
+    ``line_id``.
     """
 
+    arrival = "line_id"
+
     def __init__(self, spark: SparkSession, path: str, history: DataFrame) -> None:
         super().__init__(spark, path)
         self._stored = with_instant(history).select(*VERSION_KEY)
-        layout = f"line_id bigint, {REVIEW_LAYOUT}, published_ts timestamp"
-        self.table = Table(spark, f"{path}/versions", layout)
+        self.table = Table(spark, f"{path}/versions", f"line_id bigint, {REVIEW_LAYOUT}")
+
+    def entrants(self, stream: DataFrame) -> DataFrame:
+        return with_instant(valid_reviews(stream))
+
+    def standings(self, entrants: DataFrame) -> DataFrame:
+        path = f"{self.path}/stored_keys"
+        files.publish(self.spark, path, self._stored.write.parquet)
+        stored = self.spark.readStream.schema(self._stored.schema).parquet(path)
+        winner = F.when(F.bool_and(F.col("line_id").isNotNull()), F.min("line_id"))
+        keys = entrants.select(*VERSION_KEY, "line_id").unionByName(
+            stored, allowMissingColumns=True
+        )
+        return keys.groupBy(*VERSION_KEY).agg(winner.alias("winner")).where("winner IS NOT NULL")
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        seen = self._stored.union(self.table.read().select(*VERSION_KEY))
-        with cached(first_rows(with_instant(valid_reviews(batch)), VERSION_KEY, "line_id")) as sent:
-            self.table.append(not_in(seen, sent, VERSION_KEY), label)
+    def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
+        self.table.append(winners, label)
 
 
-class OffensiveAlerts(StreamJob):
+class OffensiveAlerts(ContestJob):
     """Appends to ``table`` the first offensive line of each review, masked."""
 
+    arrival = "line_id"
+
     def __init__(self, spark: SparkSession, path: str, words: DataFrame, policy: Policy) -> None:
         super().__init__(spark, path)
         self._words = words
@@ -124,11 +140,14 @@ class OffensiveAlerts(StreamJob):
             " swear_word_ratio double",
         )
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        offensive = moderate(valid_reviews(batch), self._words).where(self._policy.is_offensive())
-        with cached(first_rows(offensive, REVIEW_KEY, "line_id")) as alerts:
-            fresh = not_in(self.table.read(), alerts, REVIEW_KEY)
-            self.table.append(fresh.withColumn("swear_word_ratio", as_ratio()), label)
+    def entrants(self, stream: DataFrame) -> DataFrame:
+        return moderate(valid_reviews(stream), self._words).where(self._policy.is_offensive())
+
+    def standings(self, entrants: DataFrame) -> DataFrame:
+        return entrants.groupBy(*REVIEW_KEY).agg(F.min("line_id").alias("winner"))
+
+    def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
+        self.table.append(winners.withColumn("swear_word_ratio", as_ratio()), label)
 
 
 class LexiconUpdates(StreamJob):

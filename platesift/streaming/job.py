@@ -7,6 +7,15 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platesift.runtime import cached, default_settings
+
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its checkpoint and its tables below ``path``.
@@ -40,3 +49,43 @@ class StreamJob(ABC):
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in one micro-batch. Repeating it, even after a partial attempt, must be harmless."""
+
+
+class ContestJob(StreamJob):
+    """A job in which the rows with one key compete, and Spark's state store remembers who leads.
+
+    Rows arrive in the order of their unique ``arrival`` column. The state holds only a few numbers
+    per key, among them the ``winner``'s arrival, and a micro-batch looks up only its own keys. The
+    rows themselves reach the batch beside the state's updates, so no text is ever kept as state.
+    Nothing expires, so the state goes to RocksDB unless the session has chosen a store.
+    """
+
+    output_mode = "update"
+    arrival = "id"
+
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = self.entrants(stream)
+        both = rows.unionByName(self.standings(rows), allowMissingColumns=True)
+        with default_settings(self.spark, _STATE_DEFAULTS):
+            return super().start(both, every)
+
+    def apply(self, batch: DataFrame, label: str) -> None:
+        # The state store only moves on if the batch is computed, also when nothing is left to
+        # write.
+        with cached(batch, eager=True) as both:
+            standings = both.where("winner IS NOT NULL")
+            leading = standings.selectExpr(f"winner AS {self.arrival}")
+            winners = both.where("winner IS NULL").join(leading, self.arrival, "left_semi")
+            self.record(winners, standings, label)
+
+    @abstractmethod
+    def entrants(self, stream: DataFrame) -> DataFrame:
+        """The rows that compete."""
+
+    @abstractmethod
+    def standings(self, entrants: DataFrame) -> DataFrame:
+        """A streaming aggregate by key, with the column ``winner``."""
+
+    @abstractmethod
+    def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
+        """Store the batch's rows that have taken the lead, given the standings of its keys."""

@@ -1,4 +1,8 @@
-"""Playing a stored table into a streaming job, for instance to catch up before going live."""
+"""Playing a stored table into a streaming job, for instance to catch up before going live.
+
+A replay can be stopped anywhere and called again: all deliveries are written at one stroke, each
+lands at one stroke, and the job first takes in whatever has landed before.
+"""
 
 from __future__ import annotations
 
@@ -16,7 +20,8 @@ DELIVERIES = 3
 
 def replay_rows(job: StreamJob, rows: DataFrame, order: str) -> None:
     """Land a table as Parquet files, in several deliveries by rising ``order``."""
-    _with_delivery(rows, order).write.partitionBy("delivery").parquet(_waiting(job))
+    writer = _with_delivery(rows, order).write.partitionBy("delivery")
+    files.publish(job.spark, _waiting(job), writer.parquet)
     reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     _deliver(job, reader.parquet)
 
@@ -41,10 +46,16 @@ def _with_delivery(rows: DataFrame, order: str) -> DataFrame:
 def _deliver(job: StreamJob, open_stream: Callable[[str], DataFrame]) -> None:
     """Each delivery lands at once; the job resumes from its checkpoint, takes it in, and ends."""
     landing = f"{job.path}/landing"
-    for delivery in files.children(job.spark, _waiting(job)):
-        files.move(job.spark, f"{_waiting(job)}/{delivery}", f"{landing}/{delivery}")
+
+    def catch_up() -> None:
         query = job.start(open_stream(landing))
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+    if files.children(job.spark, landing):
+        catch_up()
+    for delivery in files.children(job.spark, _waiting(job)):
+        files.move(job.spark, f"{_waiting(job)}/{delivery}", f"{landing}/{delivery}")
+        catch_up()

@@ -4,61 +4,52 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from platesift.functions.arithmetic import RATING_SUM_DECIMAL, exact_rating, rounded_mean
+from platesift.functions.arithmetic import (
+    RATING_SUMS,
+    RATING_SUMS_LAYOUT,
+    mean_of_sums,
+    rating_terms,
+    unrounded_mean_of_sums,
+)
 from platesift.functions.instants import utc_day
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
 from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
-from platesift.operators.joins import narrowing, not_in
-from platesift.operators.versions import first_rows, latest_version, superseding, with_instant
-from platesift.runtime import cached, default_settings
+from platesift.operators.joins import narrowing
+from platesift.operators.versions import latest_version, superseding, with_instant
+from platesift.runtime import cached
 from platesift.sources.tables import KeyedTable, Table
-from platesift.streaming.job import StreamJob
+from platesift.streaming.job import ContestJob, StreamJob
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_KEY_LAYOUT = "restaurant_id bigint, review_id bigint"
+_TOTALS = ("counted", *RATING_SUMS)
+_TOTALS_LAYOUT = f"counted bigint, {RATING_SUMS_LAYOUT}"
 
-_VERSION_LAYOUT = "restaurant_id bigint, review_id bigint, published_ts timestamp"
-_TOTALS = ("counted", "rated", "rating_sum")
-_TOTALS_LAYOUT = f"counted bigint, rated bigint, rating_sum {RATING_SUM_DECIMAL}"
 
+class LatestVersions(ContestJob):
+    """Keeps in ``table`` each review's latest version, and beside it its number of arrivals."""
 
-class LatestVersions(StreamJob):
-    """Keeps in ``table`` each review's latest version and its number of ``arrivals``.
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        self.table = KeyedTable(spark, f"{path}/latest", f"{REVIEW_LAYOUT}, id bigint", REVIEW_KEY)
+        layout = f"{_KEY_LAYOUT}, arrivals bigint"
+        self._arrivals = KeyedTable(spark, f"{path}/arrivals", layout, REVIEW_KEY)
 
-    Spark's state store holds one row per review, so a micro-batch need not search the table.
-    Nothing expires, so the state goes to RocksDB unless the session has chosen a store.
-    """
+    def entrants(self, stream: DataFrame) -> DataFrame:
+        return with_instant(stream)
 
-    output_mode = "update"
+    def standings(self, entrants: DataFrame) -> DataFrame:
+        leader = F.max(F.struct("published_ts", F.bitwise_not("id").alias("rank")))
+        winner = F.bitwise_not(leader["rank"]).alias("winner")
+        return entrants.groupBy(*REVIEW_KEY).agg(winner, F.count("*").alias("arrivals"))
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        layout = f"{REVIEW_LAYOUT}, id bigint, arrivals bigint"
-        self.table = KeyedTable(spark, f"{path}/latest", layout, REVIEW_KEY)
-
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        precedence = F.struct("published_ts", F.bitwise_not("id"))
-        held = F.max_by(F.struct("text", "rating", "published_at", "id"), precedence)
-        latest = (
-            with_instant(stream)
-            .groupBy(*REVIEW_KEY)
-            .agg(held.alias("held"), F.count("*").alias("arrivals"))
-            .select(*REVIEW_KEY, "held.*", "arrivals")
-        )
-        with default_settings(self.spark, _STATE_DEFAULTS):
-            return super().start(latest, every)
+    def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
+        self._arrivals.upsert(standings, label)
+        self.table.upsert(winners, label)
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        if self.table.has(label):
-            # The state store only moves on if the batch is computed.
-            batch.write.format("noop").mode("append").save()
-        self.table.upsert(batch, label)
+    def versions(self) -> DataFrame:
+        """The rows of ``table``, each with its review's ``arrivals``."""
+        return self.table.read().join(self._arrivals.read(), list(REVIEW_KEY))
 
 
 class RestaurantRatings(StreamJob):
@@ -69,7 +60,7 @@ class RestaurantRatings(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        layout = f"{_VERSION_LAYOUT}, rating double"
+        layout = f"{_KEY_LAYOUT}, published_ts timestamp, rating double"
         self._held = KeyedTable(spark, f"{path}/held", layout, REVIEW_KEY)
         layout = f"restaurant_id bigint, {_TOTALS_LAYOUT}"
         self.table = KeyedTable(spark, f"{path}/totals", layout, ["restaurant_id"])
@@ -92,36 +83,35 @@ class RestaurantRatings(StreamJob):
         return totals.select(
             "restaurant_id",
             F.col("counted").alias("review_count"),
-            rounded_mean(F.col("rating_sum"), F.col("rated")).alias("average_rating"),
+            mean_of_sums().alias("average_rating"),
         )
 
 
-class DailyActivity(StreamJob):
+class DailyActivity(ContestJob):
     """Keeps the number of versions and their mean rating per restaurant and day of publication."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._seen = Table(spark, f"{path}/seen", _VERSION_LAYOUT)
         layout = f"restaurant_id bigint, published_on date, {_TOTALS_LAYOUT}"
         self.table = KeyedTable(spark, f"{path}/totals", layout, ["restaurant_id", "published_on"])
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        with (
-            cached(first_rows(with_instant(batch.drop("text")), VERSION_KEY, "id")) as versions,
-            cached(not_in(self._seen.read(), versions, VERSION_KEY)) as unseen,
-        ):
-            day = utc_day(F.col("published_ts")).alias("published_on")
-            added = unseen.select("restaurant_id", day, *_contribution("rating"))
-            # Totals come first: until the versions count as seen, a retry finds the same ones.
-            _add_to_totals(self.table, added, label)
-            self._seen.append(unseen, label)
+    def entrants(self, stream: DataFrame) -> DataFrame:
+        return with_instant(stream).select("id", *VERSION_KEY, "rating")
+
+    def standings(self, entrants: DataFrame) -> DataFrame:
+        return entrants.groupBy(*VERSION_KEY).agg(F.min("id").alias("winner"))
+
+    def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
+        day = utc_day(F.col("published_ts")).alias("published_on")
+        added = winners.select("restaurant_id", day, *_contribution("rating"))
+        _add_to_totals(self.table, added, label)
 
     def activity(self) -> DataFrame:
         """The figures so far."""
         return self.table.read().select(
             *self.table.keys,
             F.col("counted").alias("version_count"),
-            F.try_divide(F.col("rating_sum").cast("double"), "rated").alias("average_rating"),
+            unrounded_mean_of_sums().alias("average_rating"),
         )
 
 
@@ -140,9 +130,8 @@ class ReviewBursts(StreamJob):
         self._max_rating = max_rating
         self._min_reviews = min_reviews
         extent = "restaurant_id bigint, first_published timestamp, last_published timestamp"
-        self._sightings = Table(
-            spark, f"{path}/sightings", f"{extent}, review_id bigint, hour bigint"
-        )
+        layout = f"{extent}, review_id bigint, hour bigint"
+        self._sightings = Table(spark, f"{path}/sightings", layout, ["restaurant_id"])
         self.table = KeyedTable(
             spark, f"{path}/bursts", f"{extent}, review_count bigint", ["restaurant_id"]
         )
@@ -150,7 +139,7 @@ class ReviewBursts(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         self._sightings.append(low_rating_sightings(batch, self._max_rating), label)
         sightings = self._sightings.read()
-        news = self._sightings.changed_since(self._sightings.version() - 1)
+        news = self._sightings.appended(label)
         touched = news.select("restaurant_id").distinct()
         nearby = sightings.transform(narrowing(touched, ["restaurant_id"]))
         reported = self.table.near(touched)
@@ -161,7 +150,7 @@ class ReviewBursts(StreamJob):
 
 def _contribution(rating: str, sign: int = 1) -> list[Column]:
     """What one row adds to the running totals."""
-    parts = (F.lit(1), F.col(rating).isNotNull().cast("int"), F.zeroifnull(exact_rating(rating)))
+    parts = (F.lit(1), *rating_terms(rating).values())
     return [(part if sign > 0 else -part).alias(name) for part, name in zip(parts, _TOTALS)]
 
 

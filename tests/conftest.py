@@ -26,13 +26,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_folder):
+    return f"{sample_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder):
+    return f"{sample_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -53,5 +60,6 @@ def tight_limits(monkeypatch):
     monkeypatch.setattr("platesift.functions.lexicon.MAX_ENTRIES", 5)
     monkeypatch.setattr("platesift.operators.masking.SECTIONS_PER_PLAN", 2)
     monkeypatch.setattr("platesift.runtime.ROWS_PER_FETCH", 7)
-    monkeypatch.setattr("platesift.operators.past_runs.RUNS_PER_PASS", 2)
+    monkeypatch.setattr("platesift.operators.joins.ROWS_PER_SALT", 5)
+    monkeypatch.setattr("platesift.sources.tables.MAX_LOOSE_PARTS", 2)
     monkeypatch.setattr("platesift.plans.feeds.SCHEMAS_PER_PASS", 2)

@@ -1,7 +1,10 @@
 """The whole job, from files to files. The reviews are made up for the tests."""
 
 import json
+import re
+import shlex
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -48,7 +51,9 @@ class Site:
     def inputs(self, lines=(*VALID, *INVALID), words=(" scum", ""), schema=REVIEW_SCHEMA, tag=""):
         texts = {"feed": "\n".join(lines), "schema": json.dumps(schema), "words": "\n".join(words)}
         for name, text in texts.items():
-            (self.folder / f"{name}{tag}").write_text(text)
+            path = self.folder / f"{name}{tag}"
+            if not path.exists() or path.read_text() != text:
+                path.write_text(text)
         return [f"{self.folder}/{name}{tag}" for name in texts]
 
     def run(self, inputs=None, policy=POLICY, **options):
@@ -109,11 +114,95 @@ def test_views(spark, finished):
     assert rows_of(spark.sql("SELECT sum(review_count) FROM restaurant_summary")) == [(7,)]
 
 
+def test_views_follow_the_store_and_the_clock(spark, site, capsys):
+    reader = spark.newSession()
+    register_views(ReviewStore(reader, site.store.path))
+
+    def counts():
+        query = "SELECT count(*), count_if(is_outdated), count_if(swear_word_ratio > 0)"
+        return rows_of(reader.sql(f"{query} FROM current_reviews"))
+
+    assert counts() == [(0, 0, 0)]
+    site.run(load_only=True)
+    assert counts() == [(7, 7, 3)]
+    site.store.compact()
+    reader.sql("SET VARIABLE review_clock = TIMESTAMP '2024-06-01 00:00:00Z'")
+    assert counts() == [(7, 2, 3)]
+    assert reader.table("reviews").count() == 7
+
+    reader.sql("SELECT restaurant_id, avg(rating) FROM current_reviews GROUP BY 1").explain(
+        "formatted"
+    )
+    assert not re.search("ReadSchema: .*text", capsys.readouterr().out)
+
+
+def test_new_content_under_the_same_path_and_clock_is_a_new_run(site):
+    first = site.run(site.inputs(VALID[:1]))
+    second = site.run(site.inputs(VALID[1:3]))
+    assert (first.run_id, second.run_id, site.store.reviews.read().count()) == (1, 2, 3)
+    with pytest.raises(ValueError, match="other paths or files"):
+        site.run(site.inputs(VALID[3:]), name=first.name)
+
+
+def test_a_stopped_run_is_resumed_under_the_default_clock(site):
+    begun = site.run(policy=None, load_only=True)
+    assert site.run(policy=None) == begun
+    assert site.store.reviews.read().count() == len(VALID)
+    assert len(site.published(begun.policy.stamp)["aggregates"]) == 3
+
+
+def test_a_stopped_run_never_publishes_the_reviews_of_a_later_one(spark, site):
+    may = Policy(utc(2024, 5, 31))
+    stopped = site.run(site.inputs(VALID[:1], tag="1"), may, load_only=True)
+    site.run(site.inputs(VALID[2:3], tag="2"))
+    resume_run(spark, site.store.path, stopped.name)
+    assert site.texts("processed", may.stamp) == {"first copy"}
+    assert site.texts("processed") == {"first copy", "newer edit"}
+
+
+def test_a_feed_that_was_replaced_before_it_was_stored_is_not_skipped_silently(site, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Outage):
+        fail_before_publishing(patch, "/reviews/")
+        site.run(site.inputs(VALID[:1]))
+    with pytest.raises(ValueError, match="unfinished run 1 have changed"):
+        site.run(site.inputs(VALID[2:4]))
+
+
+def test_a_feed_that_spark_would_skip_is_refused(site):
+    _, *others = site.inputs()
+    (site.folder / "_feed.jsonl").write_text(VALID[0])
+    with pytest.raises(ValueError, match="would skip"):
+        site.run([f"{site.folder}/_feed.jsonl", *others])
+    assert not (site.folder / "out").exists()
+
+
+def test_any_rating_that_a_schema_admits_is_stored_and_averaged(site):
+    lines = [
+        feed_line(1, n, "x", rating, "2024-05-01T0:0:0.0Z") for n, rating in [(1, 1e6), (2, 5)]
+    ]
+    site.run(site.inputs(lines, schema={"type": "object"}))
+    assert json.loads(*site.published()["aggregates"])["averageRating"] == 500_002.5
+
+
+def test_the_first_command_of_the_readme_runs(spark, site):
+    root = Path(__file__).parents[1]
+    command = re.search(
+        r"python -m platesift (run (?:.*\\\n)*.*)", (root / "README.md").read_text()
+    )
+    words = shlex.split(command[1].replace("\\\n", " "))
+    homes = {"examples": root, "out": site.folder}
+    main([str(homes.get(word.split("/")[0], Path()) / word) for word in words], spark)
+    assert site.texts("discarded", "20240401_000000") == {
+        "***** food, ***** staff",
+        "Best noodles in town",
+    }
+
+
 def test_a_finished_run_submitted_again_changes_nothing(finished):
     before = listing(finished.folder / "out")
     finished.run()
     with pytest.raises(ValueError, match="other paths"):
-        finished.run(finished.inputs(tag="2"))
+        finished.run(finished.inputs(tag="2"), name=finished.store.runs.last().name)
     assert listing(finished.folder / "out") == before
 
 
@@ -193,7 +282,7 @@ def test_a_run_can_die_at_any_step_and_be_resumed(spark, site, finished, monkeyp
     visible = [path for path in listing(site.folder / "out" / folder) if "/_" not in str(path)]
     assert visible == []
 
-    resume_run(spark, site.store.path, POLICY.stamp)
+    resume_run(spark, site.store.path)
     assert site.published() == finished.published()
     assert rows_of(site.store.reviews.read()) == rows_of(finished.store.reviews.read())
     assert rows_of(site.store.words.read()) == [(1, "scum", 1)]

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from platesift.operators import past_runs
 from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
+from platesift.operators.joins import lookup
 from platesift.operators.ordered_groups import OrderedGroups, Running
 from platesift.plans import feeds, history, moderation, publishing, restaurants, steps
 from platesift.runtime import checkpoint
 from platesift.sources.tables import KeyedTable
+from platesift.sources.warehouse import Warehouse
 from tests.support import frame
 
 
@@ -80,7 +83,10 @@ def test_reading_upserts_broadcasts_only_few_keys(spark, tmp_path, plan_of, monk
     assert not any("value#" in step for step in steps_named("Exchange", plan_of(table.read())))
 
     monkeypatch.setattr("platesift.operators.joins.BROADCAST_ROWS", 0)
-    assert "Broadcast" not in plan_of(table.read())
+    unbroadcast = plan_of(table.read())
+    assert "Broadcast" not in unbroadcast
+    assert not any("value#" in step for step in steps_named("Exchange", unbroadcast))
+    assert not any(entry.name.startswith("platesift_") for entry in session.catalog.listTables())
 
     table.upsert(frame(session, [(2, "third")], layout), "third")
     monkeypatch.setattr("platesift.operators.joins.BROADCAST_ROWS", 1)
@@ -90,6 +96,40 @@ def test_reading_upserts_broadcasts_only_few_keys(spark, tmp_path, plan_of, monk
     assert [row.value for row in looked_up.collect()] == ["second"]
 
 
+def test_a_small_batch_hands_its_keys_to_the_reader(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "key bigint", ["key"])
+    table.upsert(spark.range(1_000).toDF("key"), "first")
+    near = table.near(frame(spark, [(3,), (700,)], "key bigint"))
+    assert re.search(r"PushedFilters: \[In\(key, \[3,700\]\)", plan_of(near))
+
+
+def test_the_impact_of_new_words_is_found_without_shuffling_texts(spark, small_tables, plan_of):
+    plan = plan_of(moderation.approx_lexicon_impact(spark, small_tables))
+    assert not any("text#" in exchange for exchange in steps_named("Exchange", plan))
+
+
+def test_past_summaries_mask_once_and_spread_only_instants_over_runs(
+    spark, small_tables, plan_of, monkeypatch
+):
+    plans = []
+
+    def noting_plan(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(past_runs, "checkpoint", noting_plan)
+    tables = Warehouse(spark, small_tables)
+    final = plan_of(past_runs.summaries_by_run(tables.reviews, tables.words, tables.runs))
+    assert sum("regexp_extract_all" in plan for plan in [*plans, final]) == 1
+    (spreading,) = (step for step in steps_named("Generate", final) if "sequence(" in step)
+    assert not re.search("rating|growths|characters", spreading)
+
+
+def test_a_heavy_review_does_not_multiply_the_scans(spark, awkward_tables, tight_limits, plan_of):
+    plan = plan_of(history.classify_arrivals(spark, awkward_tables))
+    assert "_slice" in plan and len(steps_named("Scan parquet", plan)) == 1
+
+
 def test_a_heavy_group_is_spread_over_tasks_and_gives_the_same_results(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "64")
@@ -127,8 +167,8 @@ def test_a_burst_within_one_hour_is_split_even_without_a_broadcast(spark, plan_o
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr("platesift.operators.joins.ROWS_PER_SALT", 2_000)
     reviews = session.range(0, 60_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, id, -1) AS restaurant_id",
         "id AS review_id",
@@ -139,4 +179,8 @@ def test_a_burst_within_one_hour_is_split_even_without_a_broadcast(spark, plan_o
     reported = sightings.drop("hour").withColumnRenamed("review_id", "review_count").limit(0)
     bursts = updated_bursts(reported, sightings, changed_stretches(sightings, sightings), 5)
     assert [(row.restaurant_id, row.review_count) for row in bursts.collect()] == [(-1, 40_000)]
-    assert "skew=true" in plan_of(bursts)
+    assert "_salt" in plan_of(bursts)
+
+    hours = sightings.select("restaurant_id", "hour").distinct()
+    loads = lookup(sightings, hours, hours.columns).groupBy(F.spark_partition_id()).count()
+    assert max(load["count"] for load in loads.collect()) < 15_000

@@ -73,6 +73,17 @@ def test_a_change_is_applied_once(spark, tmp_path):
     assert len(table.obsolete_paths()) == 3
 
 
+def test_small_parts_are_packed_and_the_change_feed_stays_exact(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("platesift.sources.tables.MAX_LOOSE_PARTS", 3)
+    table = Table(spark, f"{tmp_path}/table", LAYOUT)
+    for key in range(7):
+        table.append(frame(spark, [(key, "a")], LAYOUT), str(key))
+    assert len({path.split("/")[-2] for path in table.read().inputFiles()}) == 3
+    assert rows_of(table.read()) == [(key, "a") for key in range(7)]
+    assert rows_of(table.changed_since(2)) == [(key, "a") for key in range(2, 7)]
+    assert rows_of(table.appended("5")) == [(5, "a")]
+
+
 def test_a_table_continues_from_partitioned_data(spark, tmp_path):
     frame(spark, [(1, "a"), (2, "b")], LAYOUT).write.partitionBy("key").parquet(f"{tmp_path}/old")
     table = Table(spark, f"{tmp_path}/table", LAYOUT)

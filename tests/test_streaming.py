@@ -5,7 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from platesift.plans import steps_sql, streams, streams_sql
 from platesift.streaming.job import StreamJob
-from platesift.streaming.reviews import RestaurantRatings, ReviewBursts
+from platesift.streaming.reviews import LatestVersions, RestaurantRatings, ReviewBursts
 from tests.support import (
     assert_same_rows,
     duck,
@@ -24,44 +24,61 @@ JOBS = [
     (streams.stream_lexicon_updates, streams_sql.MASKS_BY_RESTAURANT, "/current/"),
     (streams.stream_latest_version, streams_sql.LATEST_WITH_ARRIVALS, "/latest/"),
     (streams.stream_restaurant_ratings, streams_sql.RESTAURANT_RATINGS, "/held/"),
-    (streams.stream_daily_activity, streams_sql.DAILY_ACTIVITY, "/seen/"),
+    (streams.stream_daily_activity, streams_sql.DAILY_ACTIVITY, "/totals/"),
     (streams.stream_review_bursts, streams_sql.LOW_RATING_BURSTS, "/bursts/"),
 ]
 
 
 @pytest.mark.parametrize("job, sql, last_write", JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_a_batch_that_fails_twice_counts_once(
-    spark, awkward_tables, monkeypatch, job, sql, last_write
+def test_a_job_that_is_stopped_and_called_again_gives_the_unbroken_result(
+    spark, awkward_tables, tmp_path, monkeypatch, job, sql, last_write
 ):
-    """The second of two batches fails before its last write, and then after all of them."""
+    """The first of two deliveries fails after all its writes, the other before its last one."""
     start = StreamJob.start
-    starts = []
+    batches = []
 
-    def fail(stream_job, stream):
+    def start_with_faults(stream_job, stream, every=None):
+        def apply(batch, label):
+            batches.append(label)
+            with monkeypatch.context() as patch:
+                if len(batches) == 3:
+                    fail_before_publishing(patch, last_write, OSError)
+                type(stream_job).apply(stream_job, batch, label)
+            if len(batches) == 1:
+                raise OSError(label)
+
+        stream_job.apply = apply
+        return start(stream_job, stream, every)
+
+    monkeypatch.setattr(StreamJob, "start", start_with_faults)
+    monkeypatch.setattr("platesift.streaming.replay.DELIVERIES", 2)
+    for _ in range(2):
         with pytest.raises(StreamingQueryException, match="OSError"):
-            start(stream_job, stream).awaitTermination()
+            job(spark, awkward_tables, workspace=str(tmp_path))
+    result = job(spark, awkward_tables, workspace=str(tmp_path))
+    assert_same_rows(result, duck(awkward_tables).sql(sql).fetchall())
+    assert [int(label[-8:]) for label in batches] == [0, 0, 1, 1]
 
-    def start_after_failures(stream_job, stream, every=None):
-        starts.append(stream_job)
-        apply = stream_job.apply
 
-        def apply_and_fail(batch, label):
-            apply(batch, label)
-            raise OSError(label)
+def test_a_small_batch_touches_only_its_own_keys_and_the_state_holds_no_text(spark, tmp_path):
+    job = LatestVersions(spark, str(tmp_path))
 
-        if len(starts) == 2:
-            with monkeypatch.context() as patch:
-                fail_before_publishing(patch, last_write, OSError)
-                fail(stream_job, stream)
-            with monkeypatch.context() as patch:
-                patch.setattr(stream_job, "apply", apply_and_fail)
-                fail(stream_job, stream)
-        return start(stream_job, stream, every)
+    def deliver(count, year):
+        reviews = [
+            (1, n, f"text of {year}", 5.0, f"{year}-01-01T00:00:00.0Z") for n in range(count)
+        ]
+        rows = history_of(spark, *reviews, first_id=1_000 * year)
+        rows.write.mode("append").parquet(f"{tmp_path}/landing")
+        query = job.start(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing"))
+        query.awaitTermination()
+        (state,) = query.lastProgress.stateOperators
+        return state.numRowsTotal, state.numRowsUpdated
 
-    monkeypatch.setattr(StreamJob, "start", start_after_failures)
-    monkeypatch.setattr("platesift.streaming.replay.DELIVERIES", 2)
-    assert_same_rows(job(spark, awkward_tables), duck(awkward_tables).sql(sql).fetchall())
-    assert len(starts) == 2
+    assert [deliver(500, 2023), deliver(2, 2024)] == [(500, 500), (500, 2)]
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert "string" not in state.schema.simpleString()
+    edited = job.versions().where("arrivals = 2")
+    assert rows_of(edited.select("text")) == [("text of 2024",)] * 2
 
 
 def test_streamed_lines_are_written_verbatim(spark, awkward_tables, tmp_path):
@@ -81,6 +98,15 @@ def test_only_changed_restaurants_are_published(spark, tmp_path):
     assert rows_of(job.ratings()) == [(1, 1, None), (2, 1, 6.0)]
 
 
+def test_a_huge_rating_can_be_withdrawn_without_a_trace(spark, tmp_path):
+    early, late = "2024-01-01T00:00:00.0Z", "2024-01-02T00:00:00.0Z"
+    job = RestaurantRatings(spark, str(tmp_path))
+    job.apply(history_of(spark, (1, 1, "a", 1e308, early), (1, 2, "b", 7.1, early)), "first")
+    assert rows_of(job.ratings()) == [(1, 2, 5e307)]
+    job.apply(history_of(spark, (1, 1, "a", 7.11, late)), "second")
+    assert rows_of(job.ratings()) == [(1, 2, 7.11)]
+
+
 def test_a_late_row_joins_two_bursts(spark, tmp_path):
     def low(review, time):
         return (1, review, "poor", 3.0, f"2024-01-01T{time}Z")
