@@ -13,6 +13,7 @@ MODULES = (
     "feeds",
     "publishing",
     "updates",
+    "corrections",
     "history",
     "moderation",
     "restaurants",

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platesift.functions.instants import to_instant, utc_month
 from platesift.model import REVIEW_COLUMNS
-from platesift.operators import estimates, history_audit, versions
+from platesift.operators import as_of, estimates, history_audit, versions
 from platesift.runtime import new_workspace
 from platesift.sources.tables import Table
 from platesift.sources.warehouse import Warehouse
@@ -51,6 +53,18 @@ def review_version_history(
     return table.read()
 
 
+def reviews_as_of(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> DataFrame:
+    """Answer each stored question about what a review said at an instant.
+
+    Returns the questions with the number, unmasked text, rating and period of the version then in
+    force, or nulls if there was none. Given a ``moment``, returns all reviews as they stood then.
+    """
+    tables = Warehouse(spark, data_dir)
+    if moment is not None:
+        return as_of.reviews_at(tables.reviews, moment).select(*REVIEW_COLUMNS)
+    return as_of.answer_lookups(tables.reviews, tables.lookups)
+
+
 def compact_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Shrink a store of the history to its current rows, archiving superseded versions.
 

@@ -6,11 +6,20 @@ DISTINCT_VERSIONS = f"{WITH} SELECT id, {REVIEW}, copies FROM versions"
 
 LATEST_VERSIONS = f"{WITH} SELECT {REVIEW}, id FROM latest"
 
-VERSION_TIMELINE = f"""{WITH}
+_TIMELINE = """
 SELECT restaurant_id, review_id, row_number() OVER review AS version_no, text, rating,
        ts AS valid_from, lead(ts) OVER review AS valid_to
 FROM versions WINDOW review AS (PARTITION BY restaurant_id, review_id ORDER BY ts)"""
 
+VERSION_TIMELINE = f"{WITH} {_TIMELINE}"
+
+ANSWERED_LOOKUPS = f"""{WITH},
+    asked AS (SELECT * REPLACE (make_timestamp(epoch_us(as_of)) AS as_of) FROM review_lookups)
+SELECT asked.*, version_no, text, rating, valid_from, valid_to
+FROM asked LEFT JOIN ({_TIMELINE}) periods
+  ON asked.restaurant_id = periods.restaurant_id AND asked.review_id = periods.review_id
+ AND valid_from <= as_of AND as_of < coalesce(valid_to, 'infinity')"""
+
 COMPACTION_BY_MONTH = f"""{WITH}
 SELECT CAST(date_trunc('month', ts) AS DATE) AS month_start,
        count(*) FILTER (is_live) AS live_rows,

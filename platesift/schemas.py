@@ -14,6 +14,21 @@ REVIEW_SCHEMA = {
     },
 }
 
+# A review feed that may carry further fields, as senders with an older validator describe it.
+LENIENT_REVIEW_SCHEMA = {
+    **REVIEW_SCHEMA,
+    "$schema": "http://json-schema.org/draft-07/schema#",
+    "additionalProperties": True,
+    "properties": {
+        **REVIEW_SCHEMA["properties"],
+        "photos": {"items": [{"type": "string"}], "additionalItems": False},
+    },
+    "dependencies": {
+        "channel": ["appVersion"],
+        "helpfulVotes": {"properties": {"text": {"minLength": 100}}},
+    },
+}
+
 # One line of the per-restaurant aggregates.
 AGGREGATE_SCHEMA = {
     "type": "object",

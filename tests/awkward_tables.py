@@ -113,6 +113,7 @@ def awkward_rows():
     lines[0] = "\ufeff" + lines[-1]
 
     reviews = _numbered(stored, runs=[1, 2, 4, 5])
+    keys = [(None, 1), *(row[:2] for row in stored[:60]), (1, None), (99, 1)]
     return {
         "reviews": [(number, *row, run) for number, run, row in reviews],
         "review_lines": _numbered(lines, runs=[7, 9, 11]),
@@ -128,6 +129,11 @@ def awkward_rows():
             )
             for _ in range(200)
         ],
+        "review_lookups": [
+            (number, *chance.choice(keys), chance.choice([None, *(clock for _, clock in _RUNS)]))
+            for number in range(200)
+        ],
+        "erasure_requests": [(n, *key) for n, key in enumerate([*keys[::9], (4, 2**53 + 1)] * 2)],
     }
 
 

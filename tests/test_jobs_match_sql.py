@@ -3,6 +3,8 @@
 import pytest
 
 from platesift.plans import (
+    corrections,
+    corrections_sql,
     feeds,
     feeds_sql,
     history,
@@ -53,6 +55,12 @@ JOBS = [
     (updates.remask_after_lexicon_update, updates_sql.REMASKED_REVIEWS),
     (updates.processed_output_changes, updates_sql.PROCESSED_CHANGES),
     (updates.refresh_outdated_reviews, updates_sql.AGED_OUT_REVIEWS),
+    (updates.live_store_views, updates_sql.READINGS_OF_THE_VIEWS),
+    (corrections.erase_reviews, corrections_sql.HELD_AFTER_ERASURE),
+    (corrections.unmask_after_entry_removal, corrections_sql.UNMASKED_REVIEWS),
+    (corrections.roll_back_run, corrections_sql.EFFECTS_OF_WITHDRAWAL),
+    (corrections.replay_quarantine, corrections_sql.FATES_OF_REPLAYED_LINES),
+    (history.reviews_as_of, history_sql.ANSWERED_LOOKUPS),
     (history.dedupe_versions, history_sql.DISTINCT_VERSIONS),
     (history.latest_version, history_sql.LATEST_VERSIONS),
     (history.review_version_history, history_sql.VERSION_TIMELINE),
@@ -128,6 +136,8 @@ ADAPTIVE = (
     publishing.backfill_run_summaries,
     updates.merge_restaurant_summary,
     updates.remask_after_lexicon_update,
+    corrections.erase_reviews,
+    history.reviews_as_of,
     history.review_version_history,
     history.compact_history,
     history.classify_arrivals,
