@@ -28,10 +28,12 @@ _BOUNDS_AT_ONCE = 2**21
 
 
 def item_postings(items: DataFrame) -> DataFrame:
-    """For stored rows ``(item, words)``, each item's ``postings``: ``(term, impact)``, commonest first."""
+    """For rows ``(item, words)``, the ``postings`` of term and impact, commonest term first."""
     total, mean_length = items.select(F.count("*"), F.avg(F.array_size("words"))).first()
     counts = (
-        items.select("item", F.array_size("words").alias("length"), F.explode("words").alias("term"))
+        items.select(
+            "item", F.array_size("words").alias("length"), F.explode("words").alias("term")
+        )
         .groupBy("item", "length", "term")
         .agg(F.count("*").alias("uses"))
     )
@@ -122,7 +124,9 @@ class ItemIndex:
         cursors = [(0, offsets[term], offsets[term + 1]) for term in terms]
         while True:
             moved = ((bisect_left(items, target, at, end), end) for _, at, end in cursors)
-            cursors = sorted((items[at], at, end) for at, end in moved if at < end and items[at] < stop)
+            cursors = sorted(
+                (items[at], at, end) for at, end in moved if at < end and items[at] < stop
+            )
             bound = 0.0
             for pivot, at, _ in cursors:
                 bound += maxima[at]

@@ -1,9 +1,9 @@
 """Format conversations for training, and read them back. All in Spark SQL.
 
 A message is ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break.
-Neighbouring turns of one role are one message, with ``<|im_sep|>`` between them. A text cannot forge
-any of these, because each ``<|`` in it gains a backslash between the two characters, as does each
-such pair that has backslashes there already.
+Neighbouring turns of one role are one message, with ``<|im_sep|>`` between them. A text cannot
+forge any of these, because each ``<|`` in it gains a backslash between the two characters, as does
+each such pair that has backslashes there already.
 """
 
 from __future__ import annotations
@@ -80,7 +80,9 @@ def read_turns(formatted: Column) -> Column:
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask, in order."""
     return F.transform(
-        loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start))
+        loss_spans, lambda span: unescape(
+            F.substr(formatted, span.start + 1, span.end - span.start)
+        )
     )
 
 
@@ -112,7 +114,7 @@ def _messages(turns: Column) -> Column:
 
 
 def _pieces(turns: Column, trained_roles: Sequence[str]) -> Column:
-    """Each turn's escaped ``text``, the template ``before`` and ``after`` it, and if it is trained."""
+    """Each turn's escaped ``text``, the template ``before`` and ``after`` it, and ``trained``."""
 
     def pieces_of(message: Column) -> Column:
         header = F.concat(F.lit(START), F.url_encode(message.role), F.lit("\n"))

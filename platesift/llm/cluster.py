@@ -15,7 +15,8 @@ from platesift.llm.arrays import SLICE_BYTES, slices, whole_groups
 from platesift.runtime import new_workspace
 from platesift.sources import files
 
-# Rows and array elements of a few numbers each; so many make a hash table of some tens of megabytes.
+# Rows and array elements of a few numbers each; so many make a hash table of some tens of
+# megabytes.
 BROADCAST_VALUES = 500_000
 ROWS_PER_SALT = 200_000
 # A key that is not among the most frequent thousand holds less than a thousandth of the rows.

@@ -1,4 +1,4 @@
-"""Find training documents that hold benchmark items: BM25 retrieval, then a check of the wording."""
+"""Find documents that hold benchmark items: BM25 retrieval, then a check of the wording."""
 
 from __future__ import annotations
 
@@ -89,7 +89,9 @@ def find_leaks(
     pass through, and a column ``leaks`` is replaced. Without items, no document has leaks.
     """
     leaks = _leaks_by_text(documents, items, rule, id_column, text_column)
-    joined = documents.join(sized(leaks), _same_text(documents, leaks, id_column, text_column), "left")
+    joined = documents.join(
+        sized(leaks), _same_text(documents, leaks, id_column, text_column), "left"
+    )
     carried = [documents[f"`{name}`"] for name in documents.columns if name.lower() != "leaks"]
     return joined.select(*carried, F.coalesce(leaks["leaks"], F.array()).alias("leaks"))
 
@@ -123,7 +125,8 @@ def _leaks_by_text(
     spark = documents.sparkSession
     texts = documents.select(*_text_key(documents, id_column, text_column), whole_text(text_column))
     texts = texts.toDF(*_TEXT_KEY, "text")
-    layout = from_arrow_schema(pa.schema(dict.fromkeys(_TEXT_KEY, pa.int64()) | _LEAK_FIELDS)).toDDL()
+    fields = dict.fromkeys(_TEXT_KEY, pa.int64()) | _LEAK_FIELDS
+    layout = from_arrow_schema(pa.schema(fields)).toDDL()
     found = spark.createDataFrame([], layout).limit(0)
     for shard in _shards(items, rule):
         shared = spark.sparkContext.broadcast(shard)
@@ -178,7 +181,9 @@ class _Shard:
             parts = [part[item].values.to_numpy().view(np.uint64) for part in self._parts]
             shared = [_shared_words(part, passage, rule.run_words) for part in parts]
             overlap = sum(shared) / sum(map(len, parts))
-            question, answer = (n / len(part) if len(part) else None for n, part in zip(shared, parts))
+            question, answer = (
+                n / len(part) if len(part) else None for n, part in zip(shared, parts)
+            )
             key = int(rows[query]), item
             if (
                 overlap >= rule.min_overlap

@@ -112,7 +112,8 @@ def near_duplicate_vectors(
     ``component_id`` is the smallest id that links lead to, and that vector is ``kept``.
 
     Equal vectors are hashed once. Vectors within half the linking angle of one centre are a clique,
-    whose links are counted without comparing them. All other pairs of a bucket are compared in tiles.
+    whose links are counted without comparing them. All other pairs of a bucket are compared in
+    tiles.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. A null id is kept with a null component. Repeated rows are

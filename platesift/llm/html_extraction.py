@@ -42,9 +42,9 @@ _FURNITURE_WORDS = frozenset(
     """
     ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     commentlist comments complementary consent contentinfo cookie cookies disclaimer discussion
-    disqus foot footer gdpr header hidden masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply respond search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar widget
+    disqus foot footer gdpr header hidden masthead menu modal nav navbar navigation newsletter
+    notice pager pagination popup promo recommended related replies reply respond search share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
     """.split()
 )
 _STATE_WORDS = frozenset(["category", "has", "no", "tag", "with"])
@@ -94,8 +94,8 @@ def extract_main_text(
     broadcast. Otherwise each page is joined to its own nodes, whatever the size of its host.
 
     Null or empty HTML gives an empty text. A page without a host in its url is a site of its own.
-    Pages with the same blocks count once in the tree, so repeated rows change nothing. Null ids pass
-    through. Other columns are ignored, and an empty table gives an empty result.
+    Pages with the same blocks count once in the tree, so repeated rows change nothing. Null ids
+    pass through. Other columns are ignored, and an empty table gives an empty result.
     """
     keyed = _keyed(pages, id_column, url_column, html_column)
     observed = stored(_observed(keyed))
@@ -256,7 +256,9 @@ def _markup_priors(page: Page) -> dict[Element, float]:
     for element in page.elements[1:]:
         is_marked = element.tag in _FURNITURE_TAGS or _names_furniture(element.names)
         may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
-        wraps = element in with_main or (element in with_headline and 2 * prose[element] > prose[root])
+        wraps = element in with_main or (
+            element in with_headline and 2 * prose[element] > prose[root]
+        )
         if element.parent in furniture or (is_marked and not (may_wrap and wraps)):
             furniture.add(element)
 

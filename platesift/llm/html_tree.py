@@ -16,8 +16,9 @@ MAX_DEPTH = 256
 _BLOCKS = frozenset(
     """
     address article aside audio blockquote button canvas caption center dd details dialog dir div dl
-    dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav
-    object ol p pre search section select summary table tbody td template tfoot th thead tr ul video
+    dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu
+    nav object ol p pre search section select summary table tbody td template tfoot th thead tr ul
+    video
     """.split()
 )
 _BREAKS = frozenset(["body", "br", "hr"])
@@ -70,7 +71,7 @@ class Page:
 
 
 def parse_page(html: str, site: str) -> Page:
-    """Read a page of ``site``. Unclosed elements end with their parent; stray end tags are ignored."""
+    """Read a page of ``site``. Unclosed elements end with their parent; stray ends are void."""
     root = Element("body", (), xxh3_64_intdigest(site.encode()), None)
     page, stack = Page([root], []), [root]
     pending: list[str] = []
@@ -126,7 +127,7 @@ def _close(stack: list[Element], tag: str) -> None:
 
 @lru_cache(maxsize=1024)
 def _names(attributes: str) -> tuple[str, ...]:
-    """An element's classes, id and role without digits, which vary by page, and "hidden" if it is."""
+    """The classes, id and role without digits, which vary by page, and "hidden" if it is so."""
     names: set[str] = set()
     for name, *forms in _ATTRIBUTE.findall(attributes.lower()):
         value = "".join(forms)

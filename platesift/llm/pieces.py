@@ -43,7 +43,8 @@ def load_model(content: bytes) -> PieceModel:
     """The model's tables, built once per process."""
     library = SentencePieceProcessor(model_proto=content)
     model = PieceModel(library)
-    if model.table(with_leading_space(pa.array([_PROBE]))).ids()[0].as_py() != library.encode(_PROBE):
+    (own_ids,) = model.table(with_leading_space(pa.array([_PROBE]))).ids().to_pylist()
+    if own_ids != library.encode(_PROBE):
         raise ValueError("the model must be BPE, add a leading space and not normalise texts")
     return model
 
@@ -67,7 +68,9 @@ class PieceModel:
         self.texts = [text.replace(_SPACE_MARK, " ") for text in self.texts]
         self.ids = {text: n for n, text in enumerate(self.texts) if text}
         self.scores = {text: library.get_score(n) for text, n in self.ids.items()}
-        self.byte_ids = np.array([library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+        self.byte_ids = np.array(
+            [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32
+        )
         if self.unknown in self.byte_ids or any(" " in text.lstrip(" ") for text in self.ids):
             raise ValueError("the model needs byte fallback, and no piece may span two words")
 
@@ -222,5 +225,7 @@ class _Memo:
             new, which = np.unique(keys[missing], return_inverse=True)
             values[missing] = np.array([self.one(*divmod(n, 2**32)) for n in new.tolist()])[which]
             taken, winners = np.unique(slots[missing], return_index=True)
-            self._keys[taken], self._values[taken] = keys[missing[winners]], values[missing[winners]]
+            self._keys[taken], self._values[taken] = keys[missing[winners]], values[
+                missing[winners]
+            ]
         return values

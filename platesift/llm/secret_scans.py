@@ -47,7 +47,8 @@ class Rule:
 BASE_RULES = (
     Rule(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=8,
     ),
@@ -173,7 +174,9 @@ def redact_secrets(
         return F.struct(gaps.alias("gaps"), F.greatest(done.reach, secret.end).alias("reach"))
 
     def spell(done: Column) -> Column:
-        kept = F.transform(done.gaps, lambda gap: F.substr(text, gap.start + 1, gap.end - gap.start))
+        kept = F.transform(
+            done.gaps, lambda gap: F.substr(text, gap.start + 1, gap.end - gap.start)
+        )
         return F.array_join(F.array_append(kept, F.substr(text, done.reach + 1)), REDACTION)
 
     nothing = F.struct(F.array(), F.lit(0)).cast(

@@ -27,8 +27,8 @@ def count_tokens(
 
     Both are read from the table of token counts at every prefix. ``fit_chars`` holds, for each of
     ``budgets``, the characters in the longest prefix whose own encoding stays within it. With
-    ``keep_prefix_counts``, the table itself is added as ``prefix_counts``, one number per character,
-    so that :func:`tokens_in_prefix` and :func:`chars_within` can answer later questions.
+    ``keep_prefix_counts``, the table itself is added as ``prefix_counts``, one number per
+    character, so that :func:`tokens_in_prefix` and :func:`chars_within` can answer later questions.
 
     A null or empty text has no tokens. Every row is counted by itself and in full, so repeated rows
     stay repeated. Other columns pass through, unless they are named like an added one.

@@ -59,16 +59,24 @@ class ToxicityModel:
         edges[words.offsets] = True
         cuts = np.flatnonzero(edges)
         triggers = np.flatnonzero((symbols == Symbol.INSULT) | (symbols == Symbol.VIOLENCE))
-        clauses, clause_of = np.unique(np.searchsorted(cuts, triggers, "right"), return_inverse=True)
+        clauses, clause_of = np.unique(
+            np.searchsorted(cuts, triggers, "right"), return_inverse=True
+        )
         listed = (symbols[triggers] == Symbol.INSULT) & ~learned[triggers]
-        english = (np.bincount(clause_of, listed) > 0) | (np.bincount(clause_of, learned[triggers]) == 0)
+        english = (np.bincount(clause_of, listed) > 0) | (
+            np.bincount(clause_of, learned[triggers]) == 0
+        )
         starts, ends = cuts[clauses - 1], cuts[clauses]
         rows = np.searchsorted(words.offsets, starts, "right") - 1
 
         # A quotation that opened in an earlier clause goes on, provided that it is ever closed.
         quotes = np.flatnonzero(symbols == Symbol.QUOTE)
         at_text, at_clause, at_end = (
-            np.searchsorted(quotes, at) for at in (words.offsets[rows], starts, words.offsets[rows + 1])
+            np.searchsorted(quotes, at) for at in (
+                words.offsets[rows],
+                starts,
+                words.offsets[rows + 1],
+            )
         )
         quoted = ((at_clause - at_text) % 2 == 1) & (at_end > at_clause)
         spelled, opening = symbols.tobytes(), bytes([Symbol.QUOTE])
@@ -78,7 +86,9 @@ class ToxicityModel:
         ]
         worst = np.zeros(len(texts))
         np.maximum.at(worst, rows, english * scores)
-        sure, unsure = (np.bincount(rows, side * scores, len(texts)) for side in (english, ~english))
+        sure, unsure = (
+            np.bincount(rows, side * scores, len(texts)) for side in (english, ~english)
+        )
         density = 100 * unsure / np.maximum(words.counts, 1)
         return np.column_stack([np.ones(len(texts)), worst, *np.log1p([sure, unsure, density])])
 
@@ -114,7 +124,9 @@ def fit_toxicity(
     Labels other than 0 and 1, null ids and ids without a document are ignored. An id with both
     labels counts for both. Unless both classes occur, the result is the default model.
     """
-    known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic"))
+    known = labels.select(
+        F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")
+    )
     known = known.dropna().distinct().orderBy(F.xxhash64("id"))
     chosen = [known.where(F.col("toxic") == label).limit(rows_per_class) for label in (0, 1)]
     texts = documents.select(F.col(id_column).alias("id"), whole_text(text_column).alias("text"))
@@ -292,7 +304,7 @@ def _fit_scale(evidence: np.ndarray, toxic: np.ndarray, prior: Sequence[float])
     for _ in range(100):
         scores = _logistic(evidence @ weights)
         slope = evidence.T @ (scores - toxic) + _PRIOR_PULL * (weights - prior)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + _PRIOR_PULL * np.eye(len(prior))
-        step = np.linalg.solve(curvature, slope)
+        curvature = (evidence.T * scores * (1 - scores)) @ evidence
+        step = np.linalg.solve(curvature + _PRIOR_PULL * np.eye(len(prior)), slope)
         weights -= step / max(1.0, np.abs(step).max())
     return tuple(weights.round(6).tolist())

@@ -62,7 +62,8 @@ def spaced_words(texts: pa.Array) -> Words:
 def plain_words(texts: pa.Array, marks: str = "") -> Words:
     """The lower-cased runs of letters and digits in any script.
 
-    Each character of a script that is written without spaces is a word, and so is each of ``marks``.
+    Each character of a script that is written without spaces is a word, and so is each of
+    ``marks``.
     """
     data, bounds = utf8_bytes(pc.utf8_lower(texts))
     inside = (data - 97 < 26) | (data - 48 < 10) | (data > 127)
