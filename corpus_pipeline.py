@@ -1,7 +1,8 @@
 """From raw documents to the token ids that a language model is trained on.
 
 Each stage takes the documents that its predecessor kept, and the folder that holds the tables
-``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they were
+given.
 
 Null and empty texts are clean and resemble nothing, so they pass every stage and end without
 tokens; so do rows without an id, unless their text is toxic or contaminated. Of repeated rows one
