@@ -69,7 +69,9 @@ def near_duplicate_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: how many words repeat 50 of an earlier one, and a digest of the others."""
     cleaned = remove_repeated_passages(read_table(spark, tables, "documents"), min_words=50)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -105,16 +107,12 @@ def secret_findings(spark: SparkSession, tables: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its token ids, their number, and whether they decode to its text again."""
     encoded = piece_coding.encode(read_table(spark, tables, "documents"))
-    return piece_coding.decode(encoded).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.xxhash64("text") == F.col("text_hash")).alias("round_trip"),
-    )
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
 
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document: its bytes and tokens, whether it exceeds the context, and how much of it fits."""
+    """Per document: its bytes and tokens, whether it exceeds the context, and how much fits."""
     counted = count_tokens(read_table(spark, tables, "documents"), budgets=[CONTEXT_TOKENS])
     return counted.select(
         "doc_id",

@@ -49,11 +49,12 @@ def encode(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row per input row: its id, ``text_hash`` and the ``token_ids`` that SentencePiece gives.
+    """One row per input row: its id, SentencePiece's ``token_ids``, and ``round_trip``.
 
     The chunks of a long text are spread over the cluster and cut anywhere, also inside a word. A
     text of one chunk has no boundary to agree on, so it is traced at once, without a shuffle.
-    ``text_hash`` is the ``xxhash64`` of the text, for checking what :func:`decode` returns.
+    Each task decodes what it has traced; ``round_trip`` tells that this gave the text back, with
+    U+2581 read as a space.
 
     A null or empty text has no tokens. Null ids and repeated rows are encoded like any others.
     Other columns are ignored, and an empty table gives an empty result.
@@ -71,7 +72,8 @@ def encode(
 
     def traced(texts: DataFrame, layout: str, whole: bool) -> DataFrame:
         trace = partial(_trace, model, whole)
-        return map_texts(texts, trace, f"{layout}, token_ids array<int>", TABLE_BYTES)
+        added = "token_ids array<int>, round_trip boolean"
+        return map_texts(texts, trace, f"{layout}, {added}", TABLE_BYTES)
 
     def settle(matrices: pa.Array) -> pa.Array:
         return pa.array([_overhangs(each.as_py()) for each in matrices], _MATRIX)
@@ -104,12 +106,12 @@ def encode(
     long_texts = (
         traced(parts, f"{chunk_key}, copies long", False)
         .groupBy("row", "copies")
-        .agg(joined.alias("token_ids"))
+        .agg(joined.alias("token_ids"), F.bool_and("round_trip").alias("round_trip"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("row.*", "token_ids")
+        .select("row.*", "token_ids", "round_trip")
     )
     short_texts = traced(rows.where(~is_long), key_layout, True)
-    return short_texts.union(long_texts).withColumnRenamed("id", id_column)
+    return short_texts.union(long_texts).drop("text_hash").withColumnRenamed("id", id_column)
 
 
 def decode(
@@ -223,7 +225,7 @@ def _transfer_matrices(content: bytes, chunks: pa.RecordBatch) -> pa.RecordBatch
 
 
 def _entry_starts(model: PieceModel, text: str, low: int) -> list[int]:
-    """Where a piece can begin that holds the character before ``low``. The margin is ``low`` long."""
+    """Where a piece can begin that holds the last character of a margin of ``low``."""
     return [
         start
         for start in range(low - 1)
@@ -234,7 +236,9 @@ def _entry_starts(model: PieceModel, text: str, low: int) -> list[int]:
 def _trace(content: bytes, whole: bool, rows: pa.RecordBatch) -> pa.RecordBatch:
     texts = with_leading_space(rows["text"]) if whole else rows["text"]
     ids = load_model(content).table(texts).ids()
-    return rows.drop_columns("text").append_column("token_ids", ids)
+    intact = pc.equal(_spell(content, ids, from_start=False), texts)
+    traced = rows.drop_columns("text").append_column("token_ids", ids)
+    return traced.append_column("round_trip", intact)
 
 
 @lru_cache(maxsize=2)
@@ -252,14 +256,16 @@ def _surfaces(content: bytes) -> pa.Array:
     )
 
 
-def _spell(content: bytes, rows: pa.Array) -> pa.Array:
+def _spell(content: bytes, rows: pa.Array, from_start: bool = True) -> pa.Array:
+    """Decode lists of ids. At the start of a text, the space that the model added is left out."""
     model, surfaces = load_model(content), _surfaces(content)
     size = len(model.texts)
     ids = rows.flatten().fill_null(model.unknown).to_numpy()
     ids = np.where((ids >= 0) & (ids < size), ids, model.unknown)
     visible = (pc.binary_length(surfaces).to_numpy() > 0)[ids]
     ids, offsets = ids[visible], offsets_of(visible)[offsets_of(rows.value_lengths().to_numpy())]
-    ids[offsets[:-1][np.diff(offsets) > 0]] += size
+    if from_start:
+        ids[offsets[:-1][np.diff(offsets) > 0]] += size
     spelled = pc.binary_join(lists(offsets, surfaces.take(ids)), b"")
     try:
         return spelled.cast(pa.string())
