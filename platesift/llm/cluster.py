@@ -12,15 +12,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platesift.llm.arrays import SLICE_BYTES, slices, whole_groups
+from platesift.operators.joins import salted_join
 from platesift.runtime import new_workspace
 from platesift.sources import files
 
 # Rows and array elements of a few numbers each; so many make a hash table of some tens of
 # megabytes.
 BROADCAST_VALUES = 500_000
-ROWS_PER_SALT = 200_000
-# A key that is not among the most frequent thousand holds less than a thousandth of the rows.
-SALTED_KEYS = 1_000
 
 _ARCHIVE = "platesift-sources.zip"
 
@@ -56,19 +54,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     A small table is broadcast. Otherwise the rows of frequent keys are salted, and the table's
     rows for those keys are repeated for each salt.
     """
-    keys = list(keys)
     if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
-    counted = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    frequent = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
-    hot = F.broadcast(stored(frequent))
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
-    salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
-    repeated = table.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, how)
 
 
 def per_text(
