@@ -1,7 +1,7 @@
 """Remove passages that an earlier document holds, by relative Lempel-Ziv parsing.
 
-A window is ``min_words`` consecutive words. Documents are cut into overlapping blocks, each a run of
-windows with the same anchor: the least hash of a short phrase in the window. Equal windows have
+A window is ``min_words`` consecutive words. Documents are cut into overlapping blocks, each a run
+of windows with the same anchor: the least hash of a short phrase in the window. Equal windows have
 equal anchors, so an index of blocks by anchor holds every reference that a block can copy from.
 Each block is factored greedily against the blocks of earlier documents under its anchor.
 """
@@ -27,7 +27,7 @@ from platesift.llm.arrays import (
     sliding,
     window_hashes,
 )
-from platesift.llm.cluster import lookup, map_groups, map_texts, sized, stored, whole_text
+from platesift.llm.cluster import lookup, map_groups, map_texts, stored, whole_text
 from platesift.llm.words import Words, spaced_words
 
 ANCHOR_WORDS = 8
@@ -62,30 +62,18 @@ def repeated_factors(
     shared = lookup(index, stored(anchors.where("shared").drop("shared")), ["anchor"], "inner")
     wanted = shared.groupBy("doc").agg(F.collect_set(F.struct("anchor", "shards")).alias("wanted"))
     blocks = map_texts(
-        texts.join(sized(stored(wanted)), "doc"),
+        texts.join(wanted, "doc"),
         partial(_cut_blocks, min_words),
         "shard long, split boolean, doc long, text_hash long, start long, text string",
     )
-    parsed = stored(
-        map_groups(
-            blocks,
-            "shard",
-            partial(_factorise, min_words),
-            ", ".join(f"{name} long" for name in [*_FACTOR_COLUMNS, "seed", "check"]),
-        )
-    )
+    layout = ", ".join(f"{name} long" for name in [*_FACTOR_COLUMNS, "seed", "check"])
+    parsed = map_groups(blocks, "shard", partial(_factorise, min_words), layout)
 
     # The blocks of a frequent anchor lie in several shards. A window that found no reference in
     # its own shard may have one in another, where that is a literal too.
     earliest = F.min(F.struct("doc", "start")).over(Window.partitionBy("seed", "check"))
-    across_shards = (
-        parsed.where("source_doc IS NULL")
-        .withColumn("source", earliest)
-        .where("source.doc < doc")
-        .withColumns({"source_doc": F.col("source.doc"), "source_start": F.col("source.start")})
-    )
-    within_shards = parsed.where("source_doc IS NOT NULL")
-    return within_shards.select(_FACTOR_COLUMNS).union(across_shards.select(_FACTOR_COLUMNS))
+    sources = {f"source_{n}": F.coalesce(f"source_{n}", earliest[n]) for n in ("doc", "start")}
+    return parsed.withColumns(sources).where("source_doc < doc").select(_FACTOR_COLUMNS)
 
 
 def remove_repeated_passages(
@@ -109,16 +97,24 @@ def remove_repeated_passages(
     in_order = Window.partitionBy(_TEXT_KEY).orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     spans = (
-        factors.withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
+        factors.select(*_TEXT_KEY, "start", "end")
+        .repartition("doc")
+        .withColumn("opens", F.coalesce(F.col("start") > reach, F.lit(True)))
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy(*_TEXT_KEY, "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy(_TEXT_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+        .groupBy("doc")
+        .agg(F.map_from_entries(F.collect_list(F.struct("text_hash", "spans"))).alias("by_text"))
     )
-    marked = _texts(documents, id_column, text_column).join(sized(stored(spans)), _TEXT_KEY, "left")
+    # This join has the same left side and key as the one that cuts blocks, and reuses its shuffle.
+    texts = _texts(documents, id_column, text_column)
+    marked = texts.where(F.col("doc").isNotNull()).join(spans, "doc", "left")
+    marked = marked.unionByName(texts.where(F.col("doc").isNull()), allowMissingColumns=True)
+    own_spans = F.coalesce(F.try_element_at("by_text", "text_hash"), F.array())
     return map_texts(
-        marked.select("doc", "text", F.coalesce("spans", F.array()).alias("spans")),
+        marked.select("doc", "text", own_spans.alias("spans")),
         _remove_spans,
         "doc long, n_words long, n_removed long, spans array<struct<start long, end long>>, "
         "text string",
@@ -199,7 +195,8 @@ def _factorise(width: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
     A factor begins at the next window with an earlier reference, and grows while the words agree.
     The parse resumes ``width - 1`` words before the factor's end, since a window that straddles
     this boundary may repeat another reference. In split shards, the windows without a reference
-    are returned too, as literals without a source.
+    are returned too, as literals without a source. ``seed`` and ``check`` are a literal's 128-bit
+    fingerprint; a factor's ``check`` is its document, which keeps it apart from all others.
     """
     blocks = blocks.sort_by([("doc", "ascending"), ("start", "ascending")])
     words = spaced_words(blocks["text"])
@@ -221,7 +218,8 @@ def _factorise(width: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
     while len(cursor):
         following = np.searchsorted(targets, cursor)
         inside = targets[following] < limit
-        target, source, limit = targets[following[inside]], sources[following[inside]], limit[inside]
+        following, limit = following[inside], limit[inside]
+        target, source = targets[following], sources[following]
         room = np.minimum(limit - target, ends[block_of[source]] - source)
         compared = offsets_of(room)
         differing = np.flatnonzero(hashes[ranges(target, room)] != hashes[ranges(source, room)])
@@ -235,7 +233,9 @@ def _factorise(width: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
     factors.append(np.stack([literals, np.full_like(literals, width), literals]))
     target, length, source = np.hstack(factors)
     is_literal = target == source
-    checks = window_hashes(mix(hashes), width) if len(literals) else seeds
+    checks = doc_of[target]
+    if len(literals):
+        checks[is_literal] = window_hashes(mix(hashes), width)[literals].view(np.int64)
     return pa.record_batch(
         {
             "doc": doc_of[target],
@@ -244,8 +244,8 @@ def _factorise(width: int, blocks: pa.RecordBatch) -> pa.RecordBatch:
             "end": place_of[target] + length,
             "source_doc": pa.array(doc_of[source], mask=is_literal),
             "source_start": pa.array(place_of[source], mask=is_literal),
-            "seed": pa.array(seeds[target].view(np.int64), mask=~is_literal),
-            "check": pa.array(checks[target].view(np.int64), mask=~is_literal),
+            "seed": seeds[target].view(np.int64),
+            "check": checks,
         }
     )
 
