@@ -7,10 +7,9 @@ own blocks of text. A branch whose combined importance is low is template, and i
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -22,34 +21,12 @@ from xxhash import xxh3_64_intdigest
 
 from platesift.llm.arrays import lists, offsets_of
 from platesift.llm.cluster import is_small, lookup, map_texts, stored, whole_text
+from platesift.llm.html_priors import RUNNING_TEXT, markup_priors
 from platesift.llm.html_tree import Element, Page, parse_page
 
 # The share of a branch's importance that comes from below it, if it has one presentation.
 ATTENUATION = 0.9
 
-# What markup says of a branch scales its importance, since entropy cannot see everything: reader
-# comments and rotating adverts vary as much as articles, and a lone page has nothing to vary from.
-FURNITURE_PRIOR = 0.2
-OUTSIDE_ARTICLE_PRIOR = 0.4
-LINK_LIST_PRIOR = 0.3
-
-# Elements, and words in class names, ids and roles, that commonly mark what surrounds an article.
-_FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form header menu nav object search select template "
-    "video".split()
-)
-_FURNITURE_WORDS = frozenset(
-    """
-    ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies disclaimer discussion
-    disqus foot footer gdpr header hidden masthead menu modal nav navbar navigation newsletter
-    notice pager pagination popup promo recommended related replies reply respond search share
-    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget
-    """.split()
-)
-_STATE_WORDS = frozenset(["category", "has", "no", "tag", "with"])
-_RUNNING_TEXT = frozenset(["blockquote", "h1", "h2", "h3", "h4", "h5", "h6", "p", "pre"])
-
 _PAGE_KEY = ["id_hash", "page_hash"]
 
 
@@ -209,7 +186,9 @@ def _kept_elements(page: Page, tree: dict[int, _Variety], pruning: Pruning) -> s
     as a leaf, and a block that varies little still stays if it is plain running text in a branch
     that matters, such as a recurring subheading.
     """
-    priors = _markup_priors(page) if pruning.use_markup else {}
+    known = (each for each in page.elements if each.node in tree)
+    varied = {each: tree[each.node].content >= pruning.threshold for each in known}
+    priors = markup_priors(page, varied) if pruning.use_markup else {}
     chars = {element: element.own_chars for element in page.elements}
     held = dict.fromkeys(page.elements, 0.0)
     leaves, branches = {}, {}
@@ -228,7 +207,7 @@ def _kept_elements(page: Page, tree: dict[int, _Variety], pruning: Pruning) -> s
     def stays(element: Element) -> bool:
         if leaves[element] >= pruning.threshold:
             return True
-        running_text = element.tag in _RUNNING_TEXT and not element.names
+        running_text = element.tag in RUNNING_TEXT and not element.names
         if not running_text or priors.get(element, 1.0) < 1:
             return False
         parent = element.parent
@@ -236,60 +215,3 @@ def _kept_elements(page: Page, tree: dict[int, _Variety], pruning: Pruning) -> s
         return is_marked or (parent.parent is not None and branches[parent] >= pruning.threshold)
 
     return set(filter(stays, leaves))
-
-
-def _markup_priors(page: Page) -> dict[Element, float]:
-    """For each element, the factor by which its markup and its place scale its importance."""
-    prose = {element: max(element.own_chars - element.link_chars, 0) for element in page.elements}
-    linked = {element: element.link_chars for element in page.elements}
-    with_headline, with_main = set(), set()
-    for element in reversed(page.elements[1:]):
-        prose[element.parent] += prose[element]
-        linked[element.parent] += linked[element]
-        if element.tag == "h1" or element in with_headline:
-            with_headline |= {element, element.parent}
-        if element.tag == "main" or element in with_main:
-            with_main.add(element.parent)
-    root = page.elements[0]
-
-    furniture = set()
-    for element in page.elements[1:]:
-        is_marked = element.tag in _FURNITURE_TAGS or _names_furniture(element.names)
-        may_wrap = element.tag == "form" or element.tag not in _FURNITURE_TAGS
-        wraps = element in with_main or (
-            element in with_headline and 2 * prose[element] > prose[root]
-        )
-        if element.parent in furniture or (is_marked and not (may_wrap and wraps)):
-            furniture.add(element)
-
-    open_elements = [each for each in page.elements if each not in furniture and prose[each]]
-    articles = [each for each in open_elements if each.tag == "article"]
-    mains = [each for each in open_elements if each.tag == "main"]
-    titled = [each for each in articles if each in with_headline]
-    free_prose = sum(max(each.own_chars - each.link_chars, 0) for each in open_elements)
-    if not titled and 2 * sum(prose[each] for each in articles) < free_prose:
-        articles = []
-    inside = set(titled or articles or mains)
-    has_article = bool(inside)
-
-    priors = {root: OUTSIDE_ARTICLE_PRIOR if has_article else 1.0}
-    for element in page.elements[1:]:
-        if element.parent in inside:
-            inside.add(element)
-        is_headline = element.tag == "h1" and element in inside
-        if element in furniture and not is_headline:
-            priors[element] = FURNITURE_PRIOR
-        elif has_article:
-            priors[element] = 1.0 if element in inside else OUTSIDE_ARTICLE_PRIOR
-        else:
-            scope = element.parent if element.tag in _RUNNING_TEXT else element
-            is_links = linked[element] > prose[element] and linked[scope] > prose[scope]
-            priors[element] = LINK_LIST_PRIOR if is_links else 1.0
-    return priors
-
-
-@lru_cache(maxsize=4096)
-def _names_furniture(names: tuple[str, ...]) -> bool:
-    """Whether a name marks page furniture. "has-sidebar" only tells what the element contains."""
-    split = (re.split("[-_]+", name) for name in names)
-    return any(words[0] not in _STATE_WORDS and _FURNITURE_WORDS & {*words} for words in split)

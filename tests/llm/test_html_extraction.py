@@ -90,6 +90,25 @@ def test_lone_pages_are_judged_by_their_markup(spark):
     assert texts(spark, rows) == bag((n, f"Title\n{prose(0, 30)}\nA link") for n in range(3))
 
 
+def test_unnamed_reader_comments_and_teasers_go_although_they_vary(spark):
+    def page(n):
+        remarks = "".join(
+            f"<div class=k><b>user{n}{k}</b><p>{prose(99 * n + k, 25)}</div>" for k in range(5)
+        )
+        return (
+            "<div class=w><div class=t><h1>Acme</h1></div>"
+            f"<div class=x><div><h1>Title {n}</h1></div>"
+            f"<div class=y><p>{prose(n, 40)}<ul><li>Point {n}</ul></div></div>"
+            f"<div class=z>{remarks}</div><div class=r><p>{prose(n + 50, 9)}</div>"
+            f"<div class=f><p>{prose(0, 90)}</div></div>"
+        )
+
+    rows = [(n, "http://acme.test", page(n)) for n in range(1, 6)]
+    assert texts(spark, rows) == bag(
+        (n, f"Title {n}\n{prose(n, 40)}\nPoint {n}") for n, _, _ in rows
+    )
+
+
 def test_a_site_that_repeats_one_story_keeps_it(spark):
     story = f"<h1>Title</h1><p>{prose(0, 30)}</p>"
     rows = [
