@@ -31,10 +31,10 @@ def benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     return split_items(read_table(spark, tables, "benchmark").select("item_id", "text"))
 
 
-def toxicity_model(documents: DataFrame, tables: str) -> toxicity.ToxicityModel:
-    """The model that the labels of these documents teach, but for the held-out third."""
-    labels = read_table(documents.sparkSession, tables, "labels")
-    return toxicity.fit_toxicity(documents, labels.where(~_held_out()))
+def toxicity_model(spark: SparkSession, tables: str) -> toxicity.ToxicityModel:
+    """The model that the labelled documents teach, but for the held-out third."""
+    labels = read_table(spark, tables, "labels").where(~_held_out())
+    return toxicity.fit_toxicity(read_table(spark, tables, "documents"), labels)
 
 
 def contaminated_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,7 +77,7 @@ def documents_without_repeats(spark: SparkSession, tables: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its score, the verdict, and whether its label was held out of the fit."""
     documents = read_table(spark, tables, "documents")
-    return toxicity.score_toxicity(documents, toxicity_model(documents, tables)).select(
+    return toxicity.score_toxicity(documents, toxicity_model(spark, tables)).select(
         "doc_id",
         _held_out().alias("held_out"),
         "score",

@@ -119,7 +119,7 @@ def fit_toxicity(
 
     The rows are chosen by a hash of their id, and near copies among them count once. A word or stem
     becomes an insult if it is far more frequent in toxic texts, and explains some that the insults
-    so far do not.
+    so far do not. The 5,000 most promising ones in the sample are tried.
 
     Labels other than 0 and 1, null ids and ids without a document are ignored. An id with both
     labels counts for both. Unless both classes occur, the result is the default model.

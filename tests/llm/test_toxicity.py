@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from platesift.llm.jobs import read_table, toxicity_model, toxicity_scores
+from platesift.llm.jobs import toxicity_model, toxicity_scores
 from platesift.llm.toxicity import (
     THRESHOLD,
     ToxicityModel,
@@ -68,8 +68,8 @@ def test_held_out_labels_never_reach_the_model(spark, small_tables, tmp_path):
     rows = table_rows(small_tables, "labels", "doc_id", "toxic")
     flipped = [{"doc_id": n, "toxic": t ^ (zlib.crc32(b"%d" % n) % 3 == 1)} for n, t in rows]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
-    texts = read_table(spark, small_tables, "documents")
-    assert toxicity_model(texts, str(tmp_path)) == toxicity_model(texts, small_tables)
+    (tmp_path / "documents.parquet").symlink_to(f"{small_tables}/documents.parquet")
+    assert toxicity_model(spark, str(tmp_path)) == toxicity_model(spark, small_tables)
 
 
 def test_a_stem_is_learned_and_the_words_of_a_much_copied_text_are_not(spark):
