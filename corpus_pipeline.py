@@ -25,7 +25,7 @@ from platesift.llm.toxicity import drop_toxic
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose clauses the grammar scores as toxic."""
-    return drop_toxic(docs, toxicity_model(docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
