@@ -17,7 +17,6 @@ from platesift.llm.components import connected_components, merge_labels
 from platesift.llm.tiles import pair_tiles
 
 VECTORS_PER_BLOCK = 512
-CROWDED_BUCKET = 64
 
 _DIGEST = ["digest_low", "digest_high"]
 
@@ -132,10 +131,14 @@ def near_duplicate_vectors(
         .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
         .withColumn("buckets", F.arrow_udf(buckets_of, "array<long>")("vector"))
     )
-    cliques = _cliques(distinct, hashing.threshold)
-    placed = distinct.join(sized(cliques), "node", "left")
-    placed = placed.withColumn("clique", F.coalesce("clique", "node"))
-    members = _in_buckets(placed, "clique").withColumn("weight", F.lit(1 / VECTORS_PER_BLOCK))
+    shared = _shared_buckets(distinct)
+    cliques = _cliques(distinct, shared, hashing.threshold)
+
+    def with_clique(nodes: DataFrame) -> DataFrame:
+        joined = nodes.join(sized(cliques), "node", "left")
+        return joined.withColumn("clique", F.coalesce("clique", "node"))
+
+    members = with_clique(shared.drop("first")).withColumn("weight", F.lit(1 / VECTORS_PER_BLOCK))
     seats = stored(pair_tiles(members).drop("group", "weight"))
     loaded = distinct.select("node", "copies", "vector", "buckets").join(sized(seats), "node")
     found = stored(
@@ -147,7 +150,7 @@ def near_duplicate_vectors(
     inside = cliques.join(distinct, "node").groupBy("clique").agg(F.sum("copies").alias("inside"))
     n_links = F.coalesce("inside", "copies") - 1 + F.coalesce("outside", F.lit(0))
     linked = (
-        lookup(placed.select(*_DIGEST, "node", "copies", "clique"), stored(inside), ["clique"])
+        lookup(with_clique(distinct.select(*_DIGEST, "node", "copies")), stored(inside), ["clique"])
         .join(outside, "node", "left")
         .join(components, "node", "left")
         .select(*_DIGEST, n_links.alias("n_links"), F.coalesce("component", "node").alias("least"))
@@ -182,25 +185,26 @@ def _digested(
     return rows.select("id", "vector", scope.alias("scope"), *digests)
 
 
-def _in_buckets(vectors: DataFrame, *carried: str) -> DataFrame:
-    spread = vectors.select("*", F.posexplode("buckets").alias("table", "bucket"))
-    group = F.xxhash64("scope", "table", "bucket")
-    return spread.select(group.alias("group"), "table", "node", *carried)
+def _shared_buckets(distinct: DataFrame) -> DataFrame:
+    """Each ``node`` in each bucket that holds another, with its ``table`` and ``first``."""
+    spread = distinct.select("node", "scope", F.posexplode("buckets").alias("table", "bucket"))
+    members = spread.select(F.xxhash64("scope", "table", "bucket").alias("group"), "table", "node")
+    buckets = members.groupBy("group").agg(F.min("node").alias("first"), F.count("*").alias("size"))
+    return stored(
+        lookup(members, stored(buckets.where("size > 1").drop("size")), ["group"], "inner")
+    )
 
 
-def _cliques(distinct: DataFrame, threshold: float) -> DataFrame:
-    """``(node, clique)`` for vectors within half the linking angle of a crowded bucket's first."""
+def _cliques(distinct: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """``(node, clique)`` for vectors within half the linking angle of their buckets' first."""
 
     def cosines(left: pa.Array, right: pa.Array) -> pa.Array:
         return pa.array(np.einsum("ij,ij->i", _unit_rows(left), _unit_rows(right)))
 
-    members = _in_buckets(distinct)
-    firsts = members.groupBy("group").agg(F.min("node").alias("clique"), F.count("*").alias("size"))
-    crowded = stored(firsts.where(F.col("size") > CROWDED_BUCKET).drop("size"))
-    offers = lookup(members, crowded, ["group"], "inner").select("node", "clique").distinct()
-    centres = distinct.selectExpr("node AS clique", "scope", "vector AS centre")
-    centres = stored(centres.join(sized(crowded), "clique", "left_semi"))
-    offered = offers.join(distinct.select("node", "scope", "vector"), "node")
+    offers = stored(shared.selectExpr("node", "first AS clique").distinct())
+    centres = distinct.join(sized(offers.where("node = clique")), "node")
+    centres = stored(centres.selectExpr("clique", "scope", "vector AS centre"))
+    offered = distinct.select("node", "scope", "vector").join(sized(offers), "node")
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
     return stored(
         lookup(offered, centres, ["clique", "scope"], "inner")

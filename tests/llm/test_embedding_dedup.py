@@ -36,7 +36,6 @@ def test_the_job_equals_brute_force_on_sample_vectors(spark, small_tables):
 
 def test_tight_and_loose_crowds_keep_every_link(spark, monkeypatch, no_broadcasts):
     monkeypatch.setattr("platesift.llm.embedding_dedup.VECTORS_PER_BLOCK", 16)
-    monkeypatch.setattr("platesift.llm.embedding_dedup.CROWDED_BUCKET", 10)
     random = np.random.default_rng(0)
     centres = random.standard_normal((40, 32))
     spreads = [(0, 0.01)] * 100 + [(0, 0.2)] * 60 + [(0, 0)] * 20 + [(1, 0.14)] * 80
