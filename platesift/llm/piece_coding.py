@@ -38,6 +38,8 @@ State = tuple[int, int]
 _START: State = (0, 0)
 _ROW_KEY = ["id", "text_hash"]
 _IDS_PER_SLICE = 2**20
+# A chunk enters the prefix table once for each place where its entry piece can begin.
+_USUAL_ENTRY_STARTS = 4
 _MATRIX = pa.list_(pa.list_(pa.int64()))
 
 
@@ -91,6 +93,7 @@ def encode(
         chunks.drop("copies"),
         partial(_transfer_matrices, model),
         f"{chunk_key}, matrix array<array<long>>",
+        TABLE_BYTES // _USUAL_ENTRY_STARTS,
     )
     in_order = F.sort_array(F.collect_list(F.struct("number", "matrix")))["matrix"]
     paths = matrices.groupBy("row").agg(in_order.alias("matrices"))

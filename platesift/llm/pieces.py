@@ -23,10 +23,10 @@ from platesift.llm.arrays import GOLDEN, lists, offsets_of, strings_between, utf
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 # Texts are taken in slices of this size; each distinct word of a slice is worked out once.
-TABLE_BYTES = 4 * 2**20
+TABLE_BYTES = 2 * 2**20
 
 _SPACE_MARK = "▁"
-_MEMO_BITS = 21
+_MEMO_BITS = 20
 _FEWEST_IN_LOCKSTEP = 24
 _PROBE = " Unbelievably,  the ﬁrst naïve tokenizers\nmisunderstood 1234 \U0001f9ea words "
 
@@ -209,23 +209,22 @@ class PrefixTable:
 
 
 class _Memo:
-    """Remembers a function of two small numbers in tables of fixed size."""
+    """Remembers a function of two 21-bit numbers in a table of fixed size.
+
+    A slot holds both arguments and the result in one 63-bit number.
+    """
 
     def __init__(self, function: Callable[[int, int], int]) -> None:
-        self.one = lru_cache(maxsize=2**16)(function)
-        self._keys = np.full(2**_MEMO_BITS, -1)
-        self._values = np.zeros(2**_MEMO_BITS, np.int32)
+        self.one = lru_cache(maxsize=2**14)(function)
+        self._slots = np.full(2**_MEMO_BITS, -1)
 
     def many(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        keys = first.astype(np.int64) << 32 | second
-        slots = (keys.view(np.uint64) * GOLDEN >> (64 - _MEMO_BITS)).view(np.int64)
-        values = self._values[slots]
-        missing = np.flatnonzero(self._keys[slots] != keys)
+        keys = first.astype(np.int64) << 21 | second
+        places = (keys.view(np.uint64) * GOLDEN >> (64 - _MEMO_BITS)).view(np.int64)
+        entries = self._slots[places]
+        missing = np.flatnonzero(entries >> 21 != keys)
         if len(missing):
             new, which = np.unique(keys[missing], return_inverse=True)
-            values[missing] = np.array([self.one(*divmod(n, 2**32)) for n in new.tolist()])[which]
-            taken, winners = np.unique(slots[missing], return_index=True)
-            self._keys[taken], self._values[taken] = keys[missing[winners]], values[
-                missing[winners]
-            ]
-        return values
+            results = np.array([self.one(*divmod(key, 2**21)) for key in new.tolist()])
+            self._slots[places[missing]] = entries[missing] = (new << 21 | results)[which]
+        return entries & (2**21 - 1)
