@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +18,9 @@ from platesift.llm.tiles import pair_tiles
 
 VECTORS_PER_BLOCK = 512
 
+_STRANGERS_PER_VECTOR = 0.25
+# Beyond this, comparing the strangers in a bucket costs less than further tables would.
+_MOST_TABLES = 500
 _DIGEST = ["digest_low", "digest_high"]
 
 
@@ -28,7 +31,8 @@ class StableHash:
     A table quantises ``projections`` Gaussian projections of the unit vector into cells that are
     ``cell_radii`` times as wide as the distance of a link. There are so many tables that a pair
     exactly at the threshold is missed with probability ``miss_rate``, and closer pairs far less
-    often. More projections make purer buckets, at the price of more tables.
+    often. More projections make purer buckets, at the price of more tables; :meth:`sized_for` adds
+    as many as a collection needs.
     """
 
     threshold: float = 0.98
@@ -45,10 +49,27 @@ class StableHash:
 
     @property
     def tables(self) -> int:
-        width = self.cell_radii
+        same_bucket = self._same_cell(self.threshold) ** self.projections
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-same_bucket))
+
+    def sized_for(self, vectors: int) -> StableHash:
+        """With the same miss rate, but buckets so pure that few of so many vectors meet a stranger.
+
+        This keeps the comparisons from growing with the square of the collection.
+        """
+        hashing = self
+        while hashing.tables < _MOST_TABLES:
+            strangers = vectors * hashing.tables * self._same_cell(0) ** hashing.projections
+            if strangers <= _STRANGERS_PER_VECTOR:
+                break
+            hashing = replace(hashing, projections=hashing.projections + 1)
+        return hashing
+
+    def _same_cell(self, cosine: float) -> float:
+        """The chance that one projection puts two unit vectors with this cosine in one cell."""
+        width = self.cell_radii * math.sqrt((1 - self.threshold) / (1 - cosine))
         cut_apart = math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
-        same_cell = math.erf(width / math.sqrt(2)) - cut_apart
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-(same_cell**self.projections)))
+        return math.erf(width / math.sqrt(2)) - cut_apart
 
     def buckets(self, vectors: pa.Array) -> pa.Array:
         """Each vector's bucket in every table."""
@@ -121,6 +142,8 @@ def near_duplicate_vectors(
     """
     ship_package(embeddings.sparkSession)
     rows = _digested(embeddings, id_column, vector_column, label_column)
+    scopes = rows.groupBy("scope").count()
+    hashing = hashing.sized_for(scopes.select(F.max("count")).first()[0] or 0)
 
     def buckets_of(vectors: pa.Array) -> pa.Array:
         return hashing.buckets(vectors)

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from platesift.llm.embedding_dedup import StableHash, near_duplicate_vectors
 from platesift.llm.jobs import near_duplicate_embeddings
@@ -48,13 +49,14 @@ def test_tight_and_loose_crowds_keep_every_link(spark, monkeypatch, no_broadcast
     assert bag(found) == bag(brute_force(rows))
 
 
-def test_recall_exactly_at_the_threshold():
-    random = np.random.default_rng(1)
-    bases = np.linalg.qr(random.standard_normal((3_000, 64, 2))).Q
+@pytest.mark.parametrize("collection, strangers", [(100, 0.005), (10**7, 1e-9)])
+def test_recall_exactly_at_the_threshold(collection, strangers):
+    hashing = StableHash().sized_for(collection)
+    bases = np.linalg.qr(np.random.default_rng(1).standard_normal((3_000, 64, 2))).Q
     sides = bases[:, :, 0], bases @ [0.98, math.sqrt(1 - 0.98**2)]
-    left, right = (np.array(StableHash().buckets(pa.array(s.tolist())).to_pylist()) for s in sides)
+    left, right = (np.array(hashing.buckets(pa.array(s.tolist())).to_pylist()) for s in sides)
     assert (left == right).any(axis=1).mean() > 0.998
-    assert (left[1:] == right[:-1]).any(axis=1).mean() < 0.005
+    assert (left[1:] == right[:-1]).any(axis=1).mean() < strangers
 
 
 def test_odd_rows(spark):
