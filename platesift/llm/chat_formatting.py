@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platesift.llm.cluster import whole_text
+from platesift.llm.cluster import lookup, stored, whole_text
+from platesift.operators.ordered_groups import OrderedGroups, Running
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
-LAST_PART = 2**63 - 1
+
+_LAST_RANGE = 2**63 - 1
 
 
 def format_conversations(
@@ -33,12 +35,13 @@ def format_conversations(
     """For each conversation: its id, ``part``, the formatted ``text`` and its ``loss_spans``.
 
     The spans are the ``(start, end)`` of each trained role's texts, in code points from 0. A part
-    covers ``turns_per_part`` turn numbers, so an endless conversation never meets in one row. Most
-    have only part 0; the parts of any other, in order, spell the whole.
+    holds at most ``turns_per_part`` rows, so an endless conversation never meets in one row. It is
+    named by a ``range`` of that many turn numbers, and a ``section`` that is 0 unless ties overfill
+    the range. Most conversations have one part; the parts of any other, in order, spell the whole.
 
-    A null text or role is empty. Rows without a turn number come last, in part ``LAST_PART``. Rows
-    that tie are ordered by role and text, and repeated rows all stay. Rows without an id form one
-    conversation. Other columns are ignored, and an empty table gives an empty result.
+    A null text or role is empty. Rows without a turn number come last. Rows that tie are ordered by
+    role and text, and repeated rows all stay. Rows without an id form one conversation. Other
+    columns are ignored, and an empty table gives an empty result.
     """
     if turns_per_part < 1:
         raise ValueError("turns_per_part must be positive")
@@ -48,9 +51,16 @@ def format_conversations(
         whole_text(role_column).alias("role"),
         whole_text(text_column).alias("text"),
     )
-    part = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(LAST_PART))
-    collected = rows.groupBy("id", part.alias("part")).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    turn_range = F.coalesce(F.expr(f"turn div {turns_per_part}"), F.lit(_LAST_RANGE))
+    keyed = rows.select(
+        F.struct("id", turn_range.alias("range")).alias("key"),
+        F.struct("turn", "role", "text").alias("turn"),
+    )
+    collected = (
+        _with_section(keyed, turns_per_part)
+        .groupBy("key", "section")
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        .select("key.id", F.struct("key.range", "section").alias("part"), "turns")
     )
     pieces = collected.select("id", "part", _pieces(F.col("turns"), trained_roles).alias("pieces"))
     spelled = F.transform("pieces", lambda piece: F.concat(piece.before, piece.text, piece.after))
@@ -94,6 +104,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
+def _with_section(rows: DataFrame, size: int) -> DataFrame:
+    """Cut the rows of each ``key`` that has more than ``size`` into sections, in order."""
+    counts = rows.groupBy("key").count()
+    overfull = stored(counts.where(F.col("count") > size).select("key"))
+    if overfull.isEmpty():
+        return rows.selectExpr("*", "0L AS section")
+    distinct = stored(lookup(rows, overfull, ["key"], "left_semi").groupBy("key", "turn").count())
+    first = F.zeroifnull("before")
+    ranked = (
+        OrderedGroups(distinct, ["key"], "turn")
+        .with_running(distinct, {"before": Running(F.sum, F.col("count"))})
+        .select(
+            "key", "turn", F.explode(F.sequence(first, first + F.col("count") - 1)).alias("rank")
+        )
+    )
+    others = lookup(rows, overfull, ["key"], "left_anti").selectExpr("*", "0L AS section")
+    return others.union(ranked.selectExpr("key", "turn", f"rank div {size}"))
+
+
 def _messages(turns: Column) -> Column:
     """Merge neighbouring turns of one role: each run's ``role``, ``first`` turn and ``size``."""
 

@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from platesift.llm.chat_formatting import format_conversations
@@ -68,8 +69,9 @@ def test_odd_rows(spark, no_broadcasts):
     assert bag(chat_digests(turns(spark, rows)).drop("formatted_chars")) == bag(brute_force(rows))
 
 
-def test_an_endless_conversation_comes_in_bounded_parts(spark):
-    rows = [(1, n, ("user", "assistant")[n % 3 > 0], f"turn {n}") for n in range(3_000)]
+@pytest.mark.parametrize("numbers", [3_000, 2])
+def test_an_endless_conversation_comes_in_bounded_parts(spark, tight_limits, numbers):
+    rows = [(1, n % numbers, ("user", "assistant")[n % 3 > 0], f"{n % 700}") for n in range(3_000)]
     parts = format_conversations(turns(spark, rows)).select(F.size("loss_spans")).collect()
     assert len(parts) == 6 and max(parts)[0] <= 512
     assert bag(chat_digests(turns(spark, rows)).drop("formatted_chars")) == bag(brute_force(rows))
