@@ -46,6 +46,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_BEYOND_UNICODE = re.compile(r"&#[0-9]{20,};?")
 _CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -100,7 +101,7 @@ def parse_page(html: str, site: str) -> Page:
         elif tag in _BREAKS:
             end_block()
         if text:
-            pending.append(unescape(text))
+            pending.append(unescape(_BEYOND_UNICODE.sub("\ufffd", text)))
             if in_link:
                 stack[-1].link_chars += len(pending[-1].strip())
     end_block()

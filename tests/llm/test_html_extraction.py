@@ -126,6 +126,7 @@ def test_a_site_that_repeats_one_story_keeps_it(spark):
         ('<script>x="</p><p>no"</script>a<style>p{}</style><!-- <p>no -->b', ["ab"]),
         ('<p title="a > b">1 < 2<br>next</div></p>tail', ["1 < 2", "next", "tail"]),
         ("<title>no</title><svg/>yes<script>never closed <p>no", ["yes"]),
+        pytest.param("a&#" + "9" * 5_000 + ";b", ["a\ufffdb"], id="endless reference"),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
     ],
 )
