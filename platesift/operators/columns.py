@@ -18,6 +18,14 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
 
 
+def with_optional_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like :func:`with_costly_column`, but not computed at all if nothing reads it.
+
+    Spark neither copies a projection that is not deterministic, nor moves any filter below it.
+    """
+    return rows.withColumn(name, F.when(F.spark_partition_id() >= 0, value))
+
+
 def literal_records(records: Sequence[Mapping[str, object]], layout: str) -> Column:
     """A short list of records as one array literal, which ``F.inline`` turns into rows."""
     return F.from_json(F.lit(json.dumps(records)), f"array<struct<{layout}>>")

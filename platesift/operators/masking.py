@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from platesift import runtime
 from platesift.functions.lexicon import REPLACEMENTS_TYPE, Entry, Lexicon
 from platesift.functions.text import MASK, strip
-from platesift.operators.columns import with_costly_column
+from platesift.operators.columns import with_costly_column, with_optional_column
 
 SECTIONS_PER_PLAN = 10
 
@@ -33,11 +33,17 @@ def without_repeats(words: DataFrame) -> DataFrame:
     return words.groupBy("word", own_turn).agg(F.min("id").alias("id")).select("id", "word")
 
 
-def mask_text(rows: DataFrame, *word_lists: DataFrame, column: str = "text") -> DataFrame:
-    """Replace each word that starts with a listed entry by five asterisks, ignoring case."""
+def mask_text(
+    rows: DataFrame, *word_lists: DataFrame, column: str = "text", optional: bool = False
+) -> DataFrame:
+    """Replace each word that starts with a listed entry by five asterisks, ignoring case.
+
+    ``optional`` suits a view, many of whose readers do not need the text.
+    """
+    with_column = with_optional_column if optional else with_costly_column
 
     def apply(so_far: DataFrame, lexicon: Lexicon) -> DataFrame:
-        return with_costly_column(so_far, column, lexicon.mask(column))
+        return with_column(so_far, column, lexicon.mask(column))
 
     return _by_section(rows, word_lists, apply)
 

@@ -15,6 +15,7 @@ from platesift.operators import moderation
 from platesift.operators.masking import mask_text
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.validation import check_fields
+from platesift.operators.versions import latest_version
 from platesift.plans.defaults import REPORTING_POLICY, report_outputs
 from platesift.policy import Policy
 from platesift.runtime import new_workspace
@@ -56,7 +57,8 @@ def current_reviews(
     No review is left out; ``swear_word_ratio`` and ``is_outdated`` let users filter for themselves.
     """
     tables = Warehouse(spark, data_dir)
-    current = moderation.current_reviews(tables.reviews, tables.words)
+    masked = mask_text(latest_version(tables.reviews), tables.words, optional=True)
+    current = moderation.measure(masked)
     moderation.review_view(current, policy).createOrReplaceTempView("current_reviews")
     return spark.table("current_reviews")
 

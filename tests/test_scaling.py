@@ -63,6 +63,13 @@ def test_copies_are_dropped_before_the_shuffle_and_no_text_is_read(spark, small_
     assert "text" not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_the_view_masks_once_and_only_for_readers_of_the_text(spark, small_tables, plan_of):
+    view = publishing.current_reviews(spark, small_tables)
+    ratings = plan_of(view.groupBy("restaurant_id").avg("rating"))
+    assert "text" not in re.search("ReadSchema: .*", ratings)[0]
+    assert plan_of(view.where("swear_word_ratio >= 0.2")).count("aggregate(") == 1
+
+
 def test_only_surviving_versions_are_masked(spark, small_tables, plan_of):
     plan = plan_of(moderation.discard_reasons(spark, small_tables))
     assert plan.index(steps_named("Window", plan)[-1]) < plan.index("regexp_replace(")
