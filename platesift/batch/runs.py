@@ -168,26 +168,27 @@ def read_schema(spark: SparkSession, path: str | None) -> SchemaDocument:
 
 
 def ingest(store: ReviewStore, run: Run, lines: DataFrame, schema: SchemaDocument) -> None:
-    """Publish a run's valid and invalid lines and store the valid ones, from one parse."""
-    with cached(check_reviews(lines, schema).drop("fields", "reasons"), eager=True) as checked:
+    """Publish a run's valid and invalid lines and store the valid ones, from one parse.
+
+    The quarantine keeps the order of the feed, which decides between copies if it is fed back.
+    """
+    with cached(check_reviews(lines, schema).drop("fields", "reasons")) as checked:
         reviews = checked.where("is_valid").withColumn("run_id", F.lit(run.run_id))
+        numbered = store.with_next_ids(reviews)
+        rejected = in_file_order(with_place(checked.where("NOT is_valid")))
         in_parallel(
             store.spark,
-            lambda: split_feed(checked, run.outputs(store.spark), run.key),
-            lambda: store.append_reviews(reviews, run.name),
+            lambda: split_feed(reviews, rejected, run.outputs(store.spark), run.key),
+            lambda: store.reviews.append(numbered, run.name),
         )
 
 
-def split_feed(checked: DataFrame, outputs: Outputs, key: RunKey) -> None:
-    """Publish each checked line, verbatim, as either valid or invalid.
-
-    The quarantine keeps the order of the feed, which decides between copies if it is fed back.
-    """
-    rejected = in_file_order(with_place(checked.where("NOT is_valid")))
+def split_feed(valid: DataFrame, invalid: DataFrame, outputs: Outputs, key: RunKey) -> None:
+    """Publish both sides of a checked feed, verbatim."""
     in_parallel(
         outputs.spark,
-        lambda: outputs.write_lines("valid", key, checked.where("is_valid")),
-        lambda: outputs.write_lines("invalid", key, rejected),
+        lambda: outputs.write_lines("valid", key, valid),
+        lambda: outputs.write_lines("invalid", key, invalid),
     )
 
 

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platesift.runtime import checkpoint
+from platesift import runtime
+from platesift.operators.columns import literal_records
 
 # A million rows of a few numbers make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -28,6 +29,16 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def computed_once(rows: DataFrame) -> DataFrame:
+    """:func:`broadcast_if_small` for costly rows of numbers and strings that are mostly few."""
+    few = rows.take(runtime.ROWS_PER_FETCH)
+    if len(few) == runtime.ROWS_PER_FETCH:
+        return broadcast_if_small(runtime.checkpoint(rows))
+    layout = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    records = literal_records([row.asDict() for row in few], layout)
+    return F.broadcast(rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(records)))
+
+
 def narrowing(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter for rows whose key occurs in the batch. If the batch is large, it keeps all rows.
 
@@ -61,7 +72,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     keys = list(keys)
     counted = rows.groupBy(keys).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
     frequent = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
-    hot = F.broadcast(checkpoint(frequent))
+    hot = F.broadcast(runtime.checkpoint(frequent))
     salts = F.coalesce("_salts", F.lit(1))
     hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))

@@ -93,7 +93,7 @@ def final_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def judged_rows(history: DataFrame, labels: DataFrame) -> DataFrame:
     """The stored rows that have one of these :func:`final_verdicts`, with it."""
-    return history.join(broadcast_if_small(labels), "id")
+    return history.join(broadcast_if_small(checkpoint(labels)), "id")
 
 
 def score_thresholds(

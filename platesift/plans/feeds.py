@@ -42,8 +42,8 @@ def validate_feed(spark: SparkSession, data_dir: str, workspace: str | None = No
     outputs, key = report_outputs(spark, workspace, REPORTING_POLICY)
     write_lines(Warehouse(spark, data_dir).feed, f"{workspace}/feed")
     checked = check_reviews(read_lines(spark, f"{workspace}/feed"))
-    with cached(checked.drop("fields", "reasons", *REVIEW_COLUMNS), eager=True) as lines:
-        split_feed(lines, outputs, key)
+    with cached(checked.select("line", "is_valid"), eager=True) as lines:
+        split_feed(lines.where("is_valid"), lines.where("NOT is_valid"), outputs, key)
     valid, invalid = (
         outputs.read_lines(side, key).withColumn("is_valid", F.lit(side == "valid"))
         for side in ("valid", "invalid")

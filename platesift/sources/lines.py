@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platesift.operators.joins import broadcast_if_small
-from platesift.runtime import checkpoint, iterate
+from platesift.operators.joins import computed_once
+from platesift.runtime import iterate
 from platesift.sources import files
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -57,7 +57,7 @@ def number_lines(lines: DataFrame, *folders: str) -> DataFrame:
         .agg(F.count("*").alias("_lines"), F.min("_row").alias("_first"))
         .select(*_SPLIT, (lines_before - F.col("_first") + 1).alias("_shift"))
     )
-    numbered = counted.join(broadcast_if_small(checkpoint(shifts)), _SPLIT)
+    numbered = counted.join(computed_once(shifts), _SPLIT)
     return numbered.select(*lines.columns, (F.col("_row") + F.col("_shift")).alias("position"))
 
 

@@ -56,9 +56,12 @@ class ReviewStore:
     def append_reviews(self, reviews: DataFrame, label: str) -> None:
         """Store reviews in file order. They have a ``run_id`` and come from cached lines."""
         if not self.reviews.has(label):
-            last_id = self.reviews.latest("id")
-            last_id = max(last_id, self.archive.latest("id", if_empty=last_id))
-            self.reviews.append(_numbered(reviews, last_id), label)
+            self.reviews.append(self.with_next_ids(reviews), label)
+
+    def with_next_ids(self, reviews: DataFrame) -> DataFrame:
+        """Number reviews as :meth:`append_reviews` does. This goes through them once."""
+        last_id = self.reviews.latest("id")
+        return _numbered(reviews, max(last_id, self.archive.latest("id", if_empty=last_id)))
 
     def append_words(self, lines: DataFrame, label: str) -> None:
         """Store the entries of word list lines that were read from files and have a ``run_id``."""
