@@ -3,7 +3,8 @@
 A word is *telling* if it is markedly more common in low-rated reviews than in the others. Telling
 words that are used in the same surroundings, such as all that is said of dishes or of waiters, form
 one topic. Every use of every telling word takes part: its neighbours are hashed into a vector of
-fixed width, and the words are clustered by the angles of their mean vectors, with bisecting k-means.
+fixed width, and the words are clustered by the angles of their mean vectors, with bisecting
+k-means.
 """
 
 from __future__ import annotations
