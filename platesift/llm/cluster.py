@@ -20,6 +20,7 @@ from platesift.sources import files
 # megabytes.
 BROADCAST_VALUES = 500_000
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "platesift-sources.zip"
 
 
@@ -66,7 +67,7 @@ def per_text(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that hands texts without nulls to ``function``, a slice at a time."""
-    ship_package(spark)
+    prepare_python(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(texts[part]) for part in slices(texts, slice_bytes)])
@@ -81,7 +82,7 @@ def map_texts(
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to slices of rows that hold about ``slice_bytes`` in their ``text``."""
-    ship_package(rows.sparkSession)
+    prepare_python(rows.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,7 +96,7 @@ def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], pa.RecordBatch], layout: str
 ) -> DataFrame:
     """Apply ``function`` to batches of many whole groups. The caller bounds a group's size."""
-    ship_package(rows.sparkSession)
+    prepare_python(rows.sparkSession)
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from map(function, whole_groups(batches, key))
@@ -103,7 +104,18 @@ def map_groups(
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(apply, layout)
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_python(spark: SparkSession) -> None:
+    """Get a session ready for this library's Python tasks.
+
+    Spark's default Arrow batches hold tens of megabytes of documents, several times over and
+    outside the heap. They are made smaller for good, unless the session has chosen a size.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Let the executors' Python import this library even where it is not installed."""
     context = spark.sparkContext
     package = Path(__file__).resolve().parents[1]

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platesift.llm.cluster import lookup, ship_package, stored
+from platesift.llm.cluster import lookup, prepare_python, stored
 
 LINKS_PER_TASK = 1_000_000
 
@@ -25,7 +25,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     A link goes to one of its ends, chosen anew in each pass, so even a long chain shrinks by a
     constant factor. Shares are ranges, which cut through the links of a hub.
     """
-    ship_package(links.sparkSession)
+    prepare_python(links.sparkSession)
     levels: list[DataFrame] = []
     links = stored(links.select("node", "other").distinct())
     while (tasks := math.ceil(links.count() / LINKS_PER_TASK)) > 1:

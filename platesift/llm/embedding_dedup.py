@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platesift.llm.arrays import GOLDEN, lists, mix, run_offsets
-from platesift.llm.cluster import lookup, map_groups, ship_package, sized, stored
+from platesift.llm.cluster import lookup, map_groups, prepare_python, sized, stored
 from platesift.llm.components import connected_components, merge_labels
 from platesift.llm.tiles import pair_tiles
 
@@ -140,7 +140,7 @@ def near_duplicate_vectors(
     linked with each other; different vectors under one id pool their links. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_python(embeddings.sparkSession)
     rows = _digested(embeddings, id_column, vector_column, label_column)
     scopes = rows.groupBy("scope").count()
     hashing = hashing.sized_for(scopes.select(F.max("count")).first()[0] or 0)

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platesift.llm.arrays import lists, offsets_of, run_offsets
-from platesift.llm.cluster import map_texts, ship_package, whole_text
+from platesift.llm.cluster import map_texts, prepare_python, whole_text
 from platesift.llm.pieces import (
     TABLE_BYTES,
     PieceModel,
@@ -130,7 +130,7 @@ def decode(
     that are not UTF-8 become U+FFFD each. A null list is empty, control tokens spell nothing, and
     a null id or one outside the vocabulary is the unknown token.
     """
-    ship_package(encoded.sparkSession)
+    prepare_python(encoded.sparkSession)
     model = read_model(model_path)
 
     def spell(ids: pa.Array) -> pa.Array:
