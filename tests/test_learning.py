@@ -128,10 +128,8 @@ def test_planted_complaints_are_found(spark):
 def test_a_theme_of_rare_words_is_found_beside_thousands_of_commoner_ones(spark):
     dishes = [range(n % 52, 5_200, 52) for n in range(52 * 9)]
     rows = [(1, 2.0, " ".join(f"Soup tasted w{word}." for word in words)) for words in dishes]
-    rows += [(2, 2.0, "kylmä kova kuiva")] * 8
-    current = frame(
-        spark, [*rows, (1, 9.0, "fine")], "restaurant_id bigint, rating double, text string"
-    )
+    rows += [(2, 2.0, "kylmä kova kuiva")] * 8 + [(1, 9.0, "soup tasted ok")]
+    current = frame(spark, rows, "restaurant_id bigint, rating double, text string")
     (rare,) = main_complaints(current, topics=2).where("restaurant_id = 2").collect()
     assert (rare.review_count, rare.topic_words) == (8, "kova, kuiva, kylmä")
 
