@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -11,16 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platesift.llm.arrays import GOLDEN, lists, mix, run_offsets
+from platesift.llm.arrays import GOLDEN, lists, mix, offsets_of, run_offsets
 from platesift.llm.cluster import lookup, map_groups, prepare_python, sized, stored
+from platesift.llm.collisions import ranged_keys, ranges_for, shared_buckets
 from platesift.llm.components import connected_components, merge_labels
 from platesift.llm.tiles import pair_tiles
+from platesift.operators.versions import top_rows
 
 VECTORS_PER_BLOCK = 512
 
 _STRANGERS_PER_VECTOR = 0.25
 # Beyond this, comparing the strangers in a bucket costs less than further tables would.
 _MOST_TABLES = 500
+# Any centre gives right results. The mean of so many vectors is as good as that of all.
+_VECTORS_PER_CENTRE = 256
 _DIGEST = ["digest_low", "digest_high"]
 
 
@@ -71,50 +76,18 @@ class StableHash:
         cut_apart = math.sqrt(2 / math.pi) / width * (1 - math.exp(-(width**2) / 2))
         return math.erf(width / math.sqrt(2)) - cut_apart
 
-    def buckets(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's bucket in every table."""
-        units = _unit_rows(vectors)
+    def buckets(self, units: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of each unit vector's bucket in every table."""
         width = self.cell_radii * math.sqrt(2 - 2 * self.threshold)
-        keys = np.zeros((len(units), self.tables), np.uint64)
+        keys = np.tile(np.arange(self.tables, dtype=np.uint64), (len(units), 1))
         for projection in range(self.projections):
             random = np.random.default_rng([self.seed, projection])
             shifts = random.random(self.tables)
-            directions = random.standard_normal((units.shape[1], self.tables))
-            cells = np.floor(units @ directions / width + shifts).astype(np.int64)
-            keys = mix(keys * GOLDEN + cells.view(np.uint64))
-        return lists(np.arange(len(units) + 1) * self.tables, keys.ravel().view(np.int64))
-
-    def count_links(self, seats: pa.RecordBatch) -> pa.RecordBatch:
-        """For each vector with links in these tiles: how many, and one vector that they lead to.
-
-        A pair counts only in the first table where it shares a bucket, and not within a clique.
-        """
-        units = _unit_rows(seats["vector"])
-        buckets = seats["buckets"].flatten().to_numpy().reshape(len(seats), -1)
-        side, table, clique, copies = (
-            seats[name].to_numpy() for name in ("side", "table", "clique", "copies")
-        )
-        nodes, node_of = np.unique(seats["node"].to_numpy(), return_inverse=True)
-        labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-        for first, stop in pairwise(run_offsets(seats["tile"].to_numpy()).tolist()):
-            tile = np.arange(first, stop)
-            rows, columns = tile[side[tile] != 2], tile[side[tile] != 1]
-            close = units[rows] @ units[columns].T >= self.threshold
-            close &= clique[rows, None] != clique[columns]
-            if not close.any():
-                continue
-            left, right = np.nonzero(np.triu(close) if side[first] == 0 else close)
-            left, right = rows[left], columns[right]
-            for earlier in range(table[first]):
-                new = buckets[left, earlier] != buckets[right, earlier]
-                left, right = left[new], right[new]
-            np.add.at(links, node_of[left], copies[right])
-            np.add.at(links, node_of[right], copies[left])
-            merge_labels(labels, node_of[left], node_of[right])
-        found = links > 0
-        return pa.record_batch(
-            {"node": nodes[found], "other": nodes[labels[found]], "links": links[found]}
-        )
+            cells = units @ (random.standard_normal((units.shape[1], self.tables)) / width)
+            cells += shifts
+            keys *= GOLDEN
+            keys += np.floor(cells, out=cells).astype(np.int64).view(np.uint64)
+        return mix(keys)
 
 
 def near_duplicate_vectors(
@@ -133,50 +106,46 @@ def near_duplicate_vectors(
 
     Equal vectors are hashed once. Vectors within half the linking angle of one centre are a clique,
     whose links are counted without comparing them. All other pairs of a bucket are compared in
-    tiles.
+    tiles, which hash their vectors again instead of receiving the keys.
 
     A row links with nothing if its id, label or vector is null, or if the vector is empty, zero or
     has a null or non-finite component. A null id is kept with a null component. Repeated rows are
-    linked with each other; different vectors under one id pool their links. Other columns are
-    ignored, and an empty table gives an empty result.
+    linked with each other; different vectors under one id each have their own links. Other columns
+    are ignored, and an empty table gives an empty result.
     """
     prepare_python(embeddings.sparkSession)
     rows = _digested(embeddings, id_column, vector_column, label_column)
-    scopes = rows.groupBy("scope").count()
-    hashing = hashing.sized_for(scopes.select(F.max("count")).first()[0] or 0)
-
-    def buckets_of(vectors: pa.Array) -> pa.Array:
-        return hashing.buckets(vectors)
-
     distinct = stored(
         rows.where("digest_low IS NOT NULL")
         .groupBy(*_DIGEST, "scope", "vector")
-        .agg(F.min("id").alias("node"), F.count("*").alias("copies"))
-        .withColumn("buckets", F.arrow_udf(buckets_of, "array<long>")("vector"))
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    shared = _shared_buckets(distinct)
-    cliques = _cliques(distinct, shared, hashing.threshold)
-
-    def with_clique(nodes: DataFrame) -> DataFrame:
-        joined = nodes.join(sized(cliques), "node", "left")
-        return joined.withColumn("clique", F.coalesce("clique", "node"))
-
-    members = with_clique(shared.drop("first")).withColumn("weight", F.lit(1 / VECTORS_PER_BLOCK))
-    seats = stored(pair_tiles(members).drop("group", "weight"))
-    loaded = distinct.select("node", "copies", "vector", "buckets").join(sized(seats), "node")
-    found = stored(
-        map_groups(loaded, "tile", hashing.count_links, "node long, other long, links long")
+    scopes = distinct.groupBy("scope").count()
+    largest, total = scopes.select(F.max("count"), F.sum("count")).first()
+    hashing = hashing.sized_for(largest or 0)
+    ranges = ranges_for((total or 0) * hashing.tables)
+    vectors = distinct.select("node", "scope", "copies", "vector")
+    shared = stored(shared_buckets(vectors, partial(_keys, hashing, ranges)))
+    cliques = _cliques(vectors, shared, hashing.threshold)
+
+    members = shared.join(sized(cliques.drop("inside")), "node", "left").withColumns(
+        {"clique": F.coalesce("clique", "node"), "weight": F.lit(1 / VECTORS_PER_BLOCK)}
     )
+    seats = vectors.join(sized(stored(pair_tiles(members).drop("weight"))), "node")
+    count_links = partial(_count_links, hashing, ranges)
+    found = stored(map_groups(seats, "tile", count_links, "node long, other long, links long"))
 
-    components = connected_components(found.select("node", "other").union(cliques))
+    components = connected_components(found.drop("links").union(cliques.drop("inside")))
+    named = components.join(distinct, "node").groupBy("component")
+    names = stored(named.agg(F.min("first_id").alias("least")))
     outside = found.groupBy("node").agg(F.sum("links").alias("outside"))
-    inside = cliques.join(distinct, "node").groupBy("clique").agg(F.sum("copies").alias("inside"))
-    n_links = F.coalesce("inside", "copies") - 1 + F.coalesce("outside", F.lit(0))
+    n_links = F.coalesce("inside", "copies") - 1 + F.zeroifnull("outside")
     linked = (
-        lookup(with_clique(distinct.select(*_DIGEST, "node", "copies")), stored(inside), ["clique"])
+        distinct.join(cliques, "node", "left")
         .join(outside, "node", "left")
-        .join(components, "node", "left")
-        .select(*_DIGEST, n_links.alias("n_links"), F.coalesce("component", "node").alias("least"))
+        .join(lookup(components, names, ["component"]), "node", "left")
+        .select(*_DIGEST, n_links.alias("n_links"), F.coalesce("least", "first_id").alias("least"))
         .where("n_links > 0")
     )
     component = F.coalesce("least", "id")
@@ -208,33 +177,93 @@ def _digested(
     return rows.select("id", "vector", scope.alias("scope"), *digests)
 
 
-def _shared_buckets(distinct: DataFrame) -> DataFrame:
-    """Each ``node`` in each bucket that holds another, with its ``table`` and ``first``."""
-    spread = distinct.select("node", "scope", F.posexplode("buckets").alias("table", "bucket"))
-    members = spread.select(F.xxhash64("scope", "table", "bucket").alias("group"), "table", "node")
-    buckets = members.groupBy("group").agg(F.min("node").alias("first"), F.count("*").alias("size"))
-    return stored(
-        lookup(members, stored(buckets.where("size > 1").drop("size")), ["group"], "inner")
+def _keys(hashing: StableHash, ranges: int, vectors: pa.RecordBatch) -> np.ndarray:
+    """Each vector's key in every table. Vectors of different ``scope`` share one only by chance."""
+    scopes = vectors["scope"].to_numpy().view(np.uint64)
+    return ranged_keys(hashing.buckets(_unit_rows(vectors["vector"])) ^ scopes[:, None], ranges)
+
+
+def _cliques(vectors: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
+    """The ``clique`` of each ``node`` that is in one, and the rows ``inside`` that clique.
+
+    Vectors whose buckets have the same smallest node are a crowd. Those of a crowd that lie within
+    half the linking angle of its mean are all linked with each other.
+    """
+
+    def is_near(own: pa.Array, centres: pa.Array) -> pa.Array:
+        cosines = np.einsum("ij,ij->i", _unit_rows(own), _unit_rows(centres))
+        return pa.array(cosines >= math.sqrt((1 + threshold) / 2) + 1e-9)
+
+    firsts = stored(shared.groupBy("group").agg(F.min("node").alias("first")))
+    led = lookup(shared, firsts, ["group"], "inner").groupBy("node")
+    leaders = stored(led.agg(F.min("first").alias("leader")))
+    crowds = vectors.join(sized(leaders), "node").withColumn("crowd", F.xxhash64("scope", "leader"))
+    averaged = top_rows(crowds, ["crowd"], ["node"], _VECTORS_PER_CENTRE).select("crowd", "vector")
+    centres = stored(map_groups(averaged, "crowd", _centres, "crowd long, centre array<float>"))
+    near = stored(
+        lookup(crowds, centres, ["crowd"], "inner")
+        .where(F.arrow_udf(is_near, "boolean")("vector", "centre"))
+        .select("crowd", "node", "copies")
     )
+    sums = near.groupBy("crowd").agg(F.min("node").alias("clique"), F.sum("copies").alias("inside"))
+    return stored(lookup(near, stored(sums), ["crowd"]).select("node", "clique", "inside"))
 
 
-def _cliques(distinct: DataFrame, shared: DataFrame, threshold: float) -> DataFrame:
-    """``(node, clique)`` for vectors within half the linking angle of their buckets' first."""
+def _centres(crowds: pa.RecordBatch) -> pa.RecordBatch:
+    """The mean of each crowd that has several vectors, unless they point apart."""
+    names = crowds["crowd"].to_numpy()
+    cuts = run_offsets(names)
+    sizes = np.diff(cuts)
+    means = np.add.reduceat(_unit_rows(crowds["vector"]), cuts[:-1]) / sizes[:, None]
+    useful = (sizes > 1) & (np.linalg.norm(means, axis=1) > 0.9)
+    lengths = crowds["vector"].value_lengths().to_numpy()[cuts[:-1]][useful]
+    values = means[useful][np.arange(means.shape[1]) < lengths[:, None]]
+    centres = lists(offsets_of(lengths), values.astype(np.float32))
+    return pa.record_batch({"crowd": names[cuts[:-1]][useful], "centre": centres})
 
-    def cosines(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(np.einsum("ij,ij->i", _unit_rows(left), _unit_rows(right)))
 
-    offers = stored(shared.selectExpr("node", "first AS clique").distinct())
-    centres = distinct.join(sized(offers.where("node = clique")), "node")
-    centres = stored(centres.selectExpr("clique", "scope", "vector AS centre"))
-    offered = distinct.select("node", "scope", "vector").join(sized(offers), "node")
-    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
-    return stored(
-        lookup(offered, centres, ["clique", "scope"], "inner")
-        .where(F.arrow_udf(cosines, "double")("vector", "centre") >= half_angle)
-        .groupBy("node")
-        .agg(F.min("clique").alias("clique"))
+def _count_links(hashing: StableHash, ranges: int, seats: pa.RecordBatch) -> pa.RecordBatch:
+    """For each vector with links in these tiles: how many, and one vector that they lead to.
+
+    A pair counts only in the first table where it shares a bucket, and not within a clique.
+    """
+    units, keys = _unit_rows(seats["vector"]), _keys(hashing, ranges, seats).T.copy()
+    side, group, scope, clique, copies = (
+        seats[name].to_numpy() for name in ("side", "group", "scope", "clique", "copies")
     )
+    nodes, node_of = np.unique(seats["node"].to_numpy(), return_inverse=True)
+    labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+    for first, stop in pairwise(run_offsets(seats["tile"].to_numpy()).tolist()):
+        tile = np.arange(first, stop)
+        rows, columns = tile[side[tile] != 2], tile[side[tile] != 1]
+        close = units[rows] @ units[columns].T >= hashing.threshold
+        close &= (clique[rows, None] != clique[columns]) & (scope[rows, None] == scope[columns])
+        if not close.any():
+            continue
+        left, right = np.nonzero(np.triu(close) if side[first] == 0 else close)
+        left, right = rows[left], columns[right]
+        here = _first_common_keys(keys, left, right) == group[first]
+        left, right = left[here], right[here]
+        np.add.at(links, node_of[left], copies[right])
+        np.add.at(links, node_of[right], copies[left])
+        merge_labels(labels, node_of[left], node_of[right])
+    found = links > 0
+    return pa.record_batch(
+        {"node": nodes[found], "other": nodes[labels[found]], "links": links[found]}
+    )
+
+
+def _first_common_keys(tables: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of positions, their key in the first table where they have the same, or -1."""
+    common, pending = np.full(len(left), -1), np.arange(len(left))
+    for keys in tables:
+        own = keys[left[pending]]
+        same = own == keys[right[pending]]
+        common[pending[same]] = own[same]
+        pending = pending[~same]
+        if not len(pending):
+            break
+    return common
 
 
 def _unit_rows(vectors: pa.Array) -> np.ndarray:

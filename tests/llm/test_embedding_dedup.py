@@ -4,11 +4,14 @@ import math
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from platesift.llm import embedding_dedup
+from platesift.llm.collisions import shared_buckets
 from platesift.llm.embedding_dedup import StableHash, near_duplicate_vectors
 from platesift.llm.jobs import near_duplicate_embeddings
+from platesift.llm.tiles import pair_tiles
 from tests.llm.support import bag, components_of, table_rows
 
 LAYOUT = "vec_id long, embedding array<double>, label int, node string, vector string"
@@ -49,12 +52,54 @@ def test_tight_and_loose_crowds_keep_every_link(spark, monkeypatch, no_broadcast
     assert bag(found) == bag(brute_force(rows))
 
 
+def test_a_crowd_around_no_member_and_a_distant_pair_need_no_tiles(spark, monkeypatch):
+    seats = []
+
+    def counting_seats(members):
+        tiles = pair_tiles(members)
+        seats.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "pair_tiles", counting_seats)
+    axes = np.eye(32)
+    crowd = [axes[0] + sign * 0.09 * axis for axis in axes[1:] for sign in (-1, 1)]
+    pair = [axes[1], axes[1] + 0.19 * axes[2]]
+    rows = [(n, vector.tolist(), int(n < 2)) for n, vector in enumerate(pair + crowd)]
+    found = near_duplicate_vectors(vectors(spark, rows), label_column="label")
+    assert bag(found) == bag(brute_force(rows))
+    assert seats == [0]
+
+
+def test_shared_buckets_are_whole_and_a_huge_one_is_spread(spark):
+    def keys_of(batch):
+        nodes = batch["node"].to_numpy()
+        own = 3 << 32 | nodes
+        return np.column_stack([own, own, 5 << 32 | nodes % 99_990, np.full_like(nodes, 2**32 - 1)])
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    shared = shared_buckets(session.range(100_000).toDF("node"), keys_of)
+    found = shared.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    huge = found.group == 2**32 - 1
+    assert sorted(found.node[huge]) == list(range(100_000))
+    assert sorted(found.node[~huge]) == [*range(10), *range(99_990, 100_000)]
+    assert found.task.value_counts().max() < 40_000
+
+
+def test_different_vectors_under_one_id_keep_their_own_links(spark):
+    rows = [(1, [1.0, 0.0], 1), (2, [0.0, 1.0], 1), (3, [1.0, 0.01], 1), (3, [0.01, 1.0], 1)]
+    assert bag(near_duplicate_vectors(vectors(spark, rows))) == bag(
+        [(1, 1, 1, True), (2, 1, 2, True), (3, 1, 1, False), (3, 1, 2, False)]
+    )
+
+
 @pytest.mark.parametrize("collection, strangers", [(100, 0.005), (10**7, 1e-9)])
 def test_recall_exactly_at_the_threshold(collection, strangers):
     hashing = StableHash().sized_for(collection)
     bases = np.linalg.qr(np.random.default_rng(1).standard_normal((3_000, 64, 2))).Q
     sides = bases[:, :, 0], bases @ [0.98, math.sqrt(1 - 0.98**2)]
-    left, right = (np.array(hashing.buckets(pa.array(s.tolist())).to_pylist()) for s in sides)
+    left, right = map(hashing.buckets, sides)
     assert (left == right).any(axis=1).mean() > 0.998
     assert (left[1:] == right[:-1]).any(axis=1).mean() < strangers
 
