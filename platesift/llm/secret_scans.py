@@ -6,6 +6,7 @@ scanned each blob, and what they found. A later scan reads only for the pairs th
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import uuid
 from collections.abc import Sequence
@@ -165,24 +166,7 @@ def redact_secrets(
     """
     name = f"secrets_{uuid.uuid4().hex}"
     found = find_secrets(versions, ledger, rules, text_column=text_column, output_column=name)
-    text = whole_text(text_column)
-
-    def cut(done: Column, secret: Column) -> Column:
-        gap = F.struct(done.reach.alias("start"), secret.start.alias("end"))
-        is_new = (secret.start > done.reach) | (F.size(done.gaps) == 0)
-        gaps = F.when(is_new, F.array_append(done.gaps, gap)).otherwise(done.gaps)
-        return F.struct(gaps.alias("gaps"), F.greatest(done.reach, secret.end).alias("reach"))
-
-    def spell(done: Column) -> Column:
-        kept = F.transform(
-            done.gaps, lambda gap: F.substr(text, gap.start + 1, gap.end - gap.start)
-        )
-        return F.array_join(F.array_append(kept, F.substr(text, done.reach + 1)), REDACTION)
-
-    nothing = F.struct(F.array(), F.lit(0)).cast(
-        "struct<gaps array<struct<start long, end long>>, reach long>"
-    )
-    redacted = F.when(F.size(name) > 0, F.aggregate(name, nothing, cut, spell))
+    redacted = F.when(F.size(name) > 0, _redacted(whole_text(text_column), F.col(name)))
     found = found.withColumn(text_column, redacted.otherwise(F.col(text_column)))
     if length_column in versions.columns:
         length = F.when(F.size(name) > 0, F.length(text_column)).otherwise(F.col(length_column))
@@ -190,6 +174,29 @@ def redact_secrets(
     return found.drop(name)
 
 
+def _redacted(text: Column, secrets: Column) -> Column:
+    """A text with at least one secret, redacted in time that is linear in both.
+
+    With starts and ends sorted apart, what no secret covers lies from an end to the next start. It
+    is cut from the text in UTF-32, where finding a position takes no walk from the beginning. The
+    decoder drops one leading U+FEFF, so each part is given one to drop.
+    """
+    gaps = F.arrays_zip(
+        F.array_prepend(F.sort_array(secrets.end), 0).alias("low"),
+        F.array_append(secrets.start, F.length(text)).alias("high"),
+    )
+    kept = F.filter(gaps, lambda gap, at: (gap.low < gap.high) | at.isin(0, F.size(secrets)))
+
+    def spell(wide: Column) -> Column:
+        def cut(gap: Column) -> Column:
+            part = F.substr(wide, 4 * gap.low + 1, 4 * (gap.high - gap.low))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
+
+        return F.array_join(F.transform(kept, cut), REDACTION)
+
+    return F.transform(F.array(F.encode(text, "UTF-32")), spell)[0]
+
+
 def _versions(rules: Sequence[Rule]) -> Column:
     if not rules or len({rule.kind for rule in rules}) < len(rules):
         raise ValueError("give at least one rule, and each kind only once")
