@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +18,14 @@ from platesift.functions.instants import utc_day
 from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
 from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
 from platesift.operators.joins import narrowing
+from platesift.operators.periods import Periods
 from platesift.operators.versions import latest_version, superseding, with_instant
 from platesift.runtime import cached
 from platesift.sources.tables import KeyedTable, Table
 from platesift.streaming.job import ContestJob, StreamJob
 
 _KEY_LAYOUT = "restaurant_id bigint, review_id bigint"
+_FIRST_MARGIN_HOURS = 48
 _TOTALS = ("counted", *RATING_SUMS)
 _TOTALS_LAYOUT = f"counted bigint, {RATING_SUMS_LAYOUT}"
 
@@ -88,12 +92,15 @@ class RestaurantRatings(StreamJob):
 
 
 class DailyActivity(ContestJob):
-    """Keeps the number of versions and their mean rating per restaurant and day of publication."""
+    """Keeps the number of versions and their mean rating per restaurant and day of publication.
+
+    The totals are sorted by day, and a micro-batch reads only the days around its own.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
         layout = f"restaurant_id bigint, published_on date, {_TOTALS_LAYOUT}"
-        self.table = KeyedTable(spark, f"{path}/totals", layout, ["restaurant_id", "published_on"])
+        self.table = KeyedTable(spark, f"{path}/totals", layout, ["published_on", "restaurant_id"])
 
     def entrants(self, stream: DataFrame) -> DataFrame:
         return with_instant(stream).select("id", *VERSION_KEY, "rating")
@@ -104,12 +111,14 @@ class DailyActivity(ContestJob):
     def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
         day = utc_day(F.col("published_ts")).alias("published_on")
         added = winners.select("restaurant_id", day, *_contribution("rating"))
-        _add_to_totals(self.table, added, label)
+        days = Periods.of(added, F.unix_date("published_on"))
+        _add_to_totals(self.table, added, label, days.hold("published_on", F.date_from_unix_date))
 
     def activity(self) -> DataFrame:
         """The figures so far."""
         return self.table.read().select(
-            *self.table.keys,
+            "restaurant_id",
+            "published_on",
             F.col("counted").alias("version_count"),
             unrounded_mean_of_sums().alias("average_rating"),
         )
@@ -121,6 +130,9 @@ class ReviewBursts(StreamJob):
     A late row can extend a burst or join two, so every stretch that a micro-batch reaches is
     counted again, and the restaurant's list of bursts is replaced. Bursts never shrink, so a list
     never has to be replaced by an empty one.
+
+    Sightings are sorted by hour, and a micro-batch reads only the hours around its own. If a
+    stretch reaches the edge of what was read, it reads again with a wider margin.
     """
 
     def __init__(
@@ -131,21 +143,25 @@ class ReviewBursts(StreamJob):
         self._min_reviews = min_reviews
         extent = "restaurant_id bigint, first_published timestamp, last_published timestamp"
         layout = f"{extent}, review_id bigint, hour bigint"
-        self._sightings = Table(spark, f"{path}/sightings", layout, ["restaurant_id"])
+        self._sightings = Table(spark, f"{path}/sightings", layout, ["hour", "restaurant_id"])
         self.table = KeyedTable(
             spark, f"{path}/bursts", f"{extent}, review_count bigint", ["restaurant_id"]
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
         self._sightings.append(low_rating_sightings(batch, self._max_rating), label)
-        sightings = self._sightings.read()
         news = self._sightings.appended(label)
+        hours = Periods.of(news, F.col("hour"))
         touched = news.select("restaurant_id").distinct()
-        nearby = sightings.transform(narrowing(touched, ["restaurant_id"]))
+        sightings = self._sightings.read().transform(narrowing(touched, ["restaurant_id"]))
         reported = self.table.near(touched)
-        with cached(changed_stretches(nearby, news)) as stretches:
-            bursts = updated_bursts(reported, sightings, stretches, self._min_reviews)
-            self.table.upsert(bursts, label)
+        for margin in (_FIRST_MARGIN_HOURS * 16**attempt for attempt in count()):
+            nearby = sightings.where(hours.widened(margin).hold("hour"))
+            with cached(changed_stretches(nearby, news)) as stretches:
+                if stretches.where(~hours.widened(margin - 1).hold("hour")).isEmpty():
+                    bursts = updated_bursts(reported, nearby, stretches, self._min_reviews)
+                    self.table.upsert(bursts, label)
+                    return
 
 
 def _contribution(rating: str, sign: int = 1) -> list[Column]:
@@ -154,10 +170,12 @@ def _contribution(rating: str, sign: int = 1) -> list[Column]:
     return [(part if sign > 0 else -part).alias(name) for part, name in zip(parts, _TOTALS)]
 
 
-def _add_to_totals(table: KeyedTable, contributions: DataFrame, label: str) -> None:
-    """Upsert the totals that the contributions change."""
+def _add_to_totals(
+    table: KeyedTable, contributions: DataFrame, label: str, within: Column | str = "true"
+) -> None:
+    """Upsert the totals that the contributions change, all of which lie ``within`` a condition."""
     sums = [F.sum(name).alias(name) for name in _TOTALS]
     moved = " OR ".join(f"{name} != 0" for name in _TOTALS)
     with cached(contributions.groupBy(table.keys).agg(*sums).where(moved)) as differences:
-        before = table.near(differences).join(differences, table.keys, "left_semi")
+        before = table.near(differences).where(within).join(differences, table.keys, "left_semi")
         table.upsert(before.unionByName(differences).groupBy(table.keys).agg(*sums), label)

@@ -1,18 +1,32 @@
 """Streaming results do not depend on batch sizes, nor on failures in the middle of a batch."""
 
+import re
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from platesift.operators.bursts import changed_stretches
+from platesift.operators.periods import Periods
+from platesift.operators.versions import with_instant
 from platesift.plans import steps_sql, streams, streams_sql
 from platesift.streaming.job import StreamJob
-from platesift.streaming.reviews import LatestVersions, RestaurantRatings, ReviewBursts
+from platesift.streaming.reviews import (
+    DailyActivity,
+    LatestVersions,
+    RestaurantRatings,
+    ReviewBursts,
+)
 from tests.support import (
     assert_same_rows,
     duck,
     fail_before_publishing,
+    frame,
     history_of,
     lines_in,
     rows_of,
+    utc,
 )
 
 # Each job, and the last thing that it writes in a micro-batch.
@@ -120,3 +134,44 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path):
     assert bursts() == [("09:50", "10:10", 2), ("12:10", "12:20", 2)]
     job.apply(history_of(spark, low(1, "11:10:0.0")), "second")
     assert bursts() == [("09:50", "12:20", 3)]
+
+
+def test_periods_hold_every_value_and_leave_out_the_widest_gaps(spark, monkeypatch):
+    monkeypatch.setattr("platesift.operators.periods.MOST_RANGES", 3)
+    days = frame(spark, [(day,) for day in (-40, 1, 2, 2, 5, None, 90, 93)], "day bigint")
+    assert Periods.of(days, F.col("day")).ranges == ((-40, -40), (1, 5), (90, 93))
+    assert Periods.of(days.limit(0), F.col("day")).ranges == ()
+
+
+def test_a_batch_reads_only_nearby_hours_and_follows_a_long_burst(spark, tmp_path, monkeypatch):
+    def low(hour):
+        moment = utc(2023, 1, 1) + timedelta(hours=hour)
+        return (1, hour, "poor", 1.0, f"{moment:%Y-%m-%dT%H:%M:%S}.0Z")
+
+    def counting(sightings, news):
+        read.append(sightings.count())
+        return changed_stretches(sightings, news)
+
+    job, read = ReviewBursts(spark, str(tmp_path)), []
+    job.apply(history_of(spark, *map(low, [*range(10), *range(5_000, 5_100)])), "first")
+    monkeypatch.setattr("platesift.streaming.reviews.changed_stretches", counting)
+    job.apply(history_of(spark, low(5_100)), "second")
+    assert read == [49, 101]
+    assert [count for *_, count in rows_of(job.table.read())] == [10, 101]
+
+
+def test_a_batch_of_many_restaurants_hands_its_days_to_the_reader(spark, tmp_path, capsys):
+    def deliver(day):
+        reviews = [(n, 1, "fine", 5.0, f"2024-01-{day}T00:00:00.0Z") for n in range(300)]
+        winners = with_instant(history_of(session, *reviews))
+        job.record(winners, winners, f"day{day}")
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    job = DailyActivity(session, str(tmp_path))
+    deliver(11)
+    deliver(12)
+    job.table.upsert = lambda rows, label: rows.explain("formatted")
+    deliver(13)
+    scans = re.findall("PushedFilters: .*", capsys.readouterr().out)
+    assert scans and all("GreaterThanOrEqual(published_on,2024-01-13)" in scan for scan in scans)
