@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from platesift.llm.arrays import lists, ranges, window_hashes
 from platesift.llm.bm25 import ItemIndex, item_postings
-from platesift.llm.cluster import map_texts, per_text, sized, stored, whole_text
+from platesift.llm.cluster import per_text, sized, stored, whole_text
 from platesift.llm.words import plain_words
 
 # An index of so many words takes about 60 MB. A larger benchmark is searched shard by shard.
 WORDS_PER_SHARD = 1_000_000
 SHORTEST_STRIDE = 64
 
-_TEXT_KEY = ["id_hash", "text_hash"]
 _LEAK_FIELDS = {
     "item_id": pa.int64(),
     "score": pa.float64(),
@@ -32,6 +32,8 @@ _LEAK_FIELDS = {
     "answer_overlap": pa.float64(),
     "passage_start": pa.int64(),
 }
+_LEAKS = pa.list_(pa.struct(_LEAK_FIELDS))
+_LEAKS_LAYOUT = from_arrow_type(_LEAKS).simpleString()
 
 
 @dataclass(frozen=True)
@@ -82,18 +84,16 @@ def find_leaks(
     Each entry has the ``item_id``, the ``score`` and ``overlap`` of the best passage, its
     ``question_overlap`` and ``answer_overlap`` (null for an empty part), and the word at which
     that passage starts. Case and punctuation are ignored. Passages cover the whole text and overlap
-    by more than the longest item, so no item is lost at a seam.
+    by more than the longest item, so no item is lost at a seam. A benchmark of one shard is
+    searched while the documents are read, without a shuffle.
 
     Null texts, questions and answers are empty. A repeated item counts once, and a null item id is
     reported as null. Documents are judged by their text alone, whatever their id. Other columns
     pass through, and a column ``leaks`` is replaced. Without items, no document has leaks.
     """
-    leaks = _leaks_by_text(documents, items, rule, id_column, text_column)
-    joined = documents.join(
-        sized(leaks), _same_text(documents, leaks, id_column, text_column), "left"
-    )
-    carried = [documents[f"`{name}`"] for name in documents.columns if name.lower() != "leaks"]
-    return joined.select(*carried, F.coalesce(leaks["leaks"], F.array()).alias("leaks"))
+    rows, leaks = _searched(documents, items, rule, id_column, text_column)
+    carried = [f"`{name}`" for name in documents.columns if name.lower() != "leaks"]
+    return rows.select(*carried, F.sort_array(leaks).alias("leaks"))
 
 
 def drop_contaminated(
@@ -105,35 +105,41 @@ def drop_contaminated(
     text_column: str = "text",
 ) -> DataFrame:
     """The rows in which :func:`find_leaks` finds nothing, with their own columns."""
-    leaks = _leaks_by_text(documents, items, rule, id_column, text_column).drop("leaks")
-    same = _same_text(documents, leaks, id_column, text_column)
-    return documents.join(sized(leaks), same, "left_anti")
-
-
-def _text_key(documents: DataFrame, id_column: str, text_column: str) -> list[Column]:
-    """With the id in it, the key spreads the copies of a text evenly."""
-    return [F.xxhash64(documents[id_column]), F.xxhash64(documents[text_column])]
-
+    rows, leaks = _searched(documents, items, rule, id_column, text_column)
+    return rows.where(F.size(leaks) == 0).select([f"`{name}`" for name in documents.columns])
 
-def _same_text(documents: DataFrame, leaks: DataFrame, *columns: str) -> list[Column]:
-    return [own == leaks[name] for own, name in zip(_text_key(documents, *columns), _TEXT_KEY)]
 
-
-def _leaks_by_text(
+def _searched(
     documents: DataFrame, items: DataFrame, rule: LeakRule, id_column: str, text_column: str
-) -> DataFrame:
-    spark = documents.sparkSession
-    texts = documents.select(*_text_key(documents, id_column, text_column), whole_text(text_column))
-    texts = texts.toDF(*_TEXT_KEY, "text")
-    fields = dict.fromkeys(_TEXT_KEY, pa.int64()) | _LEAK_FIELDS
-    layout = from_arrow_schema(pa.schema(fields)).toDDL()
-    found = spark.createDataFrame([], layout).limit(0)
-    for shard in _shards(items, rule):
-        shared = spark.sparkContext.broadcast(shard)
-        found = found.union(stored(map_texts(texts, partial(_search, shared), layout)))
-        shared.destroy()
-    entries = F.sort_array(F.collect_set(F.struct(*_LEAK_FIELDS)))
-    return stored(found.groupBy(_TEXT_KEY).agg(entries.alias("leaks")))
+) -> tuple[DataFrame, Column]:
+    """The documents, perhaps with working columns, and an expression for each one's leaks.
+
+    The first shard is searched by that expression. A task holds one shard at a time, so each
+    further one takes a pass of its own, and what they find is joined to the documents.
+    """
+    spark, text = documents.sparkSession, whole_text(text_column)
+
+    def search(shard: Broadcast[_Shard]) -> Column:
+        return per_text(spark, partial(_search, shard), _LEAKS_LAYOUT)(text)
+
+    shards = map(spark.sparkContext.broadcast, _shards(items, rule))
+    if (first := next(shards, None)) is None:
+        return documents, F.array().cast(_LEAKS_LAYOUT)
+
+    # With the id in it, the key spreads the copies of a text evenly.
+    key = F.struct(F.xxhash64(id_column).alias("id"), F.xxhash64(text_column).alias("text"))
+    further = []
+    for shard in shards:
+        hits = documents.select(key.alias("key"), F.explode(search(shard)).alias("leak"))
+        further.append(stored(hits))
+        shard.destroy()
+    if not further:
+        return documents, search(first)
+    key_name, leaks_name = (f"{name}_{uuid.uuid4().hex}" for name in ("key", "leaks"))
+    found = reduce(DataFrame.union, further).groupBy("key").agg(F.collect_set("leak"))
+    found = sized(stored(found.toDF(key_name, leaks_name)))
+    rows = documents.join(found, key == F.col(key_name), "left")
+    return rows, F.concat(search(first), F.coalesce(leaks_name, F.array()))
 
 
 def _shards(items: DataFrame, rule: LeakRule) -> Iterator[_Shard]:
@@ -208,8 +214,8 @@ def _word_hashes(texts: pa.Array) -> pa.Array:
     return lists(words.offsets, words.hashes.view(np.int64))
 
 
-def _search(shard: Broadcast[_Shard], documents: pa.RecordBatch) -> pa.RecordBatch:
-    found = shard.value.leaks(documents["text"])
-    keys = documents.select(_TEXT_KEY).take(pa.array([row for row, _ in found], pa.int64()))
-    leaks = pa.RecordBatch.from_pylist(list(found.values()), pa.schema(_LEAK_FIELDS))
-    return pa.record_batch([*keys.columns, *leaks.columns], [*_TEXT_KEY, *_LEAK_FIELDS])
+def _search(shard: Broadcast[_Shard], texts: pa.Array) -> pa.Array:
+    leaks: list[list[dict]] = [[] for _ in range(len(texts))]
+    for (row, _), leak in shard.value.leaks(texts).items():
+        leaks[row].append(leak)
+    return pa.array(leaks, _LEAKS)

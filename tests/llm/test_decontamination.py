@@ -78,6 +78,14 @@ def test_an_item_is_found_at_every_position_and_in_every_shard(spark, monkeypatc
     }
 
 
+@pytest.mark.parametrize("operator", [find_leaks, drop_contaminated])
+def test_one_shard_is_searched_once_and_without_a_shuffle(spark, operator):
+    items = spark.createDataFrame([(7, QUESTION, ANSWER)], ITEMS)
+    result = operator(documents(spark, [(1, QUESTION)]), items)
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+
+
 def test_wording_is_verified_for_question_and_answer(spark):
     whole = f"{QUESTION} {ANSWER}"
     rows = [
