@@ -89,11 +89,11 @@ def read_turns(formatted: Column) -> Column:
 
 def trained_texts(formatted: Column, loss_spans: Column) -> Column:
     """The original texts under the loss mask, in order."""
-    return F.transform(
-        loss_spans, lambda span: unescape(
-            F.substr(formatted, span.start + 1, span.end - span.start)
-        )
-    )
+
+    def cut(span: Column) -> Column:
+        return unescape(F.substr(formatted, span.start + 1, span.end - span.start))
+
+    return F.transform(loss_spans, cut)
 
 
 def escape(text: Column) -> Column:

@@ -71,13 +71,8 @@ class ToxicityModel:
 
         # A quotation that opened in an earlier clause goes on, provided that it is ever closed.
         quotes = np.flatnonzero(symbols == Symbol.QUOTE)
-        at_text, at_clause, at_end = (
-            np.searchsorted(quotes, at) for at in (
-                words.offsets[rows],
-                starts,
-                words.offsets[rows + 1],
-            )
-        )
+        places = words.offsets[rows], starts, words.offsets[rows + 1]
+        at_text, at_clause, at_end = np.searchsorted(quotes, places)
         quoted = ((at_clause - at_text) % 2 == 1) & (at_end > at_clause)
         spelled, opening = symbols.tobytes(), bytes([Symbol.QUOTE])
         scores = [
