@@ -1,4 +1,4 @@
-"""The days or hours that a batch is about, as a filter that the Parquet reader can apply.
+"""The days, hours or arrivals that a batch is about, as a filter for the Parquet reader.
 
 A table whose files are sorted by time then costs a micro-batch only the pages of those periods,
 however many keys the batch holds and however long the table's history is.
@@ -14,12 +14,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platesift.functions.arithmetic import truncated_quotient
+
 MOST_RANGES = 32
+MOST_STEPS = 4_096
 
 
 @dataclass(frozen=True)
 class Periods:
-    """Ranges of whole days or hours since 1970, both ends included."""
+    """Ranges of whole numbers, such as days or hours since 1970, both ends included."""
 
     ranges: tuple[tuple[int, int], ...]
 
@@ -44,6 +47,17 @@ class Periods:
         ends = [row.before for row in openings[1:]] + [row.last for row in openings[-1:]]
         return cls(tuple(zip((row.period for row in openings), ends)))
 
+    @classmethod
+    def around(cls, batch: DataFrame, value: Column) -> Periods:
+        """:meth:`of` for values that no calendar bounds. Their span is first cut into steps."""
+        low, high = batch.select(F.min(value), F.max(value)).first()
+        if low is None:
+            return cls(())
+        size = (high - low) // MOST_STEPS + 1
+        steps = cls.of(batch, truncated_quotient(value.cast("decimal(20)") - low, F.lit(size)))
+        starts = ((low + first * size, low + (last + 1) * size) for first, last in steps.ranges)
+        return cls(tuple((start, min(following - 1, high)) for start, following in starts))
+
     def widened(self, margin: int) -> Periods:
         return Periods(tuple((low - margin, high + margin) for low, high in self.ranges))
 

@@ -19,7 +19,7 @@ from platesift.model import REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY
 from platesift.operators.bursts import changed_stretches, low_rating_sightings, updated_bursts
 from platesift.operators.joins import narrowing
 from platesift.operators.periods import Periods
-from platesift.operators.versions import latest_version, superseding, with_instant
+from platesift.operators.versions import with_instant
 from platesift.runtime import cached
 from platesift.sources.tables import KeyedTable, Table
 from platesift.streaming.job import ContestJob, StreamJob
@@ -43,9 +43,7 @@ class LatestVersions(ContestJob):
         return with_instant(stream)
 
     def standings(self, entrants: DataFrame) -> DataFrame:
-        leader = F.max(F.struct("published_ts", F.bitwise_not("id").alias("rank")))
-        winner = F.bitwise_not(leader["rank"]).alias("winner")
-        return entrants.groupBy(*REVIEW_KEY).agg(winner, F.count("*").alias("arrivals"))
+        return entrants.groupBy(*REVIEW_KEY).agg(_latest_wins(), F.count("*").alias("arrivals"))
 
     def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
         self._arrivals.upsert(standings, label)
@@ -56,31 +54,44 @@ class LatestVersions(ContestJob):
         return self.table.read().join(self._arrivals.read(), list(REVIEW_KEY))
 
 
-class RestaurantRatings(StreamJob):
+class RestaurantRatings(ContestJob):
     """Keeps each restaurant's review count and mean rating; an edit withdraws the earlier rating.
 
     Each micro-batch publishes just the restaurants that it changes, as one version of ``table``.
+
+    The state store tells new reviews, edits and stale rows apart, so only edits look anything up.
+    The ratings that count are sorted by their review's first arrival, and a micro-batch reads only
+    the stretches of arrivals in which its edited reviews began.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        layout = f"{_KEY_LAYOUT}, published_ts timestamp, rating double"
-        self._held = KeyedTable(spark, f"{path}/held", layout, REVIEW_KEY)
+        layout = "first_id bigint, rating double"
+        self._held = KeyedTable(spark, f"{path}/held", layout, ["first_id"])
         layout = f"restaurant_id bigint, {_TOTALS_LAYOUT}"
         self.table = KeyedTable(spark, f"{path}/totals", layout, ["restaurant_id"])
 
-    def apply(self, batch: DataFrame, label: str) -> None:
-        with (
-            cached(latest_version(batch.drop("text"))) as incoming,
-            cached(superseding(incoming, self._held.near(incoming), "rating")) as changes,
-        ):
+    def entrants(self, stream: DataFrame) -> DataFrame:
+        return with_instant(stream).select("id", *VERSION_KEY, "rating")
+
+    def standings(self, entrants: DataFrame) -> DataFrame:
+        return entrants.groupBy(*REVIEW_KEY).agg(_latest_wins(), F.min("id").alias("first_id"))
+
+    def record(self, winners: DataFrame, standings: DataFrame, label: str) -> None:
+        origins = standings.selectExpr("winner AS id", "first_id")
+        with cached(winners.select("id", "restaurant_id", "rating").join(origins, "id")) as changes:
+            edits = changes.where("id != first_id").select("restaurant_id", "first_id")
             added = changes.select("restaurant_id", *_contribution("rating"))
-            edits = changes.where("replaced IS NOT NULL")
-            withdrawn = edits.select("restaurant_id", *_contribution("replaced.rating", sign=-1))
+            withdrawn = self._replaced(edits).select("restaurant_id", *_contribution("rating", -1))
             # Totals come first: until the held rows change, a retry finds the same differences.
             _add_to_totals(self.table, added.union(withdrawn), label)
             self._held.upsert(changes, label)
 
+    def _replaced(self, edits: DataFrame) -> DataFrame:
+        """Those of the edits whose review has counted before, each with the rating it had."""
+        stretches = Periods.around(edits, F.col("first_id"))
+        return self._held.near(edits).where(stretches.hold("first_id")).join(edits, "first_id")
+
     def ratings(self, since: int | None = None) -> DataFrame:
         """All restaurants, or only those that have changed since a version of ``table``."""
         totals = self.table.read() if since is None else self.table.changed_since(since)
@@ -164,6 +175,12 @@ class ReviewBursts(StreamJob):
                     return
 
 
+def _latest_wins() -> Column:
+    """Aggregate: the arrival of the latest published row, and of those the first to arrive."""
+    leader = F.max(F.struct("published_ts", F.bitwise_not("id").alias("rank")))
+    return F.bitwise_not(leader["rank"]).alias("winner")
+
+
 def _contribution(rating: str, sign: int = 1) -> list[Column]:
     """What one row adds to the running totals."""
     parts = (F.lit(1), *rating_terms(rating).values())

@@ -74,6 +74,14 @@ def test_a_job_that_is_stopped_and_called_again_gives_the_unbroken_result(
     assert [int(label[-8:]) for label in batches] == [0, 0, 1, 1]
 
 
+def take_in(job, rows):
+    """Land rows for a job, let it catch up, and return the progress of that micro-batch."""
+    rows.write.mode("append").parquet(f"{job.path}/landing")
+    query = job.start(job.spark.readStream.schema(rows.schema).parquet(f"{job.path}/landing"))
+    query.awaitTermination()
+    return query.lastProgress
+
+
 def test_a_small_batch_touches_only_its_own_keys_and_the_state_holds_no_text(spark, tmp_path):
     job = LatestVersions(spark, str(tmp_path))
 
@@ -81,11 +89,7 @@ def test_a_small_batch_touches_only_its_own_keys_and_the_state_holds_no_text(spa
         reviews = [
             (1, n, f"text of {year}", 5.0, f"{year}-01-01T00:00:00.0Z") for n in range(count)
         ]
-        rows = history_of(spark, *reviews, first_id=1_000 * year)
-        rows.write.mode("append").parquet(f"{tmp_path}/landing")
-        query = job.start(spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/landing"))
-        query.awaitTermination()
-        (state,) = query.lastProgress.stateOperators
+        (state,) = take_in(job, history_of(spark, *reviews, first_id=1_000 * year)).stateOperators
         return state.numRowsTotal, state.numRowsUpdated
 
     assert [deliver(500, 2023), deliver(2, 2024)] == [(500, 500), (500, 2)]
@@ -105,9 +109,9 @@ def test_streamed_lines_are_written_verbatim(spark, awkward_tables, tmp_path):
 def test_only_changed_restaurants_are_published(spark, tmp_path):
     early, late = "2024-01-01T00:00:00.0Z", "2024-01-02T00:00:00.0Z"
     job = RestaurantRatings(spark, str(tmp_path))
-    job.apply(history_of(spark, (1, 1, "a", 8.0, early), (2, 1, "b", 6.0, late)), "first")
+    take_in(job, history_of(spark, (1, 1, "a", 8.0, early), (2, 1, "b", 6.0, late)))
     version = job.table.version()
-    job.apply(history_of(spark, (1, 1, "a", None, late), (2, 1, "b", 1.0, early)), "second")
+    take_in(job, history_of(spark, (1, 1, "a", None, late), (2, 1, "b", 1.0, early), first_id=3))
     assert rows_of(job.ratings(since=version)) == [(1, 1, None)]
     assert rows_of(job.ratings()) == [(1, 1, None), (2, 1, 6.0)]
 
@@ -115,12 +119,35 @@ def test_only_changed_restaurants_are_published(spark, tmp_path):
 def test_a_huge_rating_can_be_withdrawn_without_a_trace(spark, tmp_path):
     early, late = "2024-01-01T00:00:00.0Z", "2024-01-02T00:00:00.0Z"
     job = RestaurantRatings(spark, str(tmp_path))
-    job.apply(history_of(spark, (1, 1, "a", 1e308, early), (1, 2, "b", 7.1, early)), "first")
+    take_in(job, history_of(spark, (1, 1, "a", 1e308, early), (1, 2, "b", 7.1, early)))
     assert rows_of(job.ratings()) == [(1, 2, 5e307)]
-    job.apply(history_of(spark, (1, 1, "a", 7.11, late)), "second")
+    take_in(job, history_of(spark, (1, 1, "a", 7.11, late), first_id=3))
     assert rows_of(job.ratings()) == [(1, 2, 7.11)]
 
 
+def test_only_edits_read_held_ratings_and_only_where_their_reviews_began(spark, tmp_path, capsys):
+    def scans_for(numbers, rating, year):
+        reviews = [(1, n, "fine", rating, f"{year}-01-01T00:00:00.0Z") for n in numbers]
+        take_in(job, history_of(session, *reviews, first_id=1_000 * (year - 2020)))
+        return re.findall("PushedFilters: .*first_id.*", capsys.readouterr().out)
+
+    def explained(edits):
+        replaced = RestaurantRatings._replaced(job, edits)
+        replaced.explain("formatted")
+        return replaced
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    job = RestaurantRatings(session, str(tmp_path))
+    job._replaced = explained
+    scans_for(range(600), 2.0, 2021)
+    assert scans_for(range(600, 1_000), 2.0, 2022) == []
+    scans = scans_for(range(100, 300), 7.0, 2023)
+    stretch = "GreaterThanOrEqual(first_id,1100), LessThanOrEqual(first_id,1299)"
+    assert scans and all(stretch in scan for scan in scans)
+    assert rows_of(job.ratings()) == [(1, 1_000, 3.0)]
+
+
 def test_a_late_row_joins_two_bursts(spark, tmp_path):
     def low(review, time):
         return (1, review, "poor", 3.0, f"2024-01-01T{time}Z")
@@ -143,6 +170,15 @@ def test_periods_hold_every_value_and_leave_out_the_widest_gaps(spark, monkeypat
     assert Periods.of(days.limit(0), F.col("day")).ranges == ()
 
 
+def test_ranges_around_arrivals_hold_the_least_and_the_greatest_id(spark):
+    ids = [-(2**63), -1, 0, 7, 2**63 - 1]
+    arrivals = frame(spark, [(number,) for number in ids], "id bigint")
+    stretches = Periods.around(arrivals, F.col("id"))
+    others = frame(spark, [(-(2**62),), (2**62,)], "id bigint")
+    assert rows_of(arrivals.union(others).where(stretches.hold("id"))) == rows_of(arrivals)
+    assert Periods.around(arrivals.limit(0), F.col("id")).ranges == ()
+
+
 def test_a_batch_reads_only_nearby_hours_and_follows_a_long_burst(spark, tmp_path, monkeypatch):
     def low(hour):
         moment = utc(2023, 1, 1) + timedelta(hours=hour)
