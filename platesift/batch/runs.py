@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platesift.functions.schema_document import SchemaDocument
 from platesift.operators.moderation import measure
 from platesift.operators.summaries import summarise_restaurants
-from platesift.operators.validation import STANDARD_SCHEMA, check_reviews, load_schema
+from platesift.operators.validation import STANDARD_SCHEMA, checked_once, load_schema
 from platesift.operators.versions import with_instant
 from platesift.policy import Policy
 from platesift.runtime import cached, in_parallel
@@ -172,7 +172,7 @@ def ingest(store: ReviewStore, run: Run, lines: DataFrame, schema: SchemaDocumen
 
     The quarantine keeps the order of the feed, which decides between copies if it is fed back.
     """
-    with cached(check_reviews(lines, schema).drop("fields", "reasons")) as checked:
+    with checked_once(lines, schema) as checked:
         reviews = checked.where("is_valid").withColumn("run_id", F.lit(run.run_id))
         numbered = store.with_next_ids(reviews)
         rejected = in_file_order(with_place(checked.where("NOT is_valid")))

@@ -7,7 +7,8 @@ parsed once, nothing is shuffled, and no content of a line can make a job fail.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.errors import PySparkException
@@ -21,6 +22,7 @@ from platesift.functions.schema_document import SchemaDocument, SchemaError
 from platesift.functions.sql_text import all_of, quote
 from platesift.model import FEED_FIELDS, REVIEW_COLUMNS
 from platesift.operators.columns import with_costly_column
+from platesift.runtime import cached
 from platesift.schemas import REVIEW_SCHEMA
 
 STANDARD_SCHEMA = SchemaDocument.of(REVIEW_SCHEMA)
@@ -124,6 +126,21 @@ def check_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) ->
     return checked.select(*lines.columns, "fields", *REVIEW_COLUMNS, "reasons", is_valid)
 
 
+@contextmanager
+def checked_once(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) -> Iterator[DataFrame]:
+    """The lines with their review columns and ``is_valid``, cached for the actions in the block.
+
+    A text without escapes stands in its line as it is, so the cache holds only its place there.
+    """
+    compact = check_reviews(lines, schema).withColumns(
+        {"_start": F.expr("instr(line, text)"), "_length": F.length("text")}
+    )
+    compact = compact.withColumn("text", F.expr("if(_start = 0, text, NULL)"))
+    with cached(compact.drop("fields", "reasons")) as held:
+        text = F.expr("coalesce(text, substr(line, _start, _length))")
+        yield held.withColumn("text", text).drop("_start", "_length")
+
+
 def valid_reviews(lines: DataFrame, schema: SchemaDocument = STANDARD_SCHEMA) -> DataFrame:
     """The valid lines, with the five review columns in place of ``line``."""
     valid = check_reviews(lines, schema).where("is_valid")

@@ -9,9 +9,9 @@ import pytest
 
 from platesift.functions.schema_document import SchemaDocument
 from platesift.operators.feed_audit import field_profile, repair_rejected
-from platesift.operators.validation import check_fields, check_reviews
+from platesift.operators.validation import check_fields, check_reviews, checked_once
 from platesift.schemas import AGGREGATE_SCHEMA
-from tests.support import feed_of
+from tests.support import feed_line, feed_of, rows_of
 
 
 def line(**changes):
@@ -202,3 +202,13 @@ def test_summary_records_are_checked_for_fields_types_and_ranges(spark):
     }
     checked = check_fields(feed_of(spark, *failures), SchemaDocument.of(AGGREGATE_SCHEMA))
     assert {row.line: row.failed_fields for row in checked.collect()} == failures
+
+
+def test_cached_lines_give_their_texts_back_exactly(spark):
+    texts = ["plain", "text", "1", " ", "", "é😀 x" * 5_000, 'a "quote"\n', "\\", "\\n", None, 7]
+    escaped = [feed_line(1, 1, text, 5, "2024-01-01T00:00:00.0Z") for text in texts]
+    verbatim = [json.dumps({"é😀": 0} | json.loads(line), ensure_ascii=False) for line in escaped]
+    feed = feed_of(spark, *escaped, *verbatim, "", "{", None)
+    expected = rows_of(check_reviews(feed).drop("fields", "reasons"))
+    with checked_once(feed) as checked:
+        assert rows_of(checked) == expected
