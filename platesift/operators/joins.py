@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ ROWS_PER_SALT = 200_000
 # A key that is not among the most frequent thousand holds less than a thousandth of the rows.
 SALTED_KEYS = 1_000
 
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b(?!:)")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether narrow rows are few enough to send to every executor. This counts them."""
@@ -74,7 +77,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     frequent = counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)
     hot = F.broadcast(runtime.checkpoint(frequent))
     salts = F.coalesce("_salts", F.lit(1))
-    hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+    hashable = [f"`{name}`" for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
     repeated = table.join(hot, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))

@@ -191,3 +191,10 @@ def test_a_burst_within_one_hour_is_split_even_without_a_broadcast(spark, plan_o
     hours = sightings.select("restaurant_id", "hour").distinct()
     loads = lookup(sightings, hours, hours.columns).groupBy(F.spark_partition_id()).count()
     assert max(load["count"] for load in loads.collect()) < 15_000
+
+
+def test_salting_bears_columns_that_cannot_be_hashed(spark, tight_limits):
+    rows = spark.range(40).selectExpr(
+        "id", "id % 2 AS key", "map(1, id) AS tags", "struct(parse_json(string(id)) AS raw) AS meta"
+    )
+    assert len(lookup(rows, spark.range(1).toDF("key"), ["key"]).collect()) == 20
