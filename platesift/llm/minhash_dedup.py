@@ -25,6 +25,7 @@ from platesift.llm.arrays import (
     window_hashes,
 )
 from platesift.llm.cluster import lookup, map_texts, sized, stored, whole_text
+from platesift.llm.sieve import sparse_join
 from platesift.llm.tiles import PairTest, link_within_groups
 from platesift.llm.words import spaced_words
 
@@ -241,9 +242,9 @@ def drop_near_duplicates(
     )
     fates = classes.groupBy(id_column).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     fates = stored(fates.where("NOT kept OR rows > 1").where(F.col(id_column).isNotNull()))
-    single = documents.join(sized(fates.select(id_column)), id_column, "left_anti")
+    single = sparse_join(documents, fates.select(id_column), id_column, "left_anti")
     repeated_ids = fates.where("kept").select(id_column)
     if not repeated_ids.isEmpty():
-        repeated = documents.join(sized(repeated_ids), id_column, "left_semi")
+        repeated = sparse_join(documents, repeated_ids, id_column, "left_semi")
         single = single.unionByName(repeated.dropDuplicates([id_column, text_column]))
-    return single.select([f"`{name}`" for name in documents.columns])
+    return single

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from platesift.llm.arrays import ranges, run_offsets
 from platesift.llm.cluster import lookup, map_groups, sized, stored
 from platesift.llm.components import connected_components, merge_labels
+from platesift.llm.sieve import sparse_join
 
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -33,7 +34,7 @@ def link_within_groups(
     """
 
     def links(seats: DataFrame) -> DataFrame:
-        loaded = payloads.join(sized(stored(seats.select("tile", "node", "clique"))), "node")
+        loaded = sparse_join(payloads, stored(seats.select("tile", "node", "clique")), "node")
         return map_groups(loaded, "tile", partial(_span, make_test), "node long, other long")
 
     totals = members.groupBy("group").agg(
