@@ -15,7 +15,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platesift.llm.cluster import stored, whole_text
+from platesift.llm.cluster import is_small, stored, whole_text
 from platesift.llm.sieve import sifted, sparse_join
 from platesift.runtime import new_workspace
 from platesift.sources import files
@@ -102,8 +102,11 @@ class BlobLedger:
         pending = stored(pending.select("blob", unseen.alias("rules")).where("size(rules) > 0"))
         pairs = pending.select(F.sum(F.size("rules"))).first()[0] or 0
         if pairs:
-            suspects = sifted(blobs, pending, "blob").where("suspect").select("row.*")
-            contents = suspects.groupBy("blob").agg(F.any_value("text").alias("text"))
+            if is_small(pending.select("blob")):
+                blobs = blobs.join(F.broadcast(pending.select("blob")), "blob", "left_semi")
+            else:
+                blobs = sifted(blobs, pending, "blob").where("suspect").select("row.*")
+            contents = blobs.groupBy("blob").agg(F.any_value("text").alias("text"))
             entries = _scan(contents.join(pending, "blob"), rules)
             files.publish(self.spark, f"{self.path}/{uuid.uuid4().hex}", entries.write.parquet)
         return pairs
