@@ -2,11 +2,14 @@
 
 They are plain SQL over the store's folders, which Spark resolves anew for every query. The script
 ``<store>/views/create.sql`` needs nothing of this library, so ``spark-sql -i`` can open it too.
-Since the word list is not known in advance, they mask more slowly than a run does.
+Each query turns the word list into a few patterns, and masks with them in the way that
+:mod:`platesift.functions.lexicon` describes.
 """
 
 from __future__ import annotations
 
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
+
 from pyspark.sql import SparkSession
 
 from platesift.functions.arithmetic import average_rating_sql
@@ -22,6 +25,7 @@ from platesift.sources.tables import Table
 
 _END = ";\n\n"
 _NOW = "unix_micros(coalesce(review_clock, current_timestamp()))"
+_FACTORED_CHARACTERS = 3
 
 
 def define_views(store: ReviewStore) -> str:
@@ -88,7 +92,8 @@ def _live_rows(store: ReviewStore, table: Table) -> str:
     changes = f"{name}/{'[0-9]' * 8}-{{part,packed,full,merged}}-*"
     folders = _path(f"{files.qualified(spark, store.path)}/{{views/0-part-{name},{changes}}}")
     folder = "substring_index(_metadata.file_path, '/', -2)"
-    number, kind = f"int(split_part({folder}, '-', 1))", f"split_part({folder}, '-', 2)"
+    number = f"int(substring_index({folder}, '-', 1))"
+    kind = f"substring_index(substring_index({folder}, '-', 2), '-', -1)"
 
     def last(kinds: str) -> str:
         listed = f"binaryFile.{folders} WHERE {kind} IN {kinds}"
@@ -111,7 +116,7 @@ def _moderated() -> str:
     """Each review's latest version, masked, with its measures."""
 
     def count(literal: str) -> str:
-        return f"(length(text) - length(replace(text, '{literal}'))) div {len(literal)}"
+        return f"(octet_length(text) - octet_length(replace(text, '{literal}'))) div {len(literal)}"
 
     words = f"({count(' ')} + 1)"
     today = f"date_from_unix_date(int(({_NOW} - pmod({_NOW}, {DAY})) div {DAY}))"
@@ -127,7 +132,7 @@ def _moderated() -> str:
         FROM (
             SELECT * EXCEPT (text), {_masked()} AS text
             FROM (
-                SELECT *, ({_entries()}) AS entries
+                SELECT *, ({_lexicon()}) AS lexicon
                 FROM (
                     SELECT *, row_number() OVER (
                         PARTITION BY restaurant_id, review_id ORDER BY micros DESC, id) AS place
@@ -136,31 +141,102 @@ def _moderated() -> str:
                 WHERE place = 1))"""
 
 
+def _lexicon() -> str:
+    """The word list as one value: its ``entries``, and patterns that look for many at once."""
+    whole_word = f"concat({_any_of('plain', f'(?<!{WORD_CLASS})')}, {quote(f'{WORD_CLASS}*+')})"
+    return f"""
+        SELECT named_struct(
+            'entries', entries, 'any_entry', {_any_of("openings")},
+            'any_phrase', {_any_of("phrases")}, 'plain_word', {whole_word})
+        FROM (
+            SELECT sort_array(collect_list(struct(id, is_plain, hint, pattern))) AS entries,
+                   sort_array(collect_set(opening)) AS openings,
+                   sort_array(collect_set(if(is_plain, opening, NULL))) AS plain,
+                   sort_array(collect_set(if(is_plain, NULL, opening))) AS phrases
+            FROM ({_entries()}))"""
+
+
 def _entries() -> str:
-    """The word list in order, each entry with its pattern and a ``hint`` that a match must hold."""
+    """Each entry's pattern, and the ``opening`` that a text must hold for it ever to match.
+
+    That is the entry up to the first mask that it spells out; ``hint`` is its folded form.
+    """
 
     def if_word(anchored: str, then: str, otherwise: str) -> str:
         return f"if(word RLIKE {quote(anchored)}, {quote(then)}, {quote(otherwise)})"
 
     start = if_word(rf"\A{WORD_CLASS}", f"(?<!{WORD_CLASS})", f"(?<={WORD_CLASS})")
     rest = if_word(rf"{WORD_CLASS}\z", f"{WORD_CLASS}*+", f"{WORD_CLASS}++")
-    literal = f"regexp_replace(word, {quote(r'\p{Punct}')}, {quote(r'\\$0')})"
-    pattern = f"concat({start}, '(?iu:', {literal}, ')', {rest})"
+    pattern = f"concat({start}, '(?iu:', {_literal('word')}, ')', {rest})"
+    # Where ß stands alone in a pattern, Java ignores its case only if it is the capital.
+    one_case = f"translate(word, '{ascii_uppercase}\\u00df', '{ascii_lowercase}\\u1e9e')"
     return f"""
-        SELECT sort_array(collect_list(
-            named_struct('id', id, 'hint', {_folded("word")}, 'pattern', {pattern})))
-        FROM (SELECT min(id) AS id, word FROM inappropriate_words AS listed
-              GROUP BY word, if(contains(word, '{MASK}'), listed.id, NULL))"""
+        SELECT id, word RLIKE {quote(rf"\A{WORD_CLASS}++\z")} AS is_plain, {pattern} AS pattern,
+               substring_index(word, '{MASK}', 1) AS opening, {_folded("opening")} AS hint
+        FROM (SELECT min(id) AS id, {one_case} AS word FROM inappropriate_words AS listed
+              GROUP BY listed.word, if(contains(listed.word, '{MASK}'), listed.id, NULL))"""
 
 
-def _masked() -> str:
-    mentioned = "filter(entries, entry -> contains(folded, entry.hint))"
+def _any_of(words: str, start: str = "") -> str:
+    """A regex for any of a sorted array of words, in any case, that tests shared prefixes once.
+
+    Each word closes the groups that it does not share with the one before, and opens its own. The
+    first follows a branch that never matches, which is all that an empty array leaves.
+    """
+    depth = _FACTORED_CHARACTERS
+    characters = [_literal(f"substr(word, {at + 1}, 1)") for at in range(depth)]
+
+    def branch(shared: int) -> str:
+        opened = "".join(f"{character}, '(?:', " for character in characters[shared:])
+        tail = _literal(f"substr(word, {depth + 1})")
+        return f"concat('{')' * (depth - shared)}|', {opened}{tail})"
+
+    cases = " ".join(
+        f"WHEN left(word, {shared}) = left(get({words}, nth - 1), {shared}) THEN {branch(shared)}"
+        for shared in range(depth, 0, -1)
+    )
+    branches = f"transform({words}, (word, nth) -> CASE {cases} ELSE {branch(0)} END)"
+    screen = ", ".join(_possible(words, character) for character in characters)
+    return (
+        f"concat('(?=', {screen}, ')', {quote(start)},"
+        f" '(?iu:(?!){'(?:' * depth}', array_join({branches}, ''), '{')' * depth})')"
+    )
+
+
+def _possible(words: str, character: str) -> str:
+    """A quick class without the common characters that no word has here; empty if one has ended."""
+    used = f"array_distinct(transform({words}, word -> {character}))"
+    any_used = f"concat('(?iu)', array_join({used}, '|'))"
+    unused = f"regexp_replace('{ascii_letters}{digits} .,', {any_used}, '')"
     return (
-        f"aggregate(transform(array({_folded('text')}), folded -> {mentioned})[0], text,"
-        f" (so_far, entry) -> regexp_replace(so_far, entry.pattern, '{MASK}'))"
+        f"if(array_contains({used}, ''), '',"
+        f" replace(concat('[^', {unused}, ']'), '[^]', '(?s:.)'))"
     )
 
 
+def _masked() -> str:
+    """The masked text. Only one that mentions a phrase is held against the entries one by one.
+
+    ``lexicon`` is named just once, or Spark would copy it into every row. Unlike ``RLIKE``,
+    ``regexp_instr`` keeps a pattern compiled even if that is no constant.
+    """
+    plain_words = "array_join(regexp_extract_all(text, known.plain_word, 0), ' ')"
+    folded = f"named_struct('words', {_folded(plain_words)}, 'text', {_folded('text')})"
+    is_mentioned = "contains(if(entry.is_plain, folded.words, folded.text), entry.hint)"
+    mentioned = f"filter(known.entries, entry -> {is_mentioned})"
+    return f"""transform(array(lexicon), known -> CASE
+        WHEN regexp_instr(text, known.any_entry) = 0 THEN text
+        WHEN regexp_instr(text, known.any_phrase) = 0
+            THEN regexp_replace(text, known.plain_word, '{MASK}')
+        ELSE aggregate(transform(array({folded}), folded -> {mentioned})[0], text,
+                       (so_far, entry) -> regexp_replace(so_far, entry.pattern, '{MASK}'))
+        END)[0]"""
+
+
+def _literal(text: str) -> str:
+    return f"regexp_replace({text}, {quote(r'\p{Punct}')}, {quote(r'\\$0')})"
+
+
 def _folded(text: str) -> str:
     """One spelling for all cases. Lower-casing İ leaves a combining dot, which is dropped."""
     return f"replace(upper(lower({text})), '\\u0307')"
