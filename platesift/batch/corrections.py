@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platesift.batch.runs import all_published, conclude, finish_open_run
 from platesift.model import REVIEW_KEY
-from platesift.operators.joins import lookup
+from platesift.operators.joins import excluding, lookup
 from platesift.operators.summaries import summarise_restaurants
 from platesift.operators.validation import check_reviews
 from platesift.policy import STAMP_FORMAT, Policy
@@ -61,16 +61,17 @@ def erase_reviews(
     finish_open_run(store)
     erased = checkpoint(requests.select(*REVIEW_KEY).dropna().distinct())
     copy = store.copy_without(erased, new_store)
-    for dataset in ("valid", "invalid"):
-        for key in outputs.runs(dataset):
-            lines = _other_lines(read_lines(store.spark, outputs.path(dataset, key)), erased)
-            new_outputs.write_lines(
-                dataset, key, lines if dataset == "valid" else in_file_order(lines)
-            )
+    nameable = erased.where("restaurant_id > 0")
+    for key in outputs.runs("valid"):
+        with excluding(_named_lines(outputs, "valid", key), nameable, REVIEW_KEY) as others:
+            new_outputs.write_lines("valid", key, others)
+    for key in outputs.runs("invalid"):
+        others = lookup(_named_lines(outputs, "invalid", key), nameable, REVIEW_KEY, "left_anti")
+        new_outputs.write_lines("invalid", key, in_file_order(others))
     for dataset in ("processed", "discarded"):
         for key in outputs.runs(dataset):
-            others = lookup(outputs.read_reviews(dataset, key), erased, REVIEW_KEY, "left_anti")
-            new_outputs.write_reviews(dataset, key, others)
+            with excluding(outputs.read_reviews(dataset, key), erased, REVIEW_KEY) as others:
+                new_outputs.write_reviews(dataset, key, others)
     for key in outputs.runs("aggregates"):
         policy = _policy_of(store, key)
         remaining = all_published(new_outputs, key, policy)
@@ -85,9 +86,9 @@ def named_reviews(lines: DataFrame) -> DataFrame:
     return check_reviews(lines).select(*lines.columns, *ids)
 
 
-def _other_lines(lines: DataFrame, erased: DataFrame) -> DataFrame:
-    named = named_reviews(with_place(lines)).fillna(0, list(REVIEW_KEY))
-    return lookup(named, erased.where("restaurant_id > 0"), REVIEW_KEY, "left_anti")
+def _named_lines(outputs: Outputs, dataset: str, key: RunKey) -> DataFrame:
+    lines = read_lines(outputs.spark, outputs.path(dataset, key))
+    return named_reviews(with_place(lines)).fillna(0, list(REVIEW_KEY))
 
 
 def _policy_of(store: ReviewStore, key: RunKey) -> Policy:

@@ -42,6 +42,7 @@ def process_reviews(
     name: str | None = None,
     run_id: int | None = None,
     load_only: bool = False,
+    compressed: bool = False,
 ) -> Run:
     """Do one run and return its record.
 
@@ -59,6 +60,8 @@ def process_reviews(
             completed with the settings it began with, and a finished one is left alone.
         run_id: The number that the run's rows are stored with; by default the next free one.
         load_only: Stop once the feed is stored. Submitting the run again publishes its results.
+        compressed: Write the outputs with gzip. Each run publishes the whole history anew, so this
+            is advisable for any large store.
 
     Raises:
         SchemaError: The schema cannot be applied. Like a missing input, this is noticed before
@@ -74,7 +77,7 @@ def process_reviews(
     run = review_store.runs.find(name) if name else _same_run(review_store, paths, inputs, policy)
     if run is None:
         number = review_store.next_run_id() if run_id is None else run_id
-        run = Run(name or f"run_{number}_{inputs}", number, *paths, policy, inputs)
+        run = Run(name or f"run_{number}_{inputs}", number, *paths, policy, inputs, compressed)
         if number in review_store.runs.ids().values():
             raise ValueError(f"another run has the number {number}")
         if any(run.outputs(spark).has(run.key, [dataset]) for dataset in DATASETS):

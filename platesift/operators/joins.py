@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,6 +86,28 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+@contextmanager
+def excluding(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """An anti :func:`lookup` for wide rows of which most stay, for the actions inside the block.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is sent instead, as rows of
+    one word each. Only the rows that this cannot clear are shuffled, to be compared exactly.
+    """
+    if fits_broadcast(table):
+        yield rows.join(F.broadcast(table), list(keys), "left_anti")
+        return
+    types = dict(rows.dtypes)
+    hashed = f"xxhash64({', '.join(f'try_cast(`{name}` AS {types[name]})' for name in keys)})"
+    slot = F.expr(f"pmod({hashed}, {max(BROADCAST_ROWS, 1)})").alias("_slot")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int({hashed} >> {by} & 63))" for by in (46, 52, 58)))
+    words = table.groupBy(slot).agg(F.bit_or(bits).alias("_word"))
+    sifted = rows.select("*", slot).join(F.broadcast(words), "_slot", "left")
+    is_suspect = F.col("_word").bitwiseAND(bits).eqNullSafe(bits)
+    with runtime.cached(sifted.where(is_suspect).drop("_slot", "_word")) as suspects:
+        cleared = sifted.where(~is_suspect).drop("_slot", "_word")
+        yield cleared.unionByName(salted_join(suspects, table, keys, "left_anti"))
+
+
 def not_in(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The batch's rows whose key does not occur in the table. The batch has one row per key."""
     present = table.select(*keys).transform(narrowing(batch, keys)).distinct()

@@ -18,14 +18,13 @@ from platesift.model import REVIEW_KEY, SUMMARY_FIGURES
 from platesift.operators.feed_audit import replay_fates
 from platesift.operators.joins import narrowing
 from platesift.operators.moderation import as_ratio
-from platesift.plans.defaults import REPORTING_POLICY, output_paths
+from platesift.plans.defaults import REPORTING_POLICY, output_paths, workspace_outputs
 from platesift.plans.runs import run_all_waiting
 from platesift.policy import Policy
 from platesift.runtime import checkpoint, new_workspace
 from platesift.schemas import LENIENT_REVIEW_SCHEMA
 from platesift.sources import files
 from platesift.sources.lines import number_lines, read_lines
-from platesift.sources.outputs import Outputs
 from platesift.sources.store import ReviewStore
 from platesift.sources.tables import Table
 from platesift.sources.warehouse import Warehouse
@@ -48,9 +47,7 @@ def erase_reviews(
     """
     workspace = workspace or new_workspace(spark, "erasure")
     tables = Warehouse(spark, data_dir)
-    store, outputs = ReviewStore(spark, f"{workspace}/store"), Outputs(
-        spark, *output_paths(workspace)
-    )
+    store, outputs = ReviewStore(spark, f"{workspace}/store"), workspace_outputs(spark, workspace)
     receipt = Table(spark, f"{workspace}/before_erasure", "restaurant_id bigint, count bigint")
     if not receipt.version():
         with files.scratch_folder(spark, workspace) as scratch:

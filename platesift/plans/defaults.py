@@ -18,6 +18,11 @@ def output_paths(workspace: str) -> tuple[str, str]:
     return f"{workspace}/output", f"{workspace}/aggregations"
 
 
+def workspace_outputs(spark: SparkSession, workspace: str) -> Outputs:
+    """The outputs in a workspace, which are written with gzip."""
+    return Outputs(spark, *output_paths(workspace), compressed=True)
+
+
 def report_outputs(spark: SparkSession, workspace: str, policy: Policy) -> tuple[Outputs, RunKey]:
     """Where a job publishes if it is not a run of its own: under run number 0."""
     return Outputs(spark, *output_paths(workspace)), RunKey(policy.stamp, 0)

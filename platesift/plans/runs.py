@@ -158,7 +158,8 @@ def published_figures(spark: SparkSession, run: Run) -> DataFrame:
 def run_all_waiting(tables: Warehouse, workspace: str, policy: Policy) -> Run:
     """Do one run on the workspace's store, with all waiting lines and words as its input."""
     paths = (*_export(tables.feed, tables.word_lines, workspace), *output_paths(workspace))
-    return runs.process_reviews(tables.spark, *paths, store=f"{workspace}/store", policy=policy)
+    store = f"{workspace}/store"
+    return runs.process_reviews(tables.spark, *paths, store=store, policy=policy, compressed=True)
 
 
 def _export(feed: DataFrame, word_lines: DataFrame, folder: str) -> tuple[str, str, str]:

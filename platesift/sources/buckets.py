@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from platesift.functions.sql_text import quote
 from platesift.sources import files
+from platesift.sources.compression import table_codec
 
 
 def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
@@ -23,17 +24,24 @@ def write_bucketed(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
     count = int(spark.conf.get("spark.sql.shuffle.partitions"))
     writer = rows.repartition(count, *keys).write.bucketBy(count, *keys).sortBy(*keys)
     with _catalog_entry(spark) as name:
-        writer.saveAsTable(name, "parquet", path=files.qualified(spark, path))
+        location = files.qualified(spark, path)
+        writer.saveAsTable(name, "parquet", path=location, compression=table_codec(spark))
     files.write_text(spark, f"{path}/_buckets", str(count))
 
 
+def bucket_count(spark: SparkSession, path: str) -> int:
+    """How many buckets a folder has; 0 if it is not bucketed."""
+    note = f"{path}/_buckets"
+    return int(files.read_text(spark, note)) if files.exists(spark, note) else 0
+
+
 def read_bucketed(
     spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
 ) -> DataFrame | None:
     """The rows with their buckets known to the planner; ``None`` if the folder is not bucketed."""
-    if not files.exists(spark, f"{path}/_buckets"):
+    count, by = bucket_count(spark, path), ", ".join(keys)
+    if not count:
         return None
-    count, by = int(files.read_text(spark, f"{path}/_buckets")), ", ".join(keys)
     with _catalog_entry(spark) as name:
         spark.sql(
             f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet CLUSTERED BY ({by})"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platesift.operators.joins import computed_once
 from platesift.runtime import iterate
 from platesift.sources import files
+from platesift.sources.compression import text_options
 
 _BYTE_ORDER_MARK = "\ufeff"
 _SPLIT = ["file", "split_start"]
@@ -78,9 +79,9 @@ def _natural_order(name: Column) -> Column:
     return F.regexp_replace(padded, r"0*(\d{20,})", "$1")
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
+def write_lines(lines: DataFrame, path: str, *, compressed: bool = False) -> None:
     """Publish the ``line`` column verbatim as a folder of text files."""
-    writer = lines.select(_protected(_is_first_of_task())).write
+    writer = lines.select(_protected(_is_first_of_task())).write.options(**text_options(compressed))
     files.publish(lines.sparkSession, path, writer.text)
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from platesift.sources import files, records
+from platesift.sources.compression import text_options
 from platesift.sources.lines import write_lines
 
 DATASETS = ("valid", "invalid", "processed", "discarded", "aggregates")
@@ -21,10 +22,16 @@ class RunKey(NamedTuple):
 
 
 class Outputs:
-    """Output folders. A dataset's folder appears only when it is whole, even if it is empty."""
+    """Output folders. A dataset's folder appears only when it is whole, even if it is empty.
 
-    def __init__(self, spark: SparkSession, output: str, aggregations: str) -> None:
+    ``compressed`` has new files written with gzip. Both kinds are read either way.
+    """
+
+    def __init__(
+        self, spark: SparkSession, output: str, aggregations: str, *, compressed: bool = False
+    ) -> None:
         self.spark = spark
+        self._compressed = compressed
         self._roots = {dataset: f"{output}/{dataset}" for dataset in DATASETS}
         self._roots["aggregates"] = aggregations
 
@@ -45,16 +52,14 @@ class Outputs:
 
     def write_lines(self, dataset: str, run: RunKey, lines: DataFrame) -> None:
         """Publish 'valid' or 'invalid' lines, verbatim."""
-        write_lines(lines, self.path(dataset, run))
+        write_lines(lines, self.path(dataset, run), compressed=self._compressed)
 
     def write_reviews(self, dataset: str, run: RunKey, reviews: DataFrame) -> None:
         """Publish 'processed' or 'discarded' reviews, with the feed's five fields."""
-        writer = records.json_writer(records.to_review_records(reviews))
-        files.publish(self.spark, self.path(dataset, run), writer.save)
+        self._write_records(dataset, run, records.to_review_records(reviews))
 
     def write_summary(self, run: RunKey, summary: DataFrame) -> None:
-        writer = records.json_writer(records.to_summary_records(summary))
-        files.publish(self.spark, self.path("aggregates", run), writer.save)
+        self._write_records("aggregates", run, records.to_summary_records(summary))
 
     def read_lines(self, dataset: str, run: RunKey | None = None) -> DataFrame:
         """Any dataset's raw lines. Without ``run``, all runs with ``run_stamp`` and ``run_id``."""
@@ -67,6 +72,10 @@ class Outputs:
         written = self._read("aggregates", run, "json", records.SUMMARY_RECORD)
         return records.from_summary_records(written)
 
+    def _write_records(self, dataset: str, run: RunKey, rows: DataFrame) -> None:
+        writer = records.json_writer(rows).options(**text_options(self._compressed))
+        files.publish(self.spark, self.path(dataset, run), writer.save)
+
     def _read(self, dataset: str, run: RunKey | None, file_format: str, layout: str) -> DataFrame:
         if run is not None:
             return self.spark.read.load(self.path(dataset, run), file_format, layout)

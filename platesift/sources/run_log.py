@@ -33,6 +33,7 @@ class Run:
     aggregations: str
     policy: Policy
     inputs: str = ""
+    compressed: bool = False
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[\w.-]+", self.name):
@@ -47,7 +48,7 @@ class Run:
         return self.feed, self.schema, self.word_list, self.output, self.aggregations
 
     def outputs(self, spark: SparkSession) -> Outputs:
-        return Outputs(spark, self.output, self.aggregations)
+        return Outputs(spark, self.output, self.aggregations, compressed=self.compressed)
 
 
 class RunLog:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platesift.functions.lexicon import spells_one_of
 from platesift.functions.text import MASK, digest
 from platesift.model import HISTORY_LAYOUT, REVIEW_KEY, REVIEW_LAYOUT, VERSION_KEY, WORD_LAYOUT
-from platesift.operators.joins import broadcast_if_small, lookup
+from platesift.operators.joins import broadcast_if_small, excluding, lookup
 from platesift.operators.masking import without_repeats, word_entries
 from platesift.operators.moderation import current_reviews, moderate, remasked
 from platesift.operators.versions import (
@@ -21,6 +21,7 @@ from platesift.operators.versions import (
 )
 from platesift.runtime import cached, checkpoint
 from platesift.sources.lines import number_lines
+from platesift.sources.places import PLACE, picked
 from platesift.sources.run_log import RunLog
 from platesift.sources.tables import KeyedTable, Table
 
@@ -99,6 +100,9 @@ class ReviewStore:
 
     def _take_in_news(self, reviews_seen: int, words_seen: int, label: str) -> None:
         columns = self.current.schema.names
+        # Compacting rows that have all been seen writes them again, but brings nothing new.
+        if self.reviews.has(f"compacted_{reviews_seen}"):
+            reviews_seen += 1
         with cached(latest_version(self.reviews.changed_since(reviews_seen))) as incoming:
             arrived = superseding(incoming, self.current.near(incoming))
             changed = moderate(arrived, self.words.read()).select(columns)
@@ -123,17 +127,21 @@ class ReviewStore:
     def compact(self) -> None:
         """Keep only current rows in ``reviews``; archive superseded versions and drop copies.
 
-        The archive is written first, so a stop between the two steps loses nothing.
+        The archive is written first, so a stop between the two steps loses nothing. Only keys and
+        times are shuffled; the texts go straight from the old files to the new ones.
         """
         changes = self.reviews.changes()
         if not changes or changes[-1].label.startswith("compacted_"):
             return
         label = f"compacted_{changes[-1].number}"
-        with cached(version_timeline(self.reviews.read()).drop("version_no")) as versions:
+        rows = self.reviews.read_placed()
+        timeline = version_timeline(with_instant(rows).select("id", *VERSION_KEY, *PLACE))
+        with cached(timeline.select(*VERSION_KEY, *PLACE, "valid_to")) as versions:
             archived = with_instant(self.archive.read())
             superseded = versions.where("valid_to IS NOT NULL")
-            self.archive.append(superseded.join(archived, list(VERSION_KEY), "left_anti"), label)
-            self.reviews.replace(versions.where("valid_to IS NULL"), label)
+            unarchived = superseded.join(archived, list(VERSION_KEY), "left_anti")
+            self.archive.append(picked(rows, unarchived), label)
+            self.reviews.replace(picked(rows, versions.where("valid_to IS NULL")), label)
 
     def remove_words(self, entries: Sequence[str]) -> None:
         """Take entries off the word list, in any case and with repeats, and update ``current``."""
@@ -165,13 +173,12 @@ class ReviewStore:
         if copy.reviews.version() and not copy.reviews.has("copied"):
             raise ValueError(f"{path} already holds another store")
 
-        def others(rows: DataFrame) -> DataFrame:
-            return lookup(rows, reviews, REVIEW_KEY, "left_anti")
-
-        copy.reviews.replace(others(self.reviews.read()), "copied")
-        copy.archive.replace(others(self.archive.read()), "copied")
+        for table, copied in ((self.reviews, copy.reviews), (self.archive, copy.archive)):
+            with excluding(table.read(), reviews, REVIEW_KEY) as others:
+                copied.replace(others, "copied")
         copy.words.replace(self.words.read(), "copied")
-        copy.current.replace(others(self.refresh_current()), "1_1")
+        self.refresh_current()
+        copy.current.replace(self.current.without(reviews), "1_1")
         self.runs.copy_to(copy.runs)
         return copy
 

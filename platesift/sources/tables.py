@@ -18,7 +18,9 @@ from pyspark.sql.types import StructType
 
 from platesift.operators import joins
 from platesift.sources import files
-from platesift.sources.buckets import read_bucketed, write_bucketed
+from platesift.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from platesift.sources.compression import table_codec
+from platesift.sources.places import with_file_place
 
 MAX_LOOSE_PARTS = 100
 MAX_PENDING_UPSERTS = 200
@@ -75,6 +77,10 @@ class Table:
         """The rows as they are now, or were at a :meth:`version`. Later changes do not show."""
         return self._combined(_in_force([c for c in self.changes() if c.number <= version]))
 
+    def read_placed(self) -> DataFrame:
+        """The rows in the files of a table that exists, each with its place there."""
+        return self._load(self._live(), with_file_place)
+
     def changed_since(self, version: int) -> DataFrame:
         """Those of the table's rows that were written after a :meth:`version`.
 
@@ -149,16 +155,20 @@ class Table:
     def _path_of(self, change: Change) -> str:
         return f"{self.path}/{change.number:08d}-{change.kind}-{change.label}"
 
-    def _load(self, changes: Sequence[Change]) -> DataFrame:
+    def _load(
+        self,
+        changes: Sequence[Change],
+        extend: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
         if not changes:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema]
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         paths = [self._path_of(change) for change in changes]
         if changes[0].kind != "link":
-            return self._read_files(paths)
+            return extend(self._read_files(paths))
         # Adopted data is read by itself, because it may be partitioned into folders of its own.
-        adopted = self._read_files([files.read_text(self.spark, paths[0])]).to(self.schema)
-        return adopted.union(self._read_files(paths[1:])) if paths[1:] else adopted
+        adopted = extend(self._read_files([files.read_text(self.spark, paths[0])]).to(self.schema))
+        return adopted.union(extend(self._read_files(paths[1:]))) if paths[1:] else adopted
 
     def _commit(self, kind: str, label: str, rows: DataFrame) -> None:
         path = self._path_of(Change(self.version() + 1, kind, label))
@@ -169,7 +179,8 @@ class Table:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write_files(self, rows: DataFrame, path: str, kind: str) -> None:
-        (rows.sortWithinPartitions(self.keys) if self.keys else rows).write.parquet(path)
+        in_order = rows.sortWithinPartitions(self.keys) if self.keys else rows
+        in_order.write.parquet(path, compression=table_codec(self.spark))
 
 
 class KeyedTable(Table):
@@ -207,6 +218,15 @@ class KeyedTable(Table):
         """
         return self._combined(self._live(), joins.narrowing(batch, keys or self.keys))
 
+    def without(self, keys: DataFrame) -> DataFrame:
+        """The rows that have none of these distinct keys. An unchanged base keeps its buckets."""
+        base, *upserts = self._live()
+        held = None
+        if not self._row_count(*upserts):
+            held = read_bucketed(self.spark, self._path_of(base), self.schema, self.keys)
+        unwanted = self._hashed(keys, keys.count(), base)
+        return (held or self.read()).join(unwanted, self.keys, "left_anti")
+
     def _combined(
         self,
         changes: Sequence[Change],
@@ -236,5 +256,12 @@ class KeyedTable(Table):
         else:
             write_bucketed(rows, path, self.keys)
 
+    def _hashed(self, keys: DataFrame, count: int, base: Change) -> DataFrame:
+        """Have keys held in memory, whole or by bucket, if they fit. The base then needs no sort."""
+        if count <= joins.BROADCAST_ROWS:
+            return F.broadcast(keys)
+        buckets = bucket_count(self.spark, self._path_of(base))
+        return keys.hint("shuffle_hash") if count <= buckets * joins.BROADCAST_ROWS else keys
+
     def _fit_broadcast(self, upserts: Sequence[Change]) -> bool:
         return not upserts or self._row_count(*upserts) <= joins.BROADCAST_ROWS

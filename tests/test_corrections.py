@@ -1,5 +1,6 @@
 """Erasures, withdrawals and removed entries on a store of reviews made up for the tests."""
 
+import gzip
 import json
 
 import pyarrow.parquet as pq
@@ -27,8 +28,12 @@ REQUESTS = "restaurant_id bigint, review_id bigint"
 
 def everything_in(folder):
     """All that the files below a folder say, hidden and obsolete ones included."""
+
+    def unpacked(path):
+        return gzip.decompress(path.read_bytes()) if path.suffix == ".gz" else path.read_bytes()
+
     return " ".join(
-        str(pq.read_table(path).to_pylist() if path.suffix == ".parquet" else path.read_bytes())
+        str(pq.read_table(path).to_pylist() if path.suffix == ".parquet" else unpacked(path))
         for path in listing(folder)
     )
 
