@@ -13,7 +13,7 @@ from platesift.batch import runs
 from platesift.functions.instants import from_micros
 from platesift.functions.text import mask_count
 from platesift.operators.columns import literal_records
-from platesift.plans.defaults import REPORTING_POLICY, output_paths
+from platesift.plans.defaults import REPORTING_POLICY, output_paths, workspace_outputs
 from platesift.policy import Policy
 from platesift.runtime import in_parallel, iterate, new_workspace
 from platesift.schemas import REVIEW_SCHEMA
@@ -116,9 +116,10 @@ def process_runs_in_sequence(
             policy=replace(policy, now=from_micros(clock)),
             name=f"run_{run_id}",
             run_id=run_id,
+            compressed=True,
         )
         done.append(run.key)
-    return _counts_by_run(Outputs(spark, *output_paths(workspace)), done)
+    return _counts_by_run(workspace_outputs(spark, workspace), done)
 
 
 def resume_interrupted_run(

@@ -20,7 +20,7 @@ from platesift.operators import joins
 from platesift.sources import files
 from platesift.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from platesift.sources.compression import table_codec
-from platesift.sources.places import with_file_place
+from platesift.sources.places import picked, with_file_place
 
 MAX_LOOSE_PARTS = 100
 MAX_PENDING_UPSERTS = 200
@@ -50,6 +50,11 @@ def _in_force(changes: list[Change]) -> list[Change]:
     return [change for change in later if change.kind != "part" or change.number > packed]
 
 
+def _with_change_number(rows: DataFrame) -> DataFrame:
+    folder = F.substring_index("_metadata.file_path", "/", -2)
+    return rows.withColumn("_change", F.substring_index(folder, "-", 1).cast("int"))
+
+
 class Table:
     """A table that can be appended to or replaced as a whole. Each file is sorted by ``keys``."""
 
@@ -188,8 +193,8 @@ class KeyedTable(Table):
 
     An upsert writes only its own rows, and readers leave out the rows that it has replaced. The
     base is never shuffled for that: few upserted keys are broadcast, and many are shuffled to its
-    buckets. Many upserted rows are merged into it once they reach the share ``slack`` of it, which
-    keeps the rewriting in proportion to the changes.
+    buckets. Nor are the upserted rows themselves. Many of them are merged into the base once they
+    reach the share ``slack`` of it, which keeps the rewriting in proportion to the changes.
     """
 
     def __init__(
@@ -198,6 +203,7 @@ class KeyedTable(Table):
         super().__init__(spark, path, layout, keys)
         self._slack = slack
         self._row_count = lru_cache(maxsize=4)(lambda *changes: self._load(changes).count())
+        self._unreplaced = lru_cache(maxsize=2)(self._pick_unreplaced)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the content for their keys. A key may have several rows."""
@@ -236,20 +242,29 @@ class KeyedTable(Table):
         if len(changes) < 2:
             return narrow(self._load(changes))
         base, *upserts = changes
-        folder = F.substring_index("_metadata.file_path", "/", -2)
-        number = F.substring_index(folder, "-", 1).cast("int")
-        newer = narrow(self._load(upserts).withColumn("_change", number))
-        last = newer.groupBy(self.keys).agg(F.max("_change").alias("_last"))
+        newer = narrow(self._load(upserts, _with_change_number))
+        last = self._hashed(self._last_changes(newer), self._row_count(*upserts), base)
         held = None
-        if self._fit_broadcast(upserts):
-            last = F.broadcast(last)
-        else:
+        if not self._fit_broadcast(upserts):
             held = read_bucketed(self.spark, self._path_of(base), self.schema, self.keys)
-        if len(upserts) > 1:
+            newer = narrow(self._unreplaced(*upserts))
+        elif len(upserts) > 1:
             newer = newer.join(last, self.keys).where("_change = _last")
         untouched = narrow(held or self._load([base])).join(last, self.keys, "left_anti")
         return untouched.select(self.schema.names).union(newer.select(self.schema.names))
 
+    def _last_changes(self, numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy(self.keys).agg(F.max("_change").alias("_last"))
+
+    def _pick_unreplaced(self, *upserts: Change) -> DataFrame:
+        """The upserted rows that are the last for their key, chosen once for all who read them."""
+        if len(upserts) == 1:
+            return self._load(upserts)
+        rows = self._load(upserts, with_file_place)
+        numbered = _with_change_number(rows)
+        chosen = numbered.join(self._last_changes(numbered), self.keys).where("_change = _last")
+        return picked(rows, chosen)
+
     def _write_files(self, rows: DataFrame, path: str, kind: str) -> None:
         if kind == "part":
             super()._write_files(rows, path, kind)

@@ -5,8 +5,8 @@ import gzip
 import pytest
 
 from platesift.operators.joins import excluding
-from platesift.plans import corrections
-from platesift.sources.tables import Table
+from platesift.plans import corrections, runs
+from platesift.sources.tables import KeyedTable, Table
 from platesift.sources.warehouse import Warehouse
 from tests.support import feed_line, frame, rows_of, utc, write_tables
 from tests.test_scaling import steps_named
@@ -86,3 +86,24 @@ def test_an_erasure_leaves_compressed_outputs_and_tables(spark, tables, tmp_path
     assert gzipped_lines(tmp_path / "work/output/invalid") == LINES[1:2]
     assert len(gzipped_lines(tmp_path / "work/output/processed")) == 3
     assert {part.suffixes[-2] for part in (tmp_path / "work/store").rglob("part-*")} == {".zstd"}
+
+
+def test_reading_several_large_upserts_shuffles_only_keys(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("platesift.operators.joins.BROADCAST_ROWS", 200)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table = KeyedTable(session, str(tmp_path), "key bigint, value string", ["key"], slack=10)
+    expected = {}
+    for step in (1, 2, 3):
+        rows = session.range(0, 900, step).selectExpr("id AS key", f"'{step}' AS value")
+        table.upsert(rows, str(step))
+        expected |= dict.fromkeys(range(0, 900, step), str(step))
+    table.read().explain("formatted")
+    plan = capsys.readouterr().out
+    assert not any("value#" in step for step in steps_named("(?:Exchange|Sort)", plan))
+    assert rows_of(table.read()) == sorted(expected.items())
+
+
+def test_runs_in_sequence_compress_each_copy_of_the_history(spark, tables, tmp_path):
+    runs.process_runs_in_sequence(spark, tables, workspace=f"{tmp_path}/work")
+    assert len(gzipped_lines(tmp_path / "work/output/processed")) == 3 + 4
