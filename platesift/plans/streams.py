@@ -29,7 +29,7 @@ def stream_process_reviews(
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")
     job = feeds.ContinuousRuns(
-        store, workspace, *output_paths(workspace), policy=policy, fixed_clock=True
+        store, workspace, *output_paths(workspace), policy=policy, fixed_clock=True, compressed=True
     )
     replay_lines(job, tables.feed)
     return published_figures(spark, store.runs.last())

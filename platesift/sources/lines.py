@@ -85,23 +85,26 @@ def write_lines(lines: DataFrame, path: str, *, compressed: bool = False) -> Non
     files.publish(lines.sparkSession, path, writer.text)
 
 
-def export_lines(lines: DataFrame, path: str, *, by: str | None = None) -> None:
+def export_lines(
+    lines: DataFrame, path: str, *, by: str | None = None, compressed: bool = False
+) -> None:
     """Publish a table of raw lines as files that read back in ``line_id`` order.
 
     ``by`` names a column that never falls as ``line_id`` rises; each value gets its own folder.
     """
     if by is None:
-        write_lines(lines.repartitionByRange("line_id").sortWithinPartitions("line_id"), path)
+        in_order = lines.repartitionByRange("line_id").sortWithinPartitions("line_id")
+        write_lines(in_order, path, compressed=compressed)
         return
     folders = lines.groupBy(by).agg(F.min("line_id").alias("start"))
     starts = [folder.start for folder in iterate(folders, by)]
     if not starts:
-        write_lines(lines, f"{path}/{by}=0")
+        write_lines(lines, f"{path}/{by}=0", compressed=compressed)
         return
     opens_file = _is_first_of_task() | F.col("line_id").isin(starts)
     in_order = lines.repartitionByRange("line_id").sortWithinPartitions(by, "line_id")
     writer = in_order.select(by, _protected(opens_file)).write.partitionBy(by)
-    files.publish(lines.sparkSession, path, writer.text)
+    files.publish(lines.sparkSession, path, writer.options(**text_options(compressed)).text)
 
 
 def _is_first_of_task() -> Column:

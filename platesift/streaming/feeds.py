@@ -28,6 +28,7 @@ class ContinuousRuns(StreamJob):
     """The whole job on :func:`~platesift.sources.lines.stream_lines`: each micro-batch is one run.
 
     Each run reads the current time as its clock, unless ``fixed_clock`` keeps the policy's.
+    ``compressed`` has the outputs written with gzip, which is advisable for any large store.
     """
 
     def __init__(
@@ -40,6 +41,7 @@ class ContinuousRuns(StreamJob):
         schema: str | None = None,
         policy: Policy | None = None,
         fixed_clock: bool = False,
+        compressed: bool = False,
     ) -> None:
         super().__init__(store.spark, path)
         self._store = store
@@ -47,6 +49,7 @@ class ContinuousRuns(StreamJob):
         self._paths = (None, schema, None, output, aggregations)
         self._policy = policy or Policy()
         self._fixed_clock = fixed_clock
+        self._compressed = compressed
 
     def apply(self, batch: DataFrame, label: str) -> None:
         store = self._store
@@ -54,7 +57,8 @@ class ContinuousRuns(StreamJob):
         if run is None:
             finish_open_run(store)
             now = self._policy.now if self._fixed_clock else datetime.now(timezone.utc)
-            run = Run(label, store.next_run_id(), *self._paths, replace(self._policy, now=now))
+            policy = replace(self._policy, now=now)
+            run = Run(label, store.next_run_id(), *self._paths, policy, compressed=self._compressed)
             store.runs.add(run)
         ingest(store, run, batch, self._schema)
         conclude(store, run)

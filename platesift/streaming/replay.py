@@ -27,8 +27,8 @@ def replay_rows(job: StreamJob, rows: DataFrame, order: str) -> None:
 
 
 def replay_lines(job: StreamJob, lines: DataFrame) -> None:
-    """Land a table of raw lines as text files, in several deliveries by rising ``line_id``."""
-    export_lines(_with_delivery(lines, "line_id"), _waiting(job), by="delivery")
+    """Land a table of raw lines as gzip files, in several deliveries by rising ``line_id``."""
+    export_lines(_with_delivery(lines, "line_id"), _waiting(job), by="delivery", compressed=True)
     _deliver(job, lambda landing: stream_lines(job.spark, landing))
 
 

@@ -5,7 +5,7 @@ import gzip
 import pytest
 
 from platesift.operators.joins import excluding
-from platesift.plans import corrections, runs
+from platesift.plans import corrections, runs, streams
 from platesift.sources.tables import KeyedTable, Table
 from platesift.sources.warehouse import Warehouse
 from tests.support import feed_line, frame, rows_of, utc, write_tables
@@ -107,3 +107,11 @@ def test_reading_several_large_upserts_shuffles_only_keys(spark, tmp_path, capsy
 def test_runs_in_sequence_compress_each_copy_of_the_history(spark, tables, tmp_path):
     runs.process_runs_in_sequence(spark, tables, workspace=f"{tmp_path}/work")
     assert len(gzipped_lines(tmp_path / "work/output/processed")) == 3 + 4
+
+
+def test_continuous_runs_compress_deliveries_and_outputs(spark, tables, tmp_path):
+    figures = streams.stream_process_reviews(spark, tables, workspace=f"{tmp_path}/work")
+    assert gzipped_lines(tmp_path / "work/landing") == LINES
+    assert gzipped_lines(tmp_path / "work/output/valid") == LINES[::2]
+    assert len(gzipped_lines(max(tmp_path.glob("work/output/processed/*/*")))) == 4
+    assert rows_of(figures.select("processed_count")) == [(4,)]
