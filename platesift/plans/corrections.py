@@ -164,7 +164,7 @@ def replay_quarantine(
     files.write_text(spark, schema_path, json.dumps(schema, indent=2))
     next_day = replace(policy, now=policy.now + timedelta(days=1))
     paths = (quarantine, schema_path, None, *output_paths(workspace))
-    second = runs.process_reviews(spark, *paths, store=store.path, policy=next_day)
+    second = runs.process_reviews(spark, *paths, store=store.path, policy=next_day, compressed=True)
 
     lines = number_lines(checkpoint(read_lines(spark, quarantine)))
     earlier = store.reviews.read().where(F.col("run_id") < second.run_id)

@@ -115,3 +115,10 @@ def test_continuous_runs_compress_deliveries_and_outputs(spark, tables, tmp_path
     assert gzipped_lines(tmp_path / "work/output/valid") == LINES[::2]
     assert len(gzipped_lines(max(tmp_path.glob("work/output/processed/*/*")))) == 4
     assert rows_of(figures.select("processed_count")) == [(4,)]
+
+
+def test_a_compressed_quarantine_is_replayed_into_compressed_outputs(spark, tables, tmp_path):
+    fates = corrections.replay_quarantine(spark, tables, workspace=f"{tmp_path}/work")
+    assert rows_of(fates) == [(LINES[1], "invalid")]
+    assert gzipped_lines(tmp_path / "work/output/invalid") == [LINES[1]] * 2
+    assert len(gzipped_lines(tmp_path / "work/output/processed")) == 4 + 4
