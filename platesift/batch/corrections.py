@@ -22,12 +22,18 @@ from platesift.sources.store import ReviewStore
 
 
 def withdraw_run(
-    store: ReviewStore, run_id: int, output: str, aggregations: str, policy: Policy | None = None
+    store: ReviewStore,
+    run_id: int,
+    output: str,
+    aggregations: str,
+    policy: Policy | None = None,
+    *,
+    compressed: bool = False,
 ) -> Run:
     """Delete a run's reviews and words, and publish results as if it had never happened.
 
     Later runs stay. The withdrawal is a run of its own, without lines; repeating it changes
-    nothing.
+    nothing. ``compressed`` has its outputs written with gzip.
     """
     name = f"withdrawal_of_{run_id}"
     run = store.runs.find(name)
@@ -37,7 +43,7 @@ def withdraw_run(
             store.runs.mark(run_id, "withdrawn")
         finish_open_run(store)
         paths = (None, None, None, output, aggregations)
-        run = Run(name, max(number, run_id + 1), *paths, policy or Policy())
+        run = Run(name, max(number, run_id + 1), *paths, policy or Policy(), compressed=compressed)
         store.runs.add(run)
     if not store.runs.is_marked(run.run_id, "finished"):
         store.withdraw(run_id)

@@ -60,6 +60,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--offensive-pct", type=int, default=Policy.offensive_pct, help="masked words, in %%")
     option("--max-age-years", type=int, default=Policy.max_age_years, help="the age limit")
     option("--strict", action="store_true", help="publish only reviews without any fault")
+    option("--gzip", action="store_true", help="compress the outputs (advisable for large stores)")
 
     parser = argparse.ArgumentParser(prog="platesift")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -114,7 +115,14 @@ def _store(spark: SparkSession, options: argparse.Namespace) -> ReviewStore:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate a feed, store it, and publish results over the whole history."""
     paths = (options.input, options.schema, options.words, options.output, options.aggregations)
-    process_reviews(spark, *paths, store=options.store, policy=_policy(options), name=options.name)
+    process_reviews(
+        spark,
+        *paths,
+        store=options.store,
+        policy=_policy(options),
+        name=options.name,
+        compressed=options.gzip,
+    )
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -127,6 +135,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
         schema=options.schema,
         policy=_policy(options),
         fixed_clock=options.now is not None,
+        compressed=options.gzip,
     )
     job.start(stream_lines(spark, options.input), options.every).awaitTermination()
 
@@ -138,8 +147,8 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
     """Delete a run's reviews and words, and publish corrected results."""
-    folders = (options.output, options.aggregations)
-    withdraw_run(_store(spark, options), options.run_id, *folders, _policy(options))
+    store, folders = _store(spark, options), (options.output, options.aggregations)
+    withdraw_run(store, options.run_id, *folders, _policy(options), compressed=options.gzip)
 
 
 def _unlist(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -124,7 +124,7 @@ def roll_back_run(
     workspace = workspace or new_workspace(spark, "withdrawn-run")
     store = Warehouse(spark, data_dir).open_store(f"{workspace}/store")
     store.refresh_current()
-    corrections.withdraw_run(store, run_id, *output_paths(workspace), policy)
+    corrections.withdraw_run(store, run_id, *output_paths(workspace), policy, compressed=True)
 
     was = F.struct("id", "published_ts", digest(F.col("text")).alias("digest")).alias("was")
     effect = (

@@ -25,4 +25,4 @@ def workspace_outputs(spark: SparkSession, workspace: str) -> Outputs:
 
 def report_outputs(spark: SparkSession, workspace: str, policy: Policy) -> tuple[Outputs, RunKey]:
     """Where a job publishes if it is not a run of its own: under run number 0."""
-    return Outputs(spark, *output_paths(workspace)), RunKey(policy.stamp, 0)
+    return workspace_outputs(spark, workspace), RunKey(policy.stamp, 0)

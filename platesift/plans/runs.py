@@ -136,10 +136,11 @@ def resume_interrupted_run(
     tables = Warehouse(spark, data_dir)
     store = tables.open_store(f"{workspace}/store")
     paths = (*_export(tables.feed, tables.word_lines, workspace), *output_paths(workspace))
+    settings = {"store": store.path, "policy": policy, "compressed": True}
 
-    begun = runs.process_reviews(spark, *paths, store=store.path, policy=policy, load_only=True)
+    begun = runs.process_reviews(spark, *paths, **settings, load_only=True)
     runs.resume_run(spark, store.path, begun.name)
-    run = runs.process_reviews(spark, *paths, store=store.path, policy=policy)
+    run = runs.process_reviews(spark, *paths, **settings)
 
     stored = store.reviews.read().groupBy("restaurant_id").agg(F.count("*").alias("stored_rows"))
     return run.outputs(spark).read_summary(run.key).join(stored, "restaurant_id")
@@ -171,7 +172,9 @@ def _export(feed: DataFrame, word_lines: DataFrame, folder: str) -> tuple[str, s
     spark = feed.sparkSession
     files.write_text(spark, schema_path, json.dumps(REVIEW_SCHEMA, indent=2))
     in_parallel(
-        spark, lambda: export_lines(feed, feed_path), lambda: export_lines(word_lines, words_path)
+        spark,
+        lambda: export_lines(feed, feed_path, compressed=True),
+        lambda: export_lines(word_lines, words_path),
     )
     return feed_path, schema_path, words_path
 

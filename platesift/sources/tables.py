@@ -272,7 +272,7 @@ class KeyedTable(Table):
             write_bucketed(rows, path, self.keys)
 
     def _hashed(self, keys: DataFrame, count: int, base: Change) -> DataFrame:
-        """Have keys held in memory, whole or by bucket, if they fit. The base then needs no sort."""
+        """Hold keys in memory, whole or by bucket, if they fit. The base then needs no sort."""
         if count <= joins.BROADCAST_ROWS:
             return F.broadcast(keys)
         buckets = bucket_count(self.spark, self._path_of(base))

@@ -1,18 +1,21 @@
-"""Jobs write texts compressed and shuffle them sparingly. The reviews are made up for the tests."""
+"""Texts are written compressed and seldom shuffled. The reviews are made up for the tests."""
 
 import gzip
 
 import pytest
 
+from platesift import resume_run
 from platesift.operators.joins import excluding
 from platesift.plans import corrections, runs, streams
 from platesift.sources.tables import KeyedTable, Table
 from platesift.sources.warehouse import Warehouse
 from tests.support import feed_line, frame, rows_of, utc, write_tables
+from tests.test_runs import Site
 from tests.test_scaling import steps_named
 
 JANUARY, MARCH = "2024-01-01T00:00:00.0Z", "2024-03-01T00:00:00.0Z"
-LINES = [feed_line(1, 3, "fresh", 7, MARCH), "﻿not json", feed_line(1, 4, "late", 8, MARCH)]
+# The middle line is corrupted on purpose, with a byte order mark that must survive.
+LINES = [feed_line(1, 3, "fresh", 7, MARCH), "\ufeffnot json", feed_line(1, 4, "late", 8, MARCH)]
 
 
 @pytest.fixture
@@ -122,3 +125,17 @@ def test_a_compressed_quarantine_is_replayed_into_compressed_outputs(spark, tabl
     assert rows_of(fates) == [(LINES[1], "invalid")]
     assert gzipped_lines(tmp_path / "work/output/invalid") == [LINES[1]] * 2
     assert len(gzipped_lines(tmp_path / "work/output/processed")) == 4 + 4
+
+
+def test_a_later_run_compresses_its_feed_and_its_outputs(spark, tables, tmp_path):
+    published = runs.process_reviews_with_history(spark, tables, workspace=f"{tmp_path}/work")
+    assert gzipped_lines(tmp_path / "work/input/feed") == LINES
+    assert len(gzipped_lines(tmp_path / "work/output")) == len(LINES) + 4
+    assert rows_of(published.select("text")) == [("edited",), ("fresh",), ("late",), ("other",)]
+
+
+def test_a_resumed_run_remembers_to_compress(spark, tmp_path):
+    site = Site(spark, tmp_path)
+    site.run(site.inputs(LINES), load_only=True, compressed=True)
+    resume_run(spark, site.store.path)
+    assert len(gzipped_lines(tmp_path / "out/processed")) == 2
